@@ -1,5 +1,7 @@
 """From the service's responses, through the lake, into the warehouse."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,19 @@ from railtally.models.bronze import keyed_runs
 from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor
 from railtally.models.tables import BRONZE_RUNS, CORRIDOR_TIMELINESS
 from railtally.operators.frames import literal_frame
-from railtally.plans.build import build_checked, store_bronze
+from railtally.plans.build import Outcome, build_checked, store_bronze
 from railtally.schemas import RUN
 from railtally.sources.days import ALL_DAYS, DayRange
 from railtally.sources.lake import Lake, parse_runs, read_folders
 from railtally.sources.partitions import clustered, partitions_of
-from railtally.sources.warehouse import Warehouse
+from railtally.sources.warehouse import Table, Warehouse
+
+
+class Refresh(NamedTuple):
+    """What a refresh built. If a check stopped it early, `gold` is empty, whatever is stored."""
+
+    gold: DataFrame
+    outcomes: dict[Table, Outcome]
 
 
 def open_project(spark: SparkSession, folder: str, namespace: str) -> tuple[Lake, Warehouse]:
@@ -38,19 +47,16 @@ def refresh(
     days: DayRange = ALL_DAYS,
     warehouse_root: str | None = None,
     corridor: Corridor = DEFAULT_CORRIDOR,
-) -> DataFrame:
-    """Stage the responses for `days`, rebuild and check every layer, and return gold.
-
-    If a check stops the build before gold, no rows are returned, whatever gold held before.
-    """
+) -> Refresh:
+    """Stage the responses for `days`, then rebuild and check every layer from the whole lake."""
     spark = responses.sparkSession
     lake, warehouse = Lake(spark, lake_folder), Warehouse(spark, namespace, warehouse_root)
     lake.stage(responses, days)
     outcomes = build_checked(warehouse, lake.runs(), corridor)
     if outcomes[CORRIDOR_TIMELINESS].status == "skipped":
         delays = f"`{corridor.departure_column}` bigint, `{corridor.arrival_column}` bigint"
-        return literal_frame(spark, [], f"train_id bigint, day date, {delays}")
-    return warehouse.read(CORRIDOR_TIMELINESS)
+        return Refresh(literal_frame(spark, [], f"train_id bigint, day date, {delays}"), outcomes)
+    return Refresh(warehouse.read(CORRIDOR_TIMELINESS), outcomes)
 
 
 def load_staged_days(warehouse: Warehouse, lake: Lake, days: DayRange = ALL_DAYS) -> list[str]:

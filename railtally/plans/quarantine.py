@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.keys import RUN_KEY
 from railtally.operators.joins import broadcast_if_small
-from railtally.plans.build import inspect, store_bronze
+from railtally.plans.build import Outcome, inspect, store_bronze
 from railtally.quality.suite import BRONZE_CHECKS, run_faults
 from railtally.session import run_together
 from railtally.sources.responses import is_loadable, judge_responses
@@ -44,18 +44,20 @@ def judge_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_runs(warehouse: Warehouse, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Replace bronze with the accepted runs and the quarantine with all others; return both."""
+def quarantine_runs(warehouse: Warehouse, runs: DataFrame) -> Outcome:
+    """Replace bronze with the accepted runs and the quarantine with all others.
+
+    Returns the outcome of the bronze checks. They pass, unless a malformed date makes two different
+    run keys read the same when joined up, which no single row can be blamed for.
+    """
     judged = judge_runs(runs)
     accepted = F.col("verdict") == "accepted"
-    bronze, rejected = run_together(
+    bronze, _ = run_together(
         warehouse.spark,
         lambda: store_bronze(warehouse, judged.where(accepted).drop("verdict")),
         lambda: warehouse.replace(REJECTED_RUNS, judged.where(~accepted)),
     )
-    if failed := inspect(bronze, BRONZE_CHECKS).failed_checks:
-        raise RuntimeError(f"The accepted runs still fail their checks: {failed}")
-    return bronze, rejected
+    return inspect(bronze, BRONZE_CHECKS)
 
 
 def quarantine_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:

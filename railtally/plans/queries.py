@@ -48,7 +48,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark),
         unique_name(),
         warehouse_root=shared_folder(spark),
-    )
+    ).gold
 
 
 def stage_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +117,11 @@ def incremental_corridor_timeliness(spark: SparkSession, data_dir: str) -> DataF
 
 def quarantine_bad_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the runs into a sound bronze table and a quarantine, and list each row's verdict."""
-    runs = TRAIN_RUNS.read(spark, data_dir)
-    bronze, rejected = quarantine.quarantine_runs(Warehouse.scratch(spark), runs)
+    warehouse = Warehouse.scratch(spark)
+    quarantine.quarantine_runs(warehouse, TRAIN_RUNS.read(spark, data_dir))
     shown = [*RUN_KEY, "version", "verdict"]
-    return bronze.withColumn("verdict", F.lit("accepted")).select(*shown).union(rejected.select(*shown))
+    accepted = warehouse.read(BRONZE_RUNS).withColumn("verdict", F.lit("accepted"))
+    return accepted.select(*shown).union(warehouse.read(quarantine.REJECTED_RUNS).select(*shown))
 
 
 def validate_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:

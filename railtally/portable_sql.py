@@ -10,6 +10,10 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def has_statement(name: str) -> bool:
+    return any(_PACKAGE.glob(f"*/sql/{name}.sql"))
+
+
 def statement(name: str) -> str:
     """The complete statement, over views named like the input tables."""
     (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")

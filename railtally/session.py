@@ -19,6 +19,22 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def local_settings(cores: int, memory: str) -> dict[str, str]:
+    """Settings for one machine and modest data, where Spark's fixed costs outweigh the work."""
+    return {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": (
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        ),
+        "spark.buffer.pageSize": "4m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -70,6 +70,14 @@ class Warehouse:
         """Whether the table was ever written to the end."""
         return bool(self._stored_schema(table))
 
+    def tables(self) -> list[Table]:
+        """Every table that is stored in this warehouse."""
+        found = []
+        for path in matching_paths(self.spark, f"{self.folder}/*/*/{_SCHEMA_NOTE}"):
+            layer, name = path.split("/")[-3:-1]
+            found.append(Table(layer, name, json.loads(read_note(self.spark, path))["partition"]))
+        return found
+
     def read(self, table: Table) -> DataFrame:
         self._register(table)
         return self.spark.table(self.name_of(table))
@@ -100,9 +108,8 @@ class Warehouse:
 
         Commands take effect at once. A query's rows are handed back only if `returns` is set.
         """
-        for path in matching_paths(self.spark, f"{self.folder}/*/*/{_SCHEMA_NOTE}"):
-            layer, name = path.split("/")[-3:-1]
-            self._register(Table(layer, name))
+        for table in self.tables():
+            self._register(table)
         result = self.spark.sql(statement)
         return result if returns else None
 
@@ -156,32 +163,30 @@ class Warehouse:
         return Journal(self.spark, f"{self.path_of(table)}/_journal", partial(self._publish, table))
 
     def _publish(self, table: Table, rows: DataFrame, partitions: Partitions) -> None:
+        def files_in(folder: str) -> set[str]:
+            return set(matching_paths(self.spark, f"{folder}/*.parquet"))
+
         self._add_partitions(table, partitions)
-        old_files = {value: self._files_in(table, value) for value in partitions}
-        overwriting(rows, table.partition).parquet(self.path_of(table))
-        # The overwrite passes over a partition that is left without rows.
-        for value, files in old_files.items():
-            if files & self._files_in(table, value):
-                self.spark.sql(
-                    f"INSERT OVERWRITE {self.name_of(table)} {_partition_clause(table, value)} "
-                    "SELECT * FROM {nothing}",
-                    nothing=empty_frame(self.spark, self.read(table).drop(table.partition).schema),
-                )
-
-    def _files_in(self, table: Table, value: str | None) -> set[str]:
-        folder = f"{self.path_of(table)}/{table.partition}={value or _NULL_PARTITION}"
-        return set(matching_paths(self.spark, f"{folder}/*.parquet"))
+        path = self.path_of(table)
+        folders = [f"{path}/{table.partition}={value or _NULL_PARTITION}" for value in partitions]
+        old_files = {folder: files_in(folder) for folder in folders}
+        overwriting(rows, table.partition).parquet(path)
+        # That passes over any partition that is left without rows.
+        nothing = empty_frame(self.spark, rows.drop(table.partition).schema)
+        for folder in folders:
+            if old_files[folder] & files_in(folder):
+                nothing.write.parquet(folder, mode="overwrite")
 
     def _add_partitions(self, table: Table, partitions: Partitions) -> None:
         """Tell the catalog of partitions before they are written, so a stop cannot hide them."""
         self._register(table)
-        clauses = " ".join(_partition_clause(table, value) for value in partitions)
+        clauses = " ".join(f"PARTITION ({table.partition} = {_quoted(v)})" for v in partitions)
         self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {clauses}")
 
     def _create_layer(self, table: Table) -> None:
-        location = f"{self.folder}/{table.layer}".replace("'", r"\'")
+        location = _quoted(f"{self.folder}/{table.layer}")
         self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self.namespace}_{table.layer} LOCATION '{location}'"
+            f"CREATE SCHEMA IF NOT EXISTS {self.namespace}_{table.layer} LOCATION {location}"
         )
 
     def _stored_schema(self, table: Table) -> str:
@@ -197,11 +202,15 @@ class Warehouse:
             raise LookupError(f"Table {name} has not been built in {self.folder}")
         note = json.loads(self._stored_schema(table))
         self._create_layer(table)
-        schema = StructType.fromJson(note["schema"])
-        catalog.createTable(name, path=self.path_of(table), source="parquet", schema=schema)
-        if note["partition"]:
+        columns = StructType.fromJson(note["schema"]).toDDL()
+        layout = f"PARTITIONED BY ({note['partition']})" if note["partition"] else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} "
+            f"LOCATION {_quoted(self.path_of(table))}"
+        )
+        if layout:
             catalog.recoverPartitions(name)
 
 
-def _partition_clause(table: Table, value: str | None) -> str:
-    return f"PARTITION ({table.partition} = {'NULL' if value is None else repr(value)})"
+def _quoted(text: str | None) -> str:
+    return "NULL" if text is None else "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"

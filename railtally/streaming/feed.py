@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from railtally.functions.keys import fetch_rank
 from railtally.models.bronze import keyed_runs
 from railtally.plans.quarantine import REJECTED_RESPONSES
+from railtally.sources.inputs import FEED_RESPONSES
 from railtally.sources.partitions import Scope
 from railtally.sources.responses import FEED_DAY, is_loadable, judge_responses, latest_responses
 from railtally.sources.warehouse import Table, Warehouse
@@ -20,6 +21,7 @@ class LiveBronze(StreamJob):
     then is simply loaded again.
     """
 
+    source = FEED_RESPONSES
     table = Table("bronze", "live_runs", partition="departure_date")
     loaded = Table("state", "loaded_responses", partition="departure_date")
 

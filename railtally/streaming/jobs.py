@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from railtally.operators.frames import empty_frame
+from railtally.sources.inputs import Input
 from railtally.sources.partitions import Scope
 from railtally.sources.warehouse import Table, Warehouse
 
 
 class StreamJob(ABC):
-    """Keeps `table` current from a stream."""
+    """Keeps `table` current from a stream of rows shaped like `source`."""
 
+    source: Input
     table: Table
 
     @abstractmethod

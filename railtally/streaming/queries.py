@@ -6,7 +6,6 @@ Every call starts from a new scratch warehouse and returns the job's stored resu
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally.functions.columns import length_of
-from railtally.sources.inputs import FEED_RESPONSES, RUN_UPDATES, STOP_REPORTS, Input
 from railtally.sources.responses import FEED_DAY
 from railtally.sources.warehouse import Warehouse
 from railtally.streaming.feed import LiveBronze
@@ -15,58 +14,74 @@ from railtally.streaming.run_reports import DelayAlerts, LiveCorridorTrips, Live
 from railtally.streaming.run_versions import CheckCounters, RunBoard, SilentTrains
 from railtally.streaming.station_reports import DelayWindows, DisruptionEpisodes
 
+JOBS = {
+    job.table.name: job
+    for job in (
+        LiveBronze(),
+        RunBoard(),
+        CheckCounters(),
+        SilentTrains(),
+        ReportArchive(),
+        LiveStops(),
+        DelayAlerts(),
+        LiveCorridorTrips(),
+        DelayWindows(),
+        DisruptionEpisodes(),
+    )
+}
 
-def _catch_up(job: StreamJob, source: Input, spark: SparkSession, data_dir: str) -> DataFrame:
-    return job.catch_up(Warehouse.scratch(spark), source.stream(spark, data_dir))
+
+def _catch_up(job: StreamJob, spark: SparkSession, data_dir: str) -> DataFrame:
+    return job.catch_up(Warehouse.scratch(spark), job.source.stream(spark, data_dir))
 
 
 def stream_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that bronze holds once every response has arrived."""
-    runs = _catch_up(LiveBronze(), FEED_RESPONSES, spark, data_dir)
+    runs = _catch_up(LiveBronze(), spark, data_dir)
     event_count = length_of("timeTableRows.type").alias("event_count")
     return runs.select(*FEED_DAY, "fetch_id", "route_sk", "version", event_count)
 
 
 def stream_latest_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of where each run is and how late."""
-    return _catch_up(RunBoard(), RUN_UPDATES, spark, data_dir)
+    return _catch_up(RunBoard(), spark, data_dir)
 
 
 def stream_check_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of arriving versions that would fail the bronze checks."""
-    return _catch_up(CheckCounters(), RUN_UPDATES, spark, data_dir)
+    return _catch_up(CheckCounters(), spark, data_dir)
 
 
 def stream_silent_trains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving trains from which nothing was heard for over an hour."""
-    return _catch_up(SilentTrains(), RUN_UPDATES, spark, data_dir)
+    return _catch_up(SilentTrains(), spark, data_dir)
 
 
 def stream_dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live stop report, exactly once."""
-    return _catch_up(ReportArchive(), STOP_REPORTS, spark, data_dir)
+    return _catch_up(ReportArchive(), spark, data_dir)
 
 
 def stream_stop_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest reported arrival and departure of each run at each station."""
-    return _catch_up(LiveStops(), STOP_REPORTS, spark, data_dir)
+    return _catch_up(LiveStops(), spark, data_dir)
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for badly late runs, open or closed."""
-    return _catch_up(DelayAlerts(), STOP_REPORTS, spark, data_dir)
+    return _catch_up(DelayAlerts(), spark, data_dir)
 
 
 def stream_corridor_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported departures and arrivals on the default corridor, paired by run."""
-    return _catch_up(LiveCorridorTrips(), STOP_REPORTS, spark, data_dir)
+    return _catch_up(LiveCorridorTrips(), spark, data_dir)
 
 
 def stream_station_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's delays over sliding windows of an hour."""
-    return _catch_up(DelayWindows(), STOP_REPORTS, spark, data_dir)
+    return _catch_up(DelayWindows(), spark, data_dir)
 
 
 def stream_disruption_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of late movements at each station."""
-    return _catch_up(DisruptionEpisodes(), STOP_REPORTS, spark, data_dir)
+    return _catch_up(DisruptionEpisodes(), spark, data_dir)

@@ -11,6 +11,7 @@ from railtally.models.bronze import with_run_date
 from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor
 from railtally.operators.joins import join_in_blocks
 from railtally.operators.ordered import min_after, with_running
+from railtally.sources.inputs import STOP_REPORTS
 from railtally.sources.partitions import Scope
 from railtally.sources.warehouse import Table, Warehouse
 from railtally.streaming.jobs import RecomputingJob, StreamJob
@@ -37,6 +38,7 @@ def _movements(reports: DataFrame) -> DataFrame:
 class ReportArchive(StreamJob):
     """Every report exactly once. A copy has the same `received_date`, so only that day is read."""
 
+    source = STOP_REPORTS
     table = Table("bronze", "stop_reports", partition="received_date")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -52,6 +54,7 @@ class ReportArchive(StreamJob):
 class LiveStops(RecomputingJob):
     """Each run's latest reported arrival and departure at each station, corrections applied."""
 
+    source = STOP_REPORTS
     table = Table("silver", "live_stops", partition="run_date")
     log = Table("state", "stop_movements", partition="run_date")
     keys = (*RUN_KEY, "stationShortCode")
@@ -86,6 +89,7 @@ class DelayAlerts(RecomputingJob):
     between the two limits neither open, close nor peak an alert, so they are not kept.
     """
 
+    source = STOP_REPORTS
     table = Table("gold", "delay_alerts", partition="run_date")
     log = Table("state", "alert_reports", partition="run_date")
     keys = RUN_KEY
@@ -127,6 +131,7 @@ class LiveCorridorTrips(StreamJob):
     A pair is appended as soon as both its reports have come, in whichever order.
     """
 
+    source = STOP_REPORTS
     table = Table("gold", "live_corridor_trips", partition="run_date")
     log = Table("state", "corridor_movements", partition="run_date")
 

@@ -12,6 +12,7 @@ from railtally.operators.frames import overall
 from railtally.operators.ordered import min_after, with_running
 from railtally.operators.runs import current_runs
 from railtally.quality.suite import run_faults
+from railtally.sources.inputs import RUN_UPDATES
 from railtally.sources.partitions import Scope
 from railtally.sources.warehouse import Table, Warehouse
 from railtally.streaming.jobs import RecomputingJob, StreamJob
@@ -22,6 +23,7 @@ SILENCE_MINUTES = 60
 class RunBoard(StreamJob):
     """Where each run last was, how late, and where it arrives next, by its highest version."""
 
+    source = RUN_UPDATES
     table = Table("gold", "run_board", partition="run_date")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -59,6 +61,7 @@ class CheckCounters(RecomputingJob):
     Repeats count here, so the log holds each version once per batch with its number of rows.
     """
 
+    source = RUN_UPDATES
     table = Table("gold", "check_counters", partition="published_date")
     log = Table("state", "counted_versions", partition="published_date")
     keys = ("hour_start",)
@@ -99,6 +102,7 @@ class SilentTrains(StreamJob):
     the run sends nothing more. A late version that falls into a silence withdraws it.
     """
 
+    source = RUN_UPDATES
     table = Table("gold", "silences", partition="run_date")
     log = Table("state", "heard_versions", partition="run_date")
     clock = Table("state", "publication_clock", partition="published_date")

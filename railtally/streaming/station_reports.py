@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from railtally.functions.columns import is_set, present
 from railtally.functions.events import is_late
 from railtally.functions.times import each_day, floor_clock, minutes
+from railtally.sources.inputs import STOP_REPORTS
 from railtally.sources.partitions import Scope
 from railtally.sources.warehouse import Table, Warehouse
 from railtally.streaming.jobs import RecomputingJob, StreamJob
@@ -29,6 +30,7 @@ class DelayWindows(RecomputingJob):
     under both days.
     """
 
+    source = STOP_REPORTS
     table = Table("gold", "station_delay_windows", partition="window_date")
     log = Table("state", "windowed_reports", partition="window_date")
     keys = (_STATION,)
@@ -91,6 +93,7 @@ class DisruptionEpisodes(StreamJob):
     can be rebuilt from the logged reports inside.
     """
 
+    source = STOP_REPORTS
     table = Table("gold", "disruption_episodes", partition="day")
     log = Table("state", "late_reports", partition="day")
 

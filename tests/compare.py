@@ -1,6 +1,8 @@
-"""Comparing a DataFrame with DuckDB's answer to a statement, regardless of row order."""
+"""Looking at results: their rows against expected ones or DuckDB's, their files and plans."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -67,3 +69,17 @@ def _assert_same(actual: list[tuple], expected: list[tuple]) -> None:
         same = len(found) == len(wanted) and all(map(_close, found, wanted))
         assert same, f"found {found}, expected {wanted}"
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
+
+
+def data_files(folder: str, partition_value: str) -> set[Path]:
+    """The files of one partition. Spark never reuses a name, so a rewrite changes the set."""
+    files = set(Path(folder.removeprefix("file:")).glob(f"**/*={partition_value}/part-*"))
+    assert files
+    return files
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
