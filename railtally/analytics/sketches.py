@@ -9,34 +9,32 @@ from railtally.functions.events import is_arrival, is_late
 from railtally.functions.keys import run_month
 from railtally.functions.times import calendar_date, epoch_seconds, week_start
 from railtally.operators.frames import evaluate_once, overall
+from railtally.operators.quantiles import histogram, percentiles
 from railtally.operators.runs import all_events
 
-# Ranks are off by at most one part in this many.
-QUANTILE_ACCURACY = 1_000
-# 2^14 registers: at most 8 kB per sketch, for a standard error below 1 percent.
+# 2^14 registers: at most 16 kB per sketch, for a standard error below 1 percent.
 SKETCH_BITS = 14
 HOTSPOT_ONE_IN = 1_000
 
 _STATION = "stationShortCode"
 
 
-def delay_quantiles(runs: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate quantiles of arrival delay in seconds, per station and month (`period`).
+def delay_quantiles(runs: DataFrame) -> DataFrame:
+    """Quantiles of arrival delay in seconds, per station and month. A null `period` covers all.
 
-    A null period covers all of a station's months.
+    Each month is summarised as a histogram of whole seconds. Like a quantile sketch it merges
+    across months and does not grow with traffic, but it has no error.
     """
+    groups = [_STATION, "period"]
     fields = [_STATION, "type", "scheduledTime", "actualTime"]
-    arrivals = all_events(runs, fields, [run_month().alias("period")]).where(is_arrival())
-    delay = epoch_seconds("actualTime") - epoch_seconds("scheduledTime")
-    quantiles = F.percentile_approx("delay", [percent / 100 for percent in PERCENTS], accuracy)
-    picked = (F.get("quantiles", place).alias(f"p{p}") for place, p in enumerate(PERCENTS))
-    return (
-        evaluate_once(arrivals, delay=delay)
-        .where(present(_STATION, "period", "delay"))
-        .groupingSets([[_STATION, "period"], [_STATION]], _STATION, "period")
-        .agg(F.count("*").alias("events"), quantiles.alias("quantiles"))
-        .select(_STATION, "period", "events", *picked)
+    arrivals = evaluate_once(
+        all_events(runs, fields, [run_month().alias("period")]).where(is_arrival()),
+        delay=epoch_seconds("actualTime") - epoch_seconds("scheduledTime"),
     )
+    monthly = histogram(arrivals.where(present(*groups, "delay")), groups, "delay")
+    with_totals = monthly.withColumn("period", F.explode(F.array("period", F.lit(None))))
+    quantiles = percentiles(with_totals, groups, PERCENTS)
+    return quantiles.withColumnRenamed("size", "events").drop("least", "greatest")
 
 
 def daily_train_sketches(runs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from railtally.functions.columns import is_set, present
 from railtally.functions.events import is_arrival, is_departure, is_late, is_punctual
 from railtally.functions.times import clock_from_seconds, epoch_seconds, utc_date
 from railtally.operators.frames import evaluate_once
-from railtally.operators.quantiles import exact_percentiles
+from railtally.operators.quantiles import histogram, percentiles
 from railtally.operators.runs import current_events
 
 LOCAL_ZONE = "Europe/Helsinki"
@@ -47,7 +47,8 @@ def delay_percentiles(runs: DataFrame) -> DataFrame:
         .where(is_arrival() | is_departure())
         .where(present("stationShortCode", "differenceInMinutes"))
     )
-    return exact_percentiles(events, groups, "differenceInMinutes", PERCENTS).withColumnsRenamed(
+    counts = histogram(events, groups, "differenceInMinutes")
+    return percentiles(counts, groups, PERCENTS).withColumnsRenamed(
         {"size": "events", "least": "min_delay", "greatest": "max_delay"}
     )
 

@@ -1,9 +1,11 @@
 """Expressions over a run's event list and over single events."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import ColumnOrName, as_column, is_set, last_of, present
+from railtally.functions.columns import ColumnOrName, as_column, is_set, last_of, length_of, present
 
 # Values that the feed uses for event types and passenger train categories.
 ARRIVAL = "ARRIVAL"
@@ -14,20 +16,24 @@ COMMUTER = "Commuter"
 PUNCTUAL_MINUTES = 5
 
 
+def _field_arrays(fields: Sequence[str]) -> list[Column]:
+    return [F.col(f"timeTableRows.{field}").alias(field) for field in fields]
+
+
 def event_list(*fields: str) -> Column:
     """`events`: a run's events with only the named fields.
 
     Spark reads every field of an exploded array of structs. Zipping the wanted fields first lets
     it skip the others in the Parquet scan and keeps them out of any shuffle.
     """
-    picked = (F.col(f"timeTableRows.{field}").alias(field) for field in fields)
-    return F.arrays_zip(*picked).alias("events")
+    return F.arrays_zip(*_field_arrays(fields)).alias("events")
 
 
 def numbered_events(*fields: str) -> Column:
     """Like `event_list`, with each event's `event_pos`, so that the array can be filtered."""
-    numbered = F.transform(event_list(*fields), lambda event, at: event.withField("event_pos", at))
-    return numbered.alias("events")
+    count = length_of(f"timeTableRows.{fields[0]}")
+    positions = F.slice(F.sequence(F.lit(0), count), 1, count)
+    return F.arrays_zip(*_field_arrays(fields), positions.alias("event_pos")).alias("events")
 
 
 def is_arrival(kind: ColumnOrName = "type") -> Column:

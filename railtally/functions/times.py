@@ -55,6 +55,11 @@ def clock_from_seconds(seconds: ColumnOrName) -> Column:
     return clock_from_micros(as_column(seconds) * SECOND_MICROS)
 
 
+def utc_hour(text: ColumnOrName) -> Column:
+    """The UTC hour of the day in time text, null if unreadable."""
+    return F.hour(clock_from_seconds(epoch_seconds(text)))
+
+
 def period_number(count: ColumnOrName, length: int) -> Column:
     """Which period of `length` units a count since the epoch falls in."""
     return F.floor(as_column(count) / length)

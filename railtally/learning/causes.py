@@ -1,6 +1,6 @@
 """Suggesting the category of a delay's cause."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,27 +8,23 @@ from pyspark.sql import functions as F
 from railtally.functions.columns import present
 from railtally.functions.events import numbered_events
 from railtally.functions.keys import RUN_KEY
-from railtally.functions.times import clock_from_seconds, epoch_seconds
+from railtally.functions.times import utc_hour
 from railtally.learning.features import DEFAULT_CUTOFF, is_training
 from railtally.operators.runs import current_runs
 from railtally.sources.scratch import materialize
 
-_HASHED_FEATURES = 2**13
-_PENALTY = 0.003
-_ITERATIONS = 20
+_HASHED_FEATURES = 2**11
+_SMOOTHING = 0.2
 
 
 def _circumstances() -> dict[str, Column]:
-    """Where, when and to which train an event happened, as categories."""
+    """Where, when and to what kind of train an event happened, as categories."""
     situation = F.concat_ws("/", "type", F.col("event_pos") == 0, "commercialStop")
-    hour = F.hour(clock_from_seconds(epoch_seconds("scheduledTime")))
     return {
         "situation": situation,
         "place": F.concat_ws("/", "stationShortCode", "type"),
         "service": F.concat_ws("/", "trainCategory", situation),
-        "operator": F.col("operatorUICCode"),
-        "time_of_day": F.floor(hour / 3),
-        "magnitude": F.floor(F.log2(F.greatest("differenceInMinutes", F.lit(1)))),
+        "time_of_day": F.floor(utc_hour("scheduledTime") / 3).cast("string"),
     }
 
 
@@ -38,9 +34,9 @@ def _label(causes: Column) -> Column:
 
 def _labelled_events(runs: DataFrame) -> DataFrame:
     """The events of current runs whose first cause has a category, with that as `label`."""
-    fields = ["stationShortCode", "type", "commercialStop", "scheduledTime", "differenceInMinutes"]
-    events = F.filter(numbered_events(*fields, "causes"), lambda e: present(_label(e.causes)))
-    described = (value.cast("string").alias(name) for name, value in _circumstances().items())
+    fields = ["stationShortCode", "type", "commercialStop", "scheduledTime", "causes"]
+    events = F.filter(numbered_events(*fields), lambda event: present(_label(event.causes)))
+    described = (value.alias(name) for name, value in _circumstances().items())
     return (
         current_runs(runs, "trainCategory", events.alias("events"))
         .select(*RUN_KEY, "trainCategory", F.inline("events"))
@@ -49,28 +45,20 @@ def _labelled_events(runs: DataFrame) -> DataFrame:
 
 
 def suggest_causes(runs: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """The `predicted_label` of each held-out event with a cause, by multinomial regression.
+    """The `predicted_label` of each held-out event with a cause, by naive Bayes.
 
-    It is null if no cause was recorded before the cut-off.
+    Training is one counting pass. The label is null if no cause was recorded before the cut-off.
     """
-    events = materialize(_labelled_events(runs))
-    shown = [*RUN_KEY, "event_pos", "label"]
     hasher = FeatureHasher(
         inputCols=list(_circumstances()), outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    training = hasher.transform(events.where(is_training(cutoff)))
-    held_out = hasher.transform(events.where(~is_training(cutoff)))
+    events = hasher.transform(materialize(_labelled_events(runs)))
+    training, held_out = events.where(is_training(cutoff)), events.where(~is_training(cutoff))
+    shown = [*RUN_KEY, "event_pos", "label"]
     if training.isEmpty():
         return held_out.select(*shown, F.lit(None).cast("string").alias("predicted_label"))
 
-    classes = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(training)
-    learner = LogisticRegression(
-        labelCol="class",
-        family="multinomial",
-        regParam=_PENALTY,
-        standardization=False,
-        maxIter=_ITERATIONS,
-    )
-    scored = learner.fit(classes.transform(training)).transform(held_out)
+    classes = StringIndexer(inputCol="label", outputCol="class").fit(training)
+    model = NaiveBayes(labelCol="class", smoothing=_SMOOTHING).fit(classes.transform(training))
     namer = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=classes.labels)
-    return namer.transform(scored).select(*shown, "predicted_label")
+    return namer.transform(model.transform(held_out)).select(*shown, "predicted_label")

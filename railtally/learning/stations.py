@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.columns import is_set, length_of, present
 from railtally.functions.events import event_list, is_arrival, is_late
-from railtally.functions.times import clock_from_seconds, epoch_seconds
+from railtally.functions.times import utc_hour
 from railtally.learning.features import (
     DEFAULT_CUTOFF,
     PREDICTION_DIGITS,
@@ -94,14 +94,13 @@ def delay_profiles(runs: DataFrame) -> DataFrame:
     """
     fields = [_STATION, "type", "scheduledTime", "differenceInMinutes"]
     arrivals = current_events(runs, fields).where(is_arrival() & present(_STATION, "differenceInMinutes"))
-    hour = F.hour(clock_from_seconds(epoch_seconds("scheduledTime")))
     late = is_late().cast("int")
 
     def share_in(band: int) -> Column:
         return F.coalesce(F.avg(F.when(F.col("band") == band, late)), F.avg(late))
 
     return (
-        evaluate_once(arrivals, band=F.floor(hour / BAND_HOURS))
+        evaluate_once(arrivals, band=F.floor(utc_hour("scheduledTime") / BAND_HOURS))
         .where(present("band"))
         .groupBy(_STATION)
         .agg(F.array(*map(share_in, range(24 // BAND_HOURS))).alias("profile"), F.count("*").alias("size"))
@@ -115,9 +114,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
 
     The seeding samples rows by their place, so they are put in a fixed arrangement first.
     """
-    arranged = profiles.repartition(_KMEANS_PARTITIONS, _STATION).sortWithinPartitions(_STATION)
-    points = materialize(arranged.withColumn("features", array_to_vector("profile")))
+    points = materialize(profiles).withColumn("features", array_to_vector("profile"))
     if points.isEmpty():
         return points.select(*profiles.columns, F.lit(0).alias("cluster_id"))
+    arranged = points.repartition(_KMEANS_PARTITIONS, _STATION).sortWithinPartitions(_STATION)
     learner = KMeans(k=clusters, seed=_KMEANS_SEED, maxIter=100, predictionCol="cluster_id")
-    return learner.fit(points).transform(points).drop("features")
+    return learner.fit(arranged).transform(points).drop("features")

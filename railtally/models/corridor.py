@@ -5,7 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtally.functions.columns import present
 from railtally.functions.events import LONG_DISTANCE
+from railtally.functions.keys import train_in_key_text
+from railtally.functions.times import calendar_date
+from railtally.operators.joins import broadcast_if_small
+from railtally.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,28 @@ def corridor_trains(trains: DataFrame, corridor: Corridor = DEFAULT_CORRIDOR) ->
     )
 
 
+def runs_near(bronze: DataFrame, corridor: Corridor = DEFAULT_CORRIDOR) -> DataFrame:
+    """The runs that can affect the corridor, for building it without all of silver.
+
+    Those are all runs of each train that ever names the origin, and any run that may share a stop
+    with them: it has events without a key, or a malformed date makes its key read like another.
+    """
+    stations = F.col("timeTableRows.stationShortCode")
+    names_origin = F.array_join(stations, ",").contains(corridor.origin.split(",")[0])
+    candidates = (
+        bronze.where(names_origin | calendar_date("departureDate").isNull())
+        .select(F.explode(F.array("trainNumber", train_in_key_text())).alias("candidate"))
+        .distinct()
+    )
+    has_keyless_events = ~present("route_sk", F.get(F.sort_array(stations), 0))
+    is_candidate = F.col("trainNumber") == F.col("candidate")
+    return (
+        bronze.join(broadcast_if_small(materialize(candidates)), is_candidate, "left")
+        .where(present("candidate") | has_keyless_events)
+        .drop("candidate")
+    )
+
+
 def delay_split(
     stops: DataFrame, trains: DataFrame, corridor: Corridor = DEFAULT_CORRIDOR
 ) -> DataFrame:

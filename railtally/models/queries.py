@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtally.models import report
 from railtally.models.bronze import flat_events, keyed_runs
-from railtally.models.corridor import delay_split, timeliness_by_corridor
-from railtally.models.stops import stop_facts, stops_with_trains
+from railtally.models.corridor import (
+    corridor_timeliness,
+    delay_split,
+    runs_near,
+    timeliness_by_corridor,
+)
+from railtally.models.stops import stop_delays, stops_with_trains
 from railtally.models.tables import ALL_CORRIDORS, BRONZE_RUNS, CORRIDOR_TIMELINESS, STOP_FACTS
 from railtally.models.trains import train_dimension
 from railtally.operators.frames import query_unsaved, with_json_text
@@ -33,6 +38,14 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_runs(TRAIN_RUNS.read(spark, data_dir))
 
 
+def _stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store gold alone, which is all that the report needs."""
+    warehouse, near = Warehouse.scratch(spark), runs_near(_bronze(spark, data_dir))
+    gold = corridor_timeliness(stop_delays(near), train_dimension(near))
+    warehouse.replace(CORRIDOR_TIMELINESS, gold)
+    return warehouse.read(CORRIDOR_TIMELINESS)
+
+
 def load_bronze_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the keyed runs as bronze and read them back."""
     stored = build.store_bronze(Warehouse.scratch(spark), TRAIN_RUNS.read(spark, data_dir))
@@ -63,18 +76,18 @@ def build_corridor_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_corridors_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one gold table for every requested corridor and read it back."""
     bronze, corridors = _bronze(spark, data_dir), CORRIDORS.read(spark, data_dir)
-    timeliness = timeliness_by_corridor(stop_facts(bronze), train_dimension(bronze), corridors)
+    timeliness = timeliness_by_corridor(stop_delays(bronze), train_dimension(bronze), corridors)
     return Warehouse.scratch(spark).replace(ALL_CORRIDORS, timeliness)
 
 
 def lateness_report_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's bars, from the stored gold table."""
-    return report.lateness_series(build_corridor_timeliness(spark, data_dir))
+    return report.lateness_series(_stored_gold(spark, data_dir))
 
 
 def lateness_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's headline, from the stored gold table."""
-    return report.lateness_summary(build_corridor_timeliness(spark, data_dir))
+    return report.lateness_summary(_stored_gold(spark, data_dir))
 
 
 def timetable_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +98,13 @@ def timetable_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stops_with_train_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops with their train's category, operator and route length."""
     bronze = _bronze(spark, data_dir)
-    return stops_with_trains(stop_facts(bronze), train_dimension(bronze))
+    return stops_with_trains(stop_delays(bronze), train_dimension(bronze))
 
 
 def corridor_delay_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops of the default corridor's trains, with lateness and earliness apart."""
-    bronze = _bronze(spark, data_dir)
-    return delay_split(stop_facts(bronze), train_dimension(bronze))
+    near = runs_near(_bronze(spark, data_dir))
+    return delay_split(stop_delays(near), train_dimension(near))
 
 
 def adhoc_sql_on_layers(spark: SparkSession, data_dir: str) -> DataFrame:

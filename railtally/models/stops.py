@@ -2,24 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import length_of, nulls_last
+from railtally.functions.columns import length_of, nulls_last, present
 from railtally.functions.events import is_arrival, is_departure
 from railtally.functions.keys import RUN_KEY, stop_key
 from railtally.functions.times import clock_from_micros, required_micros
 from railtally.operators.runs import all_events
 
-_EVENT_FIELDS = (
-    "stationShortCode",
-    "stationUICCode",
-    "type",
-    "scheduledTime",
-    "actualTime",
-    "differenceInMinutes",
-    "causes",
-)
+_FIELDS = ("stationShortCode", "stationUICCode", "type", "scheduledTime", "differenceInMinutes")
 
 
 def stop_facts(bronze: DataFrame, run_columns: Sequence[str] = ()) -> DataFrame:
@@ -30,48 +22,69 @@ def stop_facts(bronze: DataFrame, run_columns: Sequence[str] = ()) -> DataFrame:
     in source order. Everything else, `run_columns` included, comes from the stop's first event:
     a stop that begins with an arrival therefore has no `departure_schedule`.
     """
-    carried = dict.fromkeys(["route_sk", "version", *RUN_KEY, *run_columns])
-    events = all_events(bronze, _EVENT_FIELDS, list(carried)).select(
-        stop_key(),
-        nulls_last("route_sk", "event_pos", "version", *RUN_KEY).alias("source_order"),
-        F.struct(
-            "trainNumber",
-            "stationUICCode",
-            "stationShortCode",
-            "type",
-            required_micros("scheduledTime").alias("scheduled"),
-            *run_columns,
-        ).alias("identity"),
+    explained = F.when(length_of("causes") > 0, F.struct("source_order", "causes"))
+    details = [
+        _greatest("arrives", "actualTime").alias("arrival_actual"),
+        _greatest("departs", "actualTime").alias("departure_actual"),
+        F.flatten(F.sort_array(F.collect_list(explained)).causes).alias("lateness_causes"),
+    ]
+    return _fold_stops(bronze, run_columns, ["actualTime", "causes"], details)
+
+
+def stop_delays(bronze: DataFrame) -> DataFrame:
+    """The stop facts without actual times and causes. Gold needs no more, and far less is read."""
+    return _fold_stops(bronze)
+
+
+def _greatest(kind: str, field: str) -> Column:
+    return F.max(F.when(F.col(kind), F.col(field)))
+
+
+def _fold_stops(
+    bronze: DataFrame,
+    run_columns: Sequence[str] = (),
+    detail_fields: Sequence[str] = (),
+    details: Sequence[Column] = (),
+) -> DataFrame:
+    # A stop's key is hashed after grouping, and its runs only need ordering where it has no key.
+    key_parts = ["route_sk", "stationShortCode"]
+    keyed = present(*key_parts)
+    source_order = nulls_last(F.when(~keyed, F.col("route_sk")), "event_pos", "version", *RUN_KEY)
+    identity = F.struct(
+        F.col("trainNumber").alias("train_id"),
+        F.col("stationUICCode").alias("station_id"),
+        F.col("stationShortCode").alias("station_name"),
+        "type",
+        required_micros("scheduledTime").alias("scheduled"),
+        *run_columns,
+    )
+    carried = list(dict.fromkeys(["route_sk", "version", *RUN_KEY, *run_columns]))
+    events = all_events(bronze, [*_FIELDS, *detail_fields], carried).select(
+        *(F.when(keyed, F.col(part)).alias(part) for part in key_parts),
+        source_order.alias("source_order"),
+        identity.alias("identity"),
         is_arrival().alias("arrives"),
         is_departure().alias("departs"),
         "differenceInMinutes",
-        "actualTime",
-        "causes",
+        *detail_fields,
     )
-    arrives, departs = F.col("arrives"), F.col("departs")
-    delay, actual = F.col("differenceInMinutes"), F.col("actualTime")
-    explained = F.when(length_of("causes") > 0, F.struct("source_order", "causes"))
-    stops = events.groupBy("stop_sk").agg(
+    stops = events.groupBy(*key_parts).agg(
         F.min_by("identity", "source_order").alias("first"),
-        F.max(F.when(arrives, delay)).alias("arrival_lateness"),
-        F.max(F.when(departs, delay)).alias("departure_lateness"),
-        F.max(F.when(arrives, actual)).alias("arrival_actual"),
-        F.max(F.when(departs, actual)).alias("departure_actual"),
-        F.sort_array(F.collect_list(explained)).alias("explained"),
+        _greatest("arrives", "differenceInMinutes").alias("arrival_lateness"),
+        _greatest("departs", "differenceInMinutes").alias("departure_lateness"),
+        F.struct(*details).alias("details"),
     )
     scheduled = clock_from_micros("first.scheduled")
     return stops.select(
-        "stop_sk",
-        F.col("first.trainNumber").alias("train_id"),
-        F.col("first.stationUICCode").alias("station_id"),
-        F.col("first.stationShortCode").alias("station_name"),
+        stop_key(),
+        "first.train_id",
+        "first.station_id",
+        "first.station_name",
         "arrival_lateness",
         "departure_lateness",
         F.when(is_arrival("first.type"), scheduled).alias("arrival_schedule"),
         F.when(is_departure("first.type"), scheduled).alias("departure_schedule"),
-        "arrival_actual",
-        "departure_actual",
-        F.flatten("explained.causes").alias("lateness_causes"),
+        "details.*",
         *(f"first.{name}" for name in run_columns),
     )
 

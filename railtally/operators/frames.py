@@ -34,7 +34,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which null keys match each other."""
+    """An inner, left, semi or anti join in which null keys match each other.
+
+    It is also the way to join rows to their own aggregate. A plain join would reuse the
+    aggregate's partitioning, and Spark only splits a hot key when both sides are shuffled anew.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -5,7 +5,7 @@ Each loop cuts its lineage in the shared folder, so a lost executor costs one st
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.operators.frames import join_null_safe, overall, union_all
@@ -49,17 +49,25 @@ def shortest_paths(origins: DataFrame, links: DataFrame, steps_at_once: int = 8)
     origin, so while the links are small enough to broadcast, several steps need no shuffle. A
     path only improves in step n by having n hops, which tells when to stop.
     """
-    zero = F.lit(0).cast("long")
     starts = origins.select("origin", F.col("origin").alias("node"))
-    nodes = starts.select("node").union(links.select("target")).distinct()
-    stay = nodes.select("node", F.col("node").alias("target"), zero.alias("weight"), F.lit(0).alias("hop"))
-    moves = broadcast_if_small(
-        materialize(stay.union(links.select("source", "target", "weight", F.lit(1))))
-    )
-    extended = F.struct(
-        (F.col("cost") + F.col("weight")).alias("cost"), (F.col("hops") + F.col("hop")).alias("hops")
-    )
-    paths = starts.withColumns({"cost": zero, "hops": F.lit(0)})
+
+    def move(start: str, end: str, weight: Column, hops: int) -> Column:
+        return F.struct(
+            F.col(start).alias("node"),
+            F.col(end).alias("target"),
+            weight.cast("long").alias("weight"),
+            F.lit(hops).alias("hop"),
+        )
+
+    # Staying put is a move too, which carries each path into the next step.
+    follow = move("source", "target", F.col("weight"), 1)
+    along_links = links.select(F.inline(F.array(follow, move("target", "target", F.lit(0), 0))))
+    at_origins = starts.select(F.inline(F.array(move("node", "node", F.lit(0), 0))))
+    moves = broadcast_if_small(materialize(along_links.union(at_origins).distinct()))
+
+    cost, hops = F.col("cost") + F.col("weight"), F.col("hops") + F.col("hop")
+    extended = F.struct(cost.alias("cost"), hops.alias("hops"))
+    paths = starts.withColumns({"cost": F.lit(0).cast("long"), "hops": F.lit(0)})
     for taken in count(steps_at_once, steps_at_once):
         paths = paths.repartition("origin")
         for _ in range(steps_at_once):
@@ -77,7 +85,7 @@ def shortest_paths(origins: DataFrame, links: DataFrame, steps_at_once: int = 8)
 def page_rank(
     links: DataFrame, iterations: int, damping: float, steps_at_once: int = 5
 ) -> DataFrame:
-    """The weighted PageRank `score` of each linked `node`, starting from an even spread.
+    """The weighted PageRank `score` of each linked `node`, one or more steps from an even spread.
 
     The score that is spread evenly, by damping and by nodes without outgoing links, is held by an
     extra null node that moves like the average of all nodes. Every iteration is then a single
@@ -95,13 +103,13 @@ def page_rank(
     )
     from_nodes = union_all([along_links, to_all])
     from_all = from_nodes.groupBy("target").agg(F.sum("share").alias("share"))
-    moves = broadcast_if_small(
-        materialize(union_all([from_nodes, from_all.withColumn("share", F.col("share") / node_count)]))
-    )
+    averaged = from_all.withColumn("share", F.col("share") / node_count)
+    moves = materialize(union_all([from_nodes, averaged]))
 
-    nobody = F.lit(None).cast(links.schema["source"].dataType)
-    scores = links.sparkSession.range(1).select(nobody.alias("source"), F.lit(1.0).alias("score"))
-    for done in range(1, iterations + 1):
+    # At the start the null node holds everything, so its own moves are the first iteration.
+    scores = moves.where(F.col("source").isNull()).select("target", "share").toDF("source", "score")
+    moves = broadcast_if_small(moves)
+    for done in range(2, iterations + 1):
         scores = (
             join_null_safe(scores, moves, ["source"], "inner")
             .groupBy(F.col("target").alias("source"))

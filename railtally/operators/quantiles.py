@@ -1,30 +1,33 @@
-"""Exact percentiles of whole numbers."""
+"""Exact percentiles of whole numbers, from histograms."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
-) -> DataFrame:
-    """Per group: `size`, `least`, `greatest`, and the nearest-rank percentiles as `p50` and so on.
+def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The `frequency` of each `value` in each group."""
+    return rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("frequency"))
 
-    Rows are counted per value before anything is sorted, so a group costs as much as it has
-    distinct values, however many rows it holds.
+
+def percentiles(counts: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Per group of a histogram: `size`, `least`, nearest-rank `p50` and so on, and `greatest`.
+
+    A group costs as much as it has distinct values, however many rows it stands for.
     """
     group = Window.partitionBy(*keys)
-    histogram = (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("rows"))
-        .withColumn("rank", F.sum("rows").over(group.orderBy(value)))
-        .withColumn("size", F.sum("rows").over(group))
-    )
-    percentiles = (
-        F.min(F.when(F.col("rank") * 100 >= F.col("size") * percent, F.col(value))).alias(f"p{percent}")
-        for percent in percents
+    ranked = counts.withColumns(
+        {
+            "rank": F.sum("frequency").over(group.orderBy("value")),
+            "size": F.sum("frequency").over(group),
+        }
     )
-    return histogram.groupBy(*keys, "size").agg(
-        F.min(value).alias("least"), *percentiles, F.max(value).alias("greatest")
+
+    def percentile(percent: int) -> Column:
+        reached = F.col("rank") * 100 >= F.col("size") * percent
+        return F.min(F.when(reached, F.col("value"))).alias(f"p{percent}")
+
+    return ranked.groupBy(*keys, "size").agg(
+        F.min("value").alias("least"), *map(percentile, percents), F.max("value").alias("greatest")
     )

@@ -43,8 +43,9 @@ def fold_copies(runs: DataFrame, *columns: ColumnOrName) -> DataFrame:
 def explode_events(runs: DataFrame) -> DataFrame:
     """Replace the `events` array by one row per event: `event_pos` from 0, then its fields."""
     kept = [name for name in runs.columns if name != "events"]
-    numbered = runs.select(*kept, F.posexplode("events").alias("event_pos", "event"))
-    return numbered.select(*kept, "event_pos", "event.*")
+    # For a plain explode Spark adds a filter for empty arrays, which computes the array twice more.
+    numbered = runs.select(*kept, F.posexplode_outer("events").alias("event_pos", "event"))
+    return numbered.where(present("event_pos")).select(*kept, "event_pos", "event.*")
 
 
 def all_events(

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import present
-from railtally.functions.keys import RUN_KEY, run_key_text, version_rank
-from railtally.functions.times import DATE_PATTERN, calendar_date
+from railtally.functions.keys import RUN_KEY, date_in_key_text, version_rank
 from railtally.models.bronze import keyed_runs
-from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor, corridor_timeliness
-from railtally.models.stops import stop_facts
+from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor, corridor_timeliness, runs_near
+from railtally.models.stops import stop_delays, stop_facts
 from railtally.models.trains import train_dimension
 from railtally.operators.joins import broadcast_if_small
 from railtally.operators.runs import current_runs
@@ -47,8 +46,8 @@ class Derived:
     compute: Callable[[DataFrame], DataFrame]
 
 
-def _keyed_stops(runs: DataFrame, *run_columns: str) -> DataFrame:
-    return stop_facts(runs, run_columns).where(present("stop_sk"))
+def _stops(runs: DataFrame) -> DataFrame:
+    return stop_facts(runs, ["route_sk", "run_date"]).where(present("station_name"))
 
 
 def _in_train_bucket(rows: DataFrame) -> DataFrame:
@@ -56,17 +55,14 @@ def _in_train_bucket(rows: DataFrame) -> DataFrame:
 
 
 def _timeliness(corridor: Corridor, runs: DataFrame) -> DataFrame:
-    return _in_train_bucket(corridor_timeliness(_keyed_stops(runs), train_dimension(runs), corridor))
+    near = runs_near(runs, corridor)
+    stops = stop_delays(near).where(present("station_name"))
+    return _in_train_bucket(corridor_timeliness(stops, train_dimension(near), corridor))
 
 
 def derived_stops() -> Derived:
     """Stop facts. A changed run has all its stops replaced, so dropped stations disappear."""
-    return Derived(
-        CURRENT_STOPS,
-        key="route_sk",
-        locate=lambda runs: runs,
-        compute=lambda runs: _keyed_stops(runs, "route_sk", "run_date"),
-    )
+    return Derived(CURRENT_STOPS, key="route_sk", locate=lambda runs: runs, compute=_stops)
 
 
 def derived_timeliness(corridor: Corridor = DEFAULT_CORRIDOR) -> Derived:
@@ -86,8 +82,7 @@ def _storable(runs: DataFrame) -> DataFrame:
     to the same text share their stops, and this way they also share a partition.
     """
     latest = current_runs(runs.select(*RUN.names)).select(*RUN.names)
-    run_date = calendar_date(F.regexp_extract(run_key_text(), DATE_PATTERN, 0))
-    return keyed_runs(latest).withColumn("run_date", run_date)
+    return keyed_runs(latest).withColumn("run_date", date_in_key_text())
 
 
 def start_tables(warehouse: Warehouse, runs: DataFrame, derived: Sequence[Derived] = ()) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.columns import length_of
 from railtally.functions.json_text import array_elements
+from railtally.functions.times import year_and_month
 from railtally.models.bronze import keyed_runs
 from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor
 from railtally.models.tables import BRONZE_RUNS, CORRIDOR_TIMELINESS
@@ -18,6 +19,8 @@ from railtally.sources.lake import Lake, parse_runs, read_folders
 from railtally.sources.partitions import clustered, partitions_of
 from railtally.sources.warehouse import Table, Warehouse
 
+_RUN_LINES = "run_lines"
+
 
 class Refresh(NamedTuple):
     """What a refresh built. If a check stopped it early, `gold` is empty, whatever is stored."""
@@ -74,23 +77,25 @@ def load_staged_days(warehouse: Warehouse, lake: Lake, days: DayRange = ALL_DAYS
     return list(staged_days)
 
 
-def write_run_lines(bodies: DataFrame, folder: str) -> None:
-    """Replace `folder` with one line of JSON per staged run, by `year` and `month`.
+def write_run_lines(bodies: DataFrame, lake: Lake) -> None:
+    """Replace the lake's `run_lines` with one line of JSON per run in `bodies`, by year and month.
 
     A train's runs of a month lie next to each other. Fields outside the schema are kept.
     """
-    lines = bodies.select("year", "month", F.explode(array_elements("body")).alias("line"))
-    by_train = lines.withColumn("train", F.from_json("line", "trainNumber bigint").trainNumber)
-    arranged = clustered(by_train, "year", "month", "train").sortWithinPartitions(
-        "year", "month", "train"
+    month = ["year", "month"]
+    lines = bodies.select(
+        *year_and_month("departure_date"), F.explode(array_elements("body")).alias("line")
     )
-    writer = arranged.drop("train").write.partitionBy("year", "month")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
+    by_train = lines.withColumn("train", F.from_json("line", "trainNumber bigint").trainNumber)
+    arranged = clustered(by_train, *month, "train").sortWithinPartitions(*month, "train")
+    writer = arranged.drop("train").write.partitionBy(*month).mode("overwrite")
+    writer.option("partitionOverwriteMode", "static").text(f"{lake.folder}/{_RUN_LINES}")
 
 
-def count_run_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs and events per train and month in files written by `write_run_lines`."""
-    lines = read_folders(spark, folder, "text", "value string, year string, month string")
+def count_run_lines(lake: Lake) -> DataFrame:
+    """Runs and events per train and month in the files written by `write_run_lines`."""
+    columns = "value string, year string, month string"
+    lines = read_folders(lake.spark, f"{lake.folder}/{_RUN_LINES}", "text", columns)
     run = F.from_json("value", "trainNumber bigint, timeTableRows array<string>")
     return (
         lines.select("year", "month", run.alias("run"))

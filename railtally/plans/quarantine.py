@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.keys import RUN_KEY
+from railtally.operators.frames import join_null_safe
 from railtally.operators.joins import broadcast_if_small
 from railtally.plans.build import Outcome, inspect, store_bronze
 from railtally.quality.suite import BRONZE_CHECKS, run_faults
@@ -16,32 +17,37 @@ REJECTED_RUNS = Table("quarantine", "runs")
 REJECTED_RESPONSES = Table("quarantine", "responses", partition="departure_date")
 
 
-def judge_runs(runs: DataFrame) -> DataFrame:
-    """Add a `verdict` to every row, such that the `accepted` ones pass the bronze checks.
+def split_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass the bronze checks together, and all others with a `verdict`.
 
     A row with a fault of its own is named after it. The others compete per run: older versions
     are `superseded`, and of the rows at the highest version all but one are a `repeat`.
 
-    Equal rows can only be told apart by an id, which stays fixed once the rows are written down.
-    The winners come from an aggregate and a join, so a run's copies never gather in one task.
+    Equal rows can only be told apart by an id, which stays fixed once they are written down. Only
+    faulty and contested rows are. Their winners come from an aggregate and a join, so a run's
+    copies never gather in one task.
     """
+    key = list(RUN_KEY)
     fault = F.coalesce(*(F.when(applies, name) for name, applies in run_faults().items()))
-    rows = materialize(runs.withColumns({"fault": fault, "row_id": F.monotonically_increasing_id()}))
-    contests = (
-        rows.where(F.col("fault").isNull())
-        .groupBy(*RUN_KEY)
-        .agg(F.max(F.struct("version", "row_id")).alias("winner"), F.count("*").alias("rivals"))
-        .where(F.col("rivals") > 1)
-    )
-    won = F.col("winner").isNull() | (F.col("row_id") == F.col("winner.row_id"))
+    contests = runs.where(fault.isNull()).groupBy(key).agg(F.count("*").alias("rivals"))
+    contested = broadcast_if_small(materialize(contests.where(F.col("rivals") > 1)))
+    marked = runs.withColumn("fault", fault).join(contested, key, "left")
+    in_doubt = F.col("fault").isNotNull() | F.col("rivals").isNotNull()
+
+    doubtful = materialize(marked.where(in_doubt).withColumn("id", F.monotonically_increasing_id()))
+    claim = F.when(F.col("fault").isNull(), F.struct("version", "id"))
+    winners = doubtful.groupBy(key).agg(F.max(claim).alias("winner"))
     standing = (
-        F.when(won, "accepted")
+        F.when(F.col("id") == F.col("winner.id"), "accepted")
         .when(F.col("version").eqNullSafe(F.col("winner.version")), "repeat")
         .otherwise("superseded")
     )
-    return rows.join(broadcast_if_small(materialize(contests)), list(RUN_KEY), "left").select(
+    judged = join_null_safe(doubtful, winners, key, "inner").select(
         *runs.columns, F.coalesce("fault", standing).alias("verdict")
     )
+    won = F.col("verdict") == "accepted"
+    undisputed = marked.where(~in_doubt).select(*runs.columns)
+    return undisputed.union(judged.where(won).drop("verdict")), judged.where(~won)
 
 
 def quarantine_runs(warehouse: Warehouse, runs: DataFrame) -> Outcome:
@@ -50,12 +56,11 @@ def quarantine_runs(warehouse: Warehouse, runs: DataFrame) -> Outcome:
     Returns the outcome of the bronze checks. They pass, unless a malformed date makes two different
     run keys read the same when joined up, which no single row can be blamed for.
     """
-    judged = judge_runs(runs)
-    accepted = F.col("verdict") == "accepted"
+    accepted, rejected = split_runs(runs)
     bronze, _ = run_together(
         warehouse.spark,
-        lambda: store_bronze(warehouse, judged.where(accepted).drop("verdict")),
-        lambda: warehouse.replace(REJECTED_RUNS, judged.where(~accepted)),
+        lambda: store_bronze(warehouse, accepted),
+        lambda: warehouse.replace(REJECTED_RUNS, rejected),
     )
     return inspect(bronze, BRONZE_CHECKS)
 

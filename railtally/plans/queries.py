@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from railtally.functions.columns import length_of
 from railtally.functions.keys import RUN_KEY
-from railtally.functions.times import year_and_month
 from railtally.models.tables import BRONZE_RUNS
 from railtally.operators.frames import with_json_text
 from railtally.plans import build, incremental, ingest, quarantine
@@ -69,10 +68,9 @@ def custom_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restage_as_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the current bodies as one run per line, and count what the new files hold."""
-    bodies = current_bodies(FEED_RESPONSES.read(spark, data_dir))
-    folder = scratch_folder(spark)
-    ingest.write_run_lines(bodies.select("body", *year_and_month("departure_date")), folder)
-    return ingest.count_run_lines(spark, folder)
+    lake = Lake.scratch(spark)
+    ingest.write_run_lines(current_bodies(FEED_RESPONSES.read(spark, data_dir)), lake)
+    return ingest.count_run_lines(lake)
 
 
 def checked_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.types import AtomicType
 
 from railtally.functions.columns import length_of, present
 from railtally.functions.times import calendar_date, each_day
-from railtally.operators.frames import join_null_safe, literal_frame, overall
+from railtally.operators.frames import join_null_safe, literal_frame, overall, union_all
 from railtally.operators.runs import all_events, current_runs
 from railtally.schemas import EVENT
 from railtally.sources.scratch import materialize
@@ -14,17 +14,31 @@ from railtally.sources.scratch import materialize
 BASELINE_WEEKS = 4
 VOLUME_FACTOR = 2
 
+_TIME_FIELDS = ("scheduledTime", "liveEstimateTime", "actualTime")
+
 
 def event_profile(runs: DataFrame) -> DataFrame:
     """How often each plain event field is null or empty, and its exact number of values."""
     fields = [field.name for field in EVENT if isinstance(field.dataType, AtomicType)]
+
+    def value_counts(group: list[str]) -> DataFrame:
+        return (
+            all_events(runs, group)
+            .groupBy(*group)
+            .agg(F.count("*").alias("times"))
+            .select("times", *(F.col(name).cast("string") for name in group))
+            .unpivot("times", group, "field_name", "value")
+        )
+
+    # The fields with few values are counted as combinations, each time field in a scan of its own.
     value, times = F.col("value"), F.col("times")
-    profiles = (
-        all_events(runs, fields)
-        .select(*(F.col(name).cast("string") for name in fields))
-        .unpivot([], fields, "field_name", "value")
+    few_valued = (
+        value_counts([name for name in fields if name not in _TIME_FIELDS])
         .groupBy("field_name", value)
-        .agg(F.count("*").alias("times"))
+        .agg(F.sum(times).alias("times"))
+    )
+    profiles = (
+        union_all([few_valued, *(value_counts([name]) for name in _TIME_FIELDS)])
         .groupBy("field_name")
         .agg(
             F.sum(times).alias("events"),

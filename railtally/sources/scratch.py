@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railtally.sources.files import locate
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back on a temporary one."""
@@ -30,6 +32,14 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a frame now and cut its lineage, keeping the rows in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute a frame now and cut its lineage, keeping it in the shared folder until Spark exits.
+
+    A written table has its true size. A checkpoint would inherit the estimate of the plan behind
+    it, which misleads the choice of joins and grows without bound in a loop.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    system, made_here = locate(spark, folder)
+    system.deleteOnExit(made_here)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -149,11 +149,10 @@ class LiveCorridorTrips(StreamJob):
         warehouse.append_missing(self.log, batch, ["report_id"])
         movements = Scope.of(batch, "run_date", RUN_KEY).inside(warehouse.read(self.log))
         pair = ["departure_report_id", "arrival_report_id"]
-        run = ["run_date", *RUN_KEY]
 
         def side(kind: Column, name: str, time_name: str) -> DataFrame:
             return movements.where(kind).select(
-                *run,
+                *RUN_KEY,
                 F.col("report_id").alias(f"{name}_report_id"),
                 F.col("actualTime").alias(time_name),
                 F.col("differenceInMinutes").alias(f"{name}_delay"),
@@ -162,9 +161,10 @@ class LiveCorridorTrips(StreamJob):
         departures = side(is_departure(), "departure", "departed_at")
         arrivals = side(is_arrival(), "arrival", "arrived_at")
         travelled = F.col("arrived_at") - F.col("departed_at")
+        details = ["departed_at", "arrived_at", "departure_delay", "arrival_delay"]
         trips = (
-            join_in_blocks(departures, arrivals, run, "departure_report_id")
+            join_in_blocks(departures, arrivals, RUN_KEY, "departure_report_id")
             .where((travelled > minutes(0)) & (travelled <= minutes(LONGEST_TRIP_MINUTES)))
-            .select(*pair, *run, "departed_at", "arrived_at", "departure_delay", "arrival_delay")
+            .select(*pair, *RUN_KEY, *details)
         )
-        warehouse.append_missing(self.table, trips, pair)
+        warehouse.append_missing(self.table, with_run_date(trips), pair)

@@ -139,17 +139,16 @@ def test_loading_days_replaces_them_whole_and_rewrites_nothing_else(spark, lake,
     assert data_files(warehouse.folder, untouched_day) == untouched
 
 
-def test_run_lines_keep_every_element_and_each_train_together(spark, lake, tmp_path):
+def test_run_lines_keep_every_element_and_each_train_together(spark, lake):
     elements = [run(1, seatCount=1), run(2, "A D 06:00 0"), run(1, seatCount=2), run("x"), [3]]
     lake.stage(responses(spark, response(1, elements)))
-    folder = tmp_path / "lines"
     for _ in range(2):
-        write_run_lines(lake.bodies(), str(folder))
+        write_run_lines(lake.bodies(), lake)
 
-    files = sorted(folder.glob("year=2023/month=05/part-*"))
+    files = sorted(Path(lake.folder).glob("run_lines/year=2023/month=05/part-*"))
     lines = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert len(lines) == len(elements)
     assert all(element in lines for element in elements)
     assert abs(lines.index(elements[0]) - lines.index(elements[2])) == 1
-    counts = count_run_lines(spark, str(folder)).select("trainNumber", "runs", "events")
+    counts = count_run_lines(lake).select("trainNumber", "runs", "events")
     assert_rows(counts, [(1, 2, 0), (2, 1, 1), (None, 2, 0)])

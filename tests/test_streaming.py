@@ -97,6 +97,16 @@ def test_a_late_report_merges_episodes_across_midnight(deliver):
     assert_rows(episodes(50), [*apart, (at(0), at(110))])
 
 
+def test_a_trip_appears_once_both_ends_have_come_even_without_a_readable_date(deliver):
+    def trips(report_id, station, kind):
+        report = run(1, departureDate="someday", stationShortCode=station, type=kind)
+        report |= {"report_id": report_id, "actualTime": at(report_id)}
+        return deliver("live_corridor_trips", report).select("departed_at", "arrived_at")
+
+    assert_rows(trips(1440, "PSL", "ARRIVAL"), [])
+    assert_rows(trips(0, "KAJ", "DEPARTURE"), [(at(0), at(1440))])
+
+
 def test_an_older_response_does_not_refill_a_day_that_a_newer_one_emptied(deliver):
     assert deliver("live_runs", response(1, [run(1)])).count() == 1
     assert deliver("live_runs", response(3, [])).count() == 0
