@@ -30,11 +30,12 @@ def attribute_delays(runs: DataFrame) -> DataFrame:
         F.col("events").alias("event"),
         F.array_prepend("events.differenceInMinutes", F.lit(0).cast("long")).alias("before"),
     )
+    lost = F.col("event.differenceInMinutes") - F.col("before")
     cause_count = length_of("causes")
-    shares = (
+    shares = materialize(
         current_runs(runs, measured.alias("events"))
         .select(F.inline(steps))
-        .select((F.col("event.differenceInMinutes") - F.col("before")).alias("lost"), "event.causes")
+        .select(lost.alias("lost"), "event.causes")
         .where(F.col("lost") > 0)
         .select(
             (cause_count > 0).alias("explained"),
@@ -44,7 +45,6 @@ def attribute_delays(runs: DataFrame) -> DataFrame:
         .groupBy("explained", "cause.categoryCode", "cause.detailedCategoryCode")
         .agg(F.count("*").alias("mentions"), F.sum("portion").alias("minutes"))
     )
-    shares = materialize(shares)
     return shares.withColumn("share", F.col("minutes") / overall(shares, F.sum("minutes")))
 
 

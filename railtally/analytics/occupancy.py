@@ -15,6 +15,7 @@ from railtally.functions.times import (
 from railtally.operators.frames import evaluate_once
 from railtally.operators.ordered import min_after, sum_before, with_running
 from railtally.operators.runs import current_runs, current_visits
+from railtally.sources.scratch import materialize
 
 
 def track_conflicts(runs: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def track_conflicts(runs: DataFrame) -> DataFrame:
         F.struct(F.col("ends").alias("second"), F.lit(False).alias("arriving")),
     )
     arriving, arrivals, departures = F.col("arriving"), F.col("arrivals"), F.col("departures")
-    seconds = (
+    seconds = materialize(
         visits.select(*track, "ends", F.inline(edges))
         .groupBy(*track, "second")
         .agg(

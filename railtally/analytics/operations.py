@@ -7,6 +7,7 @@ from railtally.functions.columns import present
 from railtally.functions.events import event_list, is_departure, is_late
 from railtally.functions.times import epoch_seconds
 from railtally.operators.frames import evaluate_once
+from railtally.operators.quantiles import histogram, percentiles
 from railtally.operators.runs import current_legs, current_runs, current_visits, explode_events
 
 TOLERANCE_SECONDS = 60
@@ -41,6 +42,22 @@ def running_times(runs: DataFrame) -> DataFrame:
     )
 
 
+def advised_margins(runs: DataFrame, kept_percent: int = 90) -> DataFrame:
+    """The least change to each scheduled running time that `kept_percent` of legs would have kept.
+
+    One row per stretch, direction and train category. A negative change is time to spare.
+    """
+    service = ["from_station", "to_station", "trainCategory"]
+    legs = _with_durations(current_legs(runs, _TIMES, ["trainCategory"]), "departure", "arrival")
+    losses = legs.withColumn("loss", F.col("actual") - F.col("planned")).where(present("loss"))
+    return percentiles(histogram(losses, service, "loss"), service, {50, kept_percent}).select(
+        *service,
+        F.col("size").alias("measured"),
+        F.col("p50").alias("median_loss_seconds"),
+        F.col(f"p{kept_percent}").alias("advised_change_seconds"),
+    )
+
+
 def dwell_overruns(runs: DataFrame) -> DataFrame:
     """Planned and actual standing time per station and train category."""
     visits = current_visits(runs, _TIMES, ["trainCategory"])
@@ -71,16 +88,17 @@ def headways(runs: DataFrame) -> DataFrame:
         (F.col("commuterLineID") != "") & F.col("departure.commercialStop")
     )
     left_at, trains, gap = F.col("left_at"), F.col("trains"), F.col("gap")
+    in_order = Window.partitionBy(*service).orderBy(left_at)
     return (
         evaluate_once(legs, left_at=epoch_seconds("departure.actualTime"))
         .where(present(left_at))
         .groupBy(*service, left_at)
         .agg(F.count("*").alias("trains"))
-        .withColumn("gap", left_at - F.lag(left_at).over(Window.partitionBy(*service).orderBy(left_at)))
+        .withColumn("gap", left_at - F.lag(left_at).over(in_order))
         .groupBy(*service)
         .agg(
             F.sum(trains).alias("departures"),
-            F.try_divide(F.sum(gap), F.sum(trains) - 1).alias("mean_gap_seconds"),
+            F.try_divide(F.zeroifnull(F.sum(gap)), F.sum(trains) - 1).alias("mean_gap_seconds"),
             F.zeroifnull(F.max(gap)).alias("max_gap_seconds"),
             (F.count_if(gap < BUNCHING_SECONDS) + F.sum(trains - 1)).alias("bunched"),
             F.try_divide(F.sum(F.pow(gap, 2)), 2 * F.sum(gap)).alias("expected_wait_seconds"),

@@ -1,58 +1,17 @@
-"""How punctual runs are: on a corridor, by operator, and for each train over time."""
+"""How runs end: punctuality by operator and for each train over time, and cancellations."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import is_set, length_of, present
-from railtally.functions.events import (
-    DEPARTURE,
-    event_list,
-    final_delay,
-    is_arrival,
-    is_departure,
-    is_late,
-    is_punctual,
-)
-from railtally.functions.keys import RUN_KEY, run_month
+from railtally.functions.events import event_list, final_delay, is_departure, is_late, is_punctual
+from railtally.functions.keys import run_month
 from railtally.functions.times import calendar_date, week_start
-from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor
 from railtally.operators.frames import union_all
 from railtally.operators.ordered import stretches
 from railtally.operators.runs import current_runs
 
 
-def corridor_trips(runs: DataFrame, corridor: Corridor = DEFAULT_CORRIDOR) -> DataFrame:
-    """Each run's first departure from the origin and its first later arrival at the destination.
-
-    Unlike in gold, early stays negative, unknown stays null, and a run over midnight is one row.
-    """
-    in_category = F.col("trainCategory") == corridor.category
-    fields = event_list("stationShortCode", "type", "differenceInMinutes", "cancelled")
-
-    def at_an_end(event: Column) -> Column:
-        return (is_departure(event["type"]) & (event.stationShortCode == corridor.origin)) | (
-            is_arrival(event["type"]) & (event.stationShortCode == corridor.destination)
-        )
-
-    ends = F.when(in_category, F.filter(fields, at_an_end))
-    start = F.nullifzero(F.array_position("events.type", DEPARTURE)).cast("int")
-    departure, arrival = F.col("departure"), F.col("arrival")
-    return (
-        current_runs(runs, "cancelled", ends.alias("events"))
-        .withColumn("trip", F.slice("events", start, F.array_size("events")))
-        .withColumn("departure", F.get("trip", 0))
-        .withColumn("arrival", F.get(F.filter("trip", lambda event: is_arrival(event["type"])), 0))
-        .where(present(arrival))
-        .select(
-            *RUN_KEY,
-            departure.differenceInMinutes.alias("departure_delay"),
-            arrival.differenceInMinutes.alias("arrival_delay"),
-            (arrival.differenceInMinutes - departure.differenceInMinutes).alias("delay_change"),
-            is_set(F.col("cancelled") | departure.cancelled | arrival.cancelled).alias("cancelled"),
-        )
-    )
-
-
 def operator_rollup(runs: DataFrame) -> DataFrame:
     """Punctuality at the final station by operator, category and month, with subtotals.
 
@@ -73,8 +32,8 @@ def operator_rollup(runs: DataFrame) -> DataFrame:
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in tallies]
     depth = len(levels) - F.bit_count(F.grouping_id())
     subtotals = monthly.groupingSets([levels, levels[:2], levels[:1]], *levels)
-    rows = [subtotals.agg(depth.alias("depth"), *totals), monthly.agg(F.lit(0).alias("depth"), *totals)]
-    return union_all(rows).select(
+    grand_total = monthly.agg(F.lit(0).alias("depth"), *totals)
+    return union_all([subtotals.agg(depth.alias("depth"), *totals), grand_total]).select(
         "depth",
         *levels,
         "runs",
@@ -86,15 +45,18 @@ def operator_rollup(runs: DataFrame) -> DataFrame:
 
 
 def worst_trains(runs: DataFrame, places: int = 10) -> DataFrame:
-    """The trains that lost the most minutes at their final station, per week and category."""
+    """The trains that lost the most minutes at their final station, per week and category.
+
+    Spark applies a limit on a row number before the shuffle as well, so a category's window gets
+    only the worst trains of each task.
+    """
     monday = week_start(calendar_date("departureDate")).alias("week_start")
-    ranking = Window.partitionBy("week_start", "trainCategory").orderBy(
-        F.desc("late_minutes"), "trainNumber"
-    )
+    league = ["week_start", "trainCategory"]
+    ranking = Window.partitionBy(*league).orderBy(F.desc("late_minutes"), "trainNumber")
     return (
         current_runs(runs, monday, "trainCategory", final_delay())
         .where(present("week_start", "final_delay"))
-        .groupBy("week_start", "trainCategory", "trainNumber")
+        .groupBy(*league, "trainNumber")
         .agg(
             F.count("*").alias("runs"),
             F.sum(F.greatest("final_delay", F.lit(0))).alias("late_minutes"),
@@ -103,9 +65,7 @@ def worst_trains(runs: DataFrame, places: int = 10) -> DataFrame:
         .where(F.col("late_minutes") > 0)
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .select(
-            "week_start", "trainCategory", "place", "trainNumber", "runs", "late_minutes", "worst_delay"
-        )
+        .select(*league, "place", "trainNumber", "runs", "late_minutes", "worst_delay")
     )
 
 
@@ -113,8 +73,8 @@ def rolling_punctuality(runs: DataFrame) -> DataFrame:
     """Each train's final delays over the 7 and the 28 days ending on each day that it runs."""
 
     def trailing(days: int, column: str) -> Column:
-        span = Window.partitionBy("trainNumber").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
-        return F.sum(column).over(span)
+        by_day = Window.partitionBy("trainNumber").orderBy(F.unix_date("day"))
+        return F.sum(column).over(by_day.rangeBetween(1 - days, 0))
 
     daily = (
         current_runs(runs, calendar_date("departureDate").alias("day"), final_delay())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtally.analytics import (
     causes,
+    corridor,
     estimates,
     occupancy,
     operations,
@@ -12,6 +13,10 @@ from railtally.analytics import (
     sketches,
     stations,
 )
+from railtally.models.bronze import keyed_runs
+from railtally.models.corridor import runs_near
+from railtally.models.stops import stop_facts
+from railtally.models.trains import train_dimension
 from railtally.sources.inputs import STATIONS, STOP_REPORTS, TRAIN_RUNS
 from railtally.sources.warehouse import Table, Warehouse
 
@@ -22,7 +27,18 @@ STATION_SCORECARD = Table("gold", "station_daily_punctuality")
 
 def corridor_run_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corridor run's signed delay at both ends."""
-    return punctuality.corridor_trips(TRAIN_RUNS.read(spark, data_dir))
+    return corridor.trip_delays(TRAIN_RUNS.read(spark, data_dir))
+
+
+def corridor_delay_buildup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where along the default corridor its trains pick up their delay."""
+    return corridor.delay_buildup(TRAIN_RUNS.read(spark, data_dir))
+
+
+def corridor_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The causes recorded for the default corridor's trains, by station."""
+    near = runs_near(keyed_runs(TRAIN_RUNS.read(spark, data_dir)))
+    return corridor.recorded_causes(stop_facts(near), train_dimension(near))
 
 
 def operator_punctuality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +104,11 @@ def segment_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.running_times(TRAIN_RUNS.read(spark, data_dir))
 
 
+def timetable_margin_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running time that each stretch lacks, or can spare, to be kept nine times in ten."""
+    return operations.advised_margins(TRAIN_RUNS.read(spark, data_dir))
+
+
 def station_dwell_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned against actual standing time at each station."""
     return operations.dwell_overruns(TRAIN_RUNS.read(spark, data_dir))

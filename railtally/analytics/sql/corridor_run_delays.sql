@@ -3,8 +3,4 @@ SELECT d.trainNumber, d.departureDate, d.operatorUICCode,
        d.differenceInMinutes AS departure_delay, a.differenceInMinutes AS arrival_delay,
        arrival_delay - departure_delay AS delay_change,
        (d.run_cancelled OR d.cancelled OR a.cancelled) IS TRUE AS cancelled
-FROM events d JOIN events a ON a.run = d.run AND a.event_pos > d.event_pos
-WHERE d.trainCategory = 'Long-distance'
-  AND d.type = 'DEPARTURE' AND d.stationShortCode = 'KAJ'
-  AND a.type = 'ARRIVAL' AND a.stationShortCode = 'PSL'
-QUALIFY row_number() OVER (PARTITION BY d.run ORDER BY d.event_pos, a.event_pos) = 1
+FROM ({{corridor_trip_ends}})

@@ -13,19 +13,22 @@ from railtally.operators.runs import current_events
 LOCAL_ZONE = "Europe/Helsinki"
 PERCENTS = (50, 90, 99)
 
+_STATION = "stationShortCode"
+_DELAY = "differenceInMinutes"
+
 
 def daily_scorecard(runs: DataFrame, stations: DataFrame) -> DataFrame:
     """Arrivals of stopping trains per station and scheduled UTC day, and how punctual they were.
 
     Cancelled arrivals are counted but not measured.
     """
-    fields = ["stationShortCode", "type", "trainStopping", "cancelled", "scheduledTime", "differenceInMinutes"]
+    fields = [_STATION, "type", "trainStopping", "cancelled", "scheduledTime", _DELAY]
     arrivals = current_events(runs, fields).where(is_arrival() & F.col("trainStopping"))
-    delay = F.when(~is_set("cancelled"), F.col("differenceInMinutes"))
+    delay = F.when(~is_set("cancelled"), F.col(_DELAY))
     scores = (
         evaluate_once(arrivals, day=utc_date(epoch_seconds("scheduledTime")))
-        .where(present("stationShortCode", "day"))
-        .groupBy("stationShortCode", "day")
+        .where(present(_STATION, "day"))
+        .groupBy(_STATION, "day")
         .agg(
             F.count("*").alias("arrivals"),
             F.count_if("cancelled").alias("cancelled"),
@@ -35,19 +38,19 @@ def daily_scorecard(runs: DataFrame, stations: DataFrame) -> DataFrame:
             F.max(delay).alias("max_delay"),
         )
     )
-    named = scores.join(stations.select("stationShortCode", "stationName"), "stationShortCode", "left")
-    return named.select("stationShortCode", "day", "stationName", *scores.columns[2:])
+    named = scores.join(stations.select(_STATION, "stationName"), _STATION, "left")
+    return named.select(_STATION, "day", "stationName", *scores.columns[2:])
 
 
 def delay_percentiles(runs: DataFrame) -> DataFrame:
     """Exact median and tail delays of the arrivals and of the departures at each station."""
-    groups = ["stationShortCode", "type"]
+    groups = [_STATION, "type"]
     events = (
-        current_events(runs, [*groups, "differenceInMinutes"])
+        current_events(runs, [*groups, _DELAY])
         .where(is_arrival() | is_departure())
-        .where(present("stationShortCode", "differenceInMinutes"))
+        .where(present(_STATION, _DELAY))
     )
-    counts = histogram(events, groups, "differenceInMinutes")
+    counts = histogram(events, groups, _DELAY)
     return percentiles(counts, groups, PERCENTS).withColumnsRenamed(
         {"size": "events", "least": "min_delay", "greatest": "max_delay"}
     )
@@ -59,18 +62,20 @@ def local_hour_profile(runs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     Runs without a line form one group, shown as null.
     """
     line = F.nullif("commuterLineID", F.lit("")).alias("line")
-    fields = ["type", "commercialStop", "scheduledTime", "differenceInMinutes"]
+    fields = ["type", "commercialStop", "scheduledTime", _DELAY]
     departures = current_events(runs, fields, [line]).where(
-        is_departure() & F.col("commercialStop") & present("differenceInMinutes")
+        is_departure() & F.col("commercialStop") & present(_DELAY)
     )
     scheduled = clock_from_seconds(epoch_seconds("scheduledTime"))
     return (
         evaluate_once(departures, local=F.convert_timezone(F.lit("UTC"), F.lit(zone), scheduled))
         .where(present("local"))
-        .groupBy("line", (F.weekday("local") + 1).alias("weekday"), F.hour("local").alias("local_hour"))
+        .groupBy(
+            "line", (F.weekday("local") + 1).alias("weekday"), F.hour("local").alias("local_hour")
+        )
         .agg(
             F.count("*").alias("departures"),
             F.count_if(is_late()).alias("late"),
-            F.avg("differenceInMinutes").alias("mean_delay"),
+            F.avg(_DELAY).alias("mean_delay"),
         )
     )

@@ -107,7 +107,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the files that arrive in a data folder."""
     _, warehouse = _project(spark, options)
     job = JOBS[options.table]
-    job.start(warehouse, job.source.stream(spark, options.data_dir), options.every).awaitTermination()
+    arriving = job.source.stream(spark, options.data_dir)
+    job.start(warehouse, arriving, options.every).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -147,7 +148,9 @@ def _show(rows: DataFrame, options: Namespace) -> None:
     rows.show(options.show, truncate=80)
 
 
-def _show_build(spark: SparkSession, options: Namespace, outcomes: dict[Table, build.Outcome]) -> bool:
+def _show_build(
+    spark: SparkSession, options: Namespace, outcomes: dict[Table, build.Outcome]
+) -> bool:
     _show(build.build_report(spark, outcomes), options)
     return all(outcome.status == "passed" for outcome in outcomes.values())
 
@@ -183,7 +186,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *shared: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, parents=shared)
+        name = command.__name__.lstrip("_")
+        added = commands.add_parser(name, help=command.__doc__, parents=shared)
         added.set_defaults(command=command)
         return added
 

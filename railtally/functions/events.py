@@ -58,7 +58,7 @@ def carries_passengers() -> Column:
 
 def passenger_calls(*fields: str) -> Column:
     """`events` at which passengers can board or alight, with station, type and `fields`."""
-    kept = ("stationShortCode", "type", *fields)
+    flags = ("commercialStop", "cancelled")
 
     def is_call(event: Column) -> Column:
         return (
@@ -68,8 +68,8 @@ def passenger_calls(*fields: str) -> Column:
             & ~is_set(event.cancelled)
         )
 
-    calls = F.filter(event_list(*kept, "commercialStop", "cancelled"), is_call)
-    return F.transform(calls, lambda call: call.dropFields("commercialStop", "cancelled")).alias("events")
+    calls = F.filter(event_list("stationShortCode", "type", *fields, *flags), is_call)
+    return F.transform(calls, lambda call: call.dropFields(*flags)).alias("events")
 
 
 def final_delay() -> Column:

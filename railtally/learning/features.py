@@ -55,11 +55,14 @@ def with_track_records(
     enriched = rows
     for name, (keys, prior_weight) in records.items():
         group_day = [*keys, "departureDate"]
-        earlier = (
-            Window.partitionBy(*keys).orderBy("departureDate").rowsBetween(Window.unboundedPreceding, -1)
-        )
+        by_day = Window.partitionBy(*keys).orderBy("departureDate")
+        earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
         excess = F.sum(F.col("total") - average * F.col("size")).over(earlier)
         record = F.zeroifnull(excess / (F.sum("size").over(earlier) + prior_weight))
-        daily = rows.groupBy(*group_day).agg(total.alias("total"), size.alias("size"))
-        enriched = join_null_safe(enriched, daily.select(*group_day, record.alias(name)), group_day, "inner")
+        daily = (
+            rows.groupBy(*group_day)
+            .agg(total.alias("total"), size.alias("size"))
+            .select(*group_day, record.alias(name))
+        )
+        enriched = join_null_safe(enriched, daily, group_day, "inner")
     return enriched

@@ -31,7 +31,8 @@ _PENALTY = 0.01
 
 
 def _finished_runs(runs: DataFrame) -> DataFrame:
-    stations, delays = F.col("timeTableRows.stationShortCode"), F.col("timeTableRows.differenceInMinutes")
+    stations = F.col("timeTableRows.stationShortCode")
+    delays = F.col("timeTableRows.differenceInMinutes")
     first_half = F.slice(delays, 1, F.shiftright(length_of(delays), 1))
     described = current_runs(
         runs,
@@ -44,7 +45,9 @@ def _finished_runs(runs: DataFrame) -> DataFrame:
     return materialize(described.where(present("final_delay")))
 
 
-def _examples(runs: DataFrame, cutoff: str, tracked: Column, label: Column, *extra: Column) -> DataFrame:
+def _examples(
+    runs: DataFrame, cutoff: str, tracked: Column, label: Column, *extra: Column
+) -> DataFrame:
     """Finished runs with a `label`, and `features` that include track records of `tracked`."""
     features = feature_vector(*_RECORDS, *weekday_flags(), F.log("events"), *extra)
     return materialize(
@@ -66,12 +69,14 @@ def predict_final_delays(runs: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataF
     """
     halfway = F.col("halfway_delay")
     change = clipped(F.col("final_delay") - halfway, -4, 4)
-    examples = _examples(runs, cutoff, change, change, clipped(halfway, -10, 0), clipped(halfway, 0, 15))
+    earliness, lateness = clipped(halfway, -10, 0), clipped(halfway, 0, 15)
+    examples = _examples(runs, cutoff, change, change, earliness, lateness)
     training, held_out = examples.where(is_training(cutoff)), examples.where(~is_training(cutoff))
     if training.isEmpty():
         scored = held_out.withColumn("prediction", F.lit(0.0))
     else:
-        scored = LinearRegression(regParam=_PENALTY, solver="normal").fit(training).transform(held_out)
+        model = LinearRegression(regParam=_PENALTY, solver="normal").fit(training)
+        scored = model.transform(held_out)
     predicted = F.round(halfway + F.col("prediction"), PREDICTION_DIGITS)
     return scored.select(*RUN_KEY, halfway, "final_delay", predicted.alias("predicted_delay"))
 
@@ -89,4 +94,6 @@ def predict_lateness_risk(runs: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Data
     else:
         model = LogisticRegression(regParam=_PENALTY, family="binomial").fit(training)
         scored = model.transform(held_out).withColumn("risk", vector_to_array("probability")[1])
-    return scored.select(*RUN_KEY, late.alias("late"), F.round("risk", PREDICTION_DIGITS).alias("risk"))
+    return scored.select(
+        *RUN_KEY, late.alias("late"), F.round("risk", PREDICTION_DIGITS).alias("risk")
+    )

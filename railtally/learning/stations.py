@@ -93,17 +93,18 @@ def delay_profiles(runs: DataFrame) -> DataFrame:
     A band without arrivals takes the station's overall share.
     """
     fields = [_STATION, "type", "scheduledTime", "differenceInMinutes"]
-    arrivals = current_events(runs, fields).where(is_arrival() & present(_STATION, "differenceInMinutes"))
+    arrivals = current_events(runs, fields).where(is_arrival())
     late = is_late().cast("int")
 
     def share_in(band: int) -> Column:
         return F.coalesce(F.avg(F.when(F.col("band") == band, late)), F.avg(late))
 
+    profile = F.array(*map(share_in, range(24 // BAND_HOURS)))
     return (
         evaluate_once(arrivals, band=F.floor(utc_hour("scheduledTime") / BAND_HOURS))
-        .where(present("band"))
+        .where(present(_STATION, "band", late))
         .groupBy(_STATION)
-        .agg(F.array(*map(share_in, range(24 // BAND_HOURS))).alias("profile"), F.count("*").alias("size"))
+        .agg(profile.alias("profile"), F.count("*").alias("size"))
         .where(F.col("size") >= MIN_PROFILE_ARRIVALS)
         .drop("size")
     )

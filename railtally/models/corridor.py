@@ -112,7 +112,7 @@ def corridor_timeliness(
     """One row per corridor train and UTC day, with its greatest delay at either end.
 
     Every other stop of that day counts as 0, so earliness only shows on a day with no other stop.
-    `analytics.punctuality.corridor_trips` keeps signs and unknowns instead.
+    `analytics.corridor.trip_delays` keeps signs and unknowns instead.
     """
     daily = stops.groupBy("train_id", _stop_day()).agg(
         F.max(_delay_at(corridor.origin, "departure_lateness")).alias(corridor.departure_column),

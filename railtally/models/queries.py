@@ -119,5 +119,6 @@ def adhoc_sql_on_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_unsaved_runs(spark: SparkSession, data_dir: str, limit: int = 1) -> DataFrame:
     """A look at the parsed runs through SQL, before anything is stored."""
-    runs = query_unsaved(TRAIN_RUNS.read(spark, data_dir), "parsed_runs", "SELECT * FROM parsed_runs")
-    return with_json_text(runs.limit(limit), "timeTableRows")
+    statement = f"SELECT * FROM parsed_runs LIMIT {limit:d}"
+    runs = query_unsaved(TRAIN_RUNS.read(spark, data_dir), "parsed_runs", statement)
+    return with_json_text(runs, "timeTableRows")

@@ -116,7 +116,8 @@ def _route_halves(halves: DataFrame) -> DataFrame:
         "spans", lambda span: span.withField("last_place", span.last_place + route_before)
     )
     return (
-        halves.withColumns({"ids": repeated("stationUICCode"), "names": repeated("stationShortCode")})
+        halves.withColumn("ids", repeated("stationUICCode"))
+        .withColumn("names", repeated("stationShortCode"))
         .withColumn("before", F.zeroifnull(F.sum("size").over(earlier_days)))
         .where((F.col("before") + F.col("odd")) % 2 == 1)
         .withColumn("spans", spans)

@@ -43,9 +43,9 @@ def commuter_connections(runs: DataFrame) -> DataFrame:
     """
     category = F.col("trainCategory")
     wanted = F.when(category == LONG_DISTANCE, ARRIVAL).when(category == COMMUTER, DEPARTURE)
+    fields = [_STATION, "type", "commercialStop", "cancelled", "scheduledTime", "actualTime"]
     relevant = F.filter(
-        numbered_events(_STATION, "type", "commercialStop", "cancelled", "scheduledTime", "actualTime"),
-        lambda event: event.commercialStop & (event["type"] == wanted),
+        numbered_events(*fields), lambda event: event.commercialStop & (event["type"] == wanted)
     )
     calls = evaluate_once(
         current_runs(runs, relevant.alias("events")).select(*RUN_KEY, F.inline("events")),

@@ -53,13 +53,18 @@ def delay_chains(runs: DataFrame) -> DataFrame:
             F.max(F.col("depth") + F.col("length") - 1).cast("int").alias("depth"),
         )
         .select(
-            "root.run.*", F.col("root.spell").alias("event_pos"), "stationShortCode", "legs", "runs", "depth"
+            "root.run.*",
+            F.col("root.spell").alias("event_pos"),
+            "stationShortCode",
+            "legs",
+            "runs",
+            "depth",
         )
     )
 
 
 def _late_legs(runs: DataFrame) -> DataFrame:
-    """Late legs with their `spell` (its first arrival's position), `place` in it and its `length`."""
+    """Late legs with their `spell` (its first arrival's position), its `length`, their `place`."""
     legs = current_legs(runs, ["differenceInMinutes", "actualTime"])
     late = evaluate_once(
         legs.where(is_late("arrival.differenceInMinutes")),
@@ -102,6 +107,7 @@ def _legs_ahead(legs: DataFrame) -> DataFrame:
     own_hour = period_number(arrived, _HOUR_MICROS)
     hours = F.sequence(own_hour, period_number(arrived + FOLLOWING_MICROS, _HOUR_MICROS))
     in_hour = Window.partitionBy(*_LINE, "hour").orderBy(arrived)
+    earlier = in_hour.rowsBetween(Window.unboundedPreceding, -1)
     rival = F.coalesce("second", F.when(F.col("last.run") != first.run, F.col("last")))
     return (
         legs.withColumn("rank", F.dense_rank().over(Window.partitionBy(*instant).orderBy("run")))
@@ -110,10 +116,7 @@ def _legs_ahead(legs: DataFrame) -> DataFrame:
         .agg(leg_of_rank(1).alias("first"), leg_of_rank(2).alias("second"))
         .withColumn("hour", F.explode(hours))
         .withColumn("last", F.lag(first).over(in_hour))
-        .withColumn(
-            "last_other",
-            F.last(rival, ignorenulls=True).over(in_hour.rowsBetween(Window.unboundedPreceding, -1)),
-        )
+        .withColumn("last_other", F.last(rival, ignorenulls=True).over(earlier))
         .where((F.col("hour") == own_hour) & present("last"))
         .select(*instant, "last", "last_other")
     )

@@ -33,7 +33,8 @@ def _direct_rides(patterns: DataFrame) -> DataFrame:
         .withColumn("origin", F.explode(F.array_distinct("departures.stationShortCode")))
         .withColumn("own", F.filter("departures", lambda call: call.stationShortCode == origin))
         .withColumn("arrival", F.explode("arrivals"))
-        .where((arrival.stationShortCode != origin) & (arrival.event_pos > F.array_min("own.event_pos")))
+        .where(arrival.stationShortCode != origin)
+        .where(arrival.event_pos > F.array_min("own.event_pos"))
         .select(
             origin,
             arrival,
@@ -59,7 +60,8 @@ def pair_punctuality(runs: DataFrame) -> DataFrame:
     shape = ["stationShortCode", "type", "offset"]
     calls = explode_events(
         timed.select(
-            fingerprint(F.struct(*shape)).alias("pattern"), F.arrays_zip(*shape, delay).alias("events")
+            fingerprint(F.struct(*shape)).alias("pattern"),
+            F.arrays_zip(*shape, delay).alias("events"),
         )
     )
     tallied = calls.groupBy("pattern", "event_pos", *shape).agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from railtally.operators.frames import join_null_safe, overall, union_all
 from railtally.operators.joins import broadcast_if_small
-from railtally.sources.scratch import materialize
+from railtally.sources.scratch import materialize, materialize_step
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -24,18 +24,19 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     members = nodes.select("node", F.col("node").alias("source"), F.col("node").alias("target"))
     forward = links.select("source", "target")
     state = materialize(union_all([members, forward, forward.toDF("target", "source")]))
-    for step in count():
+    for step in count(1):
         if state.where(F.col("node").isNull()).isEmpty():
             break
         lottery = F.struct(F.xxhash64("target", F.lit(step)), "target")
         chosen = state.groupBy("source").agg(F.min(lottery)["target"])
-        state = materialize(
+        contracted = (
             state.join(chosen.toDF("source", "new_source"), "source")
             .join(chosen.toDF("target", "new_target"), "target")
-            .select("node", F.col("new_source").alias("source"), F.col("new_target").alias("target"))
+            .select("node", "new_source", "new_target")
+            .toDF("node", "source", "target")
             .where(F.col("node").isNotNull() | (F.col("source") != F.col("target")))
-            .distinct()
         )
+        state = materialize_step(contracted.distinct(), step)
     groups = state.groupBy("source").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
@@ -140,12 +141,15 @@ def with_roots(forest: DataFrame) -> DataFrame:
             is_root.alias("settled"),
         )
     )
-    while not (climbing := reach.where(~F.col("settled"))).isEmpty():
+    for step in count(1):
+        climbing = reach.where(~F.col("settled"))
+        if climbing.isEmpty():
+            break
         onward = reach.toDF("ancestor", "next_ancestor", "further", "next_settled")
         climbed = climbing.join(onward, "ancestor").select(
             "node", "next_ancestor", F.col("distance") + F.col("further"), "next_settled"
         )
-        reach = materialize(reach.where("settled").union(climbed).hint("rebalance"))
+        reach = materialize_step(reach.where("settled").union(climbed).hint("rebalance"), step)
     above = reach.drop("settled").toDF("parent", "root", "distance")
     children = forest.where(~is_root).join(above, "parent")
     return union_all(

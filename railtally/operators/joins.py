@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.functions.times import period_number
+from railtally.operators.frames import join_null_safe
 
 BROADCAST_ROWS = 500_000
 BLOCK_ROWS = 500
@@ -33,10 +34,10 @@ def join_in_blocks(
     key's left rows are dealt into blocks of about `block_rows`, and its right rows visit each one.
     """
     sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-    dealt = left.join(sizes, list(keys)).withColumn("_block", F.pmod(F.xxhash64(left_id), "_blocks"))
-    visiting = right.join(sizes, list(keys)).withColumn(
-        "_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
-    )
+    own_block = F.pmod(F.xxhash64(left_id), "_blocks")
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
+    dealt = join_null_safe(left, sizes, keys, "inner").withColumn("_block", own_block)
+    visiting = join_null_safe(right, sizes, keys, "inner").withColumn("_block", every_block)
     block = [*keys, "_block"]
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (

@@ -1,6 +1,6 @@
 """Exact percentiles of whole numbers, from histograms."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("frequency"))
 
 
-def percentiles(counts: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def percentiles(counts: DataFrame, keys: Sequence[str], percents: Iterable[int]) -> DataFrame:
     """Per group of a histogram: `size`, `least`, nearest-rank `p50` and so on, and `greatest`.
 
     A group costs as much as it has distinct values, however many rows it stands for.

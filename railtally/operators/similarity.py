@@ -11,6 +11,10 @@ from railtally.operators.joins import join_in_blocks
 from railtally.sources.scratch import materialize
 
 
+def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in columns})
+
+
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of distinct `items` arrays, each sorted, whose Jaccard index reaches `threshold`.
 
@@ -22,10 +26,13 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
 
     def is_enough(overlap: Column, size: Column, other_size: Column) -> Column:
-        return overlap * threshold.denominator >= (size + other_size - overlap) * threshold.numerator
+        either = size + other_size - overlap
+        return overlap * threshold.denominator >= either * threshold.numerator
 
-    sets = materialize(sets.select("items").distinct().select(fingerprint("items").alias("id"), "items"))
-    members = sets.select("id", F.array_size("items").alias("size"), F.explode("items").alias("item"))
+    sets = materialize(sets.select("items").distinct().withColumn("id", fingerprint("items")))
+    members = sets.select(
+        "id", F.array_size("items").alias("size"), F.explode("items").alias("item")
+    )
     popularity = members.groupBy("item").agg(F.count("*").alias("sets"))
     rarest_first = Window.partitionBy("id").orderBy("sets", "item")
     size, remaining = F.col("size"), F.col("remaining")
@@ -37,7 +44,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
     smaller = prefixes.where(is_enough(remaining, size, size))
-    larger = prefixes.toDF("item", "other_id", "other_size", "other_remaining")
+    larger = _as_other(prefixes, "id", "size", "remaining")
     candidates = (
         join_in_blocks(smaller, larger, ["item"], "id")
         .where(F.struct("size", "id") < F.struct("other_size", "other_id"))
@@ -49,7 +56,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     shared, sizes = F.col("shared"), (F.array_size("items"), F.array_size("other_items"))
     return (
         join_null_safe(candidates, sets, ["id"], "inner")
-        .join(sets.toDF("other_id", "other_items"), "other_id")
+        .join(_as_other(sets, "id", "items"), "other_id")
         .withColumn("shared", F.array_size(F.array_intersect("items", "other_items")))
         .where(is_enough(shared, *sizes))
         .select(

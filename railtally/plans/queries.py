@@ -57,7 +57,8 @@ def stage_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the responses and load the lake into bronze."""
-    bronze = ingest.ingest(FEED_RESPONSES.read(spark, data_dir), scratch_folder(spark), unique_name())
+    responses = FEED_RESPONSES.read(spark, data_dir)
+    bronze = ingest.ingest(responses, scratch_folder(spark), unique_name())
     return with_json_text(bronze.drop(BRONZE_RUNS.partition), "timeTableRows")
 
 

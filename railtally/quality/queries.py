@@ -23,7 +23,8 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def not_null_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows behind each failed not-null check."""
     bronze = keyed_runs(TRAIN_RUNS.read(spark, data_dir))
-    return checks.null_rows(bronze, BRONZE_CHECKS.not_null, [*RUN_KEY, "operatorShortCode", "version"])
+    shown = [*RUN_KEY, "operatorShortCode", "version"]
+    return checks.null_rows(bronze, BRONZE_CHECKS.not_null, shown)
 
 
 def duplicate_key_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +76,14 @@ def delay_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations named in events that are not in the register."""
-    return audits.unregistered_stations(TRAIN_RUNS.read(spark, data_dir), STATIONS.read(spark, data_dir))
+    runs = TRAIN_RUNS.read(spark, data_dir)
+    return audits.unregistered_stations(runs, STATIONS.read(spark, data_dir))
 
 
 def cause_validity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded causes against the register entries valid at the time."""
-    return audits.cause_validity(TRAIN_RUNS.read(spark, data_dir), CAUSE_CODES.read(spark, data_dir))
+    runs = TRAIN_RUNS.read(spark, data_dir)
+    return audits.cause_validity(runs, CAUSE_CODES.read(spark, data_dir))
 
 
 def event_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's `FileSystem` and `Path` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -12,18 +12,18 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that the catalog and the file system read it alike."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    system, location = locate(spark, pattern)
+    system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file, empty if there is no such file."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     if not system.exists(location):
         return ""
     stream = system.open(location)
@@ -34,7 +34,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtally.sources.files import locate
+_STEPS_PER_TABLE = 6
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,14 +32,20 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a frame now and cut its lineage, keeping it in the shared folder until Spark exits.
+    """Compute a frame now and cut its lineage, keeping the rows in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
-    A written table has its true size. A checkpoint would inherit the estimate of the plan behind
-    it, which misleads the choice of joins and grows without bound in a loop.
+
+def materialize_step(state: DataFrame, step: int) -> DataFrame:
+    """`materialize` for the state of a loop that joins it with itself.
+
+    A checkpoint inherits the size estimate of its plan, and each self-join squares that number
+    until planning chokes on its digits. So every few steps the state is written as a table, which
+    is slower but has its true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    system, made_here = locate(spark, folder)
-    system.deleteOnExit(made_here)
-    return spark.read.schema(rows.schema).parquet(folder)
+    if step % _STEPS_PER_TABLE:
+        return materialize(state)
+    folder = scratch_folder(state.sparkSession)
+    state.write.parquet(folder)
+    return state.sparkSession.read.schema(state.schema).parquet(folder)

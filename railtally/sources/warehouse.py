@@ -96,9 +96,10 @@ class Warehouse:
         identity = [table.partition, *key]
         partitions = partitions_of(rows, table.partition)
         stored = within(self.read_for_update(table), table.partition, partitions)
+        ranks = stored.select(*identity, rank.alias("_held_rank"))
         held = F.col("_held_rank")
         return (
-            join_null_safe(rows, stored.select(*identity, rank.alias("_held_rank")), identity, "left")
+            join_null_safe(rows, ranks, identity, "left")
             .where(held.isNull() | (rank > held))
             .drop("_held_rank")
         )

@@ -36,10 +36,11 @@ class DelayWindows(RecomputingJob):
     keys = (_STATION,)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
+        slot = floor_clock("actualTime", SLIDE_MINUTES)
         dates = F.array(*(start.cast("date") for start in _window_starts(F.col("slot"))))
         return (
             rows.where(present(_STATION, "actualTime", _DELAY))
-            .select("report_id", _STATION, _DELAY, floor_clock("actualTime", SLIDE_MINUTES).alias("slot"))
+            .select("report_id", _STATION, _DELAY, slot.alias("slot"))
             .withColumn("window_date", F.explode(F.array_distinct(dates)))
         )
 

@@ -34,6 +34,7 @@ def events(timetable: str, day: str = DAY) -> list[dict]:
         hours, minutes = map(int, clock.split(":"))
         scheduled = datetime.fromisoformat(day) + timedelta(hours=hours, minutes=minutes)
         measured = delay != "-"
+        actual = scheduled + timedelta(minutes=int(delay) if measured else 0)
         built.append(
             {
                 "stationShortCode": None if station == "?" else station,
@@ -42,7 +43,7 @@ def events(timetable: str, day: str = DAY) -> list[dict]:
                 "trainStopping": True,
                 "commercialStop": True,
                 "scheduledTime": time_text(scheduled),
-                "actualTime": time_text(scheduled + timedelta(minutes=int(delay))) if measured else None,
+                "actualTime": time_text(actual) if measured else None,
                 "differenceInMinutes": int(delay) if measured else None,
                 "causes": [],
             }
@@ -64,7 +65,9 @@ def run(train: int | None, timetable: str = "", day: str = DAY, **fields) -> dic
     }
 
 
-def response(fetch_id: int, body: list | str | None, day: str = DAY, feed: int = 1, **fields) -> dict:
+def response(
+    fetch_id: int, body: list | str | None, day: str = DAY, feed: int = 1, **fields
+) -> dict:
     """A successful response, fetched later the higher its id is."""
     return {
         "fetch_id": fetch_id,

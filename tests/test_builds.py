@@ -50,13 +50,16 @@ def test_a_failed_check_leaves_the_tables_downstream_as_they_were(spark, warehou
     def build(runs):
         return build_report(spark, build_checked(warehouse, frame(spark, runs)))
 
-    assert_rows(
-        build(worked_runs()),
-        [("bronze", "passed", 8, 0), ("d_train", "passed", 6, 0), ("f_stop", "passed", 22, 0), ("gold", "passed", 5, 0)],
-    )
+    sizes = {"bronze": 8, "d_train": 6, "f_stop": 22, "gold": 5}
+    assert_rows(build(worked_runs()), [(name, "passed", size, 0) for name, size in sizes.items()])
     assert_rows(
         build([run(1, ON_CORRIDOR, trainCategory=None)]),
-        [("bronze", "passed", 1, 0), ("d_train", "failed", 1, 1), ("f_stop", "passed", 3, 0), ("gold", "skipped", None, None)],
+        [
+            ("bronze", "passed", 1, 0),
+            ("d_train", "failed", 1, 1),
+            ("f_stop", "passed", 3, 0),
+            ("gold", "skipped", None, None),
+        ],
     )
     assert "not_null on d_train.train_category: 1 failures" in caplog.text
     assert_rows(warehouse.read(CORRIDOR_TIMELINESS), GOLD)
@@ -65,7 +68,9 @@ def test_a_failed_check_leaves_the_tables_downstream_as_they_were(spark, warehou
 def test_a_refresh_is_repeatable_and_returns_nothing_after_a_failed_check(spark, lake, warehouse):
     def gold_after(*rows):
         recorded = responses(spark, *rows)
-        return refresh(recorded, lake.folder, warehouse.namespace, warehouse_root=warehouse.root).gold
+        return refresh(
+            recorded, lake.folder, warehouse.namespace, warehouse_root=warehouse.root
+        ).gold
 
     for _ in range(2):
         assert_rows(gold_after(response(1, worked_runs())), GOLD)
@@ -75,7 +80,12 @@ def test_a_refresh_is_repeatable_and_returns_nothing_after_a_failed_check(spark,
 
 
 def test_every_run_lands_whole_in_bronze_or_in_the_quarantine(spark, warehouse):
-    faulty = [run(None), run(8, operatorShortCode=None), run(9, timetableType="x"), run(7, version=0)]
+    faulty = [
+        run(None),
+        run(8, operatorShortCode=None),
+        run(9, timetableType="x"),
+        run(7, version=0),
+    ]
     runs = frame(spark, worked_runs() * 2 + faulty)
     outcome = quarantine_runs(warehouse, runs)
     assert (outcome.status, outcome.row_count, len(outcome.checks)) == ("passed", 8, 6)

@@ -15,7 +15,9 @@ def command(spark, warehouse, tmp_path, capsys):
     """Run a command on the test's project; give its exit status and its output without blanks."""
 
     def call(name, *arguments):
-        status = main([name, str(tmp_path / "project"), *arguments, "--namespace", warehouse.namespace])
+        status = main(
+            [name, str(tmp_path / "project"), *arguments, "--namespace", warehouse.namespace]
+        )
         return status, capsys.readouterr().out.replace(" ", "")
 
     return call
@@ -23,7 +25,9 @@ def command(spark, warehouse, tmp_path, capsys):
 
 def test_refresh_then_report_check_and_sql(command, warehouse, tmp_path):
     for day in ("2023-05-01", "2023-05-02"):
-        (tmp_path / day).write_text(json.dumps([r for r in worked_runs() if r["departureDate"] == day]))
+        (tmp_path / day).write_text(
+            json.dumps([r for r in worked_runs() if r["departureDate"] == day])
+        )
     service = ["--endpoint", f"{tmp_path.as_uri()}/", "--end", "2023-05-02"]
 
     status, printed = command("refresh", *service, "--start", "2023-05-01")

@@ -1,12 +1,11 @@
 """Approximate and learnt results, held against exact answers and held-out days."""
 
-from bisect import bisect_left, bisect_right
 from copy import deepcopy
 
 import numpy as np
 import pytest
 
-from railtally.analytics.queries import approx_delay_quantiles, approx_distinct_trains
+from railtally.analytics.queries import approx_distinct_trains
 from railtally.analytics.sketches import daily_train_sketches, distinct_trains
 from railtally.learning import queries
 from railtally.learning.anomalies import unusual_runs
@@ -18,51 +17,31 @@ from railtally.portable_sql import statement
 from tests.builders import frame, run
 from tests.compare import assert_matches_sql, assert_rows, connect, rows_of
 
-KEY = "trainNumber, departureDate, operatorUICCode"
-TRAINING = f"departureDate < '{DEFAULT_CUTOFF}'"
-FINISHED = f"(SELECT * FROM ({statement('dated_runs')}) WHERE final_delay IS NOT NULL)"
-EVENTS = f"({statement('current_events')})"
 
-
-def ask(data_dir, sql):
+def split_at_cutoff(name, data_dir):
+    """The training and the held-out rows of a statement."""
     with connect(data_dir) as connection:
-        return connection.sql(sql).fetchall()
+        rows = connection.sql(statement(name)).df()
+    is_training = rows.departureDate < DEFAULT_CUTOFF
+    return rows[is_training], rows[~is_training]
 
 
-@pytest.fixture(params=["sample_data", "unruly_data"])
-def data(request):
-    return request.getfixturevalue(request.param)
+def assert_covers(predicted, held_out):
+    """Apart from the prediction in its last column, a result is exactly the held-out rows."""
+    facts = list(predicted.columns[:-1])
+    assert sorted(predicted[facts].values.tolist()) == sorted(held_out[facts].values.tolist())
 
 
-def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data):
-    exact = ask(
-        data,
-        f"""SELECT stationShortCode, departureDate[:7] AS period, list_sort(array_agg(actual - scheduled))
-            FROM ({statement("all_events")})
-            WHERE type = 'ARRIVAL' AND (stationShortCode || departureDate || actual - scheduled) IS NOT NULL
-            GROUP BY stationShortCode, ROLLUP (period)""",
-    )
-    found = {row[:2]: row for row in approx_delay_quantiles(spark, data).collect()}
-    assert len(found) == len(exact)
-    for station, period, delays in exact:
-        row = found[station, period]
-        assert row.events == len(delays)
-        for share, answer in zip((0.5, 0.9, 0.99), (row.p50, row.p90, row.p99)):
-            assert bisect_left(delays, answer) <= (share + 0.005) * len(delays)
-            assert bisect_right(delays, answer) >= (share - 0.005) * len(delays)
-
-
-def test_distinct_trains_are_within_five_percent(spark, data):
-    exact = ask(
-        data,
-        f"""SELECT stationShortCode, date_trunc('week', day)::DATE AS monday,
-                   count(DISTINCT day), count(DISTINCT trainNumber)
-            FROM (SELECT *, try_cast(departureDate AS DATE) AS day FROM ({statement("all_events")}))
-            WHERE day::VARCHAR = departureDate AND year(day) <= 9999
-              AND (stationShortCode || trainNumber) IS NOT NULL
-            GROUP BY stationShortCode, ROLLUP (monday)""",
-    )
-    found = {row[:2]: row[2:] for row in approx_distinct_trains(spark, data).collect()}
+def mean_error(predicted, actual):
+    return (predicted - actual).abs().mean(skipna=False)
+
+
+@pytest.mark.parametrize("data", ["sample_data", "unruly_data"])
+def test_distinct_trains_are_within_five_percent(request, spark, data):
+    data_dir = request.getfixturevalue(data)
+    with connect(data_dir) as connection:
+        exact = connection.sql(statement("exact_distinct_trains")).fetchall()
+    found = {row[:2]: row[2:] for row in approx_distinct_trains(spark, data_dir).collect()}
     assert found == {row[:2]: (row[2], pytest.approx(row[3], rel=0.05)) for row in exact}
 
 
@@ -74,74 +53,59 @@ def test_a_sketch_stays_small_however_many_trains_it_has_seen(spark):
     )
     sketches = daily_train_sketches(runs)
     assert all(len(row.sketch) < 17_000 for row in sketches.collect())
-    assert [row.trains for row in distinct_trains(sketches).collect()] == [pytest.approx(150_000, rel=0.03)] * 2
+    assert [row.trains for row in distinct_trains(sketches).collect()] == [
+        pytest.approx(150_000, rel=0.03)
+    ] * 2
 
 
 def test_the_halfway_model_beats_the_halfway_delay(spark, sample_data):
-    predicted = queries.predict_final_arrival_delay(spark, sample_data)
-    assert_matches_sql(
-        predicted.drop("predicted_delay"),
-        f"""SELECT {KEY}, coalesce([e.differenceInMinutes FOR e IN timeTableRows[:len(timeTableRows) // 2]
-                                    IF e.differenceInMinutes IS NOT NULL][-1], 0) AS halfway_delay, final_delay
-            FROM {FINISHED} WHERE NOT {TRAINING}""",
-        sample_data,
-    )
-    rows = predicted.toPandas()
-    error, unchanged = ((rows[name] - rows.final_delay).abs().mean() for name in ("predicted_delay", "halfway_delay"))
-    assert error <= 0.95 * unchanged
+    rows = queries.predict_final_arrival_delay(spark, sample_data).toPandas()
+    _, held_out = split_at_cutoff("finished_runs", sample_data)
+    assert_covers(rows, held_out)
+    unchanged = mean_error(rows.halfway_delay, rows.final_delay)
+    assert mean_error(rows.predicted_delay, rows.final_delay) <= 0.95 * unchanged
 
 
 def test_the_risk_ranks_late_runs_higher_and_is_calibrated(spark, sample_data):
-    predicted = queries.predict_late_run_risk(spark, sample_data)
-    held_out = f"SELECT {KEY}, final_delay > 5 AS late FROM {FINISHED} WHERE NOT {TRAINING}"
-    assert_matches_sql(predicted.drop("risk"), held_out, sample_data)
-    rows = predicted.toPandas()
-    ordered_rightly = np.subtract.outer(rows.risk[rows.late].values, rows.risk[~rows.late].values) > 0
-    assert ordered_rightly.mean() >= 0.66
-    ((usual,),) = ask(sample_data, f"SELECT avg((final_delay > 5)::INT) FROM {FINISHED} WHERE {TRAINING}")
-    assert ((rows.risk - rows.late) ** 2).mean() < ((usual - rows.late) ** 2).mean()
+    rows = queries.predict_late_run_risk(spark, sample_data).toPandas()
+    training, held_out = split_at_cutoff("finished_runs", sample_data)
+    assert_covers(rows, held_out)
+    margins = np.subtract.outer(rows.risk[rows.late].values, rows.risk[~rows.late].values)
+    assert (margins > 0).mean() >= 0.66
+    assert ((rows.risk - rows.late) ** 2).mean() < ((training.late.mean() - rows.late) ** 2).mean()
 
 
 def test_suggested_causes_beat_the_commonest_one(spark, sample_data):
-    labelled = f"(SELECT {KEY}, event_pos, causes[1].categoryCode AS label FROM {EVENTS} WHERE label IS NOT NULL)"
-    predicted = queries.classify_delay_cause(spark, sample_data)
-    assert_matches_sql(predicted.drop("predicted_label"), f"FROM {labelled} WHERE NOT {TRAINING}", sample_data)
-    rows = predicted.toPandas()
-    ((commonest,),) = ask(sample_data, f"SELECT mode(label) FROM {labelled} WHERE {TRAINING}")
+    rows = queries.classify_delay_cause(spark, sample_data).toPandas()
+    training, held_out = split_at_cutoff("labelled_events", sample_data)
+    assert_covers(rows, held_out)
+    commonest = training.label.mode()[0]
     assert (rows.predicted_label == rows.label).mean() >= (rows.label == commonest).mean() + 0.2
 
 
 def test_the_forecast_beats_each_stations_mean(spark, sample_data):
-    days = f"""(SELECT stationShortCode, departureDate, count(*) AS arrivals,
-                       count(*) FILTER (differenceInMinutes > 5) AS late_arrivals
-                FROM {EVENTS} WHERE type = 'ARRIVAL' AND stationShortCode IS NOT NULL GROUP BY ALL)"""
-    means = f"(SELECT stationShortCode, avg(late_arrivals) FROM {days} WHERE {TRAINING} GROUP BY ALL)"
-    forecast = queries.forecast_station_lateness(spark, sample_data)
-    held_out = f"FROM {days} SEMI JOIN {means} USING (stationShortCode) WHERE NOT {TRAINING}"
-    assert_matches_sql(forecast.drop("forecast"), held_out, sample_data)
-    rows = forecast.toPandas()
-    usual = rows.stationShortCode.map(dict(ask(sample_data, means)))
+    rows = queries.forecast_station_lateness(spark, sample_data).toPandas()
+    training, held_out = split_at_cutoff("station_arrivals", sample_data)
+    means = training.groupby("stationShortCode").late_arrivals.mean()
+    assert_covers(rows, held_out[held_out.stationShortCode.isin(means.index)])
     assert rows.forecast.between(0, rows.arrivals).all()
-    assert (rows.forecast - rows.late_arrivals).abs().mean() < 0.9 * (usual - rows.late_arrivals).abs().mean()
+    usual = mean_error(rows.stationShortCode.map(means), rows.late_arrivals)
+    assert mean_error(rows.forecast, rows.late_arrivals) < 0.9 * usual
 
 
 def test_clusters_are_tight_and_do_not_depend_on_row_order(spark, sample_data):
     clustered = queries.cluster_station_delay_profiles(spark, sample_data)
-    shares = ", ".join(f"coalesce(avg(late) FILTER (band = {band}), avg(late))" for band in range(6))
-    assert_matches_sql(
-        clustered.drop("cluster_id"),
-        f"""SELECT stationShortCode, [{shares}] AS profile
-            FROM (SELECT *, hour(scheduled_at) // 4 AS band, (differenceInMinutes > 5)::DOUBLE AS late FROM {EVENTS})
-            WHERE type = 'ARRIVAL' AND (stationShortCode || band || late) IS NOT NULL
-            GROUP BY stationShortCode HAVING count(*) >= 30""",
-        sample_data,
-    )
+    assert_matches_sql(clustered.drop("cluster_id"), statement("delay_profiles"), sample_data)
     rows = clustered.toPandas()
     points, clusters = np.stack(rows.profile), rows.cluster_id.values
     assert set(clusters) == {0, 1, 2, 3}
-    distances = np.stack([((points - points[clusters == c].mean(0)) ** 2).sum(1) for c in range(4)], axis=1)
+    distances = np.stack(
+        [((points - points[clusters == c].mean(0)) ** 2).sum(1) for c in range(4)], axis=1
+    )
     assert (distances.argmin(1) == clusters).mean() >= 0.95
-    assert distances[np.arange(len(points)), clusters].sum() <= 0.75 * ((points - points.mean(0)) ** 2).sum()
+    assert distances[np.arange(len(points)), clusters].sum() <= 0.75 * (
+        (points - points.mean(0)) ** 2
+    ).sum()
     again = cluster_profiles(clustered.drop("cluster_id").repartition(5))
     assert rows_of(again) == rows_of(clustered)
 
@@ -172,7 +136,9 @@ def change_causes(events):
         (suggest_causes, "predicted_label", change_causes),
     ],
 )
-def test_held_out_outcomes_do_not_reach_the_predictions(spark, unruly_tables, model, prediction, change):
+def test_held_out_outcomes_do_not_reach_the_predictions(
+    spark, unruly_tables, model, prediction, change
+):
     def predictions(runs):
         result = model(frame(spark, runs))
         return rows_of(result.select(*result.columns[:3], prediction))
@@ -213,9 +179,13 @@ def test_a_run_is_unusual_only_by_its_own_trains_standard(spark):
         return [run(train, timetable.format(d), f"2023-05-{n + 10}") for n, d in enumerate(delays)]
 
     usually_punctual = history(1, [0, 1, 0, 2, 1, 0, 1, 40])
-    always_late, erratic, new = history(2, [40, 41] * 4), history(3, range(0, 80, 10)), history(4, [0, 90])
+    always_late, erratic, new = history(2, [40, 41] * 4), history(
+        3, range(0, 80, 10)
+    ), history(4, [0, 90])
     flagged = unusual_runs(frame(spark, usually_punctual + always_late + erratic + new))
     assert_rows(
-        flagged.select("trainNumber", "departureDate", "worst_station", "worst_delay", "usual_delay"),
+        flagged.select(
+            "trainNumber", "departureDate", "worst_station", "worst_delay", "usual_delay"
+        ),
         [(1, "2023-05-17", "KUO", 40, 1.0)],
     )

@@ -62,23 +62,42 @@ def test_whole_seconds_are_cut_down(evaluate):
 
 
 def test_date_text_is_read_strictly(evaluate):
-    expected = dict.fromkeys(["2023-02-29", "2023-5-1", " 2023-05-01", "2023-05-01T00", "2023", None])
+    expected = dict.fromkeys(
+        ["2023-02-29", "2023-5-1", " 2023-05-01", "2023-05-01T00", "2023", None]
+    )
     expected["2024-02-29"] = date(2024, 2, 29)
     assert evaluate(calendar_date("text"), expected) == expected
 
 
 def test_clock_times_are_cut_down_in_an_hour_that_the_session_zone_skips(evaluate):
-    slots = evaluate(floor_clock(F.col("text").cast("timestamp_ntz"), 15), ["2023-03-26 03:44:59.9"])
+    slots = evaluate(
+        floor_clock(F.col("text").cast("timestamp_ntz"), 15), ["2023-03-26 03:44:59.9"]
+    )
     assert list(slots.values()) == [datetime(2023, 3, 26, 3, 30)]
 
 
 ARRAYS = ["[]", " [ ]\n", '[{"a": 1, "a": 2}]', "[1, null, [2]]", '[{"seal": "x"}]', '["]"]']
 OTHER_VALUES = ["{}", "null", "12", '"[]"']
-MALFORMED = [None, "", " ", "[", "[1,]", "[1] x", "[1]]", "[1],[2]", "[{}],[{}]", "['a']", "[NaN]", '["a\nb"]']
+MALFORMED = [
+    None,
+    "",
+    " ",
+    "[",
+    "[1,]",
+    "[1] x",
+    "[1]]",
+    "[1],[2]",
+    "[{}],[{}]",
+    "['a']",
+    "[NaN]",
+    '["a\nb"]',
+]
 
 
 def test_only_one_whole_standard_value_is_json(evaluate):
-    found = evaluate(F.array(is_json("text"), is_json_array("text")), ARRAYS + OTHER_VALUES + MALFORMED)
+    found = evaluate(
+        F.array(is_json("text"), is_json_array("text")), ARRAYS + OTHER_VALUES + MALFORMED
+    )
     assert found == {
         **dict.fromkeys(ARRAYS, [True, True]),
         **dict.fromkeys(OTHER_VALUES, [True, False]),
@@ -88,12 +107,16 @@ def test_only_one_whole_standard_value_is_json(evaluate):
 
 def test_one_line_keeps_the_json_value(evaluate):
     value = [{"note": "two\r\n lines, ä", "n": [1, 2.5]}]
-    (line,) = evaluate(on_one_line("text"), [json.dumps(value, indent=2).replace("\n", "\r\n")]).values()
+    (line,) = evaluate(
+        on_one_line("text"), [json.dumps(value, indent=2).replace("\n", "\r\n")]
+    ).values()
     assert len(line.splitlines()) == 1
     assert json.loads(line) == value
 
 
-@pytest.mark.parametrize("value", [[], [{"a": [1, {"b": "ä"}]}, None], ['{"a": 1}', "null", 1, [2], None]])
+@pytest.mark.parametrize(
+    "value", [[], [{"a": [1, {"b": "ä"}]}, None], ['{"a": 1}', "null", 1, [2], None]]
+)
 def test_elements_keep_their_json_value(evaluate, value):
     (elements,) = evaluate(array_elements("text"), [json.dumps(value, indent=1)]).values()
     assert [json.loads(element) for element in elements] == value
@@ -117,4 +140,8 @@ def test_each_response_gets_the_first_verdict_that_applies(spark):
     rows = [response(number, body) for number, body in enumerate(verdicts)]
     rows += [response(98, "[]", http_status=500), response(99, None, http_status=None)]
     judged = judge_responses(responses(spark, *rows)).orderBy("fetch_id")
-    assert [row.verdict for row in judged.collect()] == [*verdicts.values(), "http_error", "http_error"]
+    assert [row.verdict for row in judged.collect()] == [
+        *verdicts.values(),
+        "http_error",
+        "http_error",
+    ]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from railtally.analytics.punctuality import corridor_trips
+from railtally.analytics.corridor import trip_delays
 from railtally.models.bronze import flat_events, keyed_runs
 from railtally.models.corridor import Corridor, corridor_timeliness, corridor_trains
 from railtally.models.report import lateness_series, lateness_summary
@@ -93,8 +93,16 @@ def test_gold_for_another_corridor(bronze):
 
 def test_corridor_trips_keep_signs_unknowns_and_the_terminus(bronze):
     assert_rows(
-        corridor_trips(bronze).select("trainNumber", "departure_delay", "arrival_delay", "cancelled"),
-        [(1, 4, 7, False), (1, -1, -3, False), (2, -2, 10, False), (4, 1, 1, False), (5, None, None, True)],
+        trip_delays(bronze).select(
+            "trainNumber", "departure_delay", "arrival_delay", "cancelled"
+        ),
+        [
+            (1, 4, 7, False),
+            (1, -1, -3, False),
+            (2, -2, 10, False),
+            (4, 1, 1, False),
+            (5, None, None, True),
+        ],
     )
 
 
@@ -121,7 +129,9 @@ def test_report_bars_come_in_date_order_with_unknown_days_last(spark):
 
 def test_a_later_category_inherits_the_earlier_route(spark):
     first = run(1, "A D 06:00 0; B A 07:00 0; B D 07:01 0; C A 08:00 0", trainCategory="X")
-    second = run(1, "D D 06:00 0; E A 07:00 0; E D 07:01 0; F A 08:00 0", "2023-05-02", trainCategory="Y")
+    second = run(
+        1, "D D 06:00 0; E A 07:00 0; E D 07:01 0; F A 08:00 0", "2023-05-02", trainCategory="Y"
+    )
     assert_rows(routes_of(spark, first, second), [("X", list("AB")), ("Y", list("ABDE"))])
 
 
@@ -131,7 +141,9 @@ def test_an_odd_run_turns_later_routes_into_arrivals(spark):
     assert_rows(routes_of(spark, cut_short, whole), [("Long-distance", list("ABBC"))])
 
 
-@pytest.mark.parametrize(("copies", "route"), [(2, "AB"), (3, "AAB"), (1001, "A" * 501 + "B" * 500)])
+@pytest.mark.parametrize(
+    ("copies", "route"), [(2, "AB"), (3, "AAB"), (1001, "A" * 501 + "B" * 500)]
+)
 def test_copies_of_a_run_interleave_in_the_route(spark, copies, route):
     runs = [run(1, "A D 06:00 0; B A 25:00 0")] * copies
     assert_rows(routes_of(spark, *runs), [("Long-distance", list(route))])
@@ -139,11 +151,15 @@ def test_copies_of_a_run_interleave_in_the_route(spark, copies, route):
 
 def test_a_missing_station_keeps_its_place_in_the_route(spark):
     trains = train_dimension(keyed_runs(frame(spark, [run(1, "? D 06:00 0; B A 07:00 0")])))
-    assert_rows(trains.select("stop_ids", "stop_names", "stop_names_string"), [([99], [None], None)])
+    assert_rows(
+        trains.select("stop_ids", "stop_names", "stop_names_string"), [([99], [None], None)]
+    )
 
 
 def test_events_without_a_key_form_one_stop(spark):
-    stops = stops_of(spark, run(1, "? D 06:00 1"), run(2, "? A 07:00 2"), run(None, "KAJ A 08:00 3"))
+    stops = stops_of(
+        spark, run(1, "? D 06:00 1"), run(2, "? A 07:00 2"), run(None, "KAJ A 08:00 3")
+    )
     assert_rows(stops.select("stop_sk", "arrival_lateness", "departure_lateness"), [(None, 3, 1)])
 
 
@@ -151,14 +167,26 @@ def test_null_cause_lists_are_skipped(spark):
     visit = run(1, "A A 06:00 0; A D 06:01 0; B A 07:00 0")
     for event, causes in zip(visit["timeTableRows"], [None, [{"id": 7}], None]):
         event["causes"] = causes
-    assert_rows(stops_of(spark, visit).select("station_name", "lateness_causes.id"), [("A", [7]), ("B", [])])
+    assert_rows(
+        stops_of(spark, visit).select("station_name", "lateness_causes.id"), [("A", [7]), ("B", [])]
+    )
 
 
 def test_a_route_needs_a_comma_after_its_origin_but_not_before_its_end(spark):
-    routes = [["KAJ", "XPSL"], ["KAJPSL"], ["KAJ", None, "PSL"], ["KAJX", "PSL"], ["KAJ"], ["KAJ", "PSLX"]]
+    routes = [
+        ["KAJ", "XPSL"],
+        ["KAJPSL"],
+        ["KAJ", None, "PSL"],
+        ["KAJX", "PSL"],
+        ["KAJ"],
+        ["KAJ", "PSLX"],
+    ]
     trains = literal_frame(
         spark,
-        [{"train_id": n, "train_category": "Long-distance", "stop_names": r} for n, r in enumerate(routes)],
+        [
+            {"train_id": n, "train_category": "Long-distance", "stop_names": r}
+            for n, r in enumerate(routes)
+        ],
         "train_id bigint, train_category string, stop_names array<string>",
     )
     assert_rows(corridor_trains(trains), [(0,), (1,), (2,)])

@@ -30,7 +30,10 @@ def random():
 
 
 def test_running_aggregates_reach_across_slices(table, random):
-    rows = [(random.choice("aaab"), t, random.choice([None, -1, 2, 5])) for t in random.sample(range(-200, 200), 120)]
+    rows = [
+        (random.choice("aaab"), t, random.choice([None, -1, 2, 5]))
+        for t in random.sample(range(-200, 200), 120)
+    ]
     found = with_running(
         table(rows, "key string, time int, value int"),
         ["key"],
@@ -54,7 +57,10 @@ def test_running_aggregates_reach_across_slices(table, random):
 
 def test_stretches_continue_across_slices(table, random):
     values = [random.choice([None, None, None, "x", "y"]) for _ in range(100)]
-    rows = table([("a", time, value, 1) for time, value in enumerate(values)], "key string, time int, value string, size int")
+    rows = table(
+        [("a", time, value, 1) for time, value in enumerate(values)],
+        "key string, time int, value string, size int",
+    )
     found = stretches(rows, ["key"], ["time"], F.floor(F.col("time") / 3), ["value"], size=F.sum)
     expected = [(value, len(list(group))) for value, group in groupby(values)]
     assert [(row.value, row["size"]) for row in found.orderBy("start").collect()] == expected
@@ -62,7 +68,9 @@ def test_stretches_continue_across_slices(table, random):
 
 @pytest.mark.parametrize("patience", [0, 45, 200])
 def test_each_seeker_gets_the_first_offer_in_reach(table, random, patience):
-    offers = [(random.choice("aab"), random.randrange(-500, 500, 5), number) for number in range(40)]
+    offers = [
+        (random.choice("aab"), random.randrange(-500, 500, 5), number) for number in range(40)
+    ]
     seekers = [(key, time) for key in "abc" for time in range(-750, 520)]
     expected = [
         (key, time, *min(reachable))
@@ -70,7 +78,9 @@ def test_each_seeker_gets_the_first_offer_in_reach(table, random, patience):
         if (reachable := [(t, n) for k, t, n in offers if k == key and 0 <= t - time <= patience])
     ]
     found = join_next_offer(
-        table(seekers, "key string, ready_at long"), table(offers, "key string, offered_at long, offer int"), "key", patience
+        table(seekers, "key string, ready_at long"), table(
+            offers, "key string, offered_at long, offer int"
+        ), "key", patience
     )
     assert_rows(found, expected)
 
@@ -89,13 +99,18 @@ def test_only_a_side_within_the_limit_is_broadcast(spark, limit, join):
 
 
 def test_similar_sets_finds_exactly_the_qualifying_pairs(table, random):
-    sets = {tuple(sorted({0, *random.sample(range(1, 13), random.randrange(2, 12))})) for _ in range(150)}
+    sets = {
+        tuple(sorted({0, *random.sample(range(1, 13), random.randrange(2, 12))}))
+        for _ in range(150)
+    }
     expected = [
         (list(a), list(b), len({*a} & {*b}), len({*a} & {*b}) / len({*a, *b}))
         for a, b in combinations(sorted(sets), 2)
         if Fraction(len({*a} & {*b}), len({*a, *b})) >= Fraction(3, 4)
     ]
-    assert_rows(similar_sets(table([(s,) for s in sets] * 2, "items array<int>"), Fraction(3, 4)), expected)
+    assert_rows(
+        similar_sets(table([(s,) for s in sets] * 2, "items array<int>"), Fraction(3, 4)), expected
+    )
 
 
 def test_a_long_chain_is_one_component(table):
@@ -107,7 +122,9 @@ def test_a_long_chain_is_one_component(table):
 
 def test_shortest_paths_prefer_cheap_detours_and_then_few_hops(table):
     chain = [(n, n + 1, 2) for n in range(10)]
-    links = table([*chain, (0, 4, 8), (0, 10, 21), (11, 0, 1)], "source int, target int, weight int")
+    links = table(
+        [*chain, (0, 4, 8), (0, 10, 21), (11, 0, 1)], "source int, target int, weight int"
+    )
     found = shortest_paths(table([(0,), (12,)], "origin int"), links, steps_at_once=3)
     expected = [(0, n, 2 * n, n if n < 4 else n - 3) for n in range(11)]
     assert_rows(found, [*expected, (12, 12, 0, 0)])
@@ -119,10 +136,14 @@ def test_page_rank_spreads_the_score_of_dead_ends(table):
     scores = [0.25] * 4
     for _ in range(7):
         scores = [
-            0.15 / 4 + 0.85 * (scores[3] / 4 + sum(scores[s] * w / outgoing[s] for s, t, w in links if t == node))
+            0.15 / 4 + 0.85 * (
+                scores[3] / 4 + sum(scores[s] * w / outgoing[s] for s, t, w in links if t == node)
+            )
             for node in range(4)
         ]
-    found = page_rank(table(links, "source int, target int, weight int"), iterations=7, damping=0.85)
+    found = page_rank(
+        table(links, "source int, target int, weight int"), iterations=7, damping=0.85
+    )
     assert_rows(found, list(enumerate(scores)))
 
 

@@ -36,7 +36,10 @@ def test_each_day_is_appended_or_filled_in_and_asked_for_once(spark, tmp_path):
     assert answers.select("fetch_id").distinct().count() == 4
     assert_rows(
         answers.select("feed_id", "departure_date", "http_status", "body"),
-        [(n // 2, date.fromisoformat(page[:10]), 200, f'["ä {page}"]') for n, page in enumerate(pages)],
+        [
+            (n // 2, date.fromisoformat(page[:10]), 200, f'["ä {page}"]')
+            for n, page in enumerate(pages)
+        ],
     )
 
 

@@ -34,7 +34,7 @@ def replays(request, spark, unruly_tables, tmp_path_factory):
     folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
 
     def replay(name):
-        """Three shuffled files: the second batch stops after its first write, the third after its last."""
+        """Of three batches, the second stops after its first write and the third after its last."""
         job, folder, warehouse = JOBS[name], folders[name], Warehouse.scratch(spark)
         for part in range(3):
             add_file(folder, job.source, unruly_tables[job.source.name][part::3])
@@ -46,7 +46,9 @@ def replays(request, spark, unruly_tables, tmp_path_factory):
         result = job.catch_up(warehouse, stream)
         if name == "live_runs":
             events = length_of("timeTableRows").alias("event_count")
-            result = result.select("feed_id", "departure_date", "fetch_id", "route_sk", "version", events)
+            result = result.select(
+                "feed_id", "departure_date", "fetch_id", "route_sk", "version", events
+            )
         assert_matches_sql(result, statement(STATEMENTS[name]), folder)
 
     with started_cases(request, spark, replay) as started:
@@ -76,7 +78,9 @@ def at(minutes):
 
 def test_a_silence_is_raised_by_other_runs_and_withdrawn_by_a_late_version(deliver):
     def silences(train, minutes, **fields):
-        version = run(train, version=minutes, runningCurrently=True, published_at=at(minutes), **fields)
+        version = run(
+            train, version=minutes, runningCurrently=True, published_at=at(minutes), **fields
+        )
         return deliver("silences", version).select("trainNumber", "silent_from", "heard_again_at")
 
     assert_rows(silences(1, 0), [])
@@ -87,7 +91,12 @@ def test_a_silence_is_raised_by_other_runs_and_withdrawn_by_a_late_version(deliv
 def test_a_late_report_merges_episodes_across_midnight(deliver):
     def episodes(*times):
         reports = [
-            {"report_id": t, "stationShortCode": "PSL", "actualTime": at(t), "differenceInMinutes": 6}
+            {
+                "report_id": t,
+                "stationShortCode": "PSL",
+                "actualTime": at(t),
+                "differenceInMinutes": 6,
+            }
             for t in times
         ]
         return deliver("disruption_episodes", *reports).select("started_at", "ended_at")

@@ -100,12 +100,16 @@ def test_appending_skips_known_keys_and_the_leftovers_of_a_killed_append(spark,
 
 def test_only_new_and_higher_ranking_rows_outrank_the_table(spark, filled):
     offered = notes(spark, ("a", 1, 1), ("b", 4, 2), ("c", 3, None), ("z", 0, 1))
-    assert_rows(filled.outranking(NOTES, offered, ["key"], F.col("value")), [("b", 4, 2), ("z", 0, 1)])
+    assert_rows(
+        filled.outranking(NOTES, offered, ["key"], F.col("value")), [("b", 4, 2), ("z", 0, 1)]
+    )
 
 
 def session_without_shared_folder(master):
     folders = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=folders.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=folders.append
+    )
     return SimpleNamespace(conf={}, sparkContext=context), folders
 
 

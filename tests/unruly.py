@@ -6,7 +6,7 @@ readable or null.
 """
 
 import json
-from datetime import date, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta, timezone
 from random import Random
 
 from tests.builders import response
@@ -24,6 +24,7 @@ ROUTES = [
 ]
 DAYS = ["2023-03-19", "2023-03-26", "2023-04-02", "2023-04-16", "2023-04-17", "2023-04-18"]
 BAD_DAYS = [None, "", "2023-02-30", " 2023-04-17", "2023-4-2"]
+BAD_TIMES = [None, "", "n/a", "2023-02-30T10:00:00Z", "2023-04-17 10:00:00"]
 DELAYS = [-3, 0, 1, 5, 6, 7, 9, 10, 12, 30]
 
 
@@ -38,7 +39,11 @@ class Railway:
             "feed_responses": self.responses(),
             "stop_reports": self.reports(),
             "stations": [
-                {"stationShortCode": code, "stationUICCode": min(number, 9), "stationName": code.title()}
+                {
+                    "stationShortCode": code,
+                    "stationUICCode": min(number, 9),
+                    "stationName": code.title(),
+                }
                 for number, code in enumerate(STATIONS)
             ],
             "cause_codes": [
@@ -75,7 +80,7 @@ class Railway:
 
     def time_text(self, moment: datetime) -> str:
         zone = timezone(timedelta(minutes=self.mostly(0, 180, -210, rate=0.2)))
-        return moment.replace(tzinfo=timezone.utc).astimezone(zone).isoformat().replace("+00:00", "Z")
+        return moment.replace(tzinfo=UTC).astimezone(zone).isoformat().replace("+00:00", "Z")
 
     def cause(self) -> dict | None:
         pick = self.random.choice
@@ -103,14 +108,16 @@ class Railway:
             "commercialTrack": self.mostly("1", "2", "", None, rate=0.2),
             "cancelled": self.mostly(False, True, None, rate=0.1),
             "scheduledTime": self.mostly(self.time_text(scheduled), None, rate=rate / 2),
-            "actualTime": self.mostly(
-                self.time_text(actual), None, "", "n/a", "2023-02-30T10:00:00Z", "2023-04-17 10:00:00"
-            ),
+            "actualTime": self.mostly(self.time_text(actual), *BAD_TIMES),
             "differenceInMinutes": self.mostly(delay, None, None, 1440, rate=0.15),
             "causes": self.mostly([self.cause() for _ in range(pick([0, 0, 0, 1, 2]))], None),
             "trainReady": self.mostly(
                 None,
-                {"source": pick(["CAB", None]), "accepted": pick([True, True, None]), "timestamp": ready},
+                {
+                    "source": pick(["CAB", None]),
+                    "accepted": pick([True, True, None]),
+                    "timestamp": ready,
+                },
                 rate=0.3,
             ),
         }
@@ -119,7 +126,9 @@ class Railway:
     def run(self, train: int, day: str, rate: float) -> dict:
         pick = self.random.choice
         route = self.mostly(ROUTES[train % len(ROUTES)], *ROUTES, rate=rate * 3)
-        moment = datetime.fromisoformat(day) + timedelta(hours=pick([0, 1, 1, 23]), minutes=pick([0, 30, 45]))
+        moment = datetime.fromisoformat(day) + timedelta(
+            hours=pick([0, 1, 1, 23]), minutes=pick([0, 30, 45])
+        )
         events = []
         for start, end in zip(route, route[1:]):
             events.append(self.event(start, "DEPARTURE", moment, rate))
@@ -147,11 +156,13 @@ class Railway:
         return rows
 
     def distinct_versions(self, count: int, days: list[str]) -> list[dict]:
-        """Trains below 16 have faults. Two runs have different keys that read the same joined up."""
+        """Trains below 16 have faults. Two runs have different keys but the same `route_sk`."""
         trains = [self.random.randrange(28) for _ in range(count)]
         runs = [self.run(train, self.random.choice(days), 0.05 * (train < 16)) for train in trains]
         runs.append(self.run(24, "2023-04-17", 0))
-        runs.append(self.run(24, "2023-04-17", 0) | {"trainNumber": 2, "departureDate": "42023-04-17"})
+        runs.append(
+            self.run(24, "2023-04-17", 0) | {"trainNumber": 2, "departureDate": "42023-04-17"}
+        )
         runs.append(self.run(30, "2023-04-17", 0) | {"trainCategory": "Cargo"})
         identity = ("trainNumber", "departureDate", "operatorUICCode", "version")
         return list({tuple(run[name] for name in identity): run for run in runs}.values())
@@ -183,7 +194,9 @@ class Railway:
                     twice + [twice[0] | {"version": 9}, twice[1] | {"trainNumber": "12"}, 7, None],
                     [body()[0] | {"timeTableRows": [{"causes": [{"id": 1.5}]}]}],
                     body(),
-                    self.mostly(json.dumps(body(), indent=1, ensure_ascii=False), "[]", " [ ]\n", rate=0.3),
+                    self.mostly(
+                        json.dumps(body(), indent=1, ensure_ascii=False), "[]", " [ ]\n", rate=0.3
+                    ),
                     self.random.choice([None, "", "{}", "null", "[1] x", "[{'a': 1}]", '[{"a":']),
                 ]
                 for text in bodies:
@@ -191,7 +204,11 @@ class Railway:
                         text = "[]"
                     fetched_at = datetime(2023, 5, 1) + timedelta(minutes=50 * (len(rows) // 2))
                     rows.append(response(len(rows), text, day, feed, fetched_at=fetched_at))
-                rows.append(response(len(rows), "[]", day, feed, http_status=self.mostly(500, None, rate=0.5)))
+                rows.append(
+                    response(
+                        len(rows), "[]", day, feed, http_status=self.mostly(500, None, rate=0.5)
+                    )
+                )
         rows.append(response(len(rows), None, "2023-04-19", 7, http_status=None))
         return self.with_copies(rows)
 
@@ -199,7 +216,9 @@ class Railway:
         pick, start = self.random.choice, datetime(2023, 3, 25, 20)
 
         def moment() -> datetime:
-            late = timedelta(days=self.mostly(0, 1, rate=0.2), microseconds=self.mostly(0, 1, rate=0.2))
+            late = timedelta(
+                days=self.mostly(0, 1, rate=0.2), microseconds=self.mostly(0, 1, rate=0.2)
+            )
             return start + timedelta(minutes=5 * self.random.randrange(100)) + late
 
         return self.with_copies(
@@ -208,10 +227,14 @@ class Railway:
                     "report_id": number,
                     "received_at": moment(),
                     "trainNumber": self.mostly(pick([1, 2, 3]), None),
-                    "departureDate": self.mostly(str(date(2023, 3, pick([25, 26]))), *BAD_DAYS, rate=0.1),
+                    "departureDate": self.mostly(
+                        str(date(2023, 3, pick([25, 26]))), *BAD_DAYS, rate=0.1
+                    ),
                     "operatorUICCode": self.mostly(10, None, 11),
                     "event_pos": self.mostly(pick(range(4)), None),
-                    "stationShortCode": self.mostly(pick(["KAJ", "PSL", "PSL", "KUO"]), None, "psl"),
+                    "stationShortCode": self.mostly(
+                        pick(["KAJ", "PSL", "PSL", "KUO"]), None, "psl"
+                    ),
                     "type": self.mostly(pick(["ARRIVAL", "DEPARTURE"]), None, "PASSING"),
                     "liveEstimateTime": pick([moment(), None]),
                     "estimateSource": pick(["MODEL", "STAFF", None]),
