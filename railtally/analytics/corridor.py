@@ -7,7 +7,7 @@ from railtally.functions.columns import is_set, last_of, present
 from railtally.functions.events import ARRIVAL, DEPARTURE, event_list, is_arrival, is_late
 from railtally.functions.keys import RUN_KEY
 from railtally.functions.times import epoch_seconds
-from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor, corridor_trains
+from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor, corridor_stops
 from railtally.operators.frames import evaluate_once
 from railtally.operators.runs import current_runs
 
@@ -86,8 +86,7 @@ def recorded_causes(
     category = F.explode(F.array_distinct("lateness_causes.categoryCode"))
     delay = F.greatest("arrival_lateness", "departure_lateness")
     return (
-        stops.withColumn("categoryCode", category)
-        .join(corridor_trains(trains, corridor), "train_id", "left_semi")
+        corridor_stops(stops.withColumn("categoryCode", category), trains, corridor)
         .groupBy("station_name", "categoryCode")
         .agg(
             F.count("*").alias("stops"),

@@ -7,7 +7,7 @@ from railtally.functions.columns import is_set, present
 from railtally.functions.events import event_list
 from railtally.functions.keys import RUN_KEY, report_rank
 from railtally.functions.times import minutes, seconds_between
-from railtally.operators.frames import join_null_safe
+from railtally.operators.joins import join_splittable
 from railtally.operators.runs import current_runs
 
 HORIZON_MINUTES = (5, 15, 30)
@@ -81,7 +81,7 @@ def estimate_accuracy(reports: DataFrame) -> DataFrame:
     )
     error = seconds_between("true_time", "liveEstimateTime")
     return (
-        join_null_safe(estimates, truths, event, "inner")
+        join_splittable(estimates, truths, event)
         .where(F.col("received_at") < F.col("true_time"))
         .groupBy("estimateSource", horizon.alias("horizon"))
         .agg(

@@ -9,9 +9,11 @@ from railtally.functions.columns import length_of
 from railtally.functions.events import is_departure, numbered_events, visited_stations
 from railtally.functions.keys import RUN_KEY, run_month
 from railtally.operators.frames import evaluate_once
+from railtally.operators.joins import join_splittable
 from railtally.operators.ordered import stretches
 from railtally.operators.runs import current_runs
 from railtally.operators.similarity import similar_sets
+from railtally.sources.scratch import materialize
 
 MIN_SIMILARITY = Fraction(4, 5)
 MIN_SIMILAR_STATIONS = 3
@@ -61,10 +63,12 @@ def route_history(runs: DataFrame) -> DataFrame:
 
 
 def ranked_variants(runs: DataFrame) -> DataFrame:
-    """Each distinct list of stations, ranked by runs among the lists with the same two ends."""
+    """Each distinct list of stations, ranked by runs among the lists with the same two ends.
+
+    Variants with equal runs share a place, so only the distinct counts are put in order.
+    """
     complete = (length_of("stations") >= 2) & F.forall("stations", lambda code: code.isNotNull())
-    same_ends = Window.partitionBy("origin", "terminus")
-    return (
+    variants = materialize(
         current_runs(runs, visited_stations())
         .where(complete)
         .groupBy("stations")
@@ -74,9 +78,18 @@ def ranked_variants(runs: DataFrame) -> DataFrame:
             F.count("*").alias("runs"),
             F.count_distinct("trainNumber").alias("trains"),
         )
-        .withColumn("share", F.col("runs") / F.sum("runs").over(same_ends))
-        .withColumn("place", F.rank().over(same_ends.orderBy(F.desc("runs"))))
     )
+    tier = ["origin", "terminus", "runs"]
+    same_ends = Window.partitionBy("origin", "terminus")
+    runs_each, tied = F.col("runs"), F.col("tied")
+    ahead = F.sum(tied).over(same_ends.orderBy(runs_each.desc())) - tied
+    standings = (
+        variants.groupBy(*tier)
+        .agg(F.count("*").alias("tied"))
+        .withColumn("share", runs_each / F.sum(runs_each * tied).over(same_ends))
+        .withColumn("place", (ahead + 1).cast("int"))
+    )
+    return join_splittable(variants, standings.drop("tied"), tier)
 
 
 def interchangeable_routes(runs: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:

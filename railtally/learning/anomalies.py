@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from railtally.functions.columns import present
 from railtally.functions.keys import RUN_KEY
-from railtally.operators.frames import join_null_safe
+from railtally.operators.joins import join_splittable
 from railtally.operators.runs import current_events
 from railtally.sources.scratch import materialize
 
 MIN_HISTORY = 5
-MIN_SCORE = 5.0
+MIN_SCORE = 10.0
 
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
@@ -37,7 +37,7 @@ def course_deviations(runs: DataFrame) -> DataFrame:
         F.col("stationShortCode").alias("worst_station"), delay.alias("worst_delay"), "usual_delay"
     )
     return (
-        join_null_safe(events, usual, point, "inner")
+        join_splittable(events, usual, point)
         .groupBy(*RUN_KEY)
         .agg(
             F.count("*").alias("events"),
@@ -61,7 +61,7 @@ def unusual_runs(runs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         quartiles[1].alias("usual_deviation"), spread.alias("spread")
     )
     return (
-        join_null_safe(deviations, habits, ["trainNumber"], "inner")
+        join_splittable(deviations, habits, ["trainNumber"])
         .withColumn("score", (F.col("deviation") - F.col("usual_deviation")) / F.col("spread"))
         .where(F.col("score") >= min_score)
         .drop("spread")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.columns import ColumnOrName, as_column, is_set
 from railtally.functions.times import calendar_date
-from railtally.operators.frames import join_null_safe
+from railtally.operators.joins import join_null_safe
 
 DEFAULT_CUTOFF = "2023-04-17"
 
@@ -64,5 +64,5 @@ def with_track_records(
             .agg(total.alias("total"), size.alias("size"))
             .select(*group_day, record.alias(name))
         )
-        enriched = join_null_safe(enriched, daily, group_day, "inner")
+        enriched = join_null_safe(enriched, daily, group_day)
     return enriched

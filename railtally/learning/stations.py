@@ -1,6 +1,8 @@
 """Forecasting late arrivals at stations, and grouping stations by when they have them."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,7 @@ from railtally.learning.features import (
 )
 from railtally.operators.frames import evaluate_once
 from railtally.operators.runs import current_events, current_runs
+from railtally.session import run_together
 from railtally.sources.scratch import materialize
 
 BAND_HOURS = 4
@@ -28,7 +31,7 @@ CLUSTERS = 4
 
 _STATION = "stationShortCode"
 _KMEANS_PARTITIONS = 4
-_KMEANS_SEED = 7
+_KMEANS_SEEDS = (1, 2, 3)
 
 
 def _station_days(runs: DataFrame, cutoff: str) -> DataFrame:
@@ -111,7 +114,7 @@ def delay_profiles(runs: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Add a k-means `cluster_id` to each station's profile.
+    """Add a k-means `cluster_id` to each station's profile, from the best of several starts.
 
     The seeding samples rows by their place, so they are put in a fixed arrangement first.
     """
@@ -119,5 +122,12 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     if points.isEmpty():
         return points.select(*profiles.columns, F.lit(0).alias("cluster_id"))
     arranged = points.repartition(_KMEANS_PARTITIONS, _STATION).sortWithinPartitions(_STATION)
-    learner = KMeans(k=clusters, seed=_KMEANS_SEED, maxIter=100, predictionCol="cluster_id")
-    return learner.fit(arranged).transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        learner = KMeans(k=clusters, seed=seed, maxIter=100, solver="row")
+        return learner.setPredictionCol("cluster_id").fit(arranged)
+
+    models = run_together(profiles.sparkSession, *(partial(fit, seed) for seed in _KMEANS_SEEDS))
+    tightest = min(models, key=lambda model: round(model.summary.trainingCost, PREDICTION_DIGITS))
+    return tightest.transform(points).drop("features")

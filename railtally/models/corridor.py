@@ -9,7 +9,7 @@ from railtally.functions.columns import present
 from railtally.functions.events import LONG_DISTANCE
 from railtally.functions.keys import train_in_key_text
 from railtally.functions.times import calendar_date
-from railtally.operators.joins import broadcast_if_small
+from railtally.operators.joins import broadcast_if_small, join_splittable
 from railtally.sources.scratch import materialize
 
 
@@ -66,6 +66,13 @@ def corridor_trains(trains: DataFrame, corridor: Corridor = DEFAULT_CORRIDOR) ->
     )
 
 
+def corridor_stops(
+    stops: DataFrame, trains: DataFrame, corridor: Corridor = DEFAULT_CORRIDOR
+) -> DataFrame:
+    """All stops of the corridor's trains, on any of their runs."""
+    return join_splittable(stops, corridor_trains(trains, corridor), ["train_id"], "left_semi")
+
+
 def runs_near(bronze: DataFrame, corridor: Corridor = DEFAULT_CORRIDOR) -> DataFrame:
     """The runs that can affect the corridor, for building it without all of silver.
 
@@ -94,7 +101,7 @@ def delay_split(
     """Every stop of the corridor's trains, with the delays at its ends split by sign."""
     arrival = _delay_at(corridor.destination, "arrival_lateness")
     departure = _delay_at(corridor.origin, "departure_lateness")
-    return stops.join(corridor_trains(trains, corridor), "train_id", "left_semi").select(
+    return corridor_stops(stops, trains, corridor).select(
         "stop_sk",
         "train_id",
         "station_name",
@@ -141,7 +148,7 @@ def timeliness_by_corridor(stops: DataFrame, trains: DataFrame, corridors: DataF
         .select("corridor_id", "train_id", "origin", "destination")
     )
     return (
-        stops.join(members, "train_id")
+        join_splittable(stops, members, ["train_id"])
         .groupBy("corridor_id", "train_id", _stop_day())
         .agg(
             F.max(_delay_at(origin, "departure_lateness")).alias("departure_timeliness"),

@@ -9,6 +9,7 @@ from railtally.functions.columns import length_of, nulls_last, present
 from railtally.functions.events import is_arrival, is_departure
 from railtally.functions.keys import RUN_KEY, stop_key
 from railtally.functions.times import clock_from_micros, required_micros
+from railtally.operators.joins import join_splittable
 from railtally.operators.runs import all_events
 
 _FIELDS = ("stationShortCode", "stationUICCode", "type", "scheduledTime", "differenceInMinutes")
@@ -105,8 +106,4 @@ def stops_with_trains(stops: DataFrame, trains: DataFrame) -> DataFrame:
     facts = stops.select(
         "stop_sk", "train_id", "station_name", "arrival_lateness", "departure_lateness"
     )
-    return (
-        facts.join(described, "train_id", "left")
-        .fillna({"matched": False})
-        .select(*facts.columns, *described.columns[1:])
-    )
+    return join_splittable(facts, described, ["train_id"], "left").fillna({"matched": False})

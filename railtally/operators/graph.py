@@ -8,8 +8,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.operators.frames import join_null_safe, overall, union_all
-from railtally.operators.joins import broadcast_if_small
+from railtally.operators.frames import overall, union_all
+from railtally.operators.joins import broadcast_if_small, join_null_safe
 from railtally.sources.scratch import materialize, materialize_step
 
 
@@ -112,7 +112,7 @@ def page_rank(
     moves = broadcast_if_small(moves)
     for done in range(2, iterations + 1):
         scores = (
-            join_null_safe(scores, moves, ["source"], "inner")
+            join_null_safe(scores, moves, ["source"])
             .groupBy(F.col("target").alias("source"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
         )

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railtally.functions.columns import all_of, present
 from railtally.functions.times import period_number
-from railtally.operators.frames import join_null_safe
 
 BROADCAST_ROWS = 500_000
 BLOCK_ROWS = 500
@@ -21,6 +21,26 @@ def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(keys) if keys.count() <= limit else keys.hint("merge")
 
 
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which null keys match each other."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def join_splittable(
+    rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to summaries by the same keys, such that Spark can split a hot key among tasks.
+
+    It only does so when both sides come straight from a shuffle, and a plain join would reuse the
+    partitioning of the summaries. A null-safe join partitions differently, so it cannot.
+    """
+    return join_null_safe(rows, summaries.where(present(*keys)), keys, how)
+
+
 def join_in_blocks(
     left: DataFrame,
     right: DataFrame,
@@ -36,8 +56,8 @@ def join_in_blocks(
     sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
     own_block = F.pmod(F.xxhash64(left_id), "_blocks")
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
-    dealt = join_null_safe(left, sizes, keys, "inner").withColumn("_block", own_block)
-    visiting = join_null_safe(right, sizes, keys, "inner").withColumn("_block", every_block)
+    dealt = join_splittable(left, sizes, keys).withColumn("_block", own_block)
+    visiting = join_splittable(right, sizes, keys).withColumn("_block", every_block)
     block = [*keys, "_block"]
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (

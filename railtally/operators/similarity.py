@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import fingerprint
-from railtally.operators.frames import join_null_safe
-from railtally.operators.joins import join_in_blocks
+from railtally.operators.joins import join_in_blocks, join_splittable
 from railtally.sources.scratch import materialize
 
 
@@ -37,7 +36,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     rarest_first = Window.partitionBy("id").orderBy("sets", "item")
     size, remaining = F.col("size"), F.col("remaining")
     prefixes = materialize(
-        join_null_safe(members, popularity, ["item"], "inner")
+        join_splittable(members, popularity, ["item"])
         .withColumn("remaining", size + 1 - F.row_number().over(rarest_first))
         .where(is_enough(remaining, size, remaining))
         .select("item", "id", "size", "remaining")
@@ -55,7 +54,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     shared, sizes = F.col("shared"), (F.array_size("items"), F.array_size("other_items"))
     return (
-        join_null_safe(candidates, sets, ["id"], "inner")
+        candidates.join(sets, "id")
         .join(_as_other(sets, "id", "items"), "other_id")
         .withColumn("shared", F.array_size(F.array_intersect("items", "other_items")))
         .where(is_enough(shared, *sizes))

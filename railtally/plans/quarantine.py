@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.keys import RUN_KEY
-from railtally.operators.frames import join_null_safe
-from railtally.operators.joins import broadcast_if_small
+from railtally.operators.joins import broadcast_if_small, join_null_safe
 from railtally.plans.build import Outcome, inspect, store_bronze
 from railtally.quality.suite import BRONZE_CHECKS, run_faults
 from railtally.session import run_together
@@ -42,7 +41,7 @@ def split_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("version").eqNullSafe(F.col("winner.version")), "repeat")
         .otherwise("superseded")
     )
-    judged = join_null_safe(doubtful, winners, key, "inner").select(
+    judged = join_null_safe(doubtful, winners, key).select(
         *runs.columns, F.coalesce("fault", standing).alias("verdict")
     )
     won = F.col("verdict") == "accepted"

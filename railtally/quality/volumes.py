@@ -6,7 +6,8 @@ from pyspark.sql.types import AtomicType
 
 from railtally.functions.columns import length_of, present
 from railtally.functions.times import calendar_date, each_day
-from railtally.operators.frames import join_null_safe, literal_frame, overall, union_all
+from railtally.operators.frames import literal_frame, overall, union_all
+from railtally.operators.joins import join_null_safe
 from railtally.operators.runs import all_events, current_runs
 from railtally.schemas import EVENT
 from railtally.sources.scratch import materialize

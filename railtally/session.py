@@ -14,6 +14,10 @@ T = TypeVar("T")
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Runs shrink several times more in Parquet than in a shuffle; this keeps files sizeable.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # A response body can be half a megabyte, and a batch of them has to fit into one array.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
@@ -28,7 +32,9 @@ def local_settings(cores: int, memory: str) -> dict[str, str]:
         ),
         "spark.buffer.pageSize": "4m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.ui.showConsoleProgress": "false",

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from railtally.functions.columns import present
 from railtally.functions.json_text import on_one_line, parse_array
 from railtally.functions.times import year_and_month
-from railtally.operators.frames import empty_frame, join_null_safe
+from railtally.operators.frames import empty_frame
+from railtally.operators.joins import join_null_safe
 from railtally.schemas import RUN
 from railtally.sources.days import ALL_DAYS, DayRange
 from railtally.sources.files import matching_paths

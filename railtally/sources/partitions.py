@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railtally.operators.frames import join_null_safe
+from railtally.operators.joins import join_null_safe
 from railtally.sources.files import read_note, write_note
 
 Partitions = Sequence[str | None]

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railtally.operators.frames import empty_frame, join_null_safe
+from railtally.operators.frames import empty_frame
+from railtally.operators.joins import join_null_safe
 from railtally.sources.files import absolute, matching_paths, read_note, write_note
 from railtally.sources.partitions import (
     Journal,

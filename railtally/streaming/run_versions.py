@@ -13,7 +13,7 @@ from railtally.operators.ordered import min_after, with_running
 from railtally.operators.runs import current_runs
 from railtally.quality.suite import run_faults
 from railtally.sources.inputs import RUN_UPDATES
-from railtally.sources.partitions import Scope
+from railtally.sources.partitions import Scope, partitions_of
 from railtally.sources.warehouse import Table, Warehouse
 from railtally.streaming.jobs import RecomputingJob, StreamJob
 
@@ -130,7 +130,9 @@ class SilentTrains(StreamJob):
         latest = batch.agg(F.max("published_at").alias("now"))
         reading = latest.withColumn("published_date", F.col("now").cast("date"))
         warehouse.append_missing(self.clock, reading, ["now"])
-        return overall(warehouse.read(self.clock), F.max("now"))
+        (today,) = partitions_of(reading, "published_date")
+        recent = warehouse.read(self.clock).where(F.col("published_date") >= today)
+        return overall(recent, F.max("now"))
 
     @staticmethod
     def _too_long_until(end: Column) -> Column:

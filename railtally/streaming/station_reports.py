@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from railtally.functions.columns import is_set, present
 from railtally.functions.events import is_late
 from railtally.functions.times import each_day, floor_clock, minutes
+from railtally.operators.joins import join_splittable
 from railtally.sources.inputs import STOP_REPORTS
 from railtally.sources.partitions import Scope
 from railtally.sources.warehouse import Table, Warehouse
@@ -75,7 +76,7 @@ def episodes(reports: DataFrame) -> DataFrame:
         .select(*slot, F.max("opens_at").over(in_order).alias("started_at"))
     )
     return (
-        slotted.join(starts, slot)
+        join_splittable(slotted, starts, slot)
         .groupBy(_STATION, "started_at")
         .agg(
             F.max("actualTime").alias("ended_at"),

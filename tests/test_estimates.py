@@ -110,6 +110,11 @@ def test_clusters_are_tight_and_do_not_depend_on_row_order(spark, sample_data):
     assert rows_of(again) == rows_of(clustered)
 
 
+def test_fewer_profiles_than_clusters_still_get_a_cluster(spark):
+    profiles = spark.range(3).selectExpr("string(id) AS stationShortCode", "array(0.5D) AS profile")
+    assert_rows(cluster_profiles(profiles).select("cluster_id"), [(0,)] * 3)
+
+
 def change_delays(events):
     for event in filter(None, events):
         event["actualTime"] = None

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from railtally.operators.frames import literal_frame
 from railtally.operators.graph import connected_components, page_rank, shortest_paths, with_roots
-from railtally.operators.joins import broadcast_if_small, join_in_blocks, join_next_offer
+from railtally.operators.joins import (
+    broadcast_if_small,
+    join_in_blocks,
+    join_next_offer,
+    join_splittable,
+)
 from railtally.operators.ordered import min_after, stretches, sum_before, with_running
 from railtally.operators.similarity import similar_sets
 from tests.compare import assert_rows, plan_of
@@ -93,6 +98,23 @@ def test_a_join_in_blocks_loses_no_match_and_spreads_one_key(table):
     assert joined.select(F.spark_partition_id()).distinct().count() > 1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_is_split_when_rows_join_their_own_summary(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(0, 30_000, 1, 4).selectExpr(
+        "nullif(if(id % 3 = 0, 0, id), 1) AS key", "id"
+    )
+    summaries = rows.groupBy("key").agg(F.max("id").alias("top")).where("top >= 0")
+    totals = join_splittable(rows, summaries, ["key"], how).selectExpr("count(key)", "sum(hash(*))")
+    assert totals.collect()[0][0] == 29_999
+    assert "skew=true" in plan_of(totals)
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_only_a_side_within_the_limit_is_broadcast(spark, limit, join):
     assert join in plan_of(spark.range(100).join(broadcast_if_small(spark.range(10), limit), "id"))
