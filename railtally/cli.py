@@ -63,14 +63,15 @@ def _build(spark: SparkSession, options: Namespace) -> bool:
         runs = read_day_files(spark, options.day_files)
     else:
         runs = lake.runs()
-    return _show_build(spark, options, build.build_checked(warehouse, runs, _corridor(options)))
+    outcomes = build.build_checked(warehouse, runs, _corridor(options), by_day=not options.runs)
+    return _show_build(spark, options, outcomes)
 
 
 def _update(spark: SparkSession, options: Namespace) -> None:
     """Merge run versions into the current runs, stops and timeliness, creating them if needed."""
     _, warehouse = _project(spark, options)
     derived = [incremental.derived_stops(), incremental.derived_timeliness(_corridor(options))]
-    started = all(warehouse.has(view.table) for view in derived)
+    started = warehouse.has(incremental.CURRENT_RUNS)
     step = incremental.apply_updates if started else incremental.start_tables
     step(warehouse, _read(spark, options.runs, schemas.RUN), derived)
 

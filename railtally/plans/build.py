@@ -20,8 +20,9 @@ from railtally.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 
-def store_bronze(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
-    return warehouse.replace(BRONZE_RUNS, with_run_date(keyed_runs(runs)))
+def store_bronze(warehouse: Warehouse, runs: DataFrame, by_day: bool = False) -> DataFrame:
+    """Replace bronze. Runs that are read `by_day`, as from the lake, need no shuffle."""
+    return warehouse.replace(BRONZE_RUNS, with_run_date(keyed_runs(runs)), arranged=by_day)
 
 
 def store_trains(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
@@ -97,7 +98,10 @@ def inspect(stored: DataFrame, checks: Checks) -> Outcome:
 
 
 def build_checked(
-    warehouse: Warehouse, runs: DataFrame, corridor: Corridor = DEFAULT_CORRIDOR
+    warehouse: Warehouse,
+    runs: DataFrame,
+    corridor: Corridor = DEFAULT_CORRIDOR,
+    by_day: bool = False,
 ) -> dict[Table, Outcome]:
     """Store and check each layer, going on only while every check so far has passed.
 
@@ -111,7 +115,7 @@ def build_checked(
         outcomes[table] = inspect(stored, declared[table])
         return not outcomes[table].failed_checks
 
-    bronze = store_bronze(warehouse, runs)
+    bronze = store_bronze(warehouse, runs, by_day)
     if passes(BRONZE_RUNS, bronze):
         silver_passes = run_together(
             warehouse.spark,

@@ -45,6 +45,9 @@ class Derived:
     locate: Callable[[DataFrame], DataFrame]
     compute: Callable[[DataFrame], DataFrame]
 
+    def rebuild(self, warehouse: Warehouse, runs: DataFrame) -> None:
+        warehouse.replace(self.table, self.compute(self.locate(runs)))
+
 
 def _stops(runs: DataFrame) -> DataFrame:
     return stop_facts(runs, ["route_sk", "run_date"]).where(present("station_name"))
@@ -89,7 +92,7 @@ def start_tables(warehouse: Warehouse, runs: DataFrame, derived: Sequence[Derive
     """Replace the run table with the current versions in `runs`, and build `derived` from it."""
     stored = warehouse.replace(CURRENT_RUNS, _storable(runs).withColumn("outcome", F.lit("kept")))
     for view in derived:
-        warehouse.replace(view.table, view.compute(view.locate(stored)))
+        view.rebuild(warehouse, stored)
 
 
 def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -121,6 +124,8 @@ def apply_updates(
     changed_keys = broadcast_if_small(changes.select(*RUN_KEY))
     unchanged = stored.join(changed_keys, list(RUN_KEY), "left_anti")
     for view in derived:
+        if not warehouse.has(view.table):
+            view.rebuild(warehouse, stored)
         changed = view.locate(changes)
         scope = Scope.of(changed, view.table.partition, [view.key])
         affected = scope.inside(view.locate(unchanged)).unionByName(changed)

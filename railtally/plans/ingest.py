@@ -40,7 +40,7 @@ def ingest(
     """Stage the responses for `days`, then replace bronze with all that the lake holds."""
     lake, warehouse = open_project(responses.sparkSession, project_folder, namespace)
     lake.stage(responses, days)
-    return store_bronze(warehouse, lake.runs())
+    return store_bronze(warehouse, lake.runs(), by_day=True)
 
 
 def refresh(
@@ -55,7 +55,7 @@ def refresh(
     spark = responses.sparkSession
     lake, warehouse = Lake(spark, lake_folder), Warehouse(spark, namespace, warehouse_root)
     lake.stage(responses, days)
-    outcomes = build_checked(warehouse, lake.runs(), corridor)
+    outcomes = build_checked(warehouse, lake.runs(), corridor, by_day=True)
     if outcomes[CORRIDOR_TIMELINESS].status == "skipped":
         delays = f"`{corridor.departure_column}` bigint, `{corridor.arrival_column}` bigint"
         return Refresh(literal_frame(spark, [], f"train_id bigint, day date, {delays}"), outcomes)

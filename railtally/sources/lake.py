@@ -36,6 +36,8 @@ _RECEIPT_TYPES = (
     f"digest string, {_FOLDER_TYPES}"
 )
 _REQUEST = (*FEED_DAY, "fetch_id", "fetched_at", "http_status")
+# Each task writes a file per day it holds. Up to this many, that is cheaper than another shuffle.
+_DAYS_PER_TASK = 7
 
 
 class Lake:
@@ -75,7 +77,9 @@ class Lake:
         kept = latest_responses(candidates, "failure").select(
             *_REQUEST, "body", _digest(), *year_and_month(_DAY)
         )
-        self._journal.commit(clustered(kept, _DAY), touched)
+        if len(touched) > _DAYS_PER_TASK:
+            kept = clustered(kept, _DAY)
+        self._journal.commit(kept, touched)
         if failures := within(self.failed_requests(), _DAY, touched).count():
             log.warning("%d requests for the staged days failed; see failed_requests()", failures)
 

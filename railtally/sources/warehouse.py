@@ -42,7 +42,8 @@ class Warehouse:
     """The tables of one namespace, kept in `<root>/<namespace>/<layer>/<name>`.
 
     Each folder carries its table's schema, so a session with an empty catalog finds the tables
-    again. A table takes one writer at a time.
+    again. A catalog can only know a namespace under one root, and a table takes one writer at a
+    time.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, root: str | None = None):
@@ -115,13 +116,15 @@ class Warehouse:
         result = self.spark.sql(statement)
         return result if returns else None
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Create the table or replace it whole, and return its stored rows."""
+    def replace(self, table: Table, rows: DataFrame, arranged: bool = False) -> DataFrame:
+        """Create the table or replace it whole, and return its stored rows.
+
+        Rows that are `arranged`, with few partitions per task, are written without a shuffle.
+        """
         self._create_layer(table)
-        if table.partition:
-            writer = clustered(rows, table.partition).write.partitionBy(table.partition)
-        else:
-            writer = rows.write
+        if table.partition and not arranged:
+            rows = clustered(rows, table.partition)
+        writer = rows.write.partitionBy(table.partition) if table.partition else rows.write
         writer.options(path=self.path_of(table), partitionOverwriteMode="static").saveAsTable(
             self.name_of(table), format="parquet", mode="overwrite"
         )

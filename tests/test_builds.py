@@ -124,6 +124,13 @@ def test_updates_reach_all_tables_despite_a_stop(spark, warehouse, writes_before
     assert data_files(warehouse.folder, "2023-04-30") == untouched
 
 
+def test_a_derived_table_that_is_added_later_covers_the_earlier_runs_too(spark, warehouse):
+    incremental.start_tables(warehouse, frame(spark, [run(1, "A D 06:00 0")]))
+    updates = frame(spark, [run(2, "B D 06:00 0")])
+    incremental.apply_updates(warehouse, updates, [incremental.derived_stops()])
+    assert_rows(warehouse.read(incremental.CURRENT_STOPS).select("train_id"), [(1,), (2,)])
+
+
 def test_the_order_of_update_batches_makes_no_difference(spark, warehouse):
     batches = [[run(1, version=2), run(2, version=None)], [run(1, version=3), run(2, version=0)]]
     for order in (batches, batches[::-1]):
