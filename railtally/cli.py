@@ -26,7 +26,13 @@ Command = Callable[[SparkSession, Namespace], bool | None]
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it ran data checks and any of them failed."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if "start" in options:
+        try:
+            options.days = DayRange.parse(options.start, options.end)
+        except ValueError as mistake:
+            parser.error(str(mistake))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("railtally").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
@@ -40,7 +46,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> bool:
         _responses(spark, options),
         lake.folder,
         warehouse.namespace,
-        _days(options),
+        options.days,
         warehouse.root,
         _corridor(options),
     )
@@ -50,8 +56,8 @@ def _refresh(spark: SparkSession, options: Namespace) -> bool:
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Fetch or read responses, stage them, and replace only those days in bronze."""
     lake, warehouse = _project(spark, options)
-    lake.stage(_responses(spark, options), _days(options))
-    print("Loaded", *sorted(ingest.load_staged_days(warehouse, lake, _days(options))))
+    lake.stage(_responses(spark, options), options.days)
+    print("Loaded", *sorted(ingest.load_staged_days(warehouse, lake, options.days)))
 
 
 def _build(spark: SparkSession, options: Namespace) -> bool:
@@ -125,10 +131,6 @@ def _project(spark: SparkSession, options: Namespace) -> tuple[Lake, Warehouse]:
     return ingest.open_project(spark, options.project, options.namespace)
 
 
-def _days(options: Namespace) -> DayRange:
-    return DayRange.parse(options.start, options.end)
-
-
 def _corridor(options: Namespace) -> Corridor:
     return Corridor(options.origin, options.destination, options.category, *options.columns)
 
@@ -142,7 +144,7 @@ def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
         return _read(spark, options.responses, schemas.RESPONSE)
     feed = {"feed_id": options.feed_id, "endpoint": options.endpoint}
     feeds = literal_frame(spark, [feed], "feed_id bigint, endpoint string")
-    return fetch(daily_requests(feeds, _days(options)), Client(method=options.method))
+    return fetch(daily_requests(feeds, options.days), Client(method=options.method))
 
 
 def _show(rows: DataFrame, options: Namespace) -> None:

@@ -20,37 +20,40 @@ def shape_defects(runs: DataFrame) -> DataFrame:
     Routes and stops are built on that pattern. One row per run and defect, with its number of
     `occurrences` and, for a defect of single events, the first position.
     """
-    current = current_runs(runs, event_list("type", "stationShortCode", "scheduledTime"))
-    size = length_of("events")
-    of_whole_runs = current.select(
-        *RUN_KEY,
-        F.when(size == 0, "no_events").when(size % 2 == 1, "odd_count").alias("defect"),
-        F.lit(1).cast("long").alias("occurrences"),
-    ).where(present("defect"))
-
-    timed = F.transform("events", lambda e: e.withField("time", epoch_seconds(e.scheduledTime)))
-    event, following, position = F.col("event_here"), F.col("following"), F.col("event_pos")
+    size, position = F.col("size"), F.col("event_pos")
+    event, following = F.col("here"), F.col("following")
     should_depart = position % 2 == 0
+    expected_type = F.when(should_depart, DEPARTURE).otherwise(ARRIVAL)
     moved = present(following) & ~following.stationShortCode.eqNullSafe(event.stationShortCode)
 
-    def finding(defect: str, applies: Column, where: Column) -> Column:
-        return F.when(applies, F.struct(F.lit(defect).alias("defect"), where.alias("position")))
-
-    expected_type = F.when(should_depart, DEPARTURE).otherwise(ARRIVAL)
-    findings = F.array(
-        finding("wrong_type", ~event["type"].eqNullSafe(expected_type), position),
-        finding("station_mismatch", ~should_depart & moved, position + 1),
-        finding("time_missing", event.time.isNull(), position),
-        finding("time_backwards", following.time < event.time, position + 1),
+    # Each defect's condition on an event and the following one, and the position it reports.
+    defects = {
+        "no_events": (size == 0, F.lit(None)),
+        "odd_count": ((size % 2 == 1) & (position == 0), F.lit(None)),
+        "wrong_type": (present(event) & ~event["type"].eqNullSafe(expected_type), position),
+        "station_mismatch": (~should_depart & moved, position + 1),
+        "time_missing": (present(event) & event.time.isNull(), position),
+        "time_backwards": (following.time < event.time, position + 1),
+    }
+    findings = [
+        F.when(applies, F.struct(F.lit(defect).alias("defect"), where.cast("int").alias("at")))
+        for defect, (applies, where) in defects.items()
+    ]
+    # A run without events gets a null one, so that it has a row to be reported on.
+    timed = F.transform("events", lambda e: e.withField("time", epoch_seconds(e.scheduledTime)))
+    padded = current_runs(runs, event_list("type", "stationShortCode", "scheduledTime")).select(
+        *RUN_KEY,
+        length_of("events").alias("size"),
+        F.when(length_of("events") > 0, timed).otherwise(F.array(F.lit(None))).alias("events"),
     )
-    of_events = (
-        explode_neighbours(current.withColumn("events", timed), "event_here", "following")
-        .select(*RUN_KEY, F.inline(findings))
+    return (
+        explode_neighbours(padded, "here", "following")
+        .where(present(F.coalesce(*findings)))
+        .select(*RUN_KEY, F.inline(F.array(*findings)))
         .where(present("defect"))
         .groupBy(*RUN_KEY, "defect")
-        .agg(F.count("*").alias("occurrences"), F.min("position").alias("first_pos"))
+        .agg(F.count("*").alias("occurrences"), F.min("at").alias("first_pos"))
     )
-    return union_all([of_events, of_whole_runs])
 
 
 def inconsistent_delays(runs: DataFrame) -> DataFrame:

@@ -152,6 +152,6 @@ def parse_runs(bodies: DataFrame, schema: StructType, *kept: Column) -> DataFram
 def read_day_files(
     spark: SparkSession, folder: str, schema: StructType | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """The runs in an archive of one JSON array per file, kept as `<year>/<month>/<day>.json`."""
-    files = spark.read.format("binaryFile").load(f"{folder}/*/*/*.json")
+    """The runs in an archive of one JSON array per file, such as `<year>/<month>/<day>.json`."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
     return parse_runs(files.select(F.decode("content", encoding).alias("body")), schema or RUN)

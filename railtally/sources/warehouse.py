@@ -150,9 +150,12 @@ class Warehouse:
             self._journal(table).commit(clustered(merged, table.partition), scope.partitions)
 
     def append_missing(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append each row once, unless its partition already holds a row with the same key."""
+        """Append each row once, unless its partition already holds a row with the same key.
+
+        Rows that share a key are taken to be copies of each other.
+        """
         identity = [table.partition, *key]
-        distinct = rows.dropDuplicates(identity)
+        distinct = rows.distinct()
         if not self.has(table):
             self.replace(table, distinct)
         elif partitions := partitions_of(rows, table.partition):

@@ -50,6 +50,12 @@ def test_a_failed_check_sets_the_exit_status(command, tmp_path):
     assert "|gold|skipped|" in printed
 
 
+def test_a_reversed_range_is_a_usage_error(command, capsys):
+    with pytest.raises(SystemExit):
+        command("load", "--responses", "unused", "--start", "2023-05-02", "--end", "2023-05-01")
+    assert "reversed" in capsys.readouterr().err
+
+
 def test_a_query_writes_its_whole_result(spark, unruly_data, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "event_field_profile", unruly_data, "--output", output]) == 0
