@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins. Links are rows of `source`, `target` and maybe `weight`.
 
-Each loop cuts its lineage in the shared folder, so a lost executor costs one step at most.
+Each loop cuts its lineage in the shared folder, so a lost executor costs a few steps at most.
 """
 
 from itertools import count
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.operators.frames import overall, union_all
-from railtally.operators.joins import broadcast_if_small, join_null_safe
+from railtally.operators.joins import broadcast_if_small, join_null_safe, join_splittable
 from railtally.sources.scratch import materialize, materialize_step
 
 
@@ -29,9 +29,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             break
         lottery = F.struct(F.xxhash64("target", F.lit(step)), "target")
         chosen = state.groupBy("source").agg(F.min(lottery)["target"])
+        moved = join_splittable(state, chosen.toDF("source", "new_source"), ["source"])
         contracted = (
-            state.join(chosen.toDF("source", "new_source"), "source")
-            .join(chosen.toDF("target", "new_target"), "target")
+            join_splittable(moved, chosen.toDF("target", "new_target"), ["target"])
             .select("node", "new_source", "new_target")
             .toDF("node", "source", "target")
             .where(F.col("node").isNotNull() | (F.col("source") != F.col("target")))
@@ -40,7 +40,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     groups = state.groupBy("source").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return state.join(groups, "source").select("node", "component", "component_size")
+    return join_splittable(state, groups, ["source"]).select("node", "component", "component_size")
 
 
 def shortest_paths(origins: DataFrame, links: DataFrame, steps_at_once: int = 8) -> DataFrame:

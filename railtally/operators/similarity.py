@@ -14,6 +14,16 @@ def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in columns})
 
 
+def _bitmap(items: str) -> Column:
+    """64 bits of which each item flips one, so sets differ in no more bits than items."""
+    one = F.lit(1).cast("long")
+
+    def flip(bits: Column, item: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, F.pmod(F.hash(item), F.lit(64))))
+
+    return F.aggregate(items, F.lit(0).cast("long"), flip)
+
+
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of distinct `items` arrays, each sorted, whose Jaccard index reaches `threshold`.
 
@@ -21,16 +31,18 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     Candidates come from prefix and position filtering (Xiao, Wang, Lin and Yu, 2008). With every
     set ordered from its rarest item, two similar sets must meet among their first few items, so
-    items that nearly all sets contain pair nothing up. No qualifying pair is lost.
+    items that nearly all sets contain pair nothing up. A bitmap (Sandes, Teodoro and Melo, 2020)
+    rules out most other false candidates within the join. No qualifying pair is lost.
     """
 
     def is_enough(overlap: Column, size: Column, other_size: Column) -> Column:
         either = size + other_size - overlap
         return overlap * threshold.denominator >= either * threshold.numerator
 
-    sets = materialize(sets.select("items").distinct().withColumn("id", fingerprint("items")))
+    described = {"id": fingerprint("items"), "bits": _bitmap("items")}
+    sets = materialize(sets.select("items").distinct().withColumns(described))
     members = sets.select(
-        "id", F.array_size("items").alias("size"), F.explode("items").alias("item")
+        "id", "bits", F.array_size("items").alias("size"), F.explode("items").alias("item")
     )
     popularity = members.groupBy("item").agg(F.count("*").alias("sets"))
     rarest_first = Window.partitionBy("id").orderBy("sets", "item")
@@ -39,15 +51,18 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         join_splittable(members, popularity, ["item"])
         .withColumn("remaining", size + 1 - F.row_number().over(rarest_first))
         .where(is_enough(remaining, size, remaining))
-        .select("item", "id", "size", "remaining")
+        .select("item", "id", "bits", "size", "remaining")
     )
 
     smaller = prefixes.where(is_enough(remaining, size, size))
-    larger = _as_other(prefixes, "id", "size", "remaining")
+    larger = _as_other(prefixes, "id", "bits", "size", "remaining")
+    other_size = F.col("other_size")
+    surely_unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
+    most_shared = F.least(remaining, "other_remaining", (size + other_size - surely_unshared) / 2)
     candidates = (
         join_in_blocks(smaller, larger, ["item"], "id")
-        .where(F.struct("size", "id") < F.struct("other_size", "other_id"))
-        .where(is_enough(F.least("remaining", "other_remaining"), size, F.col("other_size")))
+        .where(is_enough(most_shared, size, other_size))
+        .where(F.struct(size, "id") < F.struct(other_size, "other_id"))
         .select("id", "other_id")
         .distinct()
     )

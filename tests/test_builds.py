@@ -68,9 +68,8 @@ def test_a_failed_check_leaves_the_tables_downstream_as_they_were(spark, warehou
 def test_a_refresh_is_repeatable_and_returns_nothing_after_a_failed_check(spark, lake, warehouse):
     def gold_after(*rows):
         recorded = responses(spark, *rows)
-        return refresh(
-            recorded, lake.folder, warehouse.namespace, warehouse_root=warehouse.root
-        ).gold
+        gold, _ = refresh(recorded, lake.folder, warehouse.namespace, warehouse_root=warehouse.root)
+        return gold
 
     for _ in range(2):
         assert_rows(gold_after(response(1, worked_runs())), GOLD)

@@ -53,9 +53,8 @@ def test_a_sketch_stays_small_however_many_trains_it_has_seen(spark):
     )
     sketches = daily_train_sketches(runs)
     assert all(len(row.sketch) < 17_000 for row in sketches.collect())
-    assert [row.trains for row in distinct_trains(sketches).collect()] == [
-        pytest.approx(150_000, rel=0.03)
-    ] * 2
+    in_week, overall = (row.trains for row in distinct_trains(sketches).collect())
+    assert in_week == overall == pytest.approx(150_000, rel=0.03)
 
 
 def test_the_halfway_model_beats_the_halfway_delay(spark, sample_data):
@@ -103,9 +102,8 @@ def test_clusters_are_tight_and_do_not_depend_on_row_order(spark, sample_data):
         [((points - points[clusters == c].mean(0)) ** 2).sum(1) for c in range(4)], axis=1
     )
     assert (distances.argmin(1) == clusters).mean() >= 0.95
-    assert distances[np.arange(len(points)), clusters].sum() <= 0.75 * (
-        (points - points.mean(0)) ** 2
-    ).sum()
+    to_own_mean = distances[np.arange(len(points)), clusters].sum()
+    assert to_own_mean <= 0.75 * ((points - points.mean(0)) ** 2).sum()
     again = cluster_profiles(clustered.drop("cluster_id").repartition(5))
     assert rows_of(again) == rows_of(clustered)
 

@@ -107,9 +107,8 @@ def test_only_one_whole_standard_value_is_json(evaluate):
 
 def test_one_line_keeps_the_json_value(evaluate):
     value = [{"note": "two\r\n lines, ä", "n": [1, 2.5]}]
-    (line,) = evaluate(
-        on_one_line("text"), [json.dumps(value, indent=2).replace("\n", "\r\n")]
-    ).values()
+    pretty = json.dumps(value, indent=2).replace("\n", "\r\n")
+    (line,) = evaluate(on_one_line("text"), [pretty]).values()
     assert len(line.splitlines()) == 1
     assert json.loads(line) == value
 

@@ -115,10 +115,8 @@ def test_a_wrong_type_fails_the_read_only_if_the_schema_has_the_field(spark, lak
 
 
 def test_an_archive_of_day_files_is_read_whole(spark, tmp_path):
-    for day, text in {
-        "2023-04-30": json.dumps([run(1), run(1)], indent=1),
-        "2023-05-01": "[]",
-    }.items():
+    texts = {"2023-04-30": json.dumps([run(1), run(1)], indent=1), "2023-05-01": "[]"}
+    for day, text in texts.items():
         folder = tmp_path / day[:4] / day[5:7]
         folder.mkdir(parents=True)
         (folder / f"{day}.json").write_text(text)
