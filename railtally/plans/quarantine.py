@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.keys import RUN_KEY
-from railtally.operators.joins import broadcast_if_small, join_null_safe
+from railtally.operators.joins import broadcast_if_small
 from railtally.plans.build import Outcome, inspect, store_bronze
 from railtally.quality.suite import BRONZE_CHECKS, run_faults
 from railtally.session import run_together
@@ -35,13 +35,13 @@ def split_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     doubtful = materialize(marked.where(in_doubt).withColumn("id", F.monotonically_increasing_id()))
     claim = F.when(F.col("fault").isNull(), F.struct("version", "id"))
-    winners = doubtful.groupBy(key).agg(F.max(claim).alias("winner"))
+    winners = materialize(doubtful.groupBy(key).agg(F.max(claim).alias("winner")))
     standing = (
         F.when(F.col("id") == F.col("winner.id"), "accepted")
         .when(F.col("version").eqNullSafe(F.col("winner.version")), "repeat")
         .otherwise("superseded")
     )
-    judged = join_null_safe(doubtful, winners, key).select(
+    judged = doubtful.join(broadcast_if_small(winners), key, "left").select(
         *runs.columns, F.coalesce("fault", standing).alias("verdict")
     )
     won = F.col("verdict") == "accepted"
