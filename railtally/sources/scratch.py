@@ -1,12 +1,20 @@
 """Working space that outlives any executor: the shared folder named by `spark.checkpoint.dir`."""
 
+import io
 import re
 import tempfile
+import threading
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railtally.sources.files import write_bytes
+
 _STEPS_PER_TABLE = 6
+_LIBRARY_ARCHIVE = "railtally-library.zip"
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """`materialize` as a Parquet table: compact, quick to count, and read only as far as needed."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_step(state: DataFrame, step: int) -> DataFrame:
     """`materialize` for the state of a loop that joins it with itself.
 
@@ -44,8 +59,20 @@ def materialize_step(state: DataFrame, step: int) -> DataFrame:
     until planning chokes on its digits. So every few steps the state is written as a table, which
     is slower but has its true size.
     """
-    if step % _STEPS_PER_TABLE:
-        return materialize(state)
-    folder = scratch_folder(state.sparkSession)
-    state.write.parquet(folder)
-    return state.sparkSession.read.schema(state.schema).parquet(folder)
+    return materialize(state) if step % _STEPS_PER_TABLE else store(state)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package, whether or not it is installed on the executors."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    with _shipping:
+        # A package that is no folder was itself loaded from an archive that Spark hands out.
+        if not package.is_dir() or any(f.endswith(_LIBRARY_ARCHIVE) for f in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        path = f"{scratch_folder(spark)}/{_LIBRARY_ARCHIVE}"
+        write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
