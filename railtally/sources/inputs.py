@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from railtally import schemas
 
+# By default Spark passes over files that are a week older than the newest one it has seen.
+_ANY_FILE_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class Input:
@@ -19,13 +22,16 @@ class Input:
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int = 1_000
     ) -> DataFrame:
-        """The table's files as they arrive."""
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        """The table's files as they arrive, however old their modification time is."""
+        reader = spark.readStream.schema(self.schema).options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE
+        )
         # A file stream accepts a single file only if it is named by a pattern.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
 
 TRAIN_RUNS = Input("train_runs", schemas.RUN)
+FINAL_RUNS = Input("final_runs", schemas.RUN)
 FEED_RESPONSES = Input("feed_responses", schemas.RESPONSE)
 RUN_UPDATES = Input("run_updates", schemas.RUN_UPDATE)
 STOP_REPORTS = Input("stop_reports", schemas.STOP_REPORT)

@@ -9,11 +9,13 @@ from railtally.functions.keys import RUN_KEY, version_rank
 from railtally.functions.times import clock_from_micros, epoch_micros, floor_clock, minutes
 from railtally.models.bronze import with_run_date
 from railtally.operators.frames import overall
+from railtally.operators.joins import join_null_safe
 from railtally.operators.ordered import min_after, with_running
 from railtally.operators.runs import current_runs
 from railtally.quality.suite import run_faults
 from railtally.sources.inputs import RUN_UPDATES
 from railtally.sources.partitions import Scope, partitions_of
+from railtally.sources.scratch import materialize
 from railtally.sources.warehouse import Table, Warehouse
 from railtally.streaming.jobs import RecomputingJob, StreamJob
 
@@ -97,14 +99,16 @@ class CheckCounters(RecomputingJob):
 class SilentTrains(StreamJob):
     """Versions of moving runs after which nothing was heard for over an hour.
 
-    Time is told by the latest publication of any run. A moving run's last version is stored as a
-    silence that is not `raised` yet, and is looked at again once that clock has passed it, even if
-    the run sends nothing more. A late version that falls into a silence withdraws it.
+    Time is told by the latest publication of any run. A moving run's last version is kept in
+    `waiting` until that clock has passed it by an hour, and is then looked at again even if the
+    run sends nothing more. That table only ever holds the trains under way, so no batch reads the
+    silences of other days. A late version that falls into a silence withdraws it.
     """
 
     source = RUN_UPDATES
     table = Table("gold", "silences", partition="run_date")
     log = Table("state", "heard_versions", partition="run_date")
+    waiting = Table("state", "waiting_silences")
     clock = Table("state", "publication_clock", partition="published_date")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -116,15 +120,16 @@ class SilentTrains(StreamJob):
         now = self._advance_clock(warehouse, batch)
 
         due = heard.select("run_date", *RUN_KEY)
-        if warehouse.has(self.table):
-            waiting = warehouse.read_for_update(self.table).where(~F.col("raised"))
-            due = due.union(waiting.where(self._too_long_until(now)).select(*due.columns))
-        scope = Scope.of(due, "run_date", RUN_KEY)
-        silences = self._silences(scope.inside(warehouse.read(self.log)), now)
-        warehouse.replace_groups(self.table, scope, silences)
-
-    def result(self, warehouse: Warehouse) -> DataFrame:
-        return super().result(warehouse).where("raised").drop("raised")
+        waiting = heard.select(*due.columns, F.col("published_at").alias("silent_from")).limit(0)
+        if warehouse.has(self.waiting):
+            waiting = warehouse.read(self.waiting)
+        overdue = waiting.where(self._too_long_until(now)).select(*due.columns)
+        scope = Scope.of(due.union(overdue), "run_date", RUN_KEY)
+        silences = materialize(self._silences(scope.inside(warehouse.read(self.log)), now))
+        warehouse.replace_groups(self.table, scope, silences.where("raised").drop("raised"))
+        undisturbed = join_null_safe(waiting, scope.groups, due.columns, "left_anti")
+        unraised = silences.where(~F.col("raised")).select(*waiting.columns)
+        warehouse.replace(self.waiting, undisturbed.union(unraised).hint("rebalance"))
 
     def _advance_clock(self, warehouse: Warehouse, batch: DataFrame) -> Column:
         latest = batch.agg(F.max("published_at").alias("now"))

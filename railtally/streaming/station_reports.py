@@ -9,8 +9,9 @@ from railtally.functions.times import each_day, floor_clock, minutes
 from railtally.operators.joins import join_splittable
 from railtally.sources.inputs import STOP_REPORTS
 from railtally.sources.partitions import Scope
+from railtally.sources.scratch import materialize
 from railtally.sources.warehouse import Table, Warehouse
-from railtally.streaming.jobs import RecomputingJob, StreamJob
+from railtally.streaming.jobs import StreamJob
 
 WINDOW_MINUTES = 60
 SLIDE_MINUTES = 15
@@ -20,35 +21,46 @@ _STATION = "stationShortCode"
 _DELAY = "differenceInMinutes"
 
 
-def _window_starts(slot: Column) -> list[Column]:
-    return [slot - minutes(back) for back in range(0, WINDOW_MINUTES, SLIDE_MINUTES)]
+def _quarters_from(time: str, direction: int) -> Column:
+    """A generator of the slots in a window (1), or the starts of the windows over a slot (-1)."""
+    steps = range(0, WINDOW_MINUTES, SLIDE_MINUTES)
+    return F.explode(F.array(*(F.col(time) + minutes(direction * step) for step in steps)))
 
 
-class DelayWindows(RecomputingJob):
+def _in_windows(slotted: DataFrame) -> DataFrame:
+    windowed = slotted.withColumn("window_start", _quarters_from("slot", -1))
+    return windowed.withColumn("window_date", F.col("window_start").cast("date"))
+
+
+def _station_days(spans: DataFrame, since: Column, until: Column) -> DataFrame:
+    return spans.withColumn("day", each_day(since.cast("date"), until.cast("date")))
+
+
+class DelayWindows(StreamJob):
     """Each station's reported delays over hour-long windows that start every quarter of an hour.
 
-    A report from just after midnight also falls into windows of the day before, and is logged
-    under both days.
+    A batch recomputes only the windows that its reports fall into, from the logged reports of
+    their quarter hours.
     """
 
     source = STOP_REPORTS
     table = Table("gold", "station_delay_windows", partition="window_date")
-    log = Table("state", "windowed_reports", partition="window_date")
-    keys = (_STATION,)
+    log = Table("state", "windowed_reports", partition="day")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         slot = floor_clock("actualTime", SLIDE_MINUTES)
-        dates = F.array(*(start.cast("date") for start in _window_starts(F.col("slot"))))
-        return (
-            rows.where(present(_STATION, "actualTime", _DELAY))
-            .select("report_id", _STATION, _DELAY, slot.alias("slot"))
-            .withColumn("window_date", F.explode(F.array_distinct(dates)))
+        return rows.where(present(_STATION, "actualTime", _DELAY)).select(
+            "report_id", _STATION, _DELAY, slot.alias("slot"), slot.cast("date").alias("day")
         )
 
-    def summarise(self, messages: DataFrame) -> DataFrame:
-        return (
-            messages.withColumn("window_start", F.explode(F.array(*_window_starts(F.col("slot")))))
-            .where(F.col("window_start").cast("date") == F.col("window_date"))
+    def apply(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+        warehouse.append_missing(self.log, batch, ["report_id"])
+        windows = Scope.of(_in_windows(batch), "window_date", [_STATION, "window_start"])
+        slots = windows.groups.withColumn("slot", _quarters_from("window_start", 1))
+        slots = slots.withColumn("day", F.col("slot").cast("date"))
+        reports = Scope.of(slots, "day", [_STATION, "slot"]).inside(warehouse.read(self.log))
+        summaries = (
+            _in_windows(reports)
             .groupBy("window_date", _STATION, "window_start")
             .agg(
                 F.count("*").alias("reports"),
@@ -57,6 +69,7 @@ class DelayWindows(RecomputingJob):
                 F.max(_DELAY).alias("max_delay"),
             )
         )
+        warehouse.replace_groups(self.table, windows, windows.inside(summaries))
 
 
 def episodes(reports: DataFrame) -> DataFrame:
@@ -92,12 +105,14 @@ class DisruptionEpisodes(StreamJob):
 
     For each station, a batch reopens the span from its first to its last report, widened to the
     stored episodes within a gap of it. No episode crosses the ends of that span, so those inside
-    can be rebuilt from the logged reports inside.
+    can be rebuilt from the logged reports inside. The `calendar` lists each episode under every
+    day that it touches, so those nearby are found without reading any other day.
     """
 
     source = STOP_REPORTS
     table = Table("gold", "disruption_episodes", partition="day")
     log = Table("state", "late_reports", partition="day")
+    calendar = Table("state", "episode_days", partition="day")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         day = F.col("actualTime").cast("date").alias("day")
@@ -108,35 +123,44 @@ class DisruptionEpisodes(StreamJob):
         warehouse.append_missing(self.log, batch, ["report_id"])
         logged = warehouse.read(self.log)
         if not warehouse.has(self.table):
-            warehouse.replace(self.table, self._dated_episodes(logged))
+            found = self._dated_episodes(logged)
+            warehouse.replace(self.calendar, self._on_each_day(found))
+            warehouse.replace(self.table, found)
             return
 
-        stored = warehouse.read_for_update(self.table)
-        spans = self._reopened_spans(batch, stored)
-        days = spans.select(_STATION, each_day(F.to_date("since"), F.to_date("until")).alias("day"))
-        scope = Scope.of(days, "day", [_STATION])
+        spans = self._reopened_spans(batch, warehouse.read_for_update(self.calendar))
+        scope = Scope.of(_station_days(spans, F.col("since"), F.col("until")), "day", [_STATION])
 
         def in_span(time: str) -> Column:
             return F.col(time).between(F.col("since"), F.col("until"))
 
         reports = scope.inside(logged).join(spans, _STATION).where(in_span("actualTime"))
-        untouched = scope.inside(stored).join(spans, _STATION).where(~in_span("started_at"))
-        rows = self._dated_episodes(reports).unionByName(untouched.select(*stored.columns))
-        warehouse.replace_groups(self.table, scope, rows)
+        found = self._dated_episodes(reports)
+        for table, rows in ((self.table, found), (self.calendar, self._on_each_day(found))):
+            stored = warehouse.read_for_update(table)
+            untouched = scope.inside(stored).join(spans, _STATION).where(~in_span("started_at"))
+            warehouse.replace_groups(table, scope, rows.unionByName(untouched.select(rows.columns)))
 
     @staticmethod
     def _dated_episodes(reports: DataFrame) -> DataFrame:
-        return episodes(reports).withColumn("day", F.col("started_at").cast("date"))
+        return materialize(episodes(reports).withColumn("day", F.col("started_at").cast("date")))
+
+    @staticmethod
+    def _on_each_day(found: DataFrame) -> DataFrame:
+        periods = found.select(_STATION, "started_at", "ended_at")
+        return _station_days(periods, F.col("started_at"), F.col("ended_at"))
 
     @staticmethod
-    def _reopened_spans(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    def _reopened_spans(batch: DataFrame, calendar: DataFrame) -> DataFrame:
         gap = minutes(EPISODE_GAP_MINUTES)
         first, last = F.col("first"), F.col("last")
+        arrived = batch.groupBy(_STATION).agg(
+            F.min("actualTime").alias("first"), F.max("actualTime").alias("last")
+        )
+        around = Scope.of(_station_days(arrived, first - gap, last + gap), "day", [_STATION])
         near = (F.col("ended_at") >= first - gap) & (F.col("started_at") <= last + gap)
-        return (
-            batch.groupBy(_STATION)
-            .agg(F.min("actualTime").alias("first"), F.max("actualTime").alias("last"))
-            .join(stored, _STATION, "left")
+        return materialize(
+            arrived.join(around.inside(calendar), _STATION, "left")
             .groupBy(_STATION)
             .agg(
                 F.min(F.least(first, F.when(near, F.col("started_at")))).alias("since"),

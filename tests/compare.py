@@ -2,7 +2,8 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -78,6 +79,22 @@ def data_files(folder: str, partition_value: str) -> set[Path]:
     return files
 
 
+@contextmanager
+def off_limits(folder: str, *partition_values: object) -> Iterator[None]:
+    """Garble some partitions for a while, so that reading them fails and rewriting them shows."""
+
+    def files() -> set[Path]:
+        return {file for value in partition_values for file in data_files(folder, value)}
+
+    contents = {file: file.read_bytes() for file in files()}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    assert files() == set(contents)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as `explain` prints it."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -1,5 +1,6 @@
 """Streaming jobs must end up right however their input is ordered, batched or interrupted."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,7 +11,7 @@ from railtally.portable_sql import statement
 from railtally.sources.warehouse import Warehouse
 from railtally.streaming.queries import JOBS
 from tests.builders import add_file, response, run
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, off_limits
 from tests.parallel import started_cases
 from tests.stopping import stopping_after
 
@@ -26,7 +27,13 @@ STATEMENTS = {
     "station_delay_windows": "stream_station_delay_windows",
     "disruption_episodes": "stream_disruption_sessions",
 }
-WRITES_PER_BATCH = {"live_runs": 3, "silences": 3, "run_board": 1, "stop_reports": 1}
+WRITES_PER_BATCH = {
+    "live_runs": 3,
+    "silences": 3,
+    "disruption_episodes": 3,
+    "run_board": 1,
+    "stop_reports": 1,
+}
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +129,56 @@ def test_an_older_response_does_not_refill_a_day_that_a_newer_one_emptied(delive
     assert deliver("live_runs", response(2, [run(2)])).count() == 0
 
 
+def test_files_that_arrive_with_old_timestamps_are_not_passed_over(spark, tmp_path):
+    """Every job reads through the stream of its source."""
+    month_ago = (datetime.now() - timedelta(days=30)).timestamp()
+    for source in {job.source.name: job.source for job in JOBS.values()}.values():
+        copy = tmp_path / f"copy-of-{source.name}"
+        for arrived in (1, 2):
+            add_file(tmp_path, source, [{}])
+            for late in tmp_path.glob("*/part-001.parquet"):
+                os.utime(late, (month_ago, month_ago))
+            writer = source.stream(spark, str(tmp_path)).writeStream.trigger(availableNow=True)
+            writer.start(str(copy), checkpointLocation=f"{copy}-progress").awaitTermination()
+            assert spark.read.parquet(str(copy)).count() == arrived
+
+
+def late_report(minutes, delay=6):
+    report = run(1, stationShortCode="PSL", actualTime=at(minutes), differenceInMinutes=delay)
+    return report | {"report_id": minutes, "received_at": at(minutes)}
+
+
+def moving(train, minutes):
+    day = at(minutes).date().isoformat()
+    return run(train, day=day, runningCurrently=True, published_at=at(minutes))
+
+
+@pytest.mark.parametrize(
+    ("name", "history", "news", "rows"),
+    [
+        ("disruption_episodes", [late_report(-600)], late_report(9000), 2),
+        ("station_delay_windows", [late_report(-600)], late_report(9000), 8),
+        ("silences", [moving(1, -600), moving(2, 8000)], moving(3, 9000), 2),
+    ],
+)
+def test_a_batch_neither_reads_nor_rewrites_other_days(
+    deliver, warehouse, name, history, news, rows
+):
+    deliver(name, *history)
+    with off_limits(warehouse.folder, "2023-05-01"):
+        deliver(name, news)
+    assert JOBS[name].result(warehouse).count() == rows
+
+
+def test_an_alert_opens_at_ten_closes_at_five_and_is_split_by_a_late_report(deliver):
+    def alerts(delays):
+        found = deliver("delay_alerts", *(late_report(*pair) for pair in delays.items()))
+        return found.select("opened_at", "closed_at", "peak_delay")
+
+    assert_rows(alerts({0: 9, 1: 10, 2: 6, 4: 30, 5: 5, 6: 9}), [(at(1), at(5), 30)])
+    assert_rows(alerts({3: 5, 7: 10}), [(at(1), at(3), 10), (at(4), at(5), 30), (at(7), None, 10)])
+
+
 def test_a_job_without_any_file_has_an_empty_result(spark, warehouse, tmp_path):
     job = JOBS["live_stops"]
     (tmp_path / "stop_reports.parquet").mkdir()
