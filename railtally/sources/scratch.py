@@ -17,12 +17,17 @@ _LIBRARY_ARCHIVE = "railtally-library.zip"
 _shipping = threading.Lock()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, so that all its tasks see the same disk."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="railtally-")
     if not context.getCheckpointDir():

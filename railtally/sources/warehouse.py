@@ -3,10 +3,12 @@
 import json
 import re
 import secrets
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
+from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,27 +25,50 @@ from railtally.sources.partitions import (
     partitions_of,
     within,
 )
-from railtally.sources.scratch import shared_folder, unique_name
+from railtally.sources.scratch import is_local, shared_folder, unique_name
 
-_SCHEMA_NOTE = "_schema.json"
+_SLOTS = ("a", "b")
+_NOTE = "_table.json"
+_STAMP = "railtally.stamp"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place in the warehouse. Its partition column holds a date or a bucket number."""
+    """A table's place in the warehouse. Its partition column holds a date or a bucket number.
+
+    The `description` and the `comments` on its columns are stored whenever the table is replaced.
+    """
 
     layer: str
     name: str
     partition: str | None = None
+    description: str = field(default="", compare=False)
+    comments: Mapping[str, str] = field(default_factory=dict, compare=False)
+
+
+@dataclass(frozen=True)
+class _Edition:
+    """The note that marks a slot as written to the end."""
+
+    number: int
+    stamp: str
+    columns: str
+    partition: str | None
+    description: str
+
+    @property
+    def slot(self) -> str:
+        return _SLOTS[self.number % len(_SLOTS)]
 
 
 class Warehouse:
     """The tables of one namespace, kept in `<root>/<namespace>/<layer>/<name>`.
 
-    Each folder carries its table's schema, so a session with an empty catalog finds the tables
-    again. A catalog can only know a namespace under one root, and a table takes one writer at a
-    time.
+    A table's folder has two slots. Replacing the table fills the spare one, and only then leaves
+    a note there with the schema, so a failure at any point leaves the previous contents in force.
+    By those notes a session with an empty catalog finds the tables again. A table takes one writer
+    at a time.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, root: str | None = None):
@@ -52,6 +77,8 @@ class Warehouse:
         self.spark = spark
         self.namespace = namespace
         self.root = absolute(spark, root or spark.conf.get("spark.sql.warehouse.dir"))
+        if not root and self.root.startswith("file:") and not is_local(spark):
+            raise RuntimeError("Give a root or spark.sql.warehouse.dir that all executors reach")
         self.folder = f"{self.root}/{namespace}"
 
     @classmethod
@@ -66,19 +93,25 @@ class Warehouse:
         return f"{self.namespace}_{table.layer}.{table.name}"
 
     def path_of(self, table: Table) -> str:
-        return f"{self.folder}/{table.layer}/{table.name}"
+        """The folder with the table's current files."""
+        return f"{self._home(table)}/{self._built(table).slot}"
+
+    def description_of(self, table: Table) -> str:
+        return self._built(table).description
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written to the end."""
-        return bool(self._stored_schema(table))
+        return self._edition(table) is not None
 
     def tables(self) -> list[Table]:
         """Every table that is stored in this warehouse."""
-        found = []
-        for path in matching_paths(self.spark, f"{self.folder}/*/*/{_SCHEMA_NOTE}"):
-            layer, name = path.split("/")[-3:-1]
-            found.append(Table(layer, name, json.loads(read_note(self.spark, path))["partition"]))
-        return found
+        notes = matching_paths(self.spark, f"{self.folder}/*/*/*/{_NOTE}")
+        places = dict.fromkeys(tuple(path.split("/")[-4:-2]) for path in notes)
+        return [
+            Table(*place, edition.partition, edition.description)
+            for place in places
+            if (edition := self._edition(Table(*place)))
+        ]
 
     def read(self, table: Table) -> DataFrame:
         self._register(table)
@@ -106,32 +139,42 @@ class Warehouse:
             .drop("_held_rank")
         )
 
-    def sql(self, statement: str, returns: bool = False) -> DataFrame | None:
+    def sql(self, statement: str, returns: bool = False, writes: bool = False) -> DataFrame | None:
         """Run one Spark SQL statement with every stored table reachable by name.
 
-        Commands take effect at once. A query's rows are handed back only if `returns` is set.
+        A query's rows are handed back only if `returns` is set. Anything but a query, SHOW,
+        DESCRIBE or EXPLAIN is refused unless `writes` is set, and then takes effect at once.
         """
         for table in self.tables():
             self._register(table)
+        if not writes and not re.match(r"\s*(SHOW|DESC|DESCRIBE|EXPLAIN)\s", statement, re.I):
+            try:
+                self.spark.sql(f"DESCRIBE QUERY {statement}")
+            except ParseException as refusal:
+                raise ValueError(f"Not a valid query, and writes are off: {statement}") from refusal
         result = self.spark.sql(statement)
         return result if returns else None
 
     def replace(self, table: Table, rows: DataFrame, arranged: bool = False) -> DataFrame:
-        """Create the table or replace it whole, and return its stored rows.
+        """Create the table or replace it whole, columns included, and return its stored rows.
 
         Rows that are `arranged`, with few partitions per task, are written without a shuffle.
         """
-        self._create_layer(table)
+        columns = StructType()
+        for column in rows.schema.toNullable():
+            comment = table.comments.get(column.name)
+            columns.add(column.name, column.dataType, metadata=comment and {"comment": comment})
+        previous, stamp = self._edition(table), unique_name()
+        number = previous.number + 1 if previous else 0
+        edition = _Edition(number, stamp, columns.toDDL(), table.partition, table.description)
+
         if table.partition and not arranged:
             rows = clustered(rows, table.partition)
-        writer = rows.write.partitionBy(table.partition) if table.partition else rows.write
-        writer.options(path=self.path_of(table), partitionOverwriteMode="static").saveAsTable(
-            self.name_of(table), format="parquet", mode="overwrite"
-        )
-        stored = self.spark.table(self.name_of(table))
-        note = {"schema": stored.schema.jsonValue(), "partition": table.partition}
-        write_note(self.spark, f"{self.path_of(table)}/{_SCHEMA_NOTE}", json.dumps(note))
-        return stored
+        path = f"{self._home(table)}/{edition.slot}"
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy=table.partition)
+        write_note(self.spark, f"{path}/{_NOTE}", json.dumps(asdict(edition)))
+        return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Partitions) -> None:
         """Make `rows`, which must not be read from the table, the contents of `partitions`."""
@@ -191,30 +234,40 @@ class Warehouse:
         clauses = " ".join(f"PARTITION ({table.partition} = {_quoted(v)})" for v in partitions)
         self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {clauses}")
 
-    def _create_layer(self, table: Table) -> None:
-        location = _quoted(f"{self.folder}/{table.layer}")
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self.namespace}_{table.layer} LOCATION {location}"
-        )
+    def _home(self, table: Table) -> str:
+        return f"{self.folder}/{table.layer}/{table.name}"
 
-    def _stored_schema(self, table: Table) -> str:
-        return read_note(self.spark, f"{self.path_of(table)}/{_SCHEMA_NOTE}")
+    def _edition(self, table: Table) -> _Edition | None:
+        """The latest edition whose note is whole."""
+        editions = []
+        for slot in _SLOTS:
+            with suppress(json.JSONDecodeError):
+                note = read_note(self.spark, f"{self._home(table)}/{slot}/{_NOTE}")
+                editions.append(_Edition(**json.loads(note)))
+        return max(editions, key=lambda edition: edition.number, default=None)
+
+    def _built(self, table: Table) -> _Edition:
+        if not (edition := self._edition(table)):
+            raise LookupError(f"Table {self.name_of(table)} has not been built in {self.folder}")
+        return edition
 
     def _register(self, table: Table) -> None:
         """Make the catalog see what the table's folder holds now."""
-        catalog, name = self.spark.catalog, self.name_of(table)
+        sql, catalog = self.spark.sql, self.spark.catalog
+        name, edition = self.name_of(table), self._built(table)
         if catalog.tableExists(name):
-            catalog.refreshTable(name)
-            return
-        if not self.has(table):
-            raise LookupError(f"Table {name} has not been built in {self.folder}")
-        note = json.loads(self._stored_schema(table))
-        self._create_layer(table)
-        columns = StructType.fromJson(note["schema"]).toDDL()
-        layout = f"PARTITIONED BY ({note['partition']})" if note["partition"] else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} "
-            f"LOCATION {_quoted(self.path_of(table))}"
+            if sql(f"SHOW TBLPROPERTIES {name} ('{_STAMP}')").collect()[0].value == edition.stamp:
+                catalog.refreshTable(name)
+                return
+            # The table is external, so this forgets its entry and leaves its files.
+            sql(f"DROP TABLE {name}")
+        layer = _quoted(f"{self.folder}/{table.layer}")
+        sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace}_{table.layer} LOCATION {layer}")
+        layout = f"PARTITIONED BY ({edition.partition})" if edition.partition else ""
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({edition.columns}) USING parquet {layout} "
+            f"LOCATION {_quoted(self.path_of(table))} COMMENT {_quoted(edition.description)} "
+            f"TBLPROPERTIES ('{_STAMP}' = '{edition.stamp}')"
         )
         if layout:
             catalog.recoverPartitions(name)

@@ -53,6 +53,49 @@ def test_replacing_drops_every_old_partition(spark, filled):
     assert_rows(filled.read(NOTES), [])
 
 
+def test_a_failed_or_stopped_replacement_leaves_the_previous_table(spark, filled):
+    failing = filled.read(NOTES).withColumn("value", F.raise_error("made to fail").cast("int"))
+    with pytest.raises(Exception, match="made to fail"):
+        filled.replace(NOTES, failing, arranged=True)
+    assert_rows(filled.read(NOTES), START)
+
+    current = Path(filled.path_of(NOTES).removeprefix("file:"))
+    (spare,) = set(current.parent.iterdir()) - {current}
+    (spare / "_table.json").write_text('{"number": 1, "sta')
+    forget_catalog(filled)
+    assert_rows(filled.read(NOTES), START)
+
+
+def test_a_table_can_be_replaced_from_itself(filled):
+    for _ in range(3):
+        filled.replace(NOTES, filled.read(NOTES).withColumn("value", F.col("value") * 2))
+    assert_rows(filled.read(NOTES), [(key, 8 * value, bucket) for key, value, bucket in START])
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT INTO {0} SELECT * FROM {0}",
+        "WITH again AS (SELECT * FROM {0}) INSERT INTO {0} SELECT * FROM again",
+        "FROM {0} INSERT INTO {0} SELECT *",
+    ],
+)
+def test_sql_changes_nothing_unless_writes_are_allowed(filled, statement):
+    name = filled.name_of(NOTES)
+    with pytest.raises(ValueError, match="writes are off"):
+        filled.sql(statement.format(name))
+    assert not filled.sql(f"DESCRIBE {name}", returns=True).isEmpty()
+    assert_rows(filled.read(NOTES), START)
+    filled.sql(statement.format(name), writes=True)
+    assert_rows(filled.read(NOTES), START * 2)
+
+
+def test_a_cluster_needs_a_root_that_is_not_on_one_machine(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="all executors"):
+        Warehouse(spark, "rail")
+
+
 def test_a_table_that_was_never_built_cannot_be_read(warehouse):
     with pytest.raises(LookupError, match="notes"):
         warehouse.read(NOTES)
