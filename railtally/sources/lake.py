@@ -10,7 +10,7 @@ from railtally.functions.columns import present
 from railtally.functions.json_text import on_one_line, parse_array
 from railtally.functions.times import year_and_month
 from railtally.operators.frames import empty_frame
-from railtally.operators.joins import join_null_safe
+from railtally.operators.joins import broadcast_if_small, join_null_safe
 from railtally.schemas import RUN
 from railtally.sources.days import ALL_DAYS, DayRange
 from railtally.sources.files import matching_paths
@@ -23,7 +23,7 @@ from railtally.sources.partitions import (
     within,
 )
 from railtally.sources.responses import FEED_DAY, is_usable, latest_responses
-from railtally.sources.scratch import scratch_folder
+from railtally.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -62,24 +62,23 @@ class Lake:
     def stage(self, responses: DataFrame, days: DayRange = ALL_DAYS) -> None:
         """Land the latest usable response of each feed and day in the range.
 
-        Only days with a response are rewritten. A failed request, or a response older than the
-        staged one, leaves its feed's day as it is.
+        An open side of the range ends at the first or last day of the responses, and a range that
+        is then reversed is an error. Only days with a response are rewritten. A failed request, or
+        a response older than the staged one, leaves its feed's day as it is.
         """
+        if days != ALL_DAYS:
+            days = days.closed_by(responses, _DAY)
         self._journal.finish()
         asked = responses.where(days.holds(_DAY))
         touched = partitions_of(asked, _DAY)
         if not touched:
             return
-        arrived = asked.select(*_REQUEST, F.when(is_usable(), on_one_line("body")).alias("body"))
-        candidates = arrived.unionByName(self._requests_with_bodies(touched)).withColumn(
-            "failure", F.when(F.col("body").isNull(), F.col("fetch_id"))
-        )
-        kept = latest_responses(candidates, "failure").select(
-            *_REQUEST, "body", _digest(), *year_and_month(_DAY)
-        )
-        if len(touched) > _DAYS_PER_TASK:
-            kept = clustered(kept, _DAY)
-        self._journal.commit(kept, touched)
+        known = matching_paths(self.spark, f"{self.folder}/receipts/year=*/*/*")
+        if {path.rpartition("=")[2] for path in known}.isdisjoint(touched):
+            self._stage_new_days(asked, touched)
+        else:
+            self._restage(asked, touched)
+        log.info("Staged %d days in %s", len(touched), self.folder)
         if failures := within(self.failed_requests(), _DAY, touched).count():
             log.warning("%d requests for the staged days failed; see failed_requests()", failures)
 
@@ -121,17 +120,49 @@ class Lake:
         joined = join_null_safe(requests, bodies.dropDuplicates(link), link, "left")
         return joined.select(*_REQUEST, "body")
 
+    def _stage_new_days(self, asked: DataFrame, days: Partitions) -> None:
+        """Nothing can be lost, so the bodies go straight to their place. Receipts come last."""
+        digests = asked.select(*_REQUEST, _usable_line()).select(*_REQUEST, _digest())
+        receipts = materialize(_latest_and_failed(digests, "digest"))
+        winners = broadcast_if_small(receipts.where(present("digest")).select("fetch_id"))
+        lines = (
+            asked.join(winners, "fetch_id", "left_semi")
+            .select("fetch_id", on_one_line("body").alias("body"), *year_and_month(_DAY), _DAY)
+            .distinct()
+        )
+        self._write(_arranged(lines, days), clustered(receipts, _DAY))
+
+    def _restage(self, asked: DataFrame, days: Partitions) -> None:
+        arrived = asked.select(*_REQUEST, _usable_line())
+        kept = _latest_and_failed(arrived.unionByName(self._requests_with_bodies(days)), "body")
+        self._journal.commit(_arranged(kept.select("*", _digest()), days), days)
+
     def _publish(self, rows: DataFrame, days: Partitions) -> None:
-        lines = rows.where(present("body")).select("body", *_FOLDERS)
-        overwriting(lines, *_FOLDERS).text(f"{self.folder}/bodies")
-        overwriting(rows.drop("body"), *_FOLDERS).parquet(f"{self.folder}/receipts")
-        log.info("Staged %d days in %s", len(days), self.folder)
+        self._write(rows.where(present("body")), rows.drop("body"))
+
+    def _write(self, lines: DataFrame, receipts: DataFrame) -> None:
+        overwriting(lines.select("body", *_FOLDERS), *_FOLDERS).text(f"{self.folder}/bodies")
+        overwriting(receipts, *_FOLDERS).parquet(f"{self.folder}/receipts")
+
+
+def _usable_line() -> Column:
+    return F.when(is_usable(), on_one_line("body")).alias("body")
 
 
 def _digest() -> Column:
     return F.sha2("body", 256).alias("digest")
 
 
+def _latest_and_failed(requests: DataFrame, content: str) -> DataFrame:
+    """Each feed and day's latest request that has `content`, and once each that has none."""
+    marked = requests.withColumn("failure", F.when(F.col(content).isNull(), F.col("fetch_id")))
+    return latest_responses(marked, "failure").select(*_REQUEST, content, *year_and_month(_DAY))
+
+
+def _arranged(rows: DataFrame, days: Partitions) -> DataFrame:
+    return clustered(rows, _DAY) if len(days) > _DAYS_PER_TASK else rows
+
+
 def read_folders(spark: SparkSession, folder: str, file_format: str, columns: str) -> DataFrame:
     """Read files kept in `year=` folders. Before anything is written there, it has no rows."""
     schema = StructType.fromDDL(columns)

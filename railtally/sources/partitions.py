@@ -78,13 +78,13 @@ class Journal:
     publish: Callable[[DataFrame, Partitions], None]
 
     def commit(self, rows: DataFrame, partitions: Partitions) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/rows")
+        self._hold(rows)
         pending = {"partitions": list(partitions), "schema": rows.schema.jsonValue()}
         write_note(self.spark, f"{self.folder}/pending.json", json.dumps(pending))
         self.finish()
 
     def finish(self) -> None:
-        """Publish the pending rows, if there are any."""
+        """Publish the pending rows, if there are any, and empty the journal."""
         note = read_note(self.spark, f"{self.folder}/pending.json")
         if not note:
             return
@@ -92,3 +92,7 @@ class Journal:
         reader = self.spark.read.schema(StructType.fromJson(pending["schema"]))
         self.publish(reader.parquet(f"{self.folder}/rows"), pending["partitions"])
         write_note(self.spark, f"{self.folder}/pending.json", "")
+        self._hold(self.spark.range(0))
+
+    def _hold(self, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.folder}/rows")

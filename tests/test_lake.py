@@ -4,6 +4,7 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
@@ -96,6 +97,18 @@ def test_a_reversed_range_is_an_error(spark):
         fetch_calendar(responses(spark, response(1, [])), DayRange.parse(NEXT_DAY))
 
 
+def test_staging_from_after_the_last_day_is_an_error(spark, lake):
+    with pytest.raises(ValueError, match="reversed"):
+        lake.stage(responses(spark, response(1, [])), DayRange.parse(NEXT_DAY))
+
+
+def test_the_lake_keeps_no_second_copy_of_a_body(spark, lake):
+    lake.stage(responses(spark, response(1, [run(1)])))
+    assert not Path(lake.folder, "_journal").exists()
+    lake.stage(responses(spark, response(2, [run(2)])))
+    assert sum(pq.read_metadata(f).num_rows for f in Path(lake.folder).glob("_j*/*/part-*")) == 0
+
+
 def test_the_calendar_covers_the_given_range(spark):
     recorded = responses(spark, response(1, [], "2023-12-31"), response(2, [], "2023-01-01"))
     assert_rows(
