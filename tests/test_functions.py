@@ -16,8 +16,10 @@ from railtally.functions.times import (
     floor_clock,
 )
 from railtally.operators.frames import literal_frame
+from railtally.quality.feed import field_usage
 from railtally.sources.responses import judge_responses
 from tests.builders import response, responses
+from tests.compare import assert_rows
 
 
 @pytest.fixture
@@ -122,6 +124,28 @@ def test_elements_keep_their_json_value(evaluate, value):
     assert not any("\n" in element for element in elements)
 
 
+def test_elements_keep_their_very_text(evaluate):
+    numbers = ['{"n": 12345678901234567.89}', "1e400", "9" * 5000]
+    elements = [*numbers, '{"a":1,"a":2}', r'"two\nlines ]"']
+    (found,) = evaluate(array_elements("text"), [f" [ {' , '.join(elements)} ] "]).values()
+    assert found == elements
+
+
+def test_a_number_of_any_length_is_well_formed(evaluate):
+    long_number = f'[{{"n": {"7" * 1200}}}]'
+    found = evaluate(is_json_array("text"), [long_number, long_number + "]"])
+    assert found == {long_number: True, long_number + "]": False}
+
+
+def test_only_real_objects_have_fields(spark):
+    ghost = json.dumps({"ghost": 1})
+    body = [{"timeTableRows": [{"type": "ARRIVAL"}, ghost, None]}, ghost, [{"deep": 1}]]
+    assert_rows(
+        field_usage(responses(spark, response(1, body))).select("field_name", "objects", "share"),
+        [("timeTableRows", 1, 1.0), ("type", 1, 1.0)],
+    )
+
+
 def test_each_response_gets_the_first_verdict_that_applies(spark):
     verdicts = {
         "[{": "malformed",
