@@ -18,26 +18,28 @@ _QUARTILE_SPAN = 1.349
 _LEAST_SPREAD = 1.0
 
 
-def course_deviations(runs: DataFrame) -> DataFrame:
-    """How far each run strayed from its train's usual course, on average and at its worst.
+def course_deviations(runs: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
+    """How far each measured run strayed from its train's usual course, on average and at worst.
 
-    The usual course is the train's median delay at each station and event type. Events with
-    fewer than `MIN_HISTORY` measurements to go by are not compared.
+    The usual course is the train's median delay at each station and event type. Where it has fewer
+    than `min_history` measurements, as on a diversion, the median of all trains there stands in.
     """
-    point = ["trainNumber", "stationShortCode", "type"]
-    delay = F.col("differenceInMinutes")
-    events = current_events(runs, [*point[1:], "differenceInMinutes"]).where(present(*point, delay))
-    usual = (
+    place, delay = ["stationShortCode", "type"], F.col("differenceInMinutes")
+    point = ["trainNumber", *place]
+    events = current_events(runs, [*place, "differenceInMinutes"]).where(present(*point, delay))
+    of_train = (
         events.groupBy(*point)
-        .agg(F.median(delay).alias("usual_delay"), F.count("*").alias("history"))
-        .where(F.col("history") >= MIN_HISTORY)
+        .agg(F.median(delay).alias("train_delay"), F.count("*").alias("history"))
+        .where(F.col("history") >= min_history)
     )
+    of_place = events.groupBy(*place).agg(F.median(delay).alias("place_delay"))
     stray = F.abs(delay - F.col("usual_delay"))
     there = F.struct(
         F.col("stationShortCode").alias("worst_station"), delay.alias("worst_delay"), "usual_delay"
     )
     return (
-        join_splittable(events, usual, point)
+        join_splittable(join_splittable(events, of_train, point, "left"), of_place, place)
+        .withColumn("usual_delay", F.coalesce("train_delay", "place_delay"))
         .groupBy(*RUN_KEY)
         .agg(
             F.count("*").alias("events"),
@@ -48,21 +50,33 @@ def course_deviations(runs: DataFrame) -> DataFrame:
     )
 
 
-def unusual_runs(runs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The runs whose deviation lies at least `min_score` spreads above their train's median.
+def unusual_runs(
+    runs: DataFrame, min_score: float = MIN_SCORE, min_history: int = MIN_HISTORY
+) -> DataFrame:
+    """Every current run that is not known to be normal, with a `status` that says why.
 
+    A run is `unusual` if its deviation lies at least `min_score` spreads above its train's median.
     Medians and quartiles keep the unusual runs themselves from moving the yardstick, and a train
-    that is always late, or always erratic, is not flagged for being so.
+    that is always late, or always erratic, is not flagged for being so. Runs that cannot be scored
+    are `unmeasured`, or have `thin_history` if their train has fewer than `min_history` measured.
     """
-    deviations = materialize(course_deviations(runs))
+    deviations = materialize(course_deviations(runs, min_history))
     quartiles = F.percentile("deviation", [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(_LEAST_SPREAD))
     habits = deviations.groupBy("trainNumber").agg(
-        quartiles[1].alias("usual_deviation"), spread.alias("spread")
+        quartiles[1].alias("usual_deviation"),
+        F.when(F.count("*") >= min_history, spread).alias("spread"),
     )
-    return (
+    scored = (
         join_splittable(deviations, habits, ["trainNumber"])
         .withColumn("score", (F.col("deviation") - F.col("usual_deviation")) / F.col("spread"))
-        .where(F.col("score") >= min_score)
         .drop("spread")
     )
+    status = (
+        F.when(F.col("deviation").isNull(), "unmeasured")
+        .when(F.col("score").isNull(), "thin_history")
+        .when(F.col("score") >= min_score, "unusual")
+    )
+    keys = runs.select(*RUN_KEY).where(present(*RUN_KEY)).distinct()
+    judged = keys.join(scored, list(RUN_KEY), "left").withColumn("status", status)
+    return judged.where(present("status"))

@@ -182,13 +182,20 @@ def test_a_run_is_unusual_only_by_its_own_trains_standard(spark):
         return [run(train, timetable.format(d), f"2023-05-{n + 10}") for n, d in enumerate(delays)]
 
     usually_punctual = history(1, [0, 1, 0, 2, 1, 0, 1, 40])
-    always_late, erratic, new = history(2, [40, 41] * 4), history(
-        3, range(0, 80, 10)
-    ), history(4, [0, 90])
-    flagged = unusual_runs(frame(spark, usually_punctual + always_late + erratic + new))
+    always_late, erratic = history(2, [40, 41] * 4), history(3, range(0, 80, 10))
+    new, unmeasured = history(4, [0, 90]), [run(5, "KAJ D 06:00 -")]
+    elsewhere = [run(6, "ELSE D 07:00 0", f"2023-05-1{day}") for day in range(5)]
+    diverted = [run(1, "ELSE D 06:00 50"), *elsewhere]
+    runs = frame(spark, usually_punctual + always_late + erratic + new + unmeasured + diverted)
+    reviewed = unusual_runs(runs)
     assert_rows(
-        flagged.select(
+        reviewed.where("status = 'unusual'").select(
             "trainNumber", "departureDate", "worst_station", "worst_delay", "usual_delay"
         ),
-        [(1, "2023-05-17", "KUO", 40, 1.0)],
+        [(1, "2023-05-17", "KUO", 40, 1.0), (1, "2023-05-01", "ELSE", 50, 0.0)],
     )
+    assert_rows(
+        reviewed.where("status != 'unusual'").select("trainNumber", "status", "score"),
+        [(4, "thin_history", None), (4, "thin_history", None), (5, "unmeasured", None)],
+    )
+    assert unusual_runs(runs, min_history=2).where("status = 'thin_history'").isEmpty()
