@@ -13,11 +13,6 @@ def run_key_text() -> Column:
     return F.concat(*(F.col(part).cast("string") for part in RUN_KEY))
 
 
-def train_in_key_text() -> Column:
-    """The train number as read back from the key text. Runs with one `route_sk` agree in it."""
-    return F.regexp_extract(run_key_text(), rf"\A(-?\d+){DATE_PATTERN}", 1).try_cast("long")
-
-
 def date_in_key_text() -> Column:
     """The date as read back from the key text. Runs with one `route_sk` agree in it."""
     return calendar_date(F.regexp_extract(run_key_text(), DATE_PATTERN, 0))

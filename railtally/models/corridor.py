@@ -5,10 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import present
 from railtally.functions.events import LONG_DISTANCE
-from railtally.functions.keys import train_in_key_text
-from railtally.functions.times import calendar_date
 from railtally.operators.joins import broadcast_if_small, join_splittable
 from railtally.sources.scratch import materialize
 
@@ -27,12 +24,17 @@ class Corridor:
     departure_column: str = "KAJ_departure_timeliness"
     arrival_column: str = "HKI_arrival_timeliness"
 
+    @property
+    def longest_code(self) -> int:
+        return max(len(self.origin), len(self.destination))
+
 
 DEFAULT_CORRIDOR = Corridor()
 
 
-def _route_text() -> Column:
-    return F.array_join("stop_names", ",").alias("route")
+def _route_text(trains: DataFrame) -> Column:
+    is_outline = "route_ends" in trains.columns
+    return (F.col("route_ends") if is_outline else F.array_join("stop_names", ",")).alias("route")
 
 
 def _runs_between(origin: Column, destination: Column) -> Column:
@@ -57,10 +59,13 @@ def _delay_at(station: Column | str, delay: str) -> Column:
 
 
 def corridor_trains(trains: DataFrame, corridor: Corridor = DEFAULT_CORRIDOR) -> DataFrame:
-    """The `train_id` of each train whose route in the corridor's category fits the corridor."""
+    """The `train_id` of each train whose route in the corridor's category fits the corridor.
+
+    Here and below, `trains` is the train dimension or its `route_outlines`.
+    """
     return (
         trains.where(F.col("train_category") == corridor.category)
-        .select("train_id", _route_text())
+        .select("train_id", _route_text(trains))
         .where(_runs_between(F.lit(corridor.origin), F.lit(corridor.destination)))
         .select("train_id")
     )
@@ -69,30 +74,12 @@ def corridor_trains(trains: DataFrame, corridor: Corridor = DEFAULT_CORRIDOR) ->
 def corridor_stops(
     stops: DataFrame, trains: DataFrame, corridor: Corridor = DEFAULT_CORRIDOR
 ) -> DataFrame:
-    """All stops of the corridor's trains, on any of their runs."""
-    return join_splittable(stops, corridor_trains(trains, corridor), ["train_id"], "left_semi")
-
+    """All stops of the corridor's trains, on any of their runs.
 
-def runs_near(bronze: DataFrame, corridor: Corridor = DEFAULT_CORRIDOR) -> DataFrame:
-    """The runs that can affect the corridor, for building it without all of silver.
-
-    Those are all runs of each train that ever names the origin, and any run that may share a stop
-    with them: it has events without a key, or a malformed date makes its key read like another.
+    The trains are found at once. Unless there are very many, other stops go before any shuffle.
     """
-    stations = F.col("timeTableRows.stationShortCode")
-    names_origin = F.array_join(stations, ",").contains(corridor.origin.split(",")[0])
-    candidates = (
-        bronze.where(names_origin | calendar_date("departureDate").isNull())
-        .select(F.explode(F.array("trainNumber", train_in_key_text())).alias("candidate"))
-        .distinct()
-    )
-    has_keyless_events = ~present("route_sk", F.get(F.sort_array(stations), 0))
-    is_candidate = F.col("trainNumber") == F.col("candidate")
-    return (
-        bronze.join(broadcast_if_small(materialize(candidates)), is_candidate, "left")
-        .where(present("candidate") | has_keyless_events)
-        .drop("candidate")
-    )
+    members = broadcast_if_small(materialize(corridor_trains(trains, corridor)))
+    return stops.join(members, "train_id", "left_semi")
 
 
 def delay_split(
@@ -121,11 +108,11 @@ def corridor_timeliness(
     Every other stop of that day counts as 0, so earliness only shows on a day with no other stop.
     `analytics.corridor.trip_delays` keeps signs and unknowns instead.
     """
-    daily = stops.groupBy("train_id", _stop_day()).agg(
+    by_day = corridor_stops(stops, trains, corridor).groupBy("train_id", _stop_day())
+    return by_day.agg(
         F.max(_delay_at(corridor.origin, "departure_lateness")).alias(corridor.departure_column),
         F.max(_delay_at(corridor.destination, "arrival_lateness")).alias(corridor.arrival_column),
     )
-    return daily.join(corridor_trains(trains, corridor), "train_id", "left_semi")
 
 
 def timeliness_by_corridor(stops: DataFrame, trains: DataFrame, corridors: DataFrame) -> DataFrame:
@@ -140,7 +127,8 @@ def timeliness_by_corridor(stops: DataFrame, trains: DataFrame, corridors: DataF
         return F.substring_index(text, ",", 1)
 
     starts = F.array_distinct(F.array(start_of(origin), start_of(F.concat(origin, destination))))
-    routes = trains.select("train_id", F.col("train_category").alias("category"), _route_text())
+    category = F.col("train_category").alias("category")
+    routes = trains.select("train_id", category, _route_text(trains))
     members = (
         routes.withColumn("start", start_of(F.col("route")))
         .join(corridors.withColumn("start", F.explode(starts)), ["category", "start"])

@@ -4,18 +4,19 @@ Queries that store tables do so in a new scratch warehouse.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railtally.models import report
 from railtally.models.bronze import flat_events, keyed_runs
 from railtally.models.corridor import (
+    DEFAULT_CORRIDOR,
     corridor_timeliness,
     delay_split,
-    runs_near,
     timeliness_by_corridor,
 )
 from railtally.models.stops import stop_delays, stops_with_trains
 from railtally.models.tables import ALL_CORRIDORS, BRONZE_RUNS, CORRIDOR_TIMELINESS, STOP_FACTS
-from railtally.models.trains import train_dimension
+from railtally.models.trains import route_outlines
 from railtally.operators.frames import query_unsaved, with_json_text
 from railtally.plans import build
 from railtally.sources.inputs import CORRIDORS, TRAIN_RUNS
@@ -38,12 +39,18 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_runs(TRAIN_RUNS.read(spark, data_dir))
 
 
+def _slim_silver(
+    spark: SparkSession, data_dir: str, longest_code: int = DEFAULT_CORRIDOR.longest_code
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of both silver tables over all runs, without their lists."""
+    bronze = _bronze(spark, data_dir)
+    return stop_delays(bronze), route_outlines(bronze, longest_code)
+
+
 def _stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gold alone, which is all that the report needs."""
-    warehouse, near = Warehouse.scratch(spark), runs_near(_bronze(spark, data_dir))
-    gold = corridor_timeliness(stop_delays(near), train_dimension(near))
-    warehouse.replace(CORRIDOR_TIMELINESS, gold)
-    return warehouse.read(CORRIDOR_TIMELINESS)
+    gold = corridor_timeliness(*_slim_silver(spark, data_dir))
+    return Warehouse.scratch(spark).replace(CORRIDOR_TIMELINESS, gold)
 
 
 def load_bronze_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +82,10 @@ def build_corridor_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_corridors_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one gold table for every requested corridor and read it back."""
-    bronze, corridors = _bronze(spark, data_dir), CORRIDORS.read(spark, data_dir)
-    timeliness = timeliness_by_corridor(stop_delays(bronze), train_dimension(bronze), corridors)
+    corridors = CORRIDORS.read(spark, data_dir)
+    code_length = F.greatest(F.length("origin"), F.length("destination"))
+    (longest_code,) = corridors.agg(F.zeroifnull(F.max(code_length))).first()
+    timeliness = timeliness_by_corridor(*_slim_silver(spark, data_dir, longest_code), corridors)
     return Warehouse.scratch(spark).replace(ALL_CORRIDORS, timeliness)
 
 
@@ -97,14 +106,12 @@ def timetable_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stops_with_train_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops with their train's category, operator and route length."""
-    bronze = _bronze(spark, data_dir)
-    return stops_with_trains(stop_delays(bronze), train_dimension(bronze))
+    return stops_with_trains(*_slim_silver(spark, data_dir))
 
 
 def corridor_delay_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops of the default corridor's trains, with lateness and earliness apart."""
-    near = runs_near(_bronze(spark, data_dir))
-    return delay_split(stop_delays(near), train_dimension(near))
+    return delay_split(*_slim_silver(spark, data_dir))
 
 
 def adhoc_sql_on_layers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,16 +12,24 @@ from railtally.functions.times import clock_from_micros, required_micros
 from railtally.operators.joins import join_splittable
 from railtally.operators.runs import all_events
 
-_FIELDS = ("stationShortCode", "stationUICCode", "type", "scheduledTime", "differenceInMinutes")
+DELAY_FIELDS = (
+    "stationShortCode",
+    "stationUICCode",
+    "type",
+    "scheduledTime",
+    "differenceInMinutes",
+)
 
 
-def stop_facts(bronze: DataFrame, run_columns: Sequence[str] = ()) -> DataFrame:
+def stop_facts(
+    bronze: DataFrame, run_columns: Sequence[str] = (), keyless: bool = True
+) -> DataFrame:
     """Fold all events that share a `stop_sk` into one row.
 
     Repeat visits, repeated rows and competing versions merge, and all events without a key form
-    one row. Delays and actual times are the greatest of their event type, and causes are appended
-    in source order. Everything else, `run_columns` included, comes from the stop's first event:
-    a stop that begins with an arrival therefore has no `departure_schedule`.
+    one row unless `keyless` is off. Delays and actual times are the greatest of their event type,
+    and causes are appended in source order. Everything else, `run_columns` included, comes from
+    the stop's first event: a stop that begins with an arrival has no `departure_schedule`.
     """
     explained = F.when(length_of("causes") > 0, F.struct("source_order", "causes"))
     details = [
@@ -29,12 +37,12 @@ def stop_facts(bronze: DataFrame, run_columns: Sequence[str] = ()) -> DataFrame:
         _greatest("departs", "actualTime").alias("departure_actual"),
         F.flatten(F.sort_array(F.collect_list(explained)).causes).alias("lateness_causes"),
     ]
-    return _fold_stops(bronze, run_columns, ["actualTime", "causes"], details)
+    return _fold_stops(bronze, keyless, run_columns, ["actualTime", "causes"], details)
 
 
-def stop_delays(bronze: DataFrame) -> DataFrame:
+def stop_delays(bronze: DataFrame, keyless: bool = True) -> DataFrame:
     """The stop facts without actual times and causes. Gold needs no more, and far less is read."""
-    return _fold_stops(bronze)
+    return _fold_stops(bronze, keyless)
 
 
 def _greatest(kind: str, field: str) -> Column:
@@ -43,6 +51,7 @@ def _greatest(kind: str, field: str) -> Column:
 
 def _fold_stops(
     bronze: DataFrame,
+    keyless: bool,
     run_columns: Sequence[str] = (),
     detail_fields: Sequence[str] = (),
     details: Sequence[Column] = (),
@@ -60,7 +69,8 @@ def _fold_stops(
         *run_columns,
     )
     carried = list(dict.fromkeys(["route_sk", "version", *RUN_KEY, *run_columns]))
-    events = all_events(bronze, [*_FIELDS, *detail_fields], carried).select(
+    events = all_events(bronze, [*DELAY_FIELDS, *detail_fields], carried)
+    events = events.where(keyed | F.lit(keyless)).select(
         *(F.when(keyed, F.col(part)).alias(part) for part in key_parts),
         source_order.alias("source_order"),
         identity.alias("identity"),
@@ -90,18 +100,15 @@ def _fold_stops(
     )
 
 
-def stops_with_trains(stops: DataFrame, trains: DataFrame) -> DataFrame:
-    """Each stop once per dimension row of its train, or once with `matched` false.
-
-    Routes are reduced to their length first, so that no station list is copied onto every stop.
-    """
-    described = trains.select(
+def stops_with_trains(stops: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each stop once per row of its train in `route_outlines`, or once with `matched` false."""
+    described = outlines.select(
         "train_id",
         F.lit(True).alias("matched"),
         "train_category",
         "operator_code",
         "timetable_type",
-        F.array_size("stop_names").alias("route_length"),
+        "route_length",
     )
     facts = stops.select(
         "stop_sk", "train_id", "station_name", "arrival_lateness", "departure_lateness"

@@ -26,13 +26,10 @@ def train_dimension(bronze: DataFrame) -> DataFrame:
     The operator and timetable type are those at the category's first such event. The lists hold
     the route, whatever the category, up to the category's last one; null stations stay in them.
     """
-    routes = _join_days(_route_halves(_halves_of_days(bronze)))
-    own = F.filter("spans", lambda span: span.category.eqNullSafe(F.col("train_category")))
+    routes = _join_days(_route_halves(_with_lists(_halves_of_days(bronze))))
     names = F.slice("stop_names", 1, last_of("own.last_place"))
     return (
-        routes.withColumn("train_category", F.explode(F.array_distinct("spans.category")))
-        .withColumn("own", own)
-        .withColumn("first", F.get("own.labels", 0))
+        _by_category(routes)
         .select(
             F.col("trainNumber").alias("train_id"),
             "train_category",
@@ -50,6 +47,57 @@ def train_dimension(bronze: DataFrame) -> DataFrame:
     )
 
 
+def route_outlines(bronze: DataFrame, longest_code: int = 0) -> DataFrame:
+    """The rows of the train dimension without its lists, so that no route is ever put together.
+
+    `route_length` is the size of the lists. `route_ends` stands in for the comma-separated route:
+    it is cut down day by day, but begins and ends alike as far as `longest_code` and a comma reach.
+    """
+    kept = F.lit(longest_code + 1)
+
+    def ends(names: Column) -> Column:
+        text = F.array_join(names, ",")
+        abridged = F.concat(F.left(text, kept), F.right(text, kept))
+        has_station = F.exists(names, lambda name: name.isNotNull())
+        return F.when(F.length(text) > 2 * kept, abridged).when(has_station, text)
+
+    def outlined(span: Column) -> Column:
+        so_far = F.slice("names", 1, span.last_place)
+        return span.withField("day", F.col("day")).withField("ends", ends(so_far))
+
+    halves = _with_lists(_halves_of_days(bronze)).withColumns(
+        {"ends": ends(F.col("names")), "spans": F.transform("spans", outlined)}
+    )
+    routes = (
+        _route_halves(halves)
+        .groupBy("trainNumber")
+        .agg(F.sort_array(F.collect_list(F.struct("day", "ends", "spans"))).alias("days"))
+        .withColumn("spans", F.flatten("days.spans"))
+    )
+    earlier = F.filter("days", lambda day: day.day < F.col("last.day"))
+    return (
+        _by_category(routes)
+        .withColumn("last", last_of("own"))
+        .select(
+            F.col("trainNumber").alias("train_id"),
+            "train_category",
+            "first.*",
+            F.col("last.last_place").cast("int").alias("route_length"),
+            F.concat_ws(",", earlier.ends, "last.ends").alias("route_ends"),
+        )
+    )
+
+
+def _by_category(routes: DataFrame) -> DataFrame:
+    """One row per category in `spans`, with its `own` spans and the labels of the `first`."""
+    own = F.filter("spans", lambda span: span.category.eqNullSafe(F.col("train_category")))
+    return (
+        routes.withColumn("train_category", F.explode(F.array_distinct("spans.category")))
+        .withColumn("own", own)
+        .withColumn("first", F.get("own.labels", 0))
+    )
+
+
 def _count_with_parity(through: Column, odd: Column | int) -> Column:
     """How many of the numbers 1 to `through` are odd (`odd` = 1) or even (`odd` = 0)."""
     return F.shiftright(through + odd, 1)
@@ -100,14 +148,18 @@ def _halves_of_days(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _route_halves(halves: DataFrame) -> DataFrame:
-    """Keep the half of each day whose numbers are odd when counted from the train's first event."""
-
+def _with_lists(halves: DataFrame) -> DataFrame:
     def repeated(field: str) -> Column:
         return F.flatten(
             F.transform("stops", lambda stop: F.array_repeat(stop[field], stop.times.cast("int")))
         )
 
+    lists = {"ids": repeated("stationUICCode"), "names": repeated("stationShortCode")}
+    return halves.withColumns(lists)
+
+
+def _route_halves(halves: DataFrame) -> DataFrame:
+    """Keep the half of each day whose numbers are odd when counted from the train's first event."""
     earlier_days = (
         Window.partitionBy("trainNumber").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     )
@@ -116,9 +168,7 @@ def _route_halves(halves: DataFrame) -> DataFrame:
         "spans", lambda span: span.withField("last_place", span.last_place + route_before)
     )
     return (
-        halves.withColumn("ids", repeated("stationUICCode"))
-        .withColumn("names", repeated("stationShortCode"))
-        .withColumn("before", F.zeroifnull(F.sum("size").over(earlier_days)))
+        halves.withColumn("before", F.zeroifnull(F.sum("size").over(earlier_days)))
         .where((F.col("before") + F.col("odd")) % 2 == 1)
         .withColumn("spans", spans)
     )

@@ -7,17 +7,18 @@ import pytest
 from railtally.catalogue import all_queries
 from railtally.functions.events import final_delay
 from railtally.models.bronze import keyed_runs
+from railtally.models.corridor import corridor_timeliness
 from railtally.models.stops import stop_facts
-from railtally.models.tables import BRONZE_RUNS
-from railtally.models.trains import train_dimension
+from railtally.models.tables import BRONZE_RUNS, STOP_FACTS, TRAIN_DIMENSION
+from railtally.models.trains import route_outlines, train_dimension
 from railtally.operators.runs import current_runs
-from railtally.plans.build import store_bronze
+from railtally.plans.build import store_bronze, store_silver
 from railtally.schemas import EVENT
 from railtally.sources.inputs import TRAIN_RUNS
 from railtally.sources.partitions import within
 from tests.builders import frame
-from tests.compare import plan_of
-from tests.worked_example import worked_runs
+from tests.compare import assert_rows, plan_of
+from tests.worked_example import GOLD, worked_runs
 
 LAZY_QUERIES = [
     "corridor_delay_split",
@@ -64,6 +65,28 @@ def test_a_day_filter_prunes_partitions(spark, warehouse):
     assert "run_date=2023-05-01" not in plan
 
 
+def test_gold_drops_other_trains_before_it_aggregates_or_shuffles(spark, warehouse):
+    store_silver(warehouse, keyed_runs(frame(spark, worked_runs())))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    silver = map(warehouse.in_session(session).read, (STOP_FACTS, TRAIN_DIMENSION))
+    gold = corridor_timeliness(*silver)
+    steps = re.findall(r"HashAggregate| Exchange|\w+Join \w+", plan_of(gold).split("\n\n")[0])
+    assert steps == ["HashAggregate", " Exchange", "HashAggregate", "BroadcastHashJoin LeftSemi"]
+    assert_rows(gold, GOLD)
+
+
+def test_outlines_bring_no_station_list_to_a_trains_task(runs):
+    plan = plan_of(route_outlines(keyed_runs(runs), longest_code=3))
+    (shuffled,) = re.findall(r"Input .*\nArguments: hashpartitioning\(trainNumber#\d+L, \d", plan)
+    assert "ends#" in shuffled and not re.search("(stops|ids|names)#", shuffled)
+
+
+def test_keyless_events_can_be_dropped_before_their_causes_are_collected(runs):
+    plan = plan_of(stop_facts(keyed_runs(runs), keyless=False))
+    assert re.search(r"isnotnull\(event#\d+.stationShortCode\).*partial_collect_list", plan, re.S)
+
+
 @pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_no_python_no_cross_join_and_no_window_over_everything(spark, sample_data, name):
     plan = plan_of(all_queries()[name](spark, sample_data))
