@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally.analytics import (
+    calendars,
     causes,
     corridor,
     estimates,
@@ -14,9 +15,9 @@ from railtally.analytics import (
     stations,
 )
 from railtally.models.bronze import keyed_runs
-from railtally.models.corridor import runs_near
+from railtally.models.corridor import DEFAULT_CORRIDOR
 from railtally.models.stops import stop_facts
-from railtally.models.trains import train_dimension
+from railtally.models.trains import route_outlines
 from railtally.sources.inputs import STATIONS, STOP_REPORTS, TRAIN_RUNS
 from railtally.sources.warehouse import Table, Warehouse
 
@@ -36,9 +37,18 @@ def corridor_delay_buildup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corridor_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The causes recorded for the default corridor's trains, by station."""
-    near = runs_near(keyed_runs(TRAIN_RUNS.read(spark, data_dir)))
-    return corridor.recorded_causes(stop_facts(near), train_dimension(near))
+    """The causes recorded for the default corridor's trains, by station.
+
+    The keyless row of the stop facts mixes all trains and stations, so it belongs to none.
+    """
+    bronze = keyed_runs(TRAIN_RUNS.read(spark, data_dir))
+    trains = route_outlines(bronze, DEFAULT_CORRIDOR.longest_code)
+    return corridor.recorded_causes(stop_facts(bronze, keyless=False), trains)
+
+
+def train_running_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train's weekly pattern, with the dates that it missed or added."""
+    return calendars.running_calendars(TRAIN_RUNS.read(spark, data_dir))
 
 
 def operator_punctuality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,5 +4,5 @@ SELECT station_name, categoryCode, count(*) AS stops, count(DISTINCT train_id) A
 FROM (SELECT DISTINCT stop_sk, train_id, station_name,
              greatest(arrival_lateness, departure_lateness) AS delay,
              unnest(json_extract(lateness_causes, '$[*]')) ->> 'categoryCode' AS categoryCode
-      FROM ({{corridor_stops}}))
+      FROM ({{corridor_stops}}) WHERE stop_sk IS NOT NULL)
 GROUP BY ALL

@@ -18,6 +18,11 @@ class Checks:
     unique: Sequence[str] = ()
     accepted_values: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
+    def on(self, column: str) -> list[str]:
+        """The names of the checks on a column, in alphabetical order."""
+        names = ("accepted_values", "not_null", "unique")
+        return [name for name in names if column in getattr(self, name)]
+
 
 def null_rows(rows: DataFrame, columns: Sequence[str], shown: Sequence[str]) -> DataFrame:
     """The `shown` columns of a row once for each of `columns` that is null in it."""
@@ -49,6 +54,11 @@ def run_checks(rows: DataFrame, checks: Checks) -> DataFrame:
     A not-null check counts rows; the other two count offending values. All share one scan,
     except that each uniqueness check groups its own column.
     """
+    return run_checks_and_count(rows, checks).drop("row_count")
+
+
+def run_checks_and_count(rows: DataFrame, checks: Checks) -> DataFrame:
+    """`run_checks` with the table's `row_count`, which the same scan yields."""
 
     def result(column: str, check: str, failures: Column) -> Column:
         return F.struct(
@@ -66,9 +76,10 @@ def run_checks(rows: DataFrame, checks: Checks) -> DataFrame:
         for name in checks.unique
     ]
     return (
-        rows.agg(F.count("*").alias("rows"), F.array(*scanned).alias("scanned"))
+        rows.agg(F.count("*").alias("row_count"), F.array(*scanned).alias("scanned"))
         .select(
             F.lit(checks.table_name).alias("table_name"),
+            "row_count",
             F.inline(F.concat("scanned", F.array(*grouped))),
         )
         .withColumn("passed", F.col("failures") == 0)

@@ -5,11 +5,21 @@ from pyspark.sql import functions as F
 
 from railtally.functions.keys import RUN_KEY
 from railtally.models.bronze import keyed_runs
-from railtally.models.tables import STOP_FACTS, TRAIN_DIMENSION
+from railtally.models.corridor import DEFAULT_CORRIDOR, corridor_timeliness
+from railtally.models.stops import stop_delays
+from railtally.models.trains import route_outlines
 from railtally.plans import build
-from railtally.quality import audits, checks, feed, volumes
+from railtally.quality import audits, checks, dictionary, feed, live_reports, volumes
 from railtally.quality.suite import BRONZE_CHECKS, TIMETABLE_TYPES
-from railtally.sources.inputs import CAUSE_CODES, FEED_RESPONSES, STATIONS, TRAIN_RUNS
+from railtally.sources.inputs import (
+    CAUSE_CODES,
+    FEED_RESPONSES,
+    FINAL_RUNS,
+    STATIONS,
+    STOP_REPORTS,
+    TRAIN_RUNS,
+)
+from railtally.sources.scratch import store
 from railtally.sources.warehouse import Warehouse
 
 
@@ -93,11 +103,23 @@ def event_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train's row counts from bronze to gold."""
-    warehouse, bronze = Warehouse.scratch(spark), keyed_runs(TRAIN_RUNS.read(spark, data_dir))
-    build.store_silver(warehouse, bronze)
-    gold = build.store_gold(warehouse)
-    stops, trains = warehouse.read(STOP_FACTS), warehouse.read(TRAIN_DIMENSION)
-    return volumes.reconcile_layers(bronze, stops, trains, gold)
+    bronze = keyed_runs(TRAIN_RUNS.read(spark, data_dir))
+    stops = store(stop_delays(bronze).drop("stop_sk"))
+    trains = store(route_outlines(bronze, DEFAULT_CORRIDOR.longest_code))
+    return volumes.reconcile_layers(bronze, stops, trains, corridor_timeliness(stops, trains))
+
+
+def document_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all four tables with their descriptions, then store and return their dictionary."""
+    warehouse = Warehouse.scratch(spark)
+    build.build_unchecked(warehouse, TRAIN_RUNS.read(spark, data_dir))
+    return dictionary.publish_dictionary(warehouse)
+
+
+def live_report_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each run's live reports agree with its final version."""
+    reports, final_runs = STOP_REPORTS.read(spark, data_dir), FINAL_RUNS.read(spark, data_dir)
+    return live_reports.agreement_with_final(reports, final_runs)
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,12 +32,21 @@ class Railway:
     def __init__(self, seed: int):
         self.random = Random(seed)
 
+    def final_runs(self) -> list[dict]:
+        """Versions under the run keys that the reports use, and under others."""
+        days = ["2023-03-25", "2023-03-26", "2023-03-27"]
+        return [
+            version | {"trainNumber": n % 4 or None, "departureDate": days[n % 3], "version": n}
+            for n, version in enumerate(self.versions(30))
+        ]
+
     def tables(self) -> dict[str, list[dict]]:
         return {
             "train_runs": self.versions(260),
             "run_updates": self.updates(),
             "feed_responses": self.responses(),
             "stop_reports": self.reports(),
+            "final_runs": self.final_runs(),
             "stations": [
                 {
                     "stationShortCode": code,
