@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from railtally.models.report import lateness_series, lateness_summary
 from railtally.models.tables import CORRIDOR_TIMELINESS
 from railtally.operators.frames import literal_frame
 from railtally.plans import build, incremental, ingest
+from railtally.quality.dictionary import publish_dictionary
 from railtally.session import build_session
 from railtally.sources.days import DayRange
 from railtally.sources.lake import Lake, read_day_files
@@ -49,6 +51,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> bool:
         options.days,
         warehouse.root,
         _corridor(options),
+        _schema(options),
     )
     return _show_build(spark, options, refreshed.outcomes)
 
@@ -64,11 +67,11 @@ def _build(spark: SparkSession, options: Namespace) -> bool:
     """Rebuild and check every table from the lake, from parsed runs or from day files."""
     lake, warehouse = _project(spark, options)
     if options.runs:
-        runs = _read(spark, options.runs, schemas.RUN)
+        runs = _read(spark, options.runs, _schema(options))
     elif options.day_files:
-        runs = read_day_files(spark, options.day_files)
+        runs = read_day_files(spark, options.day_files, _schema(options))
     else:
-        runs = lake.runs()
+        runs = lake.runs(_schema(options))
     outcomes = build.build_checked(warehouse, runs, _corridor(options), by_day=not options.runs)
     return _show_build(spark, options, outcomes)
 
@@ -100,7 +103,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run one Spark SQL statement against the stored tables."""
     _, warehouse = _project(spark, options)
-    _show(warehouse.sql(options.statement, returns=True), options)
+    _show(warehouse.sql(options.statement, returns=True, writes=options.write), options)
 
 
 def _tables(spark: SparkSession, options: Namespace) -> None:
@@ -110,6 +113,13 @@ def _tables(spark: SparkSession, options: Namespace) -> None:
         print(f"{warehouse.name_of(table)}: {', '.join(warehouse.read(table).columns)}")
 
 
+def _document(spark: SparkSession, options: Namespace) -> None:
+    """Store and show the data dictionary of the core tables."""
+    _, warehouse = _project(spark, options)
+    dictionary = publish_dictionary(warehouse, _corridor(options))
+    _show(dictionary.orderBy("table_name", "position"), options)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the files that arrive in a data folder."""
     _, warehouse = _project(spark, options)
@@ -135,6 +145,17 @@ def _corridor(options: Namespace) -> Corridor:
     return Corridor(options.origin, options.destination, options.category, *options.columns)
 
 
+def _schema(options: Namespace) -> StructType:
+    if not options.schema:
+        return schemas.RUN
+    return StructType.fromDDL(options.schema.read_text(encoding="utf-8"))
+
+
+def _header(text: str) -> tuple[str, str]:
+    name, value = text.split(":", 1)
+    return name.strip(), value.strip()
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -144,7 +165,8 @@ def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
         return _read(spark, options.responses, schemas.RESPONSE)
     feed = {"feed_id": options.feed_id, "endpoint": options.endpoint}
     feeds = literal_frame(spark, [feed], "feed_id bigint, endpoint string")
-    return fetch(daily_requests(feeds, options.days), Client(method=options.method))
+    client = Client(options.method, dict(options.header), options.body, options.encoding)
+    return fetch(daily_requests(feeds, options.days), client, options.connections)
 
 
 def _show(rows: DataFrame, options: Namespace) -> None:
@@ -168,10 +190,17 @@ def _parser() -> ArgumentParser:
     source.add_argument("--endpoint", help="URL to which each date is appended, or with {date}")
     source.add_argument("--responses", help="Parquet table of recorded responses")
     feed.add_argument("--method", default="GET")
+    feed.add_argument("--header", type=_header, action="append", default=[], help="'Name: value'")
+    feed.add_argument("--body", help="text to send with each request")
+    feed.add_argument("--encoding", default="utf-8", help="of the request and response bodies")
+    feed.add_argument("--connections", type=int, help="most requests to have open at a time")
     feed.add_argument("--feed-id", type=int, default=1, help="under which the endpoint is staged")
     feed.add_argument("--start", help="first day, yyyy-MM-dd")
     feed.add_argument("--end", help="last day, yyyy-MM-dd")
 
+    schema = ArgumentParser(add_help=False)
+    schema.add_argument("--schema", type=Path, help="file with bronze's fields as Spark DDL")
+
     corridor = ArgumentParser(add_help=False)
     for name in ("origin", "destination", "category"):
         corridor.add_argument(f"--{name}", default=getattr(DEFAULT_CORRIDOR, name))
@@ -194,15 +223,18 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(_refresh, project, feed, corridor)
+    add(_refresh, project, feed, corridor, schema)
     add(_load, project, feed)
-    runs = add(_build, project, corridor).add_mutually_exclusive_group()
+    runs = add(_build, project, corridor, schema).add_mutually_exclusive_group()
     runs.add_argument("--runs", help="Parquet table of parsed runs")
     runs.add_argument("--day-files", help="folder of <year>/<month>/<day>.json files")
     add(_update, project, corridor).add_argument("runs", help="Parquet table of run versions")
     add(_check, project, corridor)
     add(_report, project, corridor)
-    add(_sql, project).add_argument("statement")
+    sql = add(_sql, project)
+    sql.add_argument("statement")
+    sql.add_argument("--write", action="store_true", help="allow statements that change things")
+    add(_document, project, corridor)
     add(_tables, project)
     stream = add(_stream, project)
     stream.add_argument("table", choices=JOBS)

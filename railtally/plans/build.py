@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from railtally.models.bronze import keyed_runs, with_run_date
 from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor, corridor_timeliness
 from railtally.models.stops import stop_facts
-from railtally.models.tables import BRONZE_RUNS, CORRIDOR_TIMELINESS, STOP_FACTS, TRAIN_DIMENSION
+from railtally.models.tables import (
+    BRONZE_RUNS,
+    CORRIDOR_TIMELINESS,
+    STOP_FACTS,
+    TRAIN_DIMENSION,
+    gold_table,
+)
 from railtally.models.trains import train_dimension
 from railtally.operators.frames import literal_frame, union_all
-from railtally.quality.checks import Checks, run_checks
+from railtally.quality.checks import Checks, run_checks, run_checks_and_count
 from railtally.quality.suite import BRONZE_CHECKS, STOP_CHECKS, TRAIN_CHECKS, gold_checks
 from railtally.session import run_together
 from railtally.sources.warehouse import Table, Warehouse
@@ -43,7 +49,7 @@ def store_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
 
 def store_gold(warehouse: Warehouse, corridor: Corridor = DEFAULT_CORRIDOR) -> DataFrame:
     stops, trains = warehouse.read(STOP_FACTS), warehouse.read(TRAIN_DIMENSION)
-    return warehouse.replace(CORRIDOR_TIMELINESS, corridor_timeliness(stops, trains, corridor))
+    return warehouse.replace(gold_table(corridor), corridor_timeliness(stops, trains, corridor))
 
 
 def build_unchecked(
@@ -90,11 +96,11 @@ class Outcome:
 
 def inspect(stored: DataFrame, checks: Checks) -> Outcome:
     """Run a stored table's checks and log each result."""
-    outcome = Outcome(checks.table_name, stored.count(), run_checks(stored, checks).collect())
-    for table, column, check, failures, passed in outcome.checks:
+    results = run_checks_and_count(stored, checks).collect()
+    for table, _, column, check, failures, passed in results:
         level = logging.INFO if passed else logging.WARNING
         log.log(level, "%s on %s.%s: %d failures", check, table, column, failures)
-    return outcome
+    return Outcome(checks.table_name, results[0].row_count, results)
 
 
 def build_checked(

@@ -5,20 +5,19 @@ refreshes the derived tables for just those runs, and merges the versions in las
 before that, a rerun finds the same changes and repeats the same replacements.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import present
+from railtally.functions.events import event_list
 from railtally.functions.keys import RUN_KEY, date_in_key_text, version_rank
 from railtally.models.bronze import keyed_runs
-from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor, corridor_timeliness, runs_near
-from railtally.models.stops import stop_delays, stop_facts
-from railtally.models.trains import train_dimension
-from railtally.operators.joins import broadcast_if_small
+from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor, corridor_timeliness
+from railtally.models.stops import DELAY_FIELDS, stop_delays, stop_facts
+from railtally.models.trains import route_outlines
 from railtally.operators.runs import current_runs
 from railtally.schemas import RUN
 from railtally.sources.partitions import Scope, partitions_of, within
@@ -28,54 +27,91 @@ from railtally.sources.warehouse import Table, Warehouse
 CURRENT_RUNS = Table("silver", "current_runs", partition="run_date")
 CURRENT_STOPS = Table("silver", "current_stops", partition="run_date")
 CURRENT_TIMELINESS = Table("gold", "current_timeliness", partition="train_bucket")
+RUNS_BY_TRAIN = Table("state", "runs_by_train", partition="train_bucket")
 
-_TRAIN_BUCKETS = 16
 
-
-@dataclass(frozen=True)
-class Derived:
-    """A table computed from current runs, in which each value of `key` depends only on its runs.
-
-    `locate` adds the table's partition column and `key` to runs. `compute` turns located runs
-    into the table's rows.
-    """
+class Derived(Protocol):
+    """A table computed from current runs."""
 
     table: Table
-    key: str
-    locate: Callable[[DataFrame], DataFrame]
-    compute: Callable[[DataFrame], DataFrame]
+
+    def is_built(self, warehouse: Warehouse) -> bool:
+        """Whether the stored table is this one, so that it can be refreshed."""
 
     def rebuild(self, warehouse: Warehouse, runs: DataFrame) -> None:
-        warehouse.replace(self.table, self.compute(self.locate(runs)))
+        """Replace the table, given all runs."""
 
+    def refresh(self, warehouse: Warehouse, runs: DataFrame) -> None:
+        """Update the table, given the changed runs and all that share a `route_sk` with them."""
 
-def _stops(runs: DataFrame) -> DataFrame:
-    return stop_facts(runs, ["route_sk", "run_date"]).where(present("station_name"))
 
+class CurrentStops:
+    """Stop facts. A changed run has all its stops replaced, so dropped stations disappear."""
 
-def _in_train_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("train_bucket", F.pmod(F.hash("train_id"), F.lit(_TRAIN_BUCKETS)))
+    table = CURRENT_STOPS
 
+    def is_built(self, warehouse: Warehouse) -> bool:
+        return warehouse.has(self.table)
 
-def _timeliness(corridor: Corridor, runs: DataFrame) -> DataFrame:
-    near = runs_near(runs, corridor)
-    stops = stop_delays(near).where(present("station_name"))
-    return _in_train_bucket(corridor_timeliness(stops, train_dimension(near), corridor))
+    def rebuild(self, warehouse: Warehouse, runs: DataFrame) -> None:
+        warehouse.replace(self.table, self.stops(runs))
 
+    def refresh(self, warehouse: Warehouse, runs: DataFrame) -> None:
+        scope = Scope.of(runs, self.table.partition, ["route_sk"])
+        warehouse.replace_groups(self.table, scope, self.stops(runs))
 
-def derived_stops() -> Derived:
-    """Stop facts. A changed run has all its stops replaced, so dropped stations disappear."""
-    return Derived(CURRENT_STOPS, key="route_sk", locate=lambda runs: runs, compute=_stops)
+    def stops(self, runs: DataFrame) -> DataFrame:
+        return stop_facts(runs, ["route_sk", self.table.partition], keyless=False)
 
 
-def derived_timeliness(corridor: Corridor = DEFAULT_CORRIDOR) -> Derived:
-    """Corridor timeliness. A route spans all of a train's runs, so whole trains are recomputed."""
-    return Derived(
-        CURRENT_TIMELINESS,
-        key="train_id",
-        locate=lambda runs: _in_train_bucket(runs.withColumn("train_id", F.col("trainNumber"))),
-        compute=partial(_timeliness, corridor),
-    )
+@dataclass(frozen=True)
+class CurrentTimeliness:
+    """Corridor timeliness. A route spans all of a train's runs, so whole trains are recomputed.
+
+    They are read from a log of slimmed-down versions, in so many `buckets` of trains. An update
+    appends to the buckets of its trains and reads those alone. In gold it rewrites only the
+    buckets of changed trains that are or were on the corridor. Other settings mean a rebuild.
+    """
+
+    corridor: Corridor = DEFAULT_CORRIDOR
+    buckets: int = 16
+
+    @property
+    def table(self) -> Table:
+        return replace(CURRENT_TIMELINESS, description=repr(self))
+
+    def is_built(self, warehouse: Warehouse) -> bool:
+        return warehouse.has(self.table) and warehouse.description_of(self.table) == repr(self)
+
+    def rebuild(self, warehouse: Warehouse, runs: DataFrame) -> None:
+        warehouse.replace(RUNS_BY_TRAIN, self._filed(runs))
+        warehouse.replace(self.table, self._timeliness(runs))
+
+    def refresh(self, warehouse: Warehouse, runs: DataFrame) -> None:
+        filed, bucket = materialize(self._filed(runs)), self.table.partition
+        warehouse.append_missing(RUNS_BY_TRAIN, filed, ["train_id", *RUN_KEY, "version"])
+        trains = Scope.of(filed, bucket, ["train_id"])
+        history = materialize(current_runs(trains.inside(warehouse.read(RUNS_BY_TRAIN))))
+        rows = materialize(trains.inside(self._timeliness(history)))
+        before = trains.inside(warehouse.read_for_update(self.table))
+        on_corridor = Scope.of(rows.unionByName(before), bucket, ["train_id"])
+        warehouse.replace_groups(self.table, on_corridor, rows)
+
+    def _filed(self, runs: DataFrame) -> DataFrame:
+        """Each run under its train, and under any other whose stops it shares by `route_sk`."""
+        sharers = runs.select("route_sk", F.col("trainNumber").alias("train_id")).distinct()
+        labels = ("trainCategory", "operatorShortCode", "timetableType")
+        events = event_list(*DELAY_FIELDS).alias("timeTableRows")
+        slim = runs.select("route_sk", *RUN_KEY, "version", *labels, events)
+        return self._in_bucket(slim.join(sharers, "route_sk"))
+
+    def _timeliness(self, runs: DataFrame) -> DataFrame:
+        stops = stop_delays(runs, keyless=False)
+        trains = route_outlines(runs, self.corridor.longest_code)
+        return self._in_bucket(corridor_timeliness(stops, trains, self.corridor))
+
+    def _in_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.table.partition, F.pmod(F.hash("train_id"), self.buckets))
 
 
 def _storable(runs: DataFrame) -> DataFrame:
@@ -121,13 +157,13 @@ def apply_updates(
     """
     stored = warehouse.read_for_update(CURRENT_RUNS)
     changes = materialize(winning_updates(stored, updates))
-    changed_keys = broadcast_if_small(changes.select(*RUN_KEY))
-    unchanged = stored.join(changed_keys, list(RUN_KEY), "left_anti")
+    replaced = Scope.of(changes, "run_date", RUN_KEY)
+    sharing = replace(replaced, groups=changes.select("route_sk"))
+    affected = sharing.inside(replaced.beside(stored)).unionByName(changes)
+    if derived:
+        affected = materialize(affected)
     for view in derived:
-        if not warehouse.has(view.table):
+        if not view.is_built(warehouse):
             view.rebuild(warehouse, stored)
-        changed = view.locate(changes)
-        scope = Scope.of(changed, view.table.partition, [view.key])
-        affected = scope.inside(view.locate(unchanged)).unionByName(changed)
-        warehouse.replace_groups(view.table, scope, view.compute(affected))
-    warehouse.replace_groups(CURRENT_RUNS, Scope.of(changes, "run_date", RUN_KEY), changes)
+        view.refresh(warehouse, affected)
+    warehouse.replace_groups(CURRENT_RUNS, replaced, changes)

@@ -1,9 +1,14 @@
 """From the service's responses, through the lake, into the warehouse."""
 
+import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from railtally.functions.columns import length_of
 from railtally.functions.json_text import array_elements
@@ -19,7 +24,10 @@ from railtally.sources.lake import Lake, parse_runs, read_folders
 from railtally.sources.partitions import clustered, partitions_of
 from railtally.sources.warehouse import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 _RUN_LINES = "run_lines"
+_MISFIT = "MALFORMED_RECORD_IN_PARSING"
 
 
 class Refresh(NamedTuple):
@@ -29,18 +37,48 @@ class Refresh(NamedTuple):
     outcomes: dict[Table, Outcome]
 
 
+class Migration(NamedTuple):
+    """The number, from 1, of the last schema that was stored, and the reason for each failure."""
+
+    stored: int | None
+    failures: dict[int, str]
+
+
 def open_project(spark: SparkSession, folder: str, namespace: str) -> tuple[Lake, Warehouse]:
     """The lake and the warehouse that live side by side in a project folder."""
     return Lake(spark, f"{folder}/lake"), Warehouse(spark, namespace, f"{folder}/warehouse")
 
 
 def ingest(
-    responses: DataFrame, project_folder: str, namespace: str, days: DayRange = ALL_DAYS
+    responses: DataFrame,
+    project_folder: str,
+    namespace: str,
+    days: DayRange = ALL_DAYS,
+    schema: StructType | None = None,
 ) -> DataFrame:
-    """Stage the responses for `days`, then replace bronze with all that the lake holds."""
+    """Stage the responses for `days`, then replace bronze with all that the lake holds.
+
+    Bronze gets the fields of `schema`, by default the run schema. A value that does not fit its
+    field fails the job, and bronze stays as it was.
+    """
     lake, warehouse = open_project(responses.sparkSession, project_folder, namespace)
     lake.stage(responses, days)
-    return store_bronze(warehouse, lake.runs(), by_day=True)
+    return store_bronze(warehouse, lake.runs(schema), by_day=True)
+
+
+def migrate_bronze(warehouse: Warehouse, lake: Lake, schemas: Sequence[StructType]) -> Migration:
+    """Reload bronze from the lake with each schema in turn. One that the data misfit is skipped."""
+    stored, failures = None, {}
+    for number, schema in enumerate(schemas, 1):
+        try:
+            store_bronze(warehouse, lake.runs(schema), by_day=True)
+            stored = number
+        except (Py4JJavaError, PySparkException) as failure:
+            if _MISFIT not in str(failure):
+                raise
+            failures[number] = str(failure).rpartition("Caused by: ")[2].splitlines()[0]
+            log.warning("Schema %d does not fit the staged runs: %s", number, failures[number])
+    return Migration(stored, failures)
 
 
 def refresh(
@@ -50,12 +88,16 @@ def refresh(
     days: DayRange = ALL_DAYS,
     warehouse_root: str | None = None,
     corridor: Corridor = DEFAULT_CORRIDOR,
+    schema: StructType | None = None,
 ) -> Refresh:
-    """Stage the responses for `days`, then rebuild and check every layer from the whole lake."""
+    """Stage the responses for `days`, then rebuild and check every layer from the whole lake.
+
+    Bronze gets the fields of `schema`, which must include those that the models use.
+    """
     spark = responses.sparkSession
     lake, warehouse = Lake(spark, lake_folder), Warehouse(spark, namespace, warehouse_root)
     lake.stage(responses, days)
-    outcomes = build_checked(warehouse, lake.runs(), corridor, by_day=True)
+    outcomes = build_checked(warehouse, lake.runs(schema), corridor, by_day=True)
     if outcomes[CORRIDOR_TIMELINESS].status == "skipped":
         delays = f"`{corridor.departure_column}` bigint, `{corridor.arrival_column}` bigint"
         return Refresh(literal_frame(spark, [], f"train_id bigint, day date, {delays}"), outcomes)
@@ -67,12 +109,15 @@ def load_staged_days(warehouse: Warehouse, lake: Lake, days: DayRange = ALL_DAYS
 
     No other partition is read or written. A day staged as `[]` is emptied. Runs are filed under
     the day they were fetched for, so that the next load of that day also replaces those whose own
-    date is missing or different.
+    date is missing or different. They are read with the fields that bronze already has.
     """
+    schema = RUN
+    if warehouse.has(BRONZE_RUNS):
+        schema = warehouse.read(BRONZE_RUNS).drop("route_sk", BRONZE_RUNS.partition).schema
     in_range = days.holds("departure_date")
     staged_days = partitions_of(lake.receipts().where(in_range), "departure_date")
     fetched_for = F.col("departure_date").alias(BRONZE_RUNS.partition)
-    runs = parse_runs(lake.bodies().where(in_range), RUN, fetched_for)
+    runs = parse_runs(lake.bodies().where(in_range), schema, fetched_for)
     warehouse.replace_partitions(BRONZE_RUNS, keyed_runs(runs), staged_days)
     return list(staged_days)
 
@@ -84,8 +129,8 @@ def write_run_lines(bodies: DataFrame, lake: Lake) -> None:
     """
     month = ["year", "month"]
     lines = bodies.select(
-        *year_and_month("departure_date"), F.explode(array_elements("body")).alias("line")
-    )
+        *year_and_month("departure_date"), F.explode_outer(array_elements("body")).alias("line")
+    ).dropna(subset="line")
     by_train = lines.withColumn("train", F.from_json("line", "trainNumber bigint").trainNumber)
     arranged = clustered(by_train, *month, "train").sortWithinPartitions(*month, "train")
     writer = arranged.drop("train").write.partitionBy(*month).mode("overwrite")

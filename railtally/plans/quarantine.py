@@ -1,11 +1,13 @@
 """Setting bad input aside with a reason, so that it does not hold up the rest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railtally.functions.keys import RUN_KEY
+from railtally.functions.keys import RUN_KEY, run_key_text
+from railtally.functions.times import calendar_date
 from railtally.operators.joins import broadcast_if_small
 from railtally.plans.build import Outcome, inspect, store_bronze
+from railtally.quality.checks import Checks
 from railtally.quality.suite import BRONZE_CHECKS, run_faults
 from railtally.session import run_together
 from railtally.sources.responses import is_loadable, judge_responses
@@ -20,7 +22,8 @@ def split_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that pass the bronze checks together, and all others with a `verdict`.
 
     A row with a fault of its own is named after it. The others compete per run: older versions
-    are `superseded`, and of the rows at the highest version all but one are a `repeat`.
+    are `superseded`, and of the rows at the highest version all but one are a `repeat`. A winner
+    whose malformed date gives it the `route_sk` of another winner is a `key_clash`.
 
     Equal rows can only be told apart by an id, which stays fixed once they are written down. Only
     faulty and contested rows are. Their winners come from an aggregate and a join, so a run's
@@ -28,18 +31,26 @@ def split_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     key = list(RUN_KEY)
     fault = F.coalesce(*(F.when(applies, name) for name, applies in run_faults().items()))
-    contests = runs.where(fault.isNull()).groupBy(key).agg(F.count("*").alias("rivals"))
+    marked = runs.withColumns({"fault": fault, "key_text": run_key_text()})
+    sound = F.col("fault").isNull()
+    contests = marked.where(sound).groupBy("key_text").agg(F.count("*").alias("rivals"))
     contested = broadcast_if_small(materialize(contests.where(F.col("rivals") > 1)))
-    marked = runs.withColumn("fault", fault).join(contested, key, "left")
-    in_doubt = F.col("fault").isNotNull() | F.col("rivals").isNotNull()
+    marked = marked.join(contested, "key_text", "left")
+    in_doubt = ~sound | F.col("rivals").isNotNull()
 
     doubtful = materialize(marked.where(in_doubt).withColumn("id", F.monotonically_increasing_id()))
-    claim = F.when(F.col("fault").isNull(), F.struct("version", "id"))
-    winners = materialize(doubtful.groupBy(key).agg(F.max(claim).alias("winner")))
+    winners = materialize(
+        doubtful.where(sound)
+        .groupBy(key)
+        .agg(F.max(F.struct("version", "id")).alias("winner"))
+        .withColumn("namesakes", F.count("*").over(Window.partitionBy(run_key_text())))
+    )
+    clashes = (F.col("namesakes") > 1) & calendar_date("departureDate").isNull()
     standing = (
-        F.when(F.col("id") == F.col("winner.id"), "accepted")
-        .when(F.col("version").eqNullSafe(F.col("winner.version")), "repeat")
-        .otherwise("superseded")
+        F.when(~F.col("version").eqNullSafe(F.col("winner.version")), "superseded")
+        .when(F.col("id") != F.col("winner.id"), "repeat")
+        .when(clashes, "key_clash")
+        .otherwise("accepted")
     )
     judged = doubtful.join(broadcast_if_small(winners), key, "left").select(
         *runs.columns, F.coalesce("fault", standing).alias("verdict")
@@ -49,11 +60,12 @@ def split_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return undisputed.union(judged.where(won).drop("verdict")), judged.where(~won)
 
 
-def quarantine_runs(warehouse: Warehouse, runs: DataFrame) -> Outcome:
+def quarantine_runs(
+    warehouse: Warehouse, runs: DataFrame, checks: Checks = BRONZE_CHECKS
+) -> Outcome:
     """Replace bronze with the accepted runs and the quarantine with all others.
 
-    Returns the outcome of the bronze checks. They pass, unless a malformed date makes two different
-    run keys read the same when joined up, which no single row can be blamed for.
+    Both are stored before bronze is checked. If a check fails all the same, that is an error.
     """
     accepted, rejected = split_runs(runs)
     bronze, _ = run_together(
@@ -61,7 +73,10 @@ def quarantine_runs(warehouse: Warehouse, runs: DataFrame) -> Outcome:
         lambda: store_bronze(warehouse, accepted),
         lambda: warehouse.replace(REJECTED_RUNS, rejected),
     )
-    return inspect(bronze, BRONZE_CHECKS)
+    outcome = inspect(bronze, checks)
+    if failed := [f"{row.check_name} on {row.column_name}" for row in outcome.failed_checks]:
+        raise RuntimeError(f"The accepted runs fail their checks: {', '.join(failed)}")
+    return outcome
 
 
 def quarantine_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:

@@ -3,19 +3,24 @@
 Every call works in a new scratch lake or warehouse and returns what it stored there.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from railtally.functions.columns import length_of
 from railtally.functions.keys import RUN_KEY
+from railtally.models.bronze import keyed_runs
 from railtally.models.tables import BRONZE_RUNS
-from railtally.operators.frames import with_json_text
+from railtally.operators.frames import empty_frame, union_all, with_json_text
 from railtally.plans import build, incremental, ingest, quarantine
-from railtally.schemas import RUN
+from railtally.schemas import RUN, run_with
+from railtally.sources import service
+from railtally.sources.days import ALL_DAYS, DayRange
 from railtally.sources.inputs import FEED_RESPONSES, RUN_UPDATES, TRAIN_RUNS
 from railtally.sources.lake import Lake
-from railtally.sources.responses import current_bodies
+from railtally.sources.responses import FEED_DAY, current_bodies
 from railtally.sources.scratch import scratch_folder, shared_folder, unique_name
 from railtally.sources.warehouse import Warehouse
 
@@ -23,6 +28,13 @@ SEATING_SCHEMA = """
     trainNumber bigint, departureDate string, seatCount int, serviceNote string,
     timeTableRows array<struct<stationShortCode: string, platformSector: string>>
 """
+_SEATING = {"seatCount": IntegerType(), "serviceNote": StringType()}
+_PLATFORM = {"platformSector": StringType()}
+RUN_WITH_SEATING = run_with(_SEATING, _PLATFORM)
+MIGRATIONS = (RUN, RUN_WITH_SEATING, run_with({**_SEATING, "trainType": IntegerType()}, _PLATFORM))
+
+RECORDED_ENDPOINT = "https://timetables.example/feeds/{feed}/trains/"
+REPLAYING = service.Client(transport=service.from_recording, attempts=1, fail_on_error=False)
 
 
 def _staged_lake(spark: SparkSession, data_dir: str) -> Lake:
@@ -50,6 +62,30 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     ).gold
 
 
+def fetch_days_from_service(
+    spark: SparkSession,
+    data_dir: str,
+    endpoint: str = RECORDED_ENDPOINT,
+    days: DayRange = ALL_DAYS,
+    client: service.Client = REPLAYING,
+) -> DataFrame:
+    """Ask for every day of every recorded feed, whose id replaces `{feed}` in the endpoint.
+
+    The default client replays the last recorded answers and reports errors as they came; a day
+    that was never answered has a null status. A plain `Client`, with any method, asks the live
+    service and fails on errors.
+    """
+    recorded, shown = FEED_RESPONSES.read(spark, data_dir), [*FEED_DAY, "http_status", "body"]
+    if recorded.isEmpty():
+        return recorded.select(*shown)
+    own_endpoint = F.replace(F.lit(endpoint), F.lit("{feed}"), F.col("feed_id").cast("string"))
+    feeds = recorded.select("feed_id").distinct().withColumn("endpoint", own_endpoint)
+    requests = service.daily_requests(feeds, days.closed_by(recorded, "departure_date"))
+    if client.transport is service.from_recording:
+        requests = service.with_recordings(requests, recorded.where(days.holds("departure_date")))
+    return service.fetch(requests, client).select(*shown)
+
+
 def stage_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every feed's days and list what the lake then holds."""
     return _staged_lake(spark, data_dir).contents()
@@ -62,6 +98,26 @@ def ingest_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_json_text(bronze.drop(BRONZE_RUNS.partition), "timeTableRows")
 
 
+def migrate_bronze_schema(
+    spark: SparkSession, data_dir: str, schemas: Sequence[StructType] = MIGRATIONS
+) -> DataFrame:
+    """Load bronze with each schema in turn, and show the seating fields of what is then stored."""
+    warehouse = Warehouse.scratch(spark)
+    migration = ingest.migrate_bronze(warehouse, _staged_lake(spark, data_dir), schemas)
+    # Stacked on an empty table of the shown fields, so that those not stored come out as null.
+    shown = keyed_runs(empty_frame(spark, RUN_WITH_SEATING)).select(
+        "route_sk", "version", *_SEATING, "timeTableRows"
+    )
+    stored = [warehouse.read(BRONZE_RUNS)] if migration.stored else []
+    return union_all([shown, *stored]).select(
+        F.lit(migration.stored).cast("int").alias("schema_no"),
+        "route_sk",
+        "version",
+        *_SEATING,
+        F.col("timeTableRows.platformSector").alias("platform_sectors"),
+    )
+
+
 def custom_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the lake for seating and platform fields that the run schema leaves out."""
     return _staged_lake(spark, data_dir).runs(StructType.fromDDL(SEATING_SCHEMA))
@@ -103,14 +159,14 @@ def upsert_run_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_stop_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop facts after refreshing them for the updated runs."""
-    view = incremental.derived_stops()
+    view = incremental.CurrentStops()
     stops = _updated_warehouse(spark, data_dir, view).read(view.table)
-    return with_json_text(stops.drop(view.key, view.table.partition), "lateness_causes")
+    return with_json_text(stops.drop("route_sk", view.table.partition), "lateness_causes")
 
 
 def incremental_corridor_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after refreshing it for the trains with updated runs."""
-    view = incremental.derived_timeliness()
+    view = incremental.CurrentTimeliness()
     return _updated_warehouse(spark, data_dir, view).read(view.table).drop(view.table.partition)
 
 

@@ -1,5 +1,7 @@
 """Declared shapes of everything the library reads. Every field may be null."""
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -77,6 +79,18 @@ RUN = _record(
     timeTableRows=ArrayType(EVENT),
 )
 
+
+def run_with(
+    run_fields: Mapping[str, DataType], event_fields: Mapping[str, DataType]
+) -> StructType:
+    """The run schema with fields of runs and of their events added or given another type."""
+
+    def changed(record: StructType, changes: Mapping[str, DataType]) -> StructType:
+        return _record(**{**{field.name: field.dataType for field in record}, **changes})
+
+    return changed(RUN, {"timeTableRows": ArrayType(changed(EVENT, event_fields)), **run_fields})
+
+
 RUN_UPDATE = StructType([*RUN.fields, StructField("published_at", _UTC)])
 
 RESPONSE = _record(

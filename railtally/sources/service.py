@@ -1,16 +1,16 @@
 """Asking a timetable service for each day of a range, from the executors."""
 
 import http.client
-import sys
+import json
+import math
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,82 +18,122 @@ from pyspark.sql.types import StructType
 
 from railtally.schemas import RESPONSE
 from railtally.sources.days import DayRange
-from railtally.sources.scratch import materialize
-
-# Tasks carry the client with them, so the executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from railtally.sources.responses import FEED_DAY, HTTP_OK, latest_responses
+from railtally.sources.scratch import materialize, ship_library
 
+REQUESTS_PER_TASK = 100
 _PASSING_FAULTS = (None, 408, 429, 500, 502, 503, 504)
 
+# The status and the body. Both are None if the service never answered.
+Answer = tuple[int | None, str | None]
+
+
+def over_http(client: "Client", request: Mapping) -> Answer:
+    """The transport that really sends a request to its `url`."""
+    body = client.body and client.body.encode(client.encoding)
+    sent = urllib.request.Request(request["url"], body, dict(client.headers), method=client.method)
+    try:
+        with urllib.request.urlopen(sent, timeout=client.timeout_seconds) as answer:
+            return answer.status or HTTP_OK, answer.read().decode(client.encoding)
+    except urllib.error.HTTPError as refusal:
+        return refusal.code, refusal.read().decode(client.encoding, errors="replace")
+    except (OSError, http.client.HTTPException):
+        return None, None
+
+
+def from_recording(client: "Client", request: Mapping) -> Answer:
+    """The transport that answers the requests of `with_recordings` as the service last did."""
+    return request["http_status"], request["body"]
+
 
 @dataclass(frozen=True)
 class Client:
-    """How requests are sent. Time-outs and passing faults are retried with growing pauses."""
+    """How requests are sent. Time-outs and passing faults are retried with growing pauses.
+
+    A final status other than 200, or a body that is not JSON, fails the job. Without
+    `fail_on_error` it is recorded as it came instead.
+    """
 
     method: str = "GET"
     headers: Mapping[str, str] = field(default_factory=dict)
+    body: str | None = None
     encoding: str = "utf-8"
     timeout_seconds: float = 60
     attempts: int = 3
     pause_seconds: float = 1
     fail_on_error: bool = True
+    transport: Callable[["Client", Mapping], Answer] = over_http
 
-    def request(self, url: str) -> tuple[int | None, str | None]:
-        """The final status and body. Both are None if the service never answered."""
+    def ask(self, request: Mapping) -> Answer:
         for attempt in range(self.attempts):
             time.sleep(self.pause_seconds * (2**attempt - 1))
-            status, body = self.send(url)
+            status, body = self.transport(self, request)
             if status not in _PASSING_FAULTS:
                 break
-        if self.fail_on_error and status != 200:
-            raise ConnectionError(f"{self.method} {url} failed with status {status}")
+        if self.fail_on_error and status != HTTP_OK:
+            raise ConnectionError(f"{self.method} {request['url']} failed with status {status}")
+        if self.fail_on_error and not _is_json(body):
+            raise ConnectionError(f"{self.method} {request['url']} did not answer with JSON")
         return status, body
 
-    def send(self, url: str) -> tuple[int | None, str | None]:
-        request = urllib.request.Request(url, headers=dict(self.headers), method=self.method)
-        try:
-            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as answer:
-                return answer.status or 200, answer.read().decode(self.encoding)
-        except urllib.error.HTTPError as refusal:
-            return refusal.code, refusal.read().decode(self.encoding, errors="replace")
-        except (OSError, http.client.HTTPException):
-            return None, None
-
 
 def daily_requests(feeds: DataFrame, days: DayRange) -> DataFrame:
-    """One row per feed (`feed_id`, `endpoint`) and day of a closed range."""
-    if not (days.start and days.end):
-        raise ValueError("Fetching needs both a start and an end")
-    return feeds.select("feed_id", "endpoint", days.each_day().alias("departure_date"))
-
-
-def fetch(requests: DataFrame, client: Client = Client(), connections: int = 8) -> DataFrame:
-    """Send each request once and return the answers in the shape of recorded responses.
+    """One row with a `url` per feed (`feed_id`, `endpoint`) and day of a closed range.
 
-    The day replaces `{date}` in the endpoint, or else is appended unless it is already there. At
-    most `connections` requests are open at a time. The answers are kept in the shared folder, so
-    reading the result again, or losing an executor, does not ask the service again.
+    The day replaces `{date}` in the endpoint, or else is appended unless it is already there.
     """
+    if not (days.start and days.end):
+        raise ValueError("Fetching needs both a start and an end")
     endpoint, day = F.col("endpoint"), F.col("departure_date").cast("string")
     url = (
         F.when(endpoint.contains("{date}"), F.replace(endpoint, F.lit("{date}"), day))
         .when(endpoint.contains(day), endpoint)
         .otherwise(F.concat(endpoint, day))
     )
+    return feeds.withColumn("departure_date", days.each_day()).select(*FEED_DAY, url.alias("url"))
+
+
+def with_recordings(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Give each request the last recorded answer for its feed and day, good or bad, if any."""
+    recorded = latest_responses(responses).select(*FEED_DAY, "http_status", "body")
+    return requests.join(recorded, list(FEED_DAY), "left")
+
+
+def fetch(
+    requests: DataFrame, client: Client = Client(), connections: int | None = None
+) -> DataFrame:
+    """Send each request once and return the answers in the shape of recorded responses.
+
+    The answers are kept in the shared folder, so reading them again does not ask again. A task
+    sends about `REQUESTS_PER_TASK` requests in turn, which is all that a retried task repeats. For
+    a service that allows only so many `connections`, that many longer tasks are used instead.
+    """
     answer_schema = StructType([column for column in RESPONSE if column.name != "fetch_id"])
     arrow_schema = to_arrow_schema(answer_schema)
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                row["http_status"], row["body"] = client.request(row["url"])
+                row["http_status"], row["body"] = client.ask(row)
                 row["fetched_at"] = datetime.now(UTC).replace(tzinfo=None)
                 yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
+    ship_library(requests.sparkSession)
+    tasks = connections or max(1, math.ceil(requests.count() / REQUESTS_PER_TASK))
     answers = (
-        requests.select("feed_id", "departure_date", url.alias("url"))
-        .repartition(connections)
+        requests.repartition(tasks)
         .mapInArrow(send_all, answer_schema)
         .withColumn("fetch_id", F.xxhash64("feed_id", "departure_date", "fetched_at"))
     )
     return materialize(answers.select(*RESPONSE.names))
+
+
+def _is_json(text: str | None) -> bool:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not standard JSON")
+
+    try:
+        json.loads(text or "", parse_int=str, parse_constant=refuse)
+    except ValueError:
+        return False
+    return True

@@ -5,21 +5,25 @@ from datetime import date
 import pytest
 
 from railtally.models.bronze import keyed_runs
-from railtally.models.tables import BRONZE_RUNS, CORRIDOR_TIMELINESS
+from railtally.models.tables import BRONZE_RUNS, CORRIDOR_TIMELINESS, STOP_FACTS, TRAIN_DIMENSION
 from railtally.plans import incremental
-from railtally.plans.build import build_checked, build_report
-from railtally.plans.ingest import refresh
+from railtally.plans.build import build_checked, build_report, build_unchecked
+from railtally.plans.ingest import ingest, open_project, refresh
 from railtally.plans.quarantine import (
     REJECTED_RESPONSES,
     REJECTED_RUNS,
     quarantine_responses,
     quarantine_runs,
 )
+from railtally.plans.queries import MIGRATIONS, RUN_WITH_SEATING, migrate_bronze_schema
 from railtally.quality.checks import Checks, run_checks
+from railtally.quality.dictionary import publish_dictionary
 from railtally.quality.suite import BRONZE_CHECKS
 from railtally.schemas import RESPONSE, RUN
-from tests.builders import frame, response, responses, run
-from tests.compare import assert_rows, data_files, rows_of
+from railtally.sources.inputs import FEED_RESPONSES
+from railtally.sources.scratch import unique_name
+from tests.builders import add_file, frame, response, responses, run
+from tests.compare import assert_rows, data_files, off_limits, rows_of
 from tests.stopping import stopping_after
 from tests.worked_example import GOLD, worked_runs
 
@@ -78,6 +82,74 @@ def test_a_refresh_is_repeatable_and_returns_nothing_after_a_failed_check(spark,
     assert_rows(warehouse.read(CORRIDOR_TIMELINESS), GOLD)
 
 
+def in_a_new_catalog(warehouse, table):
+    warehouse.spark.sql(f"DROP TABLE {warehouse.name_of(table)}")
+    return warehouse.in_session(warehouse.spark.newSession()).read(table)
+
+
+def test_a_failed_load_or_build_leaves_the_previous_tables(spark, tmp_path):
+    lake, warehouse = open_project(spark, str(tmp_path), unique_name())
+    seated = responses(spark, response(1, [run(1, ON_CORRIDOR, seatCount=300)]))
+    where = {"namespace": warehouse.namespace, "warehouse_root": warehouse.root}
+    refresh(seated, lake.folder, schema=RUN_WITH_SEATING, **where)
+
+    wrongly_typed = responses(spark, response(2, [run("x")]))
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        ingest(wrongly_typed, str(tmp_path), warehouse.namespace)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        refresh(wrongly_typed, lake.folder, **where)
+    assert_rows(in_a_new_catalog(warehouse, BRONZE_RUNS).select("seatCount"), [(300,)])
+
+    with pytest.raises(Exception, match="Unreadable time"):
+        build_checked(warehouse, frame(spark, [run(2, timeTableRows=[{"scheduledTime": "noon"}])]))
+    assert_rows(in_a_new_catalog(warehouse, STOP_FACTS).select("train_id"), [(1,)] * 3)
+    assert_rows(in_a_new_catalog(warehouse, TRAIN_DIMENSION).select("train_id"), [(1,)])
+
+
+def test_a_migration_ends_at_the_last_schema_that_fits(spark, tmp_path, caplog):
+    events = [{"platformSector": "Ä"}, None, {}]
+    body = [run(1, trainType="IC", seatCount=300, timeTableRows=events), run(2, timeTableRows=None)]
+    add_file(tmp_path, FEED_RESPONSES, [response(1, body)])
+
+    def after(*schemas):
+        migrated = migrate_bronze_schema(spark, str(tmp_path), schemas)
+        return migrated.select("schema_no", "seatCount", "platform_sectors")
+
+    plain, seating, misfit = MIGRATIONS
+    assert_rows(after(plain, seating, misfit), [(2, 300, ["Ä", None, None]), (2, None, None)])
+    assert "Schema 3 does not fit" in caplog.text and "trainType" in caplog.text
+    assert_rows(after(seating, misfit, plain), [(3, None, [None] * 3), (3, None, None)])
+    assert_rows(after(misfit), [])
+
+
+def test_the_dictionary_comes_from_descriptions_that_survive_a_rebuild(spark, warehouse):
+    for runs in ([], worked_runs() + [run(None)]):
+        build_unchecked(warehouse, frame(spark, runs))
+    in_a_new_catalog(warehouse, STOP_FACTS)
+    entries = {row[:2]: row for row in publish_dictionary(warehouse).collect()}
+
+    assert all(row.table_description and row.column_description for row in entries.values())
+    assert len({(row.table_name, row.column_description) for row in entries.values()}) == 37
+    facts = {name: (*row[2:4], *row[6:]) for name, row in entries.items()}
+    assert facts["bronze", "route_sk"] == (1, "string", [], ["not_null", "unique"], 9, 1)
+    assert facts["d_train", "timetable_type"][2:] == (["bronze"], ["accepted_values"], 6, 0)
+    assert facts["gold", "day"] == (2, "date", ["d_train", "f_stop"], ["not_null"], 5, 0)
+
+
+def test_a_malformed_date_gives_way_to_the_run_whose_key_it_shares(spark, warehouse):
+    clashing, alone = run(2, departureDate="42023-04-17"), run(3, departureDate="42023-04-17")
+    quarantine_runs(warehouse, frame(spark, [clashing, clashing, run(24, day="2023-04-17"), alone]))
+    assert_rows(warehouse.read(BRONZE_RUNS).select("trainNumber"), [(24,), (3,)])
+    assert_rows(warehouse.read(REJECTED_RUNS).select("verdict"), [("key_clash",), ("repeat",)])
+
+
+def test_the_quarantine_stores_both_tables_and_then_raises_on_a_failed_check(spark, warehouse):
+    stricter = Checks("bronze", not_null=["trainType"])
+    with pytest.raises(RuntimeError, match="not_null on trainType"):
+        quarantine_runs(warehouse, frame(spark, [run(1), run(None)]), stricter)
+    assert [warehouse.read(table).count() for table in (BRONZE_RUNS, REJECTED_RUNS)] == [1, 1]
+
+
 def test_every_run_lands_whole_in_bronze_or_in_the_quarantine(spark, warehouse):
     faulty = [
         run(None),
@@ -100,9 +172,9 @@ def test_rejected_responses_are_stored_unchanged_and_once(spark, warehouse):
     assert_rows(stored, [(*cut_off.values(), "malformed")])
 
 
-@pytest.mark.parametrize("writes_before_stop", [1, 3])
+@pytest.mark.parametrize("writes_before_stop", [1, 2, 3, 4])
 def test_updates_reach_all_tables_despite_a_stop(spark, warehouse, writes_before_stop):
-    derived = [incremental.derived_stops(), incremental.derived_timeliness()]
+    derived = [incremental.CurrentStops(), incremental.CurrentTimeliness()]
     start = [run(1, ON_CORRIDOR), run(2, OFF_CORRIDOR), run(3, ON_CORRIDOR, "2023-04-30")]
     incremental.start_tables(warehouse, frame(spark, start), derived)
     untouched = data_files(warehouse.folder, "2023-04-30")
@@ -123,10 +195,35 @@ def test_updates_reach_all_tables_despite_a_stop(spark, warehouse, writes_before
     assert data_files(warehouse.folder, "2023-04-30") == untouched
 
 
+def test_an_update_neither_reads_nor_rewrites_other_days_and_buckets(spark, warehouse):
+    derived = [incremental.CurrentStops(), incremental.CurrentTimeliness(buckets=64)]
+    start = [run(1, ON_CORRIDOR, "2023-04-30"), run(2, ON_CORRIDOR, "2023-04-30")]
+    incremental.start_tables(warehouse, frame(spark, start), derived)
+    gold = incremental.CURRENT_TIMELINESS
+    other_bucket = warehouse.read(gold).where("train_id = 2").first().train_bucket
+    with off_limits(warehouse.folder, "2023-04-30", other_bucket):
+        incremental.apply_updates(warehouse, frame(spark, [run(1, ON_CORRIDOR)]), derived)
+    assert_rows(warehouse.read(gold).select("train_id"), [(1,), (1,), (2,)])
+
+
+def test_runs_that_share_a_key_are_updated_as_a_rebuild_would_have_them(spark, warehouse):
+    view, genuine = incremental.CurrentTimeliness(), run(24, ON_CORRIDOR)
+    incremental.start_tables(warehouse, frame(spark, [genuine]), [view])
+    # This takes over train 24's stop at KAJ, and raises the delay of its stop at PSL.
+    usurper = run(2, "KAJ D 06:00 9; A A 07:00 0; PSL A 12:00 50", departureDate="42023-05-01")
+    for update in (usurper, run(24, ON_CORRIDOR, "2023-05-02")):
+        incremental.apply_updates(warehouse, frame(spark, [update]), [view])
+    first, second = date(2023, 5, 1), date(2023, 5, 2)
+    expected = [(2, first, 9, 0), (24, first, 0, 50), (24, second, 2, 3)]
+    assert_rows(warehouse.read(view.table).drop("train_bucket"), expected)
+    view.rebuild(warehouse, warehouse.read(incremental.CURRENT_RUNS))
+    assert_rows(warehouse.read(view.table).drop("train_bucket"), expected)
+
+
 def test_a_derived_table_that_is_added_later_covers_the_earlier_runs_too(spark, warehouse):
     incremental.start_tables(warehouse, frame(spark, [run(1, "A D 06:00 0")]))
     updates = frame(spark, [run(2, "B D 06:00 0")])
-    incremental.apply_updates(warehouse, updates, [incremental.derived_stops()])
+    incremental.apply_updates(warehouse, updates, [incremental.CurrentStops()])
     assert_rows(warehouse.read(incremental.CURRENT_STOPS).select("train_id"), [(1,), (2,)])
 
 

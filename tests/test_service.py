@@ -9,9 +9,12 @@ import pytest
 from pyspark.errors import PythonException
 
 from railtally.operators.frames import literal_frame
+from railtally.plans.queries import fetch_days_from_service
 from railtally.schemas import RESPONSE
 from railtally.sources.days import DayRange
-from railtally.sources.service import Client, daily_requests, fetch
+from railtally.sources.inputs import FEED_RESPONSES
+from railtally.sources.service import Client, daily_requests, fetch, from_recording
+from tests.builders import add_file, response
 from tests.compare import assert_rows
 
 TWO_DAYS = DayRange.parse("2023-12-31", "2024-01-01")
@@ -62,11 +65,29 @@ def test_only_passing_faults_are_retried(monkeypatch, status, attempts):
     sent = []
 
     def refuse(request, timeout):
-        sent.append((request.get_method(), request.get_header("Accept")))
+        sent.append((request.get_method(), request.get_header("Accept"), request.data))
         raise HTTPError(request.full_url, status, "refused", {}, io.BytesIO(b"no"))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    client = Client(method="POST", headers={"Accept": "application/json"}, **IMPATIENT)
+    client = Client("POST", {"Accept": "application/json"}, body="ä", **IMPATIENT)
     with pytest.raises(ConnectionError, match=str(status)):
-        client.request("https://timetables.example/2023-05-01")
-    assert sent == [("POST", "application/json")] * attempts
+        client.ask({"url": "https://timetables.example/2023-05-01"})
+    assert sent == [("POST", "application/json", "ä".encode())] * attempts
+
+
+@pytest.mark.parametrize(
+    ("status", "body", "complaint"),
+    [(500, "[]", "status 500"), (200, "<html>", "not answer with JSON"), (200, "[NaN]", "JSON")],
+)
+def test_a_replayed_error_fails_the_job_or_shows_as_it_came(
+    spark, tmp_path, status, body, complaint
+):
+    recorded = [response(1, [1], "2023-12-31"), response(2, body, "2023-12-31", http_status=status)]
+    add_file(tmp_path, FEED_RESPONSES, recorded)
+    strict = Client("PUT", attempts=1, transport=from_recording)
+    with pytest.raises(PythonException, match=f"PUT x://1/2023-12-31 .*{complaint}"):
+        fetch_days_from_service(spark, str(tmp_path), "x://{feed}/", client=strict)
+    assert_rows(
+        fetch_days_from_service(spark, str(tmp_path), days=TWO_DAYS),
+        [(1, TWO_DAYS.start, status, body), (1, TWO_DAYS.end, None, None)],
+    )
