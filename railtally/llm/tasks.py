@@ -14,6 +14,8 @@ from railtally.llm import ragged
 from railtally.sources.scratch import ship_library, unique_name
 
 SLICE_BYTES = 3 << 20
+# What a row counts for besides its content, so that a budget in bytes bounds the rows as well.
+ROW_BYTES = 200
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -33,7 +35,7 @@ def value_slices(values: pa.Array) -> Iterator[slice]:
         sizes = pc.fill_null(pc.list_value_length(values), 0).to_numpy() * np.int64(4)
     else:
         sizes = pc.fill_null(pc.binary_length(values), 0).to_numpy()
-    return ragged.slices(sizes, SLICE_BYTES)
+    return ragged.slices(sizes + ROW_BYTES, SLICE_BYTES)
 
 
 def with_computed(

@@ -16,8 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm import ragged
-from railtally.llm.tasks import Columns, arrays, map_groups, text_of, value_slices, with_computed
+from railtally.llm.tasks import (
+    ROW_BYTES,
+    Columns,
+    arrays,
+    map_groups,
+    text_of,
+    value_slices,
+    with_computed,
+)
 from railtally.llm.words import chain, lettered_words
+from railtally.sources.scratch import store
 
 # How many words apart the two words of a feature stand: a bigram and two kinds of skip-gram.
 _DISTANCES = (1, 2, 3)
@@ -26,7 +35,6 @@ _HASH_BITS = 42
 _TEXT_BITS = 64 - _HASH_BITS
 _TEXT_MASK = (1 << _TEXT_BITS) - 1
 _SIEVE_MASK = (1 << 22) - 1
-_EXAMPLE_OVERHEAD_BYTES = 200
 _BIAS = -1
 
 # A feature's value is how far it moves the share of toxic examples (as in Wang and Manning, 2012),
@@ -68,13 +76,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole text of every example whose label is 0 or 1; others are ignored.
 
-    A null text counts as empty, and a repeated example counts each time. Without examples, the
-    model scores everything 0.5. It keeps the `max_weights` largest weights if L1 leaves more.
+    A null text counts as empty, and a repeated example once. Shards are drawn by content, so the
+    model does not depend on how the rows are partitioned. Without examples it scores everything
+    0.5. It keeps the `max_weights` largest weights if L1 leaves more.
     """
     labelled = examples.select(
         F.coalesce(text_of(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label")
-    ).where(F.col("label").isin(0, 1))
-    size = F.sum(F.octet_length("text") + _EXAMPLE_OVERHEAD_BYTES)
+    )
+    labelled = store(labelled.where(F.col("label").isin(0, 1)).distinct())
+    size = F.sum(F.octet_length("text") + ROW_BYTES)
     total_bytes, total = labelled.agg(size, F.count("*")).first()
     if not total:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)
@@ -84,9 +94,8 @@ def fit_toxicity(
             features, weights = _fit_shard(batch[start:stop], training)
             yield features, weights * (stop - start) / total
 
-    # Dealt by position, not by content, so that copies of one text cannot crowd a shard.
     shards = math.ceil(total_bytes / training.shard_bytes)
-    dealt = labelled.withColumn("shard", F.pmod(F.hash(F.monotonically_increasing_id()), shards))
+    dealt = labelled.withColumn("shard", F.pmod(F.hash("text"), shards))
     fitted = map_groups(
         dealt, ["shard"], fit_shards, "feature long, weight double", [F.xxhash64("text"), "label"]
     )
