@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import nulls_last
@@ -79,8 +79,8 @@ def format_conversations(
 
     A result row has `conv_id`, `text`, and the `loss_spans` of its generation markers in code
     points. So that no task holds an endless conversation, a divisible template renders one of more
-    than `part_turns` rows in parts, cut between turn numbers. Such parts are not `is_whole`, and
-    give the whole text when concatenated in the order of `turns_before`.
+    than `part_turns` rows in parts of at most so many. Such parts are not `is_whole`, and give the
+    whole text when concatenated in the order of `turns_before`.
 
     Null roles and texts are empty, and null turns come last. Rows with the same turn, repeated
     ones too, all stay and are ordered by role and text. Rows with a null `conv_id` are one
@@ -88,32 +88,22 @@ def format_conversations(
     """
     role, text = (F.coalesce(text_of(name), F.lit("")) for name in ("role", "text"))
     message = F.struct(nulls_last("turn").alias("turn"), role.alias("role"), text.alias("content"))
-    divisible = F.lit(chat_format.compile().divisible)
-    slab = F.floor(F.col("turn") / part_turns)
-    turns = turns.select("conv_id", slab.alias("slab"), message.alias("message"))
+    turns = turns.select("conv_id", message.alias("message"))
+    is_long = F.lit(chat_format.compile().divisible) & (F.col("count") > part_turns)
+    long_ones = broadcast_if_small(store(turns.groupBy("conv_id").count().where(is_long)))
+    short, long = (join_null_safe(turns, long_ones, ["conv_id"], how) for how in ("anti", "semi"))
 
-    conversation = Window.partitionBy("conv_id")
-    before = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("slab"))) - F.col("count")
-    same_part = Window.partitionBy("conv_id", F.floor(F.col("before") / part_turns))
-    long_ones = store(
-        turns.groupBy("conv_id", "slab")
-        .count()
-        .withColumns({"total": F.sum("count").over(conversation), "before": before})
-        .where(divisible & (F.col("total") > part_turns))
-        .select("conv_id", "slab", "total", F.min("before").over(same_part).alias("before"))
-    )
-    parts = (
-        join_null_safe(turns, broadcast_if_small(long_ones), ["conv_id", "slab"], "left")
-        .groupBy("conv_id", "before", "total")
-        .agg(F.sort_array(F.collect_list("message")).alias("messages"))
-        .select("conv_id", "before", "total", "messages.role", "messages.content")
-    )
-    return map_batches(
-        parts,
-        partial(_render, chat_format),
-        f"conv_id {_key_type(turns)}, turns_before long, is_whole boolean, text string,"
-        " loss_spans array<struct<start: long, end: long>>",
-    )
+    def rendered(parts: DataFrame, is_whole: bool) -> DataFrame:
+        return map_batches(
+            parts.select("conv_id", "before", "after", "messages.role", "messages.content"),
+            partial(_render, chat_format),
+            f"conv_id {_key_type(turns)}, turns_before long, text string,"
+            " loss_spans array<struct<start: long, end: long>>",
+        ).withColumn("is_whole", F.lit(is_whole))
+
+    whole = short.groupBy("conv_id").agg(_messages())
+    whole = whole.withColumns({"before": F.lit(0), "after": F.lit(0)})
+    return rendered(whole, True).union(rendered(_in_parts(long, part_turns), False))
 
 
 def read_instruct(text: str) -> list[tuple[str, str]]:
@@ -134,7 +124,6 @@ def read_back_digests(formatted: DataFrame) -> DataFrame:
     covers the `loss_chars` of unescaped text under the mask. SHA-256 cannot be split, so the parts
     of a long conversation stream through one task in order, one at a time.
     """
-    formatted = store(formatted)
     in_parts = formatted.where(~F.col("is_whole")).repartition(task_count(formatted), "conv_id")
     return map_batches(
         formatted.where("is_whole").union(in_parts.sortWithinPartitions("conv_id", "turns_before")),
@@ -144,6 +133,25 @@ def read_back_digests(formatted: DataFrame) -> DataFrame:
     )
 
 
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Cut conversations by a distributed sort, which also splits rows that share a turn number."""
+    position = F.col("position")
+    numbered = turns.orderBy("conv_id", "message")
+    numbered = store(numbered.withColumn("position", F.monotonically_increasing_id()))
+    parts = numbered.groupBy("conv_id", (position - position % part_turns).alias("part"))
+
+    conversation = Window.partitionBy("conv_id")
+    through = F.sum("count").over(conversation.orderBy("part"))
+    places = parts.count().withColumns(
+        {"before": through - F.col("count"), "after": F.sum("count").over(conversation) - through}
+    )
+    return join_null_safe(parts.agg(_messages()), places, ["conv_id", "part"])
+
+
+def _messages() -> Column:
+    return F.sort_array(F.collect_list("message")).alias("messages")
+
+
 def _key_type(rows: DataFrame) -> str:
     return rows.schema["conv_id"].dataType.simpleString()
 
@@ -167,10 +175,8 @@ def _render(chat_format: ChatFormat, batches: Iterator[pa.RecordBatch]) -> Itera
             {"role": chat_format.escape(role), "content": chat_format.escape(content)}
             for role, content in zip(part["role"], part["content"])
         ]
-        before = part["before"] or 0
-        after = (part["total"] or len(messages)) - before - len(messages)
-        out = template.render(messages, before, after)
-        return part["conv_id"], before, before == after == 0, "".join(out.parts), out.spans
+        out = template.render(messages, part["before"], part["after"])
+        return part["conv_id"], part["before"], "".join(out.parts), out.spans
 
     return _as_columns(map(rendered, _rows(batches)))
 
