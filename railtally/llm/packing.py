@@ -6,6 +6,7 @@ most pieces find one that they fill exactly.
 """
 
 import math
+import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -26,6 +27,7 @@ from railtally.sources.scratch import store, unique_name
 SHARD_PIECES = 60_000
 _ID = np.dtype("<u4")
 _CACHED_WORDS = 600_000
+_LONGEST_CACHED = 48
 _ENCODED_AT_ONCE = 100_000
 
 
@@ -152,6 +154,8 @@ class _Encoder:
     """A tokenizer that encodes each word only once, if it is one that drops white space."""
 
     def __init__(self, definition: str):
+        # Spark has a task for every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -178,7 +182,11 @@ class _Encoder:
         spellings = words.spellings()
         new = [word for word in spellings if word not in self.known]
         self.known.update(zip(new, self._each([word.decode() for word in new])))
-        return words.replace(pa.array(map(self.known.get, spellings), pa.large_binary()), _ID)
+        ids = pa.array(map(self.known.get, spellings), pa.large_binary())
+        for word in new:
+            if len(word) > _LONGEST_CACHED:
+                del self.known[word]
+        return words.replace(ids, _ID)
 
 
 @lru_cache(maxsize=1)
