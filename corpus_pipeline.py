@@ -13,8 +13,7 @@ from railtally.llm.text_duplicates import drop_near_duplicates
 from railtally.llm.toxicity import fit_toxicity, score_toxicity
 from railtally.sources.scratch import store, unique_name
 
-# Low enough that a document written in two languages, half and half, stays.
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LANGUAGE_SCORE = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,13 +27,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in no main language of those in `lang`.
+    """Drop texts that are null, have no letter, or are not mainly in one language of `lang`.
 
-    A row with a null `lang` is judged like any other; if all are null, no language is known.
+    A row with a null `lang` is judged like any other. With no language to learn, all rows stay.
     """
-    found = unique_name()
+    model, found = fit_languages(docs), unique_name()
+    if not model.languages:
+        return docs
     main, score = F.col(found)["main"], F.col(found)["score"]
-    identified = identify_languages(docs, fit_languages(docs), into=found)
+    identified = identify_languages(docs, model, into=found)
     return identified.where((main != UNDETERMINED) & (score >= LEAST_LANGUAGE_SCORE)).drop(found)
 
 
