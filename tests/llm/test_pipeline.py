@@ -47,7 +47,7 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)]])
-def test_a_corpus_without_text_gives_no_sequences(spark, tmp_path, rows):
+def test_a_corpus_with_nothing_to_learn_from_is_packed_as_it_is(spark, tmp_path, rows):
     folder = data_folder(spark, tmp_path, table(spark, DOCUMENTS, rows), [])
     packed = corpus_pipeline.run(spark, folder)
-    assert packed.isEmpty() and "sequence_id" in packed.columns
+    assert packed.select("length", "offset").collect() == [(1, 0)] * len(rows)
