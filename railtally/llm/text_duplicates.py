@@ -6,7 +6,7 @@ matter, so candidates that are already connected are never compared:
 1. Every node tries the pivot of one of its buckets, the one that its signature is closest to.
    That joins a crowd of near copies at one comparison each.
 2. Buckets that still hold several groups are swept in tiles. Signatures are compared across
-   groups, and a node visits each block of another group in which it has a plausible partner.
+   groups, and a node visits each block of texts in which it has a plausible partner.
 
 No bucket or group is ever gathered in one task, and no list of all its pairs is made.
 """
@@ -24,13 +24,21 @@ from railtally.functions.columns import nulls_last
 from railtally.llm import ragged
 from railtally.llm.components import components, with_component
 from railtally.llm.minhash import MinHash
-from railtally.llm.tasks import Columns, arrays, map_groups, text_of, value_slices, with_computed
+from railtally.llm.tasks import (
+    ROW_BYTES,
+    Columns,
+    arrays,
+    map_groups,
+    text_of,
+    value_slices,
+    with_computed,
+)
 from railtally.llm.tiles import block_count, every_block, own_block
 from railtally.operators.joins import broadcast_if_small, join_null_safe, join_splittable
 from railtally.sources.scratch import store, unique_name
 
 TILE_SIGNATURES = 1024
-TILE_SHINGLES = 200_000
+TILE_BYTES = 1 << 20
 # Pivots are tried again while a sweep would compare each bucket member with more than so many.
 _SWEEP_COMPARISONS = 500
 
@@ -99,28 +107,25 @@ def _members(docs: DataFrame, key: str, text: str, minhash: MinHash) -> DataFram
         partial(_sketch, minhash),
         "n_shingles long, signature binary, buckets array<long>",
     )
-    rows = store(sketched.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    details = {"row": F.monotonically_increasing_id(), "bytes": F.octet_length("text") + ROW_BYTES}
+    rows = store(sketched.withColumns(details).drop("text"))
     originals = store(
         rows.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("row").alias("node"))
     )
-    nodes = rows.withColumnRenamed("row", "node").join(
-        broadcast_if_small(originals.select("node")), "node", "left_semi"
+    nodes = rows.withColumnRenamed("row", "node")
+    placed = nodes.join(broadcast_if_small(originals.select("node")), "node", "left_semi").select(
+        "node", F.explode("buckets").alias("bucket")
     )
-
-    placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     crowded = placed.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
     shared = store(join_splittable(placed, crowded, ["bucket"], "left_semi"))
-    candidates = store(
-        rows.select(F.col("row").alias("node"), "digest", "n_shingles", "signature").join(
-            shared.select("node").distinct(), "node", "left_semi"
-        )
-    )
+    candidates = nodes.join(shared.select("node").distinct(), "node", "left_semi")
+    candidates = store(candidates.select("node", "digest", "bytes", "signature"))
     # The corpus is read for the second and last time here.
     wanted = broadcast_if_small(candidates.select("digest", "node"))
     texts = store(docs.join(wanted, "digest").select("node", "text").distinct())
 
     labels = _link(shared, candidates.drop("digest"), texts, minhash)
-    members = rows.join(broadcast_if_small(originals), "digest", "left").select(
+    members = rows.join(originals, "digest", "left").select(
         "key", "digest", "n_shingles", F.coalesce("node", "row").alias("node")
     )
     return with_component(members, broadcast_if_small(labels)).drop("node")
@@ -145,7 +150,7 @@ def _link(shared: DataFrame, sketches: DataFrame, texts: DataFrame, minhash: Min
         if left <= _SWEEP_COMPARISONS * size or left > comparisons / 2:
             break
         comparisons = left
-    seats = _seats_of_sweep(members, sketches, labels, minhash)
+    seats = _seats_of_sweep(members, sketches, minhash)
     return components(labels.union(_confirm(seats, texts, minhash)))
 
 
@@ -190,22 +195,31 @@ def _seats_at_pivots(
     both = F.concat("signature", "pivot_signature")
     visits = store(
         with_computed(offers, both, estimate, "estimate double")
-        .groupBy("node", "n_shingles")
+        .groupBy("node", "bytes")
         .agg(F.max(F.struct("estimate", "block")).alias("best"))
         .where(F.col("best.estimate") >= minhash.least_plausible)
-        .select("node", "n_shingles", "best.block")
+        .select("node", "bytes", "best.block")
     )
-    return _seats(visits, visits.select(F.col("block").alias("node"), "block").distinct())
+    # A pivot is a block by itself, and so cheap to repeat that its sittings can be small.
+    hosts = visits.select("block", "block", "block").toDF("node", "block", "component").distinct()
+    return _seats(visits, hosts, TILE_BYTES // 8)
 
 
-def _seats_of_sweep(
-    members: DataFrame, sketches: DataFrame, labels: DataFrame, minhash: MinHash
-) -> DataFrame:
-    """Seat each node with every block of a larger component that has a plausible partner for it."""
-    nodes = with_component(sketches, broadcast_if_small(labels))
-    weights = nodes.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
-    block = F.xxhash64("component", own_block("node", block_count("weight", TILE_SHINGLES)))
-    nodes = store(join_splittable(nodes, weights, ["component"]).withColumn("block", block))
+def _seats_of_sweep(members: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
+    """Seat each node with every block that has a plausible partner for it in a larger component.
+
+    A block holds nodes with the same largest bucket. So where thousands of texts share a long
+    passage and yet miss the threshold, each travels once per block and not once per partner.
+    """
+    home = F.max_by("bucket", F.struct("size", "bucket")).alias("home")
+    nodes = store(members.groupBy("node", "component").agg(home).join(sketches, "node"))
+    weights = nodes.groupBy("component").agg(F.count("*").alias("weight"))
+    homes = nodes.groupBy("home").agg(block_count(F.sum("bytes"), TILE_BYTES).alias("blocks"))
+    nodes = store(
+        join_splittable(join_splittable(nodes, weights, ["component"]), homes, ["home"])
+        .withColumn("block", F.xxhash64("home", own_block("node", F.col("blocks"))))
+        .drop("home", "blocks")
+    )
 
     # A tile has one block of a bucket's outsiders on one side, one of all its members on the other.
     members = members.drop("component").join(broadcast_if_small(nodes), "node")
@@ -221,24 +235,24 @@ def _seats_of_sweep(
         outsiders.union(everyone).toDF(*tile, "is_outsider", *nodes.columns),
         tile,
         partial(_plausible_visits, minhash),
-        "node long, n_shingles long, block long",
+        "node long, bytes long, block long",
         order=["is_outsider"],
     )
-    return _seats(store(visits.distinct()), nodes.select("node", "block"))
+    return _seats(store(visits.distinct()), nodes.select("node", "block", "component"), TILE_BYTES)
 
 
-def _seats(visits: DataFrame, hosts: DataFrame) -> DataFrame:
+def _seats(visits: DataFrame, hosts: DataFrame, sitting_bytes: int) -> DataFrame:
     """Deal the visitors of each block into sittings of bounded size. Its hosts attend them all."""
     sittings = visits.groupBy("block").agg(
-        block_count(F.sum("n_shingles"), TILE_SHINGLES).alias("sittings")
+        F.least(block_count(F.sum("bytes"), sitting_bytes), F.count("*")).alias("sittings")
     )
     visiting = join_splittable(visits, sittings, ["block"]).select(
-        "node", "block", own_block("node", F.col("sittings")), F.lit(False)
+        "node", "block", own_block("node", F.col("sittings")), F.lit(False), F.lit(0)
     )
     hosting = join_splittable(hosts, sittings, ["block"]).select(
-        "node", "block", every_block(F.col("sittings")), F.lit(True)
+        "node", "block", every_block(F.col("sittings")), F.lit(True), "component"
     )
-    return store(visiting.union(hosting).toDF("node", "block", "sitting", "is_host"))
+    return store(visiting.union(hosting).toDF("node", "block", "sitting", "is_host", "component"))
 
 
 def _confirm(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -265,9 +279,9 @@ def _unpacked(signatures: pa.Array) -> np.ndarray:
 def _plausible_visits(
     minhash: MinHash, tiles: pa.RecordBatch, bounds: np.ndarray
 ) -> Iterator[Columns]:
-    """Compare each outsider's signature with the members of its tile. The lighter side visits."""
-    names = ("node", "n_shingles", "block", "component", "weight", "is_outsider")
-    node, n_shingles, block, component, weight, is_outsider = arrays(tiles, *names)
+    """Compare each outsider's signature with the members of its tile. The smaller group visits."""
+    names = ("node", "bytes", "block", "component", "weight", "is_outsider")
+    node, size, block, component, weight, is_outsider = arrays(tiles, *names)
     signatures = _unpacked(tiles["signature"])
     blocks, block_number = np.unique(block, return_inverse=True)
     standing = np.argsort(np.lexsort((component, weight)))
@@ -283,14 +297,14 @@ def _plausible_visits(
         visitor, host = np.where(standing[pairs[0]] < standing[pairs[1]], pairs, pairs[::-1])
         visits = np.unique(visitor * len(blocks) + block_number[host])
         visitor, visited = divmod(visits, len(blocks))
-        yield node[visitor], n_shingles[visitor], blocks[visited]
+        yield node[visitor], size[visitor], blocks[visited]
 
 
 def _confirmed_links(
     minhash: MinHash, seats: pa.RecordBatch, bounds: np.ndarray
 ) -> Iterator[Columns]:
-    """Link each visitor to one similar host of its sitting. The hosts are connected already."""
-    node, is_host = arrays(seats, "node", "is_host")
+    """Link each visitor to one similar host from each component in its sitting."""
+    node, is_host, component = arrays(seats, "node", "is_host", "component")
     sets = []
     for part in value_slices(seats["text"]):
         shingles, set_bounds = minhash.shingle_sets(seats["text"][part])
@@ -307,8 +321,9 @@ def _confirmed_links(
             has = np.zeros(len(known), np.int32)
             has[place[known[place] == sets[visitor]]] = 1
             common = np.add.reduceat(has[codes], host_starts, dtype=np.int32)
-            similar = common / (sizes + len(sets[visitor]) - common) >= minhash.threshold
-            if similar.any():
-                visitors.append(visitor)
-                hosts.append(first_host + similar.argmax())
+            jaccard = common / (sizes + len(sets[visitor]) - common)
+            similar = first_host + np.flatnonzero(jaccard >= minhash.threshold)
+            linked = dict(zip(component[similar].tolist(), similar.tolist()))
+            visitors += [visitor] * len(linked)
+            hosts += linked.values()
     yield node[visitors], node[hosts]

@@ -68,7 +68,7 @@ def test_impossible_sketches_are_refused():
 
 def test_groups_equal_brute_force_even_in_tiny_tiles(spark, monkeypatch):
     monkeypatch.setattr(text_duplicates, "TILE_SIGNATURES", 16)
-    monkeypatch.setattr(text_duplicates, "TILE_SHINGLES", 2_000)
+    monkeypatch.setattr(text_duplicates, "TILE_BYTES", 20_000)
     monkeypatch.setattr(text_duplicates, "_SWEEP_COMPARISONS", 0)
     base, chain, edge = (invented_words(seed, count) for seed, count in enumerate([200, 400, 44]))
     texts = [
