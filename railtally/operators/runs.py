@@ -13,6 +13,8 @@ from railtally.functions.columns import ColumnOrName, length_of, present
 from railtally.functions.events import event_list, is_arrival, is_departure
 from railtally.functions.keys import RUN_KEY, version_rank
 
+HARMLESS_COPIES = 20
+
 
 def current_runs(runs: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The key and `columns` (by default all) of each fully keyed run's highest version.
@@ -31,12 +33,19 @@ def current_runs(runs: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 
 def fold_copies(runs: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """One row per run key and version, with `columns` and the number of `copies` it stands for."""
+    """The key, version and `columns` of the runs, and the number of `copies` each row stands for.
+
+    The key columns are looked at first. Unless some run has so many copies that they could crowd
+    a later task, each copy stays a row of its own, and nothing is shuffled.
+    """
+    identity = [*RUN_KEY, "version"]
+    if runs.groupBy(*identity).count().where(F.col("count") > HARMLESS_COPIES).isEmpty():
+        return runs.select(*identity, F.lit(1).cast("long").alias("copies"), *columns)
     return (
-        runs.select(*RUN_KEY, "version", F.struct(*columns).alias("run"))
-        .groupBy(*RUN_KEY, "version")
+        runs.select(*identity, F.struct(*columns).alias("run"))
+        .groupBy(*identity)
         .agg(F.any_value("run").alias("run"), F.count("*").alias("copies"))
-        .select(*RUN_KEY, "version", "copies", "run.*")
+        .select(*identity, "copies", "run.*")
     )
 
 
