@@ -34,7 +34,9 @@ RUN_WITH_SEATING = run_with(_SEATING, _PLATFORM)
 MIGRATIONS = (RUN, RUN_WITH_SEATING, run_with({**_SEATING, "trainType": IntegerType()}, _PLATFORM))
 
 RECORDED_ENDPOINT = "https://timetables.example/feeds/{feed}/trains/"
-REPLAYING = service.Client(transport=service.from_recording, attempts=1, fail_on_error=False)
+REPLAYING = service.Client(
+    transport=service.from_recording, attempts=1, fail_on_error=False, requests_per_task=5_000
+)
 
 
 def _staged_lake(spark: SparkSession, data_dir: str) -> Lake:

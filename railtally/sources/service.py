@@ -21,7 +21,6 @@ from railtally.sources.days import DayRange
 from railtally.sources.responses import FEED_DAY, HTTP_OK, latest_responses
 from railtally.sources.scratch import materialize, ship_library
 
-REQUESTS_PER_TASK = 100
 _PASSING_FAULTS = (None, 408, 429, 500, 502, 503, 504)
 
 # The status and the body. Both are None if the service never answered.
@@ -62,6 +61,7 @@ class Client:
     attempts: int = 3
     pause_seconds: float = 1
     fail_on_error: bool = True
+    requests_per_task: int = 100
     transport: Callable[["Client", Mapping], Answer] = over_http
 
     def ask(self, request: Mapping) -> Answer:
@@ -105,7 +105,7 @@ def fetch(
     """Send each request once and return the answers in the shape of recorded responses.
 
     The answers are kept in the shared folder, so reading them again does not ask again. A task
-    sends about `REQUESTS_PER_TASK` requests in turn, which is all that a retried task repeats. For
+    sends the client's `requests_per_task` in turn, which is all that a retried task repeats. For
     a service that allows only so many `connections`, that many longer tasks are used instead.
     """
     answer_schema = StructType([column for column in RESPONSE if column.name != "fetch_id"])
@@ -119,7 +119,7 @@ def fetch(
                 yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
     ship_library(requests.sparkSession)
-    tasks = connections or max(1, math.ceil(requests.count() / REQUESTS_PER_TASK))
+    tasks = connections or max(1, math.ceil(requests.count() / client.requests_per_task))
     answers = (
         requests.repartition(tasks)
         .mapInArrow(send_all, answer_schema)
