@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,8 @@ from railtally.sources.scratch import store
 
 log = logging.getLogger(__name__)
 
-EXHAUSTIVE = 0
+# The budget at which every row is a candidate.
+EXHAUSTIVE = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -41,47 +42,69 @@ class Search:
 
 
 class Forest:
-    """The trees of one shard, laid end to end in one sorted array."""
-
-    def __init__(self, rows: np.ndarray, trees: int):
-        # One more coordinate brings all rows to the same length, after which the largest inner
-        # product is the smallest angle (Neyshabur and Srebro, 2015).
-        rows = rows / np.abs(rows).max()
-        squares = np.einsum("ij,ij->i", rows, rows)
-        self.trees = trees
-        strings = self._strings(rows, np.sqrt(squares.max() - squares)).T
+    """One shard's vectors, and its trees laid end to end in one sorted array."""
+
+    def __init__(self, vectors: np.ndarray, trees: int):
+        self.vectors, self.trees = vectors, trees
+        self.rough = (vectors / np.abs(vectors).max()).astype(np.float32)
+        self.rough /= np.linalg.norm(self.rough, axis=1).max()
+        # One more coordinate brings all rows to length 1, after which the largest inner product
+        # is the smallest angle (Neyshabur and Srebro, 2015).
+        shortfall = 1 - np.einsum("ij,ij->i", self.rough, self.rough)
+        strings = self._strings(self.rough, np.sqrt(shortfall.clip(0)))
         order = np.argsort(strings, axis=1)
         self.rows = order.ravel().astype(np.int32)
         self.strings = np.take_along_axis(strings, order, axis=1).ravel()
 
-    def _strings(self, rows: np.ndarray, extra: np.ndarray) -> np.ndarray:
-        strings = hash_strings(np.column_stack([rows, extra]), range(self.trees))
-        return strings | np.arange(self.trees) << HASH_BITS
-
     def descend(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The string of each query in each tree, and the longest prefix that a row shares."""
+        """By tree and query, the query's string and the longest prefix that a row shares."""
         strings = self._strings(unit_rows(queries), np.zeros(len(queries)))
         after = np.searchsorted(self.strings, strings)
         beside = (self.strings.take(place, mode="clip") for place in (after - 1, after))
         mismatch = np.minimum(*(neighbour ^ strings for neighbour in beside))
-        return strings, HASH_BITS - np.frexp(mismatch)[1]
+        return strings, HASH_BITS - np.frexp(mismatch)[1].astype(np.int64)
 
     def ascend(
-        self, strings: np.ndarray, depth: np.ndarray, budget: int, least: int
-    ) -> Iterator[np.ndarray]:
-        """Each query's candidates, at the deepest level with `budget` hits on `least` rows."""
-        low, high = np.zeros_like(strings), np.zeros_like(strings)
-        wanting = np.ones(len(strings), bool)
-        for level in range(depth.max(), -1, -1):
-            climbing = wanting[:, None] & (depth >= level)
-            free_bits = (1 << (HASH_BITS - level)) - 1
-            low[climbing] = np.searchsorted(self.strings, strings[climbing] & ~free_bits)
-            high[climbing] = np.searchsorted(self.strings, strings[climbing] | free_bits, "right")
-            wanting = ((high - low).sum(axis=1) < budget) | ((high - low).max(axis=1) < least)
-        for starts, stops in zip(low, high):
-            hit = np.zeros(len(self.rows) // self.trees, bool)
-            hit[self.rows[ragged.ranges(starts, stops - starts)]] = True
-            yield np.flatnonzero(hit)
+        self, queries: np.ndarray, budgets: Sequence[int], least: int
+    ) -> Iterator[Iterator[np.ndarray]]:
+        """For each of the rising budgets, the candidates of each query.
+
+        They are its hits at the deepest level with so many, `least` of them in a single tree.
+        """
+        strings, depth = self.descend(queries)
+        level, low, high = depth.max(axis=0) + 1, np.zeros_like(strings), np.zeros_like(strings)
+        for budget in budgets:
+            while True:
+                short = ((high - low).sum(axis=0) < budget) | ((high - low).max(axis=0) < least)
+                if not (short := short & (level > 0)).any():
+                    break
+                level -= short
+                climbing, free_bits = short & (depth >= level), (1 << (HASH_BITS - level)) - 1
+                low[climbing] = self.strings.searchsorted((strings & ~free_bits)[climbing])
+                high[climbing] = self.strings.searchsorted((strings | free_bits)[climbing], "right")
+            yield map(self._rows_within, low.T.copy(), high.T.copy())
+
+    def best(self, candidates: np.ndarray, query: np.ndarray, k: int) -> list[np.ndarray]:
+        """The `k` best candidates and their exact scores, the earlier row first on a tie."""
+        if len(candidates) > k:
+            # Single precision rules out all that trail by more than its rounding could explain.
+            direction = unit_rows(query[None])[0].astype(np.float32)
+            rough = self.rough.take(candidates, axis=0) @ direction
+            slack = 4 * len(query) * np.finfo(np.float32).eps
+            candidates = candidates[rough >= np.partition(rough, -k)[-k] - slack]
+        # Unlike a matrix product, this sums every row in the same order, so equal rows tie exactly.
+        scores = np.einsum("ij,j->i", self.vectors[candidates], query)
+        order = np.argsort(-scores, kind="stable")[:k]
+        return [candidates[order], scores[order]]
+
+    def _strings(self, rows: np.ndarray, extra: np.ndarray) -> np.ndarray:
+        strings = hash_strings(np.column_stack([rows, extra]), range(self.trees))
+        return np.ascontiguousarray((strings | np.arange(self.trees) << HASH_BITS).T)
+
+    def _rows_within(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        hit = np.zeros(len(self.vectors), bool)
+        hit[self.rows[ragged.ranges(starts, stops - starts)]] = True
+        return np.flatnonzero(hit)
 
 
 def nearest_neighbours(
@@ -117,19 +140,19 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
 def _calibrate(rows: DataFrame, queries: DataFrame, k: int, search: Search) -> tuple[int, float]:
     """The least budget, doubling, at which the probes reach the target recall, and that recall.
 
-    Should four hits per row not be enough, the trees ascend to their roots, which is exact.
+    Should four hits per row not be enough, the search is exhaustive.
     """
     doublings = math.ceil(math.log2(max(1, search.shard_rows / k)))
     budgets = [4 * k << doubling for doubling in range(doublings + 1)]
     probes = store(queries.orderBy(F.xxhash64("id")).limit(search.probes))
     # Recall goes by score, since any of several tied rows is as near as another.
-    found = _search(rows, probes, k, [EXHAUSTIVE, *budgets], search).toArrow().to_pandas()
+    found = _search(rows, probes, k, [*budgets, EXHAUSTIVE], search).toArrow().to_pandas()
     exact = found[found.budget == EXHAUSTIVE]
     is_near = found.score >= found.query_id.map(exact.groupby("query_id").score.min())
     for budget, hits in is_near.groupby(found.budget).sum().items():
-        if budget != EXHAUSTIVE and hits >= search.target_recall * len(exact):
+        if hits >= search.target_recall * len(exact):
             return int(budget), hits / len(exact)
-    return np.iinfo(np.int64).max, 1.0
+    return EXHAUSTIVE, 1.0
 
 
 def _search(
@@ -160,34 +183,15 @@ def _search_tiles(
         split = stop - is_query[start:stop].sum()
         if not start < split < stop:
             continue
-        ids, rows = all_ids[start:split], matrix(tiles["vector"][start:split])
+        ids, forest = all_ids[start:split], Forest(matrix(tiles["vector"][start:split]), trees)
         query_ids, queries = all_ids[split:stop], matrix(tiles["vector"][split:stop])
-        forest = Forest(rows, trees)
-        leaves = forest.descend(queries)
+        ascent = forest.ascend(queries, budgets, least=k + 1)
         for budget in budgets:
-            if budget == EXHAUSTIVE:
-                candidates = [np.arange(len(rows))] * len(queries)
-            else:
-                candidates = forest.ascend(*leaves, budget, least=k + 1)
-            nearest, scores = zip(
-                *(
-                    _best(rows, found[ids[found] != query_id], query, k)
-                    for query_id, query, found in zip(query_ids, queries, candidates)
-                )
-            )
-            asked = np.repeat(query_ids, [len(found) for found in nearest])
-            nearest, scores = np.concatenate(nearest), np.concatenate(scores)
+            candidates = repeat(np.arange(len(ids))) if budget == EXHAUSTIVE else next(ascent)
+            found = [
+                forest.best(rows[ids[rows] != query_id], query, k)
+                for query_id, query, rows in zip(query_ids, queries, candidates)
+            ]
+            asked = np.repeat(query_ids, [len(rows) for rows, _ in found])
+            nearest, scores = map(np.concatenate, zip(*found))
             yield np.full(len(asked), budget), asked, ids[nearest], scores
-
-
-def _best(
-    rows: np.ndarray, candidates: np.ndarray, query: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    # Unlike a matrix product, this sums every row in the same order, so equal rows tie exactly.
-    pieces = np.array_split(candidates, 1 + len(candidates) * len(query) // 50_000)
-    scores = np.concatenate([np.einsum("ij,j->i", rows.take(p, axis=0), query) for p in pieces])
-    if len(scores) > k:
-        contenders = scores >= np.partition(scores, -k)[-k]
-        candidates, scores = candidates[contenders], scores[contenders]
-    best = np.argsort(-scores, kind="stable")[:k]
-    return candidates[best], scores[best]

@@ -28,10 +28,11 @@ def recall_of(found, vectors, query_ids, k):
 
 
 def test_trees_descend_to_the_longest_prefix_and_ascend_in_step():
-    forest = Forest(random_vectors(0, 500), trees=4)
-    strings, depth = forest.descend(random_vectors(1, 10))
+    forest, asked = Forest(random_vectors(0, 500), trees=4), random_vectors(1, 10)
+    strings, depth = forest.descend(asked)
+    _, candidates = forest.ascend(asked, [10, 40], least=1)
     rows, sorted_strings = forest.rows.reshape(4, -1), forest.strings.reshape(4, -1)
-    for own, deepest, found in zip(strings, depth, forest.ascend(strings, depth, 40, least=1)):
+    for own, deepest, found in zip(strings.T, depth.T, candidates, strict=True):
         shared = HASH_BITS - np.frexp(sorted_strings ^ own[:, None])[1]
         assert list(deepest) == list(shared.max(axis=1))
         level = max(level for level in range(HASH_BITS) if (shared >= level).sum() >= 40)
