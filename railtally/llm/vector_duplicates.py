@@ -8,8 +8,9 @@ by brute force measures the recall, and calls for more trees if it is too low.
 """
 
 import logging
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -89,8 +90,8 @@ def near_duplicate_vectors(
         .agg(F.min("row").alias("node"), F.count("*").alias("copies"))
     )
     linked, recall = _linked_nodes(nodes.drop("digest"), descent)
-    by_digest = store(nodes.select("digest", "node").join(linked, "node"))
-    members = rows.join(broadcast_if_small(by_digest), "digest", "left").select(
+    by_digest = nodes.select("digest", "node").join(linked, "node")
+    members = rows.join(by_digest, "digest", "left").select(
         "key",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component", "row").alias("component"),
@@ -137,8 +138,10 @@ def _seed(nodes: DataFrame, trees: range, descent: Descent) -> DataFrame:
     def meet_in_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             cuts = np.arange(0, len(batch), descent.leaf_rows)
-            yield from _meet(descent, batch, np.union1d(group_bounds(batch, order[:2]), cuts))
+            yield from _meet(per_tree, batch, np.union1d(group_bounds(batch, order[:2]), cuts))
 
+    # The trees fill a list between them, so besides links each proposes only a share of it.
+    per_tree = replace(descent, neighbours=math.ceil(2 * descent.neighbours / len(trees)))
     order = ["tree", "space", "string", "luck"]
     planted = (
         with_computed(nodes, F.col("vector"), strings, "strings array<long>")
@@ -184,23 +187,24 @@ def _merge(graph: DataFrame | None, proposals: DataFrame, descent: Descent) -> D
         edges = edges.unionByName(
             graph.select("node", F.inline(known)).withColumn("is_new", F.lit(False))
         )
-    # Proposals are reduced per pair first, since a hub hears of the same nodes from many sides.
+    # A hub hears from many sides. Each pair counts once, and each task passes on only its best.
     offered = (
         edges.groupBy("node", "other")
         .agg(F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new"))
         .withColumn("edge", F.struct("cosine", "other", "is_new"))
     )
     is_link = F.col("cosine") >= descent.threshold
+    farthest_link = F.min(F.when(is_link, F.col("edge")))
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "other"))
-    listed = F.when(F.col("place") <= descent.longest_list, F.col("edge"))
     lists = (
         offered.withColumn("place", place)
+        .where(F.col("place") <= descent.longest_list)
         .groupBy("node")
         .agg(
-            F.sort_array(F.collect_list(listed), asc=False).alias("list"),
+            F.sort_array(F.collect_list("edge"), asc=False).alias("list"),
             F.count_if(is_link).alias("links"),
-            F.min(F.when(is_link, F.col("edge"))).alias("bridge"),
         )
+        .join(offered.groupBy("node").agg(farthest_link.alias("bridge")), "node")
     )
     capacity, crowded = _capacity(F.col("links"), descent), F.col("links") >= descent.longest_list
     worst = F.coalesce(F.try_element_at("list.cosine", capacity), F.lit(-np.inf))
@@ -270,10 +274,10 @@ def _count_links(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFr
 def _audit(linked: DataFrame, nodes: DataFrame, descent: Descent) -> float:
     """The mean share of their true links to other vectors that a sample of the nodes has found."""
     sample = nodes.orderBy(F.xxhash64("vector"), "node").limit(descent.probes)
-    probes = linked.join(F.broadcast(sample), "node").toArrow().sort_by("space").combine_chunks()
+    probes = linked.join(F.broadcast(sample), "node").toArrow()
     if not len(probes):
         return 1.0
-    (probes,) = probes.to_batches()
+    (probes,) = probes.sort_by("space").combine_chunks().to_batches()
     shared = nodes.sparkSession.sparkContext.broadcast(probes)
 
     def count_by_brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
