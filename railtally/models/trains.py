@@ -53,13 +53,11 @@ def route_outlines(bronze: DataFrame, longest_code: int = 0) -> DataFrame:
     `route_length` is the size of the lists. `route_ends` stands in for the comma-separated route:
     it is cut down day by day, but begins and ends alike as far as `longest_code` and a comma reach.
     """
-    kept = F.lit(longest_code + 1)
+    kept = f"(.{{{longest_code + 2}}})"
 
     def ends(names: Column) -> Column:
-        text = F.array_join(names, ",")
-        abridged = F.concat(F.left(text, kept), F.right(text, kept))
-        has_station = F.exists(names, lambda name: name.isNotNull())
-        return F.when(F.length(text) > 2 * kept, abridged).when(has_station, text)
+        each_after_a_comma = F.array_join(F.concat(F.array(F.lit("")), names), ",")
+        return F.regexp_replace(each_after_a_comma, rf"(?s)\A{kept}.+{kept}\z", "$1$2")
 
     def outlined(span: Column) -> Column:
         so_far = F.slice("names", 1, span.last_place)
@@ -83,7 +81,7 @@ def route_outlines(bronze: DataFrame, longest_code: int = 0) -> DataFrame:
             "train_category",
             "first.*",
             F.col("last.last_place").cast("int").alias("route_length"),
-            F.concat_ws(",", earlier.ends, "last.ends").alias("route_ends"),
+            F.substr(F.concat_ws("", earlier.ends, "last.ends"), F.lit(2)).alias("route_ends"),
         )
     )
 
