@@ -39,17 +39,9 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_runs(TRAIN_RUNS.read(spark, data_dir))
 
 
-def _slim_silver(
-    spark: SparkSession, data_dir: str, longest_code: int = DEFAULT_CORRIDOR.longest_code
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of both silver tables over all runs, without their lists."""
-    bronze = _bronze(spark, data_dir)
-    return stop_delays(bronze), route_outlines(bronze, longest_code)
-
-
 def _stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gold alone, which is all that the report needs."""
-    gold = corridor_timeliness(*_slim_silver(spark, data_dir))
+    gold = corridor_timeliness(*build.slim_silver(_bronze(spark, data_dir)))
     return Warehouse.scratch(spark).replace(CORRIDOR_TIMELINESS, gold)
 
 
@@ -82,10 +74,11 @@ def build_corridor_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_corridors_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one gold table for every requested corridor and read it back."""
-    corridors = CORRIDORS.read(spark, data_dir)
+    bronze, corridors = _bronze(spark, data_dir), CORRIDORS.read(spark, data_dir)
     code_length = F.greatest(F.length("origin"), F.length("destination"))
     (longest_code,) = corridors.agg(F.zeroifnull(F.max(code_length))).first()
-    timeliness = timeliness_by_corridor(*_slim_silver(spark, data_dir, longest_code), corridors)
+    trains = route_outlines(bronze, longest_code)
+    timeliness = timeliness_by_corridor(stop_delays(bronze), trains, corridors)
     return Warehouse.scratch(spark).replace(ALL_CORRIDORS, timeliness)
 
 
@@ -106,12 +99,14 @@ def timetable_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stops_with_train_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops with their train's category, operator and route length."""
-    return stops_with_trains(*_slim_silver(spark, data_dir))
+    bronze = _bronze(spark, data_dir)
+    return stops_with_trains(stop_delays(bronze), route_outlines(bronze))
 
 
 def corridor_delay_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops of the default corridor's trains, with lateness and earliness apart."""
-    return delay_split(*_slim_silver(spark, data_dir))
+    bronze = _bronze(spark, data_dir)
+    return delay_split(stop_delays(bronze), route_outlines(bronze, DEFAULT_CORRIDOR.longest_code))
 
 
 def adhoc_sql_on_layers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from railtally.models.bronze import keyed_runs, with_run_date
 from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor, corridor_timeliness
-from railtally.models.stops import stop_facts
+from railtally.models.stops import stop_delays, stop_facts
 from railtally.models.tables import (
     BRONZE_RUNS,
     CORRIDOR_TIMELINESS,
@@ -16,11 +16,12 @@ from railtally.models.tables import (
     TRAIN_DIMENSION,
     gold_table,
 )
-from railtally.models.trains import train_dimension
+from railtally.models.trains import route_outlines, train_dimension
 from railtally.operators.frames import literal_frame, union_all
 from railtally.quality.checks import Checks, run_checks, run_checks_and_count
 from railtally.quality.suite import BRONZE_CHECKS, STOP_CHECKS, TRAIN_CHECKS, gold_checks
 from railtally.session import run_together
+from railtally.sources.scratch import materialize
 from railtally.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,6 +48,17 @@ def store_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
     )
 
 
+def slim_silver(
+    bronze: DataFrame, longest_code: int = DEFAULT_CORRIDOR.longest_code
+) -> list[DataFrame]:
+    """All rows of both silver tables, built side by side in scratch space without their lists."""
+    return run_together(
+        bronze.sparkSession,
+        lambda: materialize(stop_delays(bronze)),
+        lambda: materialize(route_outlines(bronze, longest_code)),
+    )
+
+
 def store_gold(warehouse: Warehouse, corridor: Corridor = DEFAULT_CORRIDOR) -> DataFrame:
     stops, trains = warehouse.read(STOP_FACTS), warehouse.read(TRAIN_DIMENSION)
     return warehouse.replace(gold_table(corridor), corridor_timeliness(stops, trains, corridor))

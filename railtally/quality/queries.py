@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.keys import RUN_KEY
 from railtally.models.bronze import keyed_runs
-from railtally.models.corridor import DEFAULT_CORRIDOR, corridor_timeliness
-from railtally.models.stops import stop_delays
-from railtally.models.trains import route_outlines
+from railtally.models.corridor import corridor_timeliness
 from railtally.plans import build
 from railtally.quality import audits, checks, dictionary, feed, live_reports, volumes
 from railtally.quality.suite import BRONZE_CHECKS, TIMETABLE_TYPES
@@ -19,7 +17,6 @@ from railtally.sources.inputs import (
     STOP_REPORTS,
     TRAIN_RUNS,
 )
-from railtally.sources.scratch import store
 from railtally.sources.warehouse import Warehouse
 
 
@@ -104,8 +101,7 @@ def event_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train's row counts from bronze to gold."""
     bronze = keyed_runs(TRAIN_RUNS.read(spark, data_dir))
-    stops = store(stop_delays(bronze).drop("stop_sk"))
-    trains = store(route_outlines(bronze, DEFAULT_CORRIDOR.longest_code))
+    stops, trains = build.slim_silver(bronze)
     return volumes.reconcile_layers(bronze, stops, trains, corridor_timeliness(stops, trains))
 
 
