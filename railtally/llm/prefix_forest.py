@@ -9,7 +9,7 @@ blocks, and only each shard's best few travel on. How many candidates are enough
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise, repeat
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.llm import ragged
-from railtally.llm.tasks import Columns, arrays, map_groups
+from railtally.llm.tasks import Columns, arrays, map_groups, task_count
 from railtally.llm.tiles import block_count, every_block, own_block
 from railtally.llm.vectors import HASH_BITS, hash_strings, is_usable, matrix, unit_rows
 from railtally.sources.scratch import store
@@ -28,15 +28,18 @@ log = logging.getLogger(__name__)
 
 # The budget at which every row is a candidate.
 EXHAUSTIVE = 1 << 62
+_QUERIES_AT_ONCE = 2_048
 
 
 @dataclass(frozen=True)
 class Search:
-    """The shape of the index, and the recall to reach on at most `probes` of the queries."""
+    """The shape of the index, and the recall to reach on at most `probes` of the queries.
+
+    A task holds up to about `tile_rows` rows and as many queries. Lower that for long vectors.
+    """
 
     trees: int = 96
-    shard_rows: int = 16_384
-    block_queries: int = 2_048
+    tile_rows: int = 65_536
     target_recall: float = 0.96
     probes: int = 128
 
@@ -124,6 +127,10 @@ def nearest_neighbours(
     columns are ignored, and without rows or queries the result is empty.
     """
     rows, queries = (_usable(frame, key, vector) for frame in (rows, queries))
+    # Large square tiles shuffle the least, so they shrink only to give every task some work.
+    fair_side = math.isqrt(rows.count() * queries.count() // task_count(rows))
+    side = min(search.tile_rows, max(fair_side, math.ceil(search.tile_rows / 8)))
+    search = replace(search, tile_rows=side)
     budget, recall = _calibrate(rows, queries, k, search)
     log.info("%d hits per query and shard give a recall of %.3f", budget, recall)
     return _search(rows, queries, k, [budget], search).select(
@@ -142,7 +149,7 @@ def _calibrate(rows: DataFrame, queries: DataFrame, k: int, search: Search) -> t
 
     Should four hits per row not be enough, the search is exhaustive.
     """
-    doublings = math.ceil(math.log2(max(1, search.shard_rows / k)))
+    doublings = math.ceil(math.log2(max(1, search.tile_rows / k)))
     budgets = [4 * k << doubling for doubling in range(doublings + 1)]
     probes = store(queries.orderBy(F.xxhash64("id")).limit(search.probes))
     # Recall goes by score, since any of several tied rows is as near as another.
@@ -158,8 +165,8 @@ def _calibrate(rows: DataFrame, queries: DataFrame, k: int, search: Search) -> t
 def _search(
     rows: DataFrame, queries: DataFrame, k: int, budgets: Sequence[int], search: Search
 ) -> DataFrame:
-    shards = block_count(F.lit(max(1, rows.count())), search.shard_rows)
-    blocks = block_count(F.lit(max(1, queries.count())), search.block_queries)
+    shards = block_count(F.lit(max(1, rows.count())), search.tile_rows)
+    blocks = block_count(F.lit(max(1, queries.count())), search.tile_rows)
     indexed = rows.select("*", own_block("id", shards), every_block(blocks), F.lit(False))
     asking = queries.select("*", every_block(shards), own_block("id", blocks), F.lit(True))
     tiles = indexed.union(asking).toDF("id", "vector", "shard", "block", "is_query")
@@ -178,20 +185,28 @@ def _search(
 def _search_tiles(
     k: int, budgets: Sequence[int], trees: int, tiles: pa.RecordBatch, bounds: np.ndarray
 ) -> Iterator[Columns]:
-    all_ids, is_query = arrays(tiles, "id", "is_query")
+    (is_query,) = arrays(tiles, "is_query")
     for start, stop in pairwise(bounds):
         split = stop - is_query[start:stop].sum()
-        if not start < split < stop:
-            continue
-        ids, forest = all_ids[start:split], Forest(matrix(tiles["vector"][start:split]), trees)
-        query_ids, queries = all_ids[split:stop], matrix(tiles["vector"][split:stop])
-        ascent = forest.ascend(queries, budgets, least=k + 1)
-        for budget in budgets:
-            candidates = repeat(np.arange(len(ids))) if budget == EXHAUSTIVE else next(ascent)
-            found = [
-                forest.best(rows[ids[rows] != query_id], query, k)
-                for query_id, query, rows in zip(query_ids, queries, candidates)
-            ]
-            asked = np.repeat(query_ids, [len(rows) for rows, _ in found])
-            nearest, scores = map(np.concatenate, zip(*found))
-            yield np.full(len(asked), budget), asked, ids[nearest], scores
+        if start < split < stop:
+            rows, queries = tiles[start:split], tiles[split:stop]
+            forest = Forest(matrix(rows["vector"]), trees)
+            for first in range(0, len(queries), _QUERIES_AT_ONCE):
+                some = queries.slice(first, _QUERIES_AT_ONCE)
+                yield from _answer(forest, rows["id"].to_numpy(), some, k, budgets)
+
+
+def _answer(
+    forest: Forest, ids: np.ndarray, asking: pa.RecordBatch, k: int, budgets: Sequence[int]
+) -> Iterator[Columns]:
+    query_ids, queries = asking["id"].to_numpy(), matrix(asking["vector"])
+    ascent = forest.ascend(queries, budgets, least=k + 1)
+    for budget in budgets:
+        candidates = repeat(np.arange(len(ids))) if budget == EXHAUSTIVE else next(ascent)
+        found = [
+            forest.best(rows[ids[rows] != query_id], query, k)
+            for query_id, query, rows in zip(query_ids, queries, candidates)
+        ]
+        asked = np.repeat(query_ids, [len(rows) for rows, _ in found])
+        nearest, scores = map(np.concatenate, zip(*found))
+        yield np.full(len(asked), budget), asked, ids[nearest], scores

@@ -43,9 +43,9 @@ def test_shards_and_blocks_reach_the_recall_on_vectors_of_any_norm(spark):
     vectors = random_vectors(0, 1500) * np.linspace(0.2, 3, 1500)[:, None]
     vectors[1000:] = vectors[999]
     rows = table(spark, VECTORS, enumerate(vectors.tolist()))
-    search = Search(trees=32, shard_rows=600, block_queries=25, probes=40)
-    found = nearest_neighbours(rows, rows.where("vec_id % 25 = 0"), 10, search=search)
-    assert recall_of(found, vectors, range(0, 1500, 25), 10) >= 0.9
+    search = Search(trees=32, tile_rows=400, probes=40)
+    found = nearest_neighbours(rows, rows.where("vec_id % 3 = 0"), 10, search=search)
+    assert recall_of(found, vectors, range(0, 1500, 3), 10) >= 0.9
 
 
 def test_ties_odd_vectors_repeated_keys_and_clashing_columns(spark):
