@@ -13,7 +13,8 @@ from railtally.llm.text_duplicates import drop_near_duplicates
 from railtally.llm.toxicity import fit_toxicity, score_toxicity
 from railtally.sources.scratch import store, unique_name
 
-LEAST_LANGUAGE_SCORE = 0.5
+# Just under a half, so that a document written half and half in two languages stays.
+LEAST_LANGUAGE_SCORE = 0.45
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
