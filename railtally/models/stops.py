@@ -1,12 +1,12 @@
 """Silver stop facts: what happened to each run at each station."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import length_of, nulls_last, present
-from railtally.functions.events import is_arrival, is_departure
+from railtally.functions.events import event_list, is_arrival, is_departure
 from railtally.functions.keys import RUN_KEY, stop_key
 from railtally.functions.times import clock_from_micros, required_micros
 from railtally.operators.joins import join_splittable
@@ -40,6 +40,44 @@ def stop_facts(
     return _fold_stops(bronze, keyless, run_columns, ["actualTime", "causes"], details)
 
 
+def stop_facts_of_unique_runs(bronze: DataFrame) -> DataFrame:
+    """`stop_facts` for a table in which every row has a `route_sk` of its own, as a checked one.
+
+    A keyed stop then lies within one row and is folded there. Only runs with keyless events move.
+    """
+
+    def events_at(station: Column) -> Column:
+        return F.filter("events", lambda event: event.stationShortCode == station)
+
+    def greatest(is_kind: Callable[[Column], Column], field: str) -> Column:
+        return F.array_max(F.transform("own", lambda e: F.when(is_kind(e["type"]), e[field])))
+
+    stations = F.array_distinct(F.array_compact("events.stationShortCode"))
+    scheduled = F.get(F.transform("own.scheduledTime", required_micros), 0)
+    keyed = (
+        bronze.select("route_sk", "trainNumber", event_list(*DELAY_FIELDS, "actualTime", "causes"))
+        .withColumn("own", F.explode_outer(F.transform(stations, events_at)))
+        .where(present("own"))
+        .withColumns({"first": F.get("own", 0), "scheduled": clock_from_micros(scheduled)})
+        .select("route_sk", "trainNumber", "own", "scheduled", "first.*")
+        .select(
+            stop_key(),
+            F.col("trainNumber").alias("train_id"),
+            F.col("stationUICCode").alias("station_id"),
+            F.col("stationShortCode").alias("station_name"),
+            greatest(is_arrival, "differenceInMinutes").alias("arrival_lateness"),
+            greatest(is_departure, "differenceInMinutes").alias("departure_lateness"),
+            F.when(is_arrival(), F.col("scheduled")).alias("arrival_schedule"),
+            F.when(is_departure(), F.col("scheduled")).alias("departure_schedule"),
+            greatest(is_arrival, "actualTime").alias("arrival_actual"),
+            greatest(is_departure, "actualTime").alias("departure_actual"),
+            F.flatten(F.array_compact("own.causes")).alias("lateness_causes"),
+        )
+    )
+    lacks_station = F.exists("timeTableRows.stationShortCode", lambda code: code.isNull())
+    return keyed.unionByName(stop_facts(bronze.where(lacks_station)).where(~present("stop_sk")))
+
+
 def stop_delays(bronze: DataFrame, keyless: bool = True) -> DataFrame:
     """The stop facts without actual times and causes. Gold needs no more, and far less is read."""
     return _fold_stops(bronze, keyless)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from railtally.models.bronze import keyed_runs, with_run_date
 from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor, corridor_timeliness
-from railtally.models.stops import stop_delays, stop_facts
+from railtally.models.stops import stop_delays, stop_facts, stop_facts_of_unique_runs
 from railtally.models.tables import (
     BRONZE_RUNS,
     CORRIDOR_TIMELINESS,
@@ -133,12 +133,15 @@ def build_checked(
         outcomes[table] = inspect(stored, declared[table])
         return not outcomes[table].failed_checks
 
+    def store_unique_stops() -> DataFrame:
+        return warehouse.replace(STOP_FACTS, stop_facts_of_unique_runs(bronze))
+
     bronze = store_bronze(warehouse, runs, by_day)
     if passes(BRONZE_RUNS, bronze):
         silver_passes = run_together(
             warehouse.spark,
             lambda: passes(TRAIN_DIMENSION, store_trains(warehouse, bronze)),
-            lambda: passes(STOP_FACTS, store_stops(warehouse, bronze)),
+            lambda: passes(STOP_FACTS, store_unique_stops()),
         )
         if all(silver_passes):
             passes(CORRIDOR_TIMELINESS, store_gold(warehouse, corridor))

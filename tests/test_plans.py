@@ -8,7 +8,7 @@ from railtally.catalogue import all_queries
 from railtally.functions.events import final_delay
 from railtally.models.bronze import keyed_runs
 from railtally.models.corridor import corridor_timeliness
-from railtally.models.stops import stop_facts
+from railtally.models.stops import stop_facts, stop_facts_of_unique_runs
 from railtally.models.tables import BRONZE_RUNS, STOP_FACTS, TRAIN_DIMENSION
 from railtally.models.trains import route_outlines, train_dimension
 from railtally.operators.runs import current_runs
@@ -16,8 +16,9 @@ from railtally.plans.build import store_bronze, store_silver
 from railtally.schemas import EVENT
 from railtally.sources.inputs import TRAIN_RUNS
 from railtally.sources.partitions import within
+from railtally.sources.scratch import store
 from tests.builders import frame
-from tests.compare import assert_rows, plan_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.worked_example import GOLD, worked_runs
 
 LAZY_QUERIES = [
@@ -82,6 +83,15 @@ def test_outlines_bring_no_station_list_to_a_trains_task(runs):
     assert "ends#" in shuffled and not re.search("(stops|ids|names)#", shuffled)
 
 
+def test_unique_runs_give_the_same_stops_and_shuffle_only_keyless_events(spark, unruly_data):
+    bronze = keyed_runs(TRAIN_RUNS.read(spark, unruly_data)).dropna(subset="route_sk")
+    unique = store(bronze.dropDuplicates(["route_sk"]))
+    stops = stop_facts_of_unique_runs(unique)
+    keyed_branch = [line for line in plan_of(stops).splitlines() if line.lstrip().startswith(":")]
+    assert "Generate" in str(keyed_branch) and "Exchange" not in str(keyed_branch)
+    assert rows_of(stops) == rows_of(stop_facts(unique))
+
+
 def test_keyless_events_can_be_dropped_before_their_causes_are_collected(runs):
     plan = plan_of(stop_facts(keyed_runs(runs), keyless=False))
     assert re.search(r"isnotnull\(event#\d+.stationShortCode\).*partial_collect_list", plan, re.S)
