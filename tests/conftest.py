@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from railtally.catalogue import all_queries
 from railtally.session import build_session, local_settings
 from railtally.sources.lake import Lake
 from railtally.sources.scratch import unique_name
@@ -46,6 +47,16 @@ def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Run a ready-made query, by name, on the given runs and other tables."""
+
+    def query(name, runs, **tables):
+        return all_queries()[name](spark, write_tables(tmp_path, {"train_runs": runs, **tables}))
+
+    return query
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, unique_name(), str(tmp_path / "warehouse"))

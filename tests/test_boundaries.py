@@ -4,8 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from railtally.catalogue import all_queries
-from tests.builders import DAY, run, write_tables
+from tests.builders import DAY, changed, run
 from tests.compare import assert_rows
 
 MAY_DAY = date.fromisoformat(DAY)
@@ -14,22 +13,6 @@ CORRIDOR = (
 )
 
 
-@pytest.fixture
-def ask(spark, tmp_path):
-    def query(name, runs, **tables):
-        return all_queries()[name](spark, write_tables(tmp_path, {"train_runs": runs, **tables}))
-
-    return query
-
-
-def changed(row, **fields_by_position):
-    """A run with fields of its events set, as in `type={0: None}`."""
-    for name, values in fields_by_position.items():
-        for position, value in values.items():
-            row["timeTableRows"][position][name] = value
-    return row
-
-
 @pytest.mark.parametrize(
     "name",
     [
