@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -159,7 +160,7 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        self.known = self._encoded(pa.array([], pa.large_binary()))
         probe = " It's  12 .\n\nTwo\twords ,\r\n"
         self.word_by_word = b"".join(self._each(probe.split())) == b"".join(self._each([probe]))
 
@@ -175,18 +176,20 @@ class _Encoder:
         if not self.word_by_word:
             encoded = self._each([text or "" for text in texts.to_pylist()])
             return ragged.from_binary(pa.array(encoded, pa.large_binary()), _ID)
-        # Frequent words are met early, so the latest entries are the cheapest to lose.
-        while len(self.known) > _CACHED_WORDS:
-            self.known.popitem()
         words = spaced_words(texts)
-        spellings = words.spellings()
-        new = [word for word in spellings if word not in self.known]
-        self.known.update(zip(new, self._each([word.decode() for word in new])))
-        ids = pa.array(map(self.known.get, spellings), pa.large_binary())
-        for word in new:
-            if len(word) > _LONGEST_CACHED:
-                del self.known[word]
-        return words.replace(ids, _ID)
+        familiar = self.known.filter(pc.is_in(self.known["word"], words.distinct))
+        is_new = pc.invert(pc.is_in(words.distinct, familiar["word"]))
+        new = self._encoded(words.distinct.filter(is_new))
+        # Frequent words are met early, so a full cache loses little by taking no more.
+        if room := _CACHED_WORDS - len(self.known):
+            short = new.filter(pc.less_equal(pc.binary_length(new["word"]), _LONGEST_CACHED))
+            self.known = pa.concat_batches([self.known, short[:room]])
+        used = pa.concat_batches([familiar, new])
+        return words.replace(used["ids"].take(pc.index_in(words.distinct, used["word"])), _ID)
+
+    def _encoded(self, words: pa.Array) -> pa.RecordBatch:
+        ids = self._each(words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+        return pa.record_batch({"word": words, "ids": pa.array(ids, pa.large_binary())})
 
 
 @lru_cache(maxsize=1)

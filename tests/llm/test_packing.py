@@ -6,12 +6,13 @@ from collections import Counter
 from itertools import accumulate, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from railtally.llm import queries
+from railtally.llm import packing, queries
 from railtally.llm.packing import pack, sequences, sum_of_squares, token_pieces
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, invented_words, table, tokenizer_file
@@ -93,3 +94,15 @@ def test_the_sample_is_packed_whole_and_tightly(spark, sample_data):
     assert sorted(row[:5] for row in packed) == sorted(expected)
     fewest = math.ceil(sum(row.length for row in packed) / 4096)
     assert count_sound_sequences(packed, 4096) <= fewest + 2
+
+
+@pytest.mark.parametrize("cached_words", [0, 5, 1000])
+def test_ids_do_not_depend_on_which_words_are_cached(monkeypatch, cached_words):
+    monkeypatch.setattr(packing, "_CACHED_WORDS", cached_words)
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    encoder = packing._Encoder(tokenizer.to_str())
+    for texts in ([None, ""], ODD_TEXTS[:5], ODD_TEXTS, ODD_TEXTS[::-1]):
+        ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+        expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
+        assert len(encoder.known) <= cached_words
