@@ -16,6 +16,9 @@ from railtally.sources.scratch import ship_library, unique_name
 SLICE_BYTES = 3 << 20
 # What a row counts for besides its content, so that a budget in bytes bounds the rows as well.
 ROW_BYTES = 200
+# A batch is held both beside the JVM's heap and in Python, where Spark accounts for neither.
+BATCH_BYTES = 8 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -49,8 +52,8 @@ def with_computed(
 
     @F.arrow_udf(fields)
     def computed(values: pa.Array) -> pa.Array:
-        parts = [_batch(compute(values[part]), layout) for part in value_slices(values)]
-        return pa.concat_batches(parts).to_struct_array()
+        results = (compute(values[part]) for part in value_slices(values))
+        return pa.concat_batches(list(_batches(results, layout))).to_struct_array()
 
     result = unique_name()
     added = {name: F.col(result)[name] for name in fields.names}
@@ -62,7 +65,7 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns in the order of `schema`."""
     fields, layout = _prepare(rows, schema)
-    return rows.mapInArrow(lambda batches: (_batch(c, layout) for c in compute(batches)), fields)
+    return rows.mapInArrow(lambda batches: _batches(compute(batches), layout), fields)
 
 
 def map_groups(
@@ -104,20 +107,33 @@ def _whole_groups(
 ) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in batches:
-        batch = pa.concat_batches([*unfinished, batch])
         last_start = group_bounds(batch, keys)[-2]
-        if last_start:
-            yield batch[:last_start]
-        unfinished = [batch[last_start:]]
-    yield from unfinished
+        if last_start or (unfinished and unfinished[0].select(keys)[:1] != batch.select(keys)[:1]):
+            finished, unfinished = pa.concat_batches([*unfinished, batch[:last_start]]), []
+            yield finished
+        unfinished.append(batch[last_start:])
+    if unfinished:
+        finished, unfinished = pa.concat_batches(unfinished), []
+        yield finished
 
 
 def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
-    ship_library(rows.sparkSession)
+    """Ready the session for Python tasks. A batch size that the user has set is left alone."""
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     return fields, to_arrow_schema(fields)
 
 
+def _batches(results: Iterable[Columns], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for columns in results:
+        yield _batch(columns, layout)
+        # Workers are reused, and would otherwise each keep the most that they ever needed.
+        pa.default_memory_pool().release_unused()
+
+
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     typed = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
