@@ -3,8 +3,9 @@
 Each distinct vector keeps a list of its nearest known neighbours. The lists are seeded from random
 projection trees, and refined by introducing each node's neighbours to one another. A list that is
 full of links may hide more, so it doubles. Where the longest list is full too, the node is in a
-crowd, and the links of its group are counted exactly in tiles without ever being listed. An audit
-by brute force measures the recall, and calls for more trees if it is too low.
+crowd. Its group is then completed by an exact search of all nodes within reach, and the group's
+links are counted exactly in tiles without ever being listed. An audit by brute force measures the
+recall, and calls for more trees if it is too low.
 """
 
 import logging
@@ -37,6 +38,8 @@ from railtally.sources.scratch import store
 log = logging.getLogger(__name__)
 
 _EDGES = "node long, other long, cosine double"
+# In radians, well above the rounding error of an arc cosine, so that no link is pruned by it.
+_ANGLE_SLACK = 1e-5
 
 
 @dataclass(frozen=True)
@@ -179,7 +182,7 @@ def _merge(graph: DataFrame | None, proposals: DataFrame, descent: Descent) -> D
     """Give each node the best `list` of its old and proposed neighbours, nearest first.
 
     A newcomer has to beat the node's `bar`. A `crowded` node takes no more, but remembers its
-    farthest link as a `bridge`, lest two crowds that list only their own never be connected.
+    farthest link as a `bridge`, which connects most crowds before they are searched exactly.
     """
     edges = proposals.withColumn("is_new", F.lit(True))
     if graph is not None:
@@ -241,9 +244,7 @@ def _count_links(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFr
         .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
         .distinct()
     )
-    labels = broadcast_if_small(components(pairs))
-    crowds = store(graph.where("crowded").join(labels, "node").select("component").distinct())
-    crowds = broadcast_if_small(crowds)
+    labels, crowds = _complete_crowds(components(pairs), graph.where("crowded"), nodes, descent)
     nodes = with_component(nodes, labels)
 
     from_lists = (
@@ -271,6 +272,87 @@ def _count_links(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFr
     return store(counted.select("node", "component", n_links.alias("n_links")))
 
 
+def _complete_crowds(
+    labels: DataFrame, crowded: DataFrame, nodes: DataFrame, descent: Descent
+) -> tuple[DataFrame, DataFrame]:
+    """Merge components until no link leaves a crowd. Give the labels and the crowds' components.
+
+    Only a crowded node's list ever drops a link, so this recovers all of those, as well as the
+    links of a crowd that descent never saw. Nodes that join a crowd are searched in their turn.
+    """
+    unsearched = nodes.select("node", "space", "vector")
+    while True:
+        lookup = broadcast_if_small(labels)
+        crowds = store(crowded.join(lookup, "node").select("component").distinct())
+        crowds = broadcast_if_small(crowds)
+        if crowds.isEmpty():
+            return lookup, crowds
+        placed = with_component(unsearched, lookup)
+        members = placed.join(crowds, "component", "left_semi")
+        links = _links_out(members, placed.join(crowds, "component", "left_anti"), descent)
+        if links.isEmpty():
+            return lookup, crowds
+        labels = components(labels.union(links))
+        outside = with_component(nodes, lookup).join(crowds, "component", "left_anti")
+        unsearched = outside.select(unsearched.columns)
+
+
+def _links_out(members: DataFrame, others: DataFrame, descent: Descent) -> DataFrame:
+    """Each `component` that has a link into another, a `crowd`, from any node to one of `members`.
+
+    A crowd is dealt into blocks. Each block hosts the nodes in its reach, in bounded sittings.
+    """
+    block = ["crowd", "block"]
+    blocks = block_count(F.count("*"), descent.tile_rows).alias("blocks")
+    own, every = own_block("node", F.col("blocks")), every_block(F.col("blocks"))
+    sized = join_splittable(members, members.groupBy("component").agg(blocks), ["component"])
+    hosts = store(sized.withColumns({"crowd": F.col("component"), "block": own}).drop("blocks"))
+    visits = _visits(hosts, others, descent)
+    sittings = visits.groupBy(*block).agg(blocks)
+
+    def seats(rows: DataFrame, sitting: Column, is_host: bool) -> DataFrame:
+        return join_splittable(rows, sittings, block).select(
+            *block, sitting.alias("sitting"), F.lit(is_host).alias("is_host"), "component", "vector"
+        )
+
+    visitors = join_splittable(visits, others.union(hosts.select(others.columns)), ["node"])
+    seated = seats(visitors, own, False).union(seats(hosts, every, True))
+    confirm = partial(_linked_visitors, descent.threshold)
+    links = map_groups(
+        seated, [*block, "sitting"], confirm, "component long, crowd long", ["is_host"]
+    )
+    return store(links.distinct())
+
+
+def _visits(hosts: DataFrame, others: DataFrame, descent: Descent) -> DataFrame:
+    """Each `node` with every `block` of another `crowd` whose centre is near enough for a link."""
+    balls = map_groups(
+        hosts,
+        ["crowd", "block"],
+        partial(_balls, descent.threshold),
+        "space long, crowd long, block long, reach double, vector array<double>",
+    )
+    balls = store(balls).withColumn("is_ball", F.lit(True))
+    nodes = others.withColumn("in_crowd", F.lit(False)).union(
+        hosts.select(*others.columns, F.lit(True))
+    )
+    blocks = block_count(F.count("*"), descent.tile_rows)
+    downs = nodes.groupBy("space").agg(blocks.alias("downs"))
+    grid = store(downs.join(balls.groupBy("space").agg(blocks.alias("acrosses")), "space"))
+    grid, down, across = broadcast_if_small(grid), F.col("downs"), F.col("acrosses")
+    nodes = nodes.join(grid, "space").select(
+        *nodes.columns, own_block("node", down).alias("down"), every_block(across).alias("across")
+    )
+    balls = balls.join(grid, "space").select(
+        *balls.columns,
+        every_block(down).alias("down"),
+        own_block(F.struct("crowd", "block"), across).alias("across"),
+    )
+    tiles = nodes.unionByName(balls, allowMissingColumns=True).fillna(0).fillna(False)
+    tile, schema = ["space", "down", "across"], "node long, crowd long, block long"
+    return store(map_groups(tiles, tile, _within_reach, schema, ["is_ball"]))
+
+
 def _audit(linked: DataFrame, nodes: DataFrame, descent: Descent) -> float:
     """The mean share of their true links to other vectors that a sample of the nodes has found."""
     sample = nodes.orderBy(F.xxhash64("vector"), "node").limit(descent.probes)
@@ -324,6 +406,50 @@ def _meet(descent: Descent, seats: pa.RecordBatch, bounds: np.ndarray) -> Iterat
         yield node[seat[group, one]], node[seat[group, other]], cosines[group, one, other]
 
 
+def _balls(threshold: float, hosts: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+    """Each block's most central vector, and the least cosine with it that a linked node can have.
+
+    Angles obey the triangle inequality, so that is the block's radius plus the angle of a link.
+    """
+    units, centres, radii = unit_rows(matrix(hosts["vector"])), [], []
+    for start, stop in pairwise(bounds):
+        block = units[start:stop]
+        centres.append(start + np.argmax(block @ block.sum(axis=0)))
+        radii.append(np.arccos(np.clip((block @ units[centres[-1]]).min(), -1, 1)))
+    angles = np.array(radii) + np.arccos(np.clip(threshold, -1, 1)) + _ANGLE_SLACK
+    reach, central = np.where(angles < np.pi, np.cos(angles), -np.inf), hosts.take(centres)
+    yield *arrays(central, "space", "crowd", "block"), reach, central["vector"]
+
+
+def _within_reach(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+    """Compare each tile's nodes with its balls. Of two crowds, the one numbered lower visits."""
+    names = ("node", "component", "in_crowd", "crowd", "block", "reach", "is_ball")
+    node, component, in_crowd, crowd, block, reach, is_ball = arrays(tiles, *names)
+    for start, split, stop in _two_sided(bounds, is_ball):
+        one, ball = np.nonzero(_cosines(tiles[start:split], tiles[split:stop]) >= reach[split:stop])
+        one, ball = start + one, split + ball
+        visits = ~in_crowd[one] | (component[one] < crowd[ball])
+        yield node[one[visits]], crowd[ball[visits]], block[ball[visits]]
+
+
+def _linked_visitors(
+    threshold: float, seats: pa.RecordBatch, bounds: np.ndarray
+) -> Iterator[Columns]:
+    component, crowd, is_host = arrays(seats, "component", "crowd", "is_host")
+    linked = np.zeros(len(seats), bool)
+    for start, split, stop in _two_sided(bounds, is_host):
+        near = _cosines(seats[start:split], seats[split:stop]) >= threshold
+        linked[start:split] = near.any(axis=1)
+    yield component[linked], crowd[linked]
+
+
+def _two_sided(bounds: np.ndarray, is_second: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Where each tile that has rows on both sides starts, changes sides and stops."""
+    for start, stop in pairwise(bounds):
+        if start < (split := stop - is_second[start:stop].sum()) < stop:
+            yield start, split, stop
+
+
 def _count_in_tiles(
     threshold: float, tiles: pa.RecordBatch, bounds: np.ndarray
 ) -> Iterator[Columns]:

@@ -48,6 +48,27 @@ def test_pairs_saturated_lists_crowds_chains_and_copies_equal_brute_force(spark)
     assert_rows(found.drop("recall"), by_brute_force(vectors, labels))
 
 
+def test_clumps_that_fill_their_own_lists_are_still_one_group(spark):
+    """At the corners of a square, the nearest links stay in a clump and the farthest go across."""
+    axes = np.eye(random_vectors(0, 1).shape[1])
+    corners = axes[0] + 0.07 * np.vstack([axes[1:3], -axes[1:3]])
+    clumps = around(np.repeat(corners, 40, axis=0), 1, 160, 0.0001)
+    vectors, labels = np.vstack([clumps, random_vectors(2, 40)]), np.zeros(200, int)
+    descent = Descent(tile_rows=50, max_passes=1)
+    found = near_duplicate_vectors(labelled(spark, vectors, labels), descent=descent)
+    assert_rows(found.drop("recall"), by_brute_force(vectors, labels))
+
+
+def test_a_crowd_gathers_all_that_hangs_on_it_within_its_label(spark):
+    axes, angles = np.eye(random_vectors(0, 1).shape[1]), np.array([[0.19], [0.38], [-0.21]])
+    tail = np.cos(angles) * axes[0] + np.sin(angles) * axes[1]
+    vectors = np.vstack([around(axes[0], 1, 30, 0.0001), tail, random_vectors(2, 60)])
+    labels = (np.arange(len(vectors)) < 10).astype(int)
+    poor = Descent(neighbours=1, longest_list=2, trees=1, leaf_rows=3, max_passes=1)
+    found = near_duplicate_vectors(labelled(spark, vectors, labels), label="label", descent=poor)
+    assert_rows(found.drop("recall"), by_brute_force(vectors, labels))
+
+
 def test_descent_finds_the_links_that_poor_seeds_miss(spark):
     """Two trees with leaves of four give a node at most six of its eleven links."""
     vectors = around(np.repeat(random_vectors(0, 15), 12, axis=0), 1, 180, 0.03)
