@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from railtally.llm.components import components, with_component
@@ -40,6 +40,9 @@ log = logging.getLogger(__name__)
 _EDGES = "node long, other long, cosine double"
 # In radians, well above the rounding error of an arc cosine, so that no link is pruned by it.
 _ANGLE_SLACK = 1e-5
+# Blocks of probes are broadcast, so they grow no further than this. Their number is not limited.
+_PROBE_BLOCK_ROWS = 16_000
+_PROBES_AT_ONCE = 1_000
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ class Descent:
     """Lists start at `neighbours` entries and double up to `longest_list`.
 
     Each pass seeds from `trees` new trees and descends until no more links turn up. Passes go on
-    until `probes` nodes show the target recall; failing that after `max_passes` is an error.
+    until the audit shows the target recall; failing that after `max_passes` is an error. The audit
+    draws about `probes` nodes, and then more until `linked_probes` have a link or none are left.
     """
 
     threshold: float = 0.98
@@ -59,6 +63,7 @@ class Descent:
     probes: int = 1_000
     target_recall: float = 0.99
     max_passes: int = 8
+    linked_probes: int = 300
 
 
 def near_duplicate_vectors(
@@ -74,7 +79,8 @@ def near_duplicate_vectors(
     same length and `label`. `component_id` is the least key reachable by links, and the row with
     it is kept. A null label or a null, zero or non-finite vector links with nothing. Repeated rows
     are copies, linked with each other. A row with a null key is kept only if its group has no key
-    at all. Other columns are ignored, and no rows give no rows.
+    at all. Other columns are ignored, and no rows give no rows. The `recall` is null if no two
+    distinct vectors are linked, since there is then nothing to measure it on.
     """
     named = rows.select(F.col(key), F.col(vector), F.col(label) if label else F.lit(0))
     comparable = is_usable("vector") & F.col("label").isNotNull()
@@ -105,13 +111,13 @@ def near_duplicate_vectors(
         "n_links",
         "component_id",
         F.col("key").eqNullSafe(F.col("component_id")).alias("kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
     )
 
 
-def _linked_nodes(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
+def _linked_nodes(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float | None]:
     """Each node's `component` and `n_links`, and the recall that the audit found."""
-    graph = None
+    graph, probes = None, _linked_probes(nodes, descent)
     for first_tree in range(0, descent.max_passes * descent.trees, descent.trees):
         trees = range(first_tree, first_tree + descent.trees)
         graph = _merge(graph, _seed(nodes, trees, descent), descent)
@@ -120,7 +126,9 @@ def _linked_nodes(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]
             graph = _merge(graph, _local_joins(graph, nodes, descent), descent)
             links, before = _settled_links(graph), links
         linked = _count_links(graph, nodes, descent)
-        recall = _audit(linked, nodes, descent)
+        recall = _audit(linked, probes)
+        if recall is None:
+            return linked, None
         log.info("%d trees give a recall of %.4f", trees.stop, recall)
         if recall >= descent.target_recall:
             return linked, recall
@@ -353,29 +361,54 @@ def _visits(hosts: DataFrame, others: DataFrame, descent: Descent) -> DataFrame:
     return store(map_groups(tiles, tile, _within_reach, schema, ["is_ball"]))
 
 
-def _audit(linked: DataFrame, nodes: DataFrame, descent: Descent) -> float:
-    """The mean share of their true links to other vectors that a sample of the nodes has found."""
-    sample = nodes.orderBy(F.xxhash64("vector"), "node").limit(descent.probes)
-    probes = linked.join(F.broadcast(sample), "node").toArrow()
-    if not len(probes):
-        return 1.0
-    (probes,) = probes.sort_by("space").combine_chunks().to_batches()
+def _audit(linked: DataFrame, probes: DataFrame) -> float | None:
+    """The mean share of their true links that the probes have found, if there are any probes."""
+    found = F.col("n_links") - (F.col("copies") - 1)
+    return linked.join(probes, "node").agg(F.avg(found / F.col("true_links"))).first()[0]
+
+
+def _linked_probes(nodes: DataFrame, descent: Descent) -> DataFrame:
+    """A random sample of the nodes that have `true_links` to other vectors, or all if they are few.
+
+    The draw does not depend on the search, so the same probes serve every pass.
+    """
+    total, start, size, probes = nodes.count(), 0, max(1, descent.probes), []
+    ticket = F.pmod(F.xxhash64("space", "vector"), F.lit(total))
+    while start < total and len(probes) < descent.linked_probes:
+        block = nodes.where(ticket.between(start, start + size - 1)).toArrow()
+        if len(block):
+            probes += _true_links(block, nodes, descent)
+        start, size = start + size, min(4 * size, _PROBE_BLOCK_ROWS)
+    log.info("The audit rests on %d linked probes", len(probes))
+    schema = "node long, copies long, true_links long"
+    return broadcast_if_small(nodes.sparkSession.createDataFrame(probes, schema))
+
+
+def _true_links(block: pa.Table, nodes: DataFrame, descent: Descent) -> list[Row]:
+    """The `node`, `copies` and `true_links` of those probes in a block that have any."""
+    (probes,) = block.sort_by("space").combine_chunks().to_batches()
+    cuts = np.union1d(group_bounds(probes, ["space"]), np.arange(0, len(probes), _PROBES_AT_ONCE))
     shared = nodes.sparkSession.sparkContext.broadcast(probes)
 
     def count_by_brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        spaces, true = shared.value["space"].to_numpy(), np.zeros(len(shared.value), np.int64)
+        node, copies, spaces = arrays(shared.value, "node", "copies", "space")
+        true = np.zeros(len(node), np.int64)
         for batch in batches:
-            for start, stop in pairwise(group_bounds(shared.value, ["space"])):
+            for start, stop in pairwise(cuts):
                 if len(alike := batch.filter(batch["space"].to_numpy() == spaces[start])):
                     near = _cosines(shared.value[start:stop], alike) >= descent.threshold
                     true[start:stop] += near @ alike["copies"].to_numpy()
-        yield np.arange(len(true)), true
-
-    counted = map_batches(nodes, count_by_brute_force, "probe long, near long")
-    near = counted.groupBy("probe").agg(F.sum("near").alias("near")).toArrow().sort_by("probe")
-    copies, n_links = arrays(probes, "copies", "n_links")
-    true, found = near["near"].to_numpy() - copies, n_links - (copies - 1)
-    return float(np.mean(found[true > 0] / true[true > 0])) if (true > 0).any() else 1.0
+        yield node[true > 0], copies[true > 0], true[true > 0]
+
+    linked = (
+        map_batches(nodes, count_by_brute_force, "node long, copies long, near long")
+        .groupBy("node", "copies")
+        .agg((F.sum("near") - F.col("copies")).alias("true_links"))
+        .where(F.col("true_links") > 0)
+        .collect()
+    )
+    shared.destroy()
+    return linked
 
 
 def _cosines(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:

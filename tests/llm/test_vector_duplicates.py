@@ -84,6 +84,21 @@ def test_the_audit_refuses_a_result_below_its_recall(spark):
         near_duplicate_vectors(rows, descent=Descent(trees=1, leaf_rows=1, max_passes=1))
 
 
+def test_the_audit_draws_probes_until_it_meets_the_only_link(spark):
+    lone = random_vectors(0, 300)
+    vectors = np.vstack([lone, around(lone[0], 1, 1, 0.05)])
+    blind = Descent(trees=1, leaf_rows=1, probes=10, max_passes=1)
+    with pytest.raises(RuntimeError, match="recall is only 0.0"):
+        near_duplicate_vectors(labelled(spark, vectors, np.zeros(301, int)), descent=blind)
+
+
+def test_the_recall_is_null_where_only_copies_are_linked(spark):
+    rows = table(spark, VECTORS, [(1, [1, 0], 0), (2, [1, 0], 0), (3, [0, 1], 0)])
+    found = near_duplicate_vectors(rows)
+    assert dict(found.dtypes)["recall"] == "double"
+    assert_rows(found, [(1, 1, 1, True, None), (2, 1, 1, False, None), (3, 0, 3, True, None)])
+
+
 def test_odd_vectors_null_and_repeated_keys_and_clashing_columns(spark):
     alike = [(2, [1, 0], 0), (2, [1, 0], 0), (None, [1e200, 1e198], 0), (3, [1e-200, 0], 0)]
     odd = [None, [], [0, 0], [1, None], [1, float("nan")], [float("inf"), 0]] * 2
