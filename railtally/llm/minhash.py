@@ -88,10 +88,15 @@ class MinHash:
         return keys.view(np.int64)
 
     def signatures(self, minima: np.ndarray) -> np.ndarray:
-        """The low bits of the minima, packed into 64-bit words."""
+        """The low bits of the minima, each mixed with its permutation's number, in 64-bit words.
+
+        Unmixed, those bits depend only on a shingle's own low bits, so that two different shingles
+        would agree in all permutations or in none. `least_plausible` needs independent chances.
+        """
         shifts = np.arange(0, 64, self.bits, dtype=np.uint64)
-        low = (minima & (1 << self.bits) - 1).reshape(len(minima), -1, len(shifts))
-        return np.bitwise_or.reduce(low << shifts, axis=-1)
+        low = chain(np.arange(1, self.permutations + 1, dtype=np.uint64), minima)
+        low &= (1 << self.bits) - 1
+        return np.bitwise_or.reduce(low.reshape(len(minima), -1, len(shifts)) << shifts, axis=-1)
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The Jaccard similarity of signatures, less the agreement that chance explains."""

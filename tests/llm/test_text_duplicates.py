@@ -60,6 +60,15 @@ def test_the_corrected_estimate_is_unbiased(bits):
     assert (np.mean(half_alike), np.mean(unrelated)) == pytest.approx((0.5, 0), abs=0.02)
 
 
+@pytest.mark.parametrize("bits", [1, 2, 4, 8])
+def test_short_texts_right_at_the_threshold_stay_plausible(bits):
+    """Seven made-up words and the same with an eighth share three of four shingles."""
+    minhash = MinHash(bits=bits)
+    texts = [" ".join(f"w{n}.{at}" for at in range(size)) for n in range(2_000) for size in (7, 8)]
+    signatures = minhash.signatures(minhash.minima(*minhash.shingle_sets(pa.array(texts))))
+    assert minhash.estimate(signatures[::2], signatures[1::2]).min() >= minhash.least_plausible
+
+
 def test_impossible_sketches_are_refused():
     for settings in ({"bits": 3}, {"permutations": 250}, {"bands": 60}):
         with pytest.raises(ValueError):
