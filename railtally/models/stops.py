@@ -9,8 +9,9 @@ from railtally.functions.columns import length_of, nulls_last, present
 from railtally.functions.events import event_list, is_arrival, is_departure
 from railtally.functions.keys import RUN_KEY, stop_key
 from railtally.functions.times import clock_from_micros, required_micros
-from railtally.operators.joins import join_splittable
-from railtally.operators.runs import all_events
+from railtally.operators.joins import join_splittable, mark_repeats
+from railtally.operators.runs import explode_events
+from railtally.sources.partitions import clustered
 
 DELAY_FIELDS = (
     "stationShortCode",
@@ -19,10 +20,16 @@ DELAY_FIELDS = (
     "scheduledTime",
     "differenceInMinutes",
 )
+_DETAIL_FIELDS = ("actualTime", "causes")
+# Folding within a row takes stations x events steps, so longer runs are grouped instead.
+LONGEST_FOLDED_RUN = 1_000
 
 
 def stop_facts(
-    bronze: DataFrame, run_columns: Sequence[str] = (), keyless: bool = True
+    bronze: DataFrame,
+    run_columns: Sequence[str] = (),
+    keyless: bool = True,
+    arranged_by: str | None = None,
 ) -> DataFrame:
     """Fold all events that share a `stop_sk` into one row.
 
@@ -30,21 +37,46 @@ def stop_facts(
     one row unless `keyless` is off. Delays and actual times are the greatest of their event type,
     and causes are appended in source order. Everything else, `run_columns` included, comes from
     the stop's first event: a stop that begins with an arrival has no `departure_schedule`.
+
+    Only stops that may span several rows are shuffled. If the runs lie `arranged_by` one of the
+    `run_columns`, so do the stops.
     """
-    explained = F.when(length_of("causes") > 0, F.struct("source_order", "causes"))
-    details = [
-        _greatest("arrives", "actualTime").alias("arrival_actual"),
-        _greatest("departs", "actualTime").alias("departure_actual"),
-        F.flatten(F.sort_array(F.collect_list(explained)).causes).alias("lateness_causes"),
-    ]
-    return _fold_stops(bronze, keyless, run_columns, ["actualTime", "causes"], details)
+    runs = mark_repeats(_slim_runs(bronze, run_columns, detailed=True), ["route_sk"])
+    merged = _fold_across_rows(runs, run_columns, keyless, detailed=True)
+    if arranged_by:
+        merged = clustered(merged, arranged_by)
+    return _fold_within_rows(runs, run_columns, detailed=True).unionByName(merged)
 
 
 def stop_facts_of_unique_runs(bronze: DataFrame) -> DataFrame:
     """`stop_facts` for a table in which every row has a `route_sk` of its own, as a checked one.
 
-    A keyed stop then lies within one row and is folded there. Only runs with keyless events move.
+    That saves the search for repeated keys.
     """
+    runs = _slim_runs(bronze, (), detailed=True).withColumn("may_repeat", F.lit(False))
+    merged = _fold_across_rows(runs, (), keyless=True, detailed=True)
+    return _fold_within_rows(runs, (), detailed=True).unionByName(merged)
+
+
+def stop_delays(bronze: DataFrame, keyless: bool = True) -> DataFrame:
+    """The stop facts without actual times and causes. Gold needs no more, and far less is read."""
+    runs = mark_repeats(_slim_runs(bronze, (), detailed=False), ["route_sk"])
+    merged = _fold_across_rows(runs, (), keyless, detailed=False)
+    return _fold_within_rows(runs, (), detailed=False).unionByName(merged)
+
+
+def _slim_runs(bronze: DataFrame, run_columns: Sequence[str], detailed: bool) -> DataFrame:
+    carried = dict.fromkeys(["route_sk", "version", *RUN_KEY, *run_columns])
+    return bronze.select(*carried, event_list(*DELAY_FIELDS, *(_DETAIL_FIELDS if detailed else ())))
+
+
+def _folds_alone() -> Column:
+    """Whether a run's keyed stops are folded within its row."""
+    return ~F.col("may_repeat") & present("route_sk") & (length_of("events") <= LONGEST_FOLDED_RUN)
+
+
+def _fold_within_rows(runs: DataFrame, run_columns: Sequence[str], detailed: bool) -> DataFrame:
+    """The keyed stops of the runs that share them with no other row."""
 
     def events_at(station: Column) -> Column:
         return F.filter("events", lambda event: event.stationShortCode == station)
@@ -54,46 +86,39 @@ def stop_facts_of_unique_runs(bronze: DataFrame) -> DataFrame:
 
     stations = F.array_distinct(F.array_compact("events.stationShortCode"))
     scheduled = F.get(F.transform("own.scheduledTime", required_micros), 0)
-    keyed = (
-        bronze.select("route_sk", "trainNumber", event_list(*DELAY_FIELDS, "actualTime", "causes"))
+    details = [
+        greatest(is_arrival, "actualTime").alias("arrival_actual"),
+        greatest(is_departure, "actualTime").alias("departure_actual"),
+        F.flatten(F.array_compact("own.causes")).alias("lateness_causes"),
+    ]
+    return (
+        runs.where(_folds_alone())
         .withColumn("own", F.explode_outer(F.transform(stations, events_at)))
         .where(present("own"))
         .withColumns({"first": F.get("own", 0), "scheduled": clock_from_micros(scheduled)})
-        .select("route_sk", "trainNumber", "own", "scheduled", "first.*")
+        .withColumn("stationShortCode", F.col("first.stationShortCode"))
         .select(
             stop_key(),
             F.col("trainNumber").alias("train_id"),
-            F.col("stationUICCode").alias("station_id"),
+            F.col("first.stationUICCode").alias("station_id"),
             F.col("stationShortCode").alias("station_name"),
             greatest(is_arrival, "differenceInMinutes").alias("arrival_lateness"),
             greatest(is_departure, "differenceInMinutes").alias("departure_lateness"),
-            F.when(is_arrival(), F.col("scheduled")).alias("arrival_schedule"),
-            F.when(is_departure(), F.col("scheduled")).alias("departure_schedule"),
-            greatest(is_arrival, "actualTime").alias("arrival_actual"),
-            greatest(is_departure, "actualTime").alias("departure_actual"),
-            F.flatten(F.array_compact("own.causes")).alias("lateness_causes"),
+            *_schedules(F.col("scheduled")),
+            *(details if detailed else ()),
+            *run_columns,
         )
     )
-    lacks_station = F.exists("timeTableRows.stationShortCode", lambda code: code.isNull())
-    return keyed.unionByName(stop_facts(bronze.where(lacks_station)).where(~present("stop_sk")))
 
 
-def stop_delays(bronze: DataFrame, keyless: bool = True) -> DataFrame:
-    """The stop facts without actual times and causes. Gold needs no more, and far less is read."""
-    return _fold_stops(bronze, keyless)
-
-
-def _greatest(kind: str, field: str) -> Column:
-    return F.max(F.when(F.col(kind), F.col(field)))
+def _fold_across_rows(
+    runs: DataFrame, run_columns: Sequence[str], keyless: bool, detailed: bool
+) -> DataFrame:
+    """All other stops, by grouping their events."""
 
+    def greatest(kind: str, field: str) -> Column:
+        return F.max(F.when(F.col(kind), F.col(field)))
 
-def _fold_stops(
-    bronze: DataFrame,
-    keyless: bool,
-    run_columns: Sequence[str] = (),
-    detail_fields: Sequence[str] = (),
-    details: Sequence[Column] = (),
-) -> DataFrame:
     # A stop's key is hashed after grouping, and its runs only need ordering where it has no key.
     key_parts = ["route_sk", "stationShortCode"]
     keyed = present(*key_parts)
@@ -106,8 +131,15 @@ def _fold_stops(
         required_micros("scheduledTime").alias("scheduled"),
         *run_columns,
     )
-    carried = list(dict.fromkeys(["route_sk", "version", *RUN_KEY, *run_columns]))
-    events = all_events(bronze, [*DELAY_FIELDS, *detail_fields], carried)
+    explained = F.when(length_of("causes") > 0, F.struct("source_order", "causes"))
+    details = [
+        greatest("arrives", "actualTime").alias("arrival_actual"),
+        greatest("departs", "actualTime").alias("departure_actual"),
+        F.flatten(F.sort_array(F.collect_list(explained)).causes).alias("lateness_causes"),
+    ]
+    lacks_station = F.exists("events.stationShortCode", lambda code: code.isNull())
+    unfolded = runs.withColumn("grouped", ~_folds_alone()).where(F.col("grouped") | lacks_station)
+    events = explode_events(unfolded).where(F.col("grouped") | ~keyed)
     events = events.where(keyed | F.lit(keyless)).select(
         *(F.when(keyed, F.col(part)).alias(part) for part in key_parts),
         source_order.alias("source_order"),
@@ -115,15 +147,14 @@ def _fold_stops(
         is_arrival().alias("arrives"),
         is_departure().alias("departs"),
         "differenceInMinutes",
-        *detail_fields,
+        *(_DETAIL_FIELDS if detailed else ()),
     )
     stops = events.groupBy(*key_parts).agg(
         F.min_by("identity", "source_order").alias("first"),
-        _greatest("arrives", "differenceInMinutes").alias("arrival_lateness"),
-        _greatest("departs", "differenceInMinutes").alias("departure_lateness"),
-        F.struct(*details).alias("details"),
+        greatest("arrives", "differenceInMinutes").alias("arrival_lateness"),
+        greatest("departs", "differenceInMinutes").alias("departure_lateness"),
+        F.struct(*(details if detailed else ())).alias("details"),
     )
-    scheduled = clock_from_micros("first.scheduled")
     return stops.select(
         stop_key(),
         "first.train_id",
@@ -131,13 +162,19 @@ def _fold_stops(
         "first.station_name",
         "arrival_lateness",
         "departure_lateness",
-        F.when(is_arrival("first.type"), scheduled).alias("arrival_schedule"),
-        F.when(is_departure("first.type"), scheduled).alias("departure_schedule"),
+        *_schedules(clock_from_micros("first.scheduled")),
         "details.*",
         *(f"first.{name}" for name in run_columns),
     )
 
 
+def _schedules(scheduled: Column) -> list[Column]:
+    return [
+        F.when(is_arrival("first.type"), scheduled).alias("arrival_schedule"),
+        F.when(is_departure("first.type"), scheduled).alias("departure_schedule"),
+    ]
+
+
 def stops_with_trains(stops: DataFrame, outlines: DataFrame) -> DataFrame:
     """Each stop once per row of its train in `route_outlines`, or once with `matched` false."""
     described = outlines.select(

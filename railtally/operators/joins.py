@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import all_of, present
+from railtally.functions.columns import all_of, is_set, present
 from railtally.functions.times import period_number
 
 BROADCAST_ROWS = 500_000
 BLOCK_ROWS = 500
 _CELL_SECONDS = 60
+_WORD_BITS = 64
 
 
 def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -21,6 +22,34 @@ def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(keys) if keys.count() <= limit else keys.hint("merge")
 
 
+def mark_repeats(rows: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Add `may_repeat`, which is true for all rows that share their `keys`, and for a few others.
+
+    Only hashes of the keys are shuffled, and `rows` are read twice. Each repeated hash sets a bit
+    in a broadcast table of at most `limit` words; as it fills, more rows are marked needlessly.
+    """
+    digest = F.col("_digest")
+    word = F.pmod(F.shiftright(digest, 32), F.lit(limit))
+    bit = F.pmod(digest, F.lit(_WORD_BITS)).cast("int")
+    hashed = rows.withColumn("_digest", F.xxhash64(*keys))
+    marks = (
+        hashed.groupBy(digest)
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    )
+    return hashed.join(F.broadcast(marks), word == F.col("_word"), "left").select(
+        *rows.columns, is_set(F.getbit("_bits", bit) == 1).alias("may_repeat")
+    )
+
+
+def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have their `keys` to themselves, and the rest."""
+    marked, may_repeat = mark_repeats(rows, keys), F.col("may_repeat")
+    return marked.where(~may_repeat).drop("may_repeat"), marked.where(may_repeat).drop("may_repeat")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

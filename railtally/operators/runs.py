@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from railtally.functions.columns import ColumnOrName, length_of, present
 from railtally.functions.events import event_list, is_arrival, is_departure
 from railtally.functions.keys import RUN_KEY, version_rank
+from railtally.operators.joins import split_repeats
 
 HARMLESS_COPIES = 20
 
@@ -32,6 +33,12 @@ def current_runs(runs: DataFrame, *columns: ColumnOrName) -> DataFrame:
     )
 
 
+def current_whole_runs(runs: DataFrame) -> DataFrame:
+    """`current_runs` for wide, stored rows. A run that comes only once is not sorted or moved."""
+    single, contested = split_repeats(runs.where(present(*RUN_KEY)), RUN_KEY)
+    return single.unionByName(current_runs(contested))
+
+
 def fold_copies(runs: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The key, version and `columns` of the runs, and the number of `copies` each row stands for.
 

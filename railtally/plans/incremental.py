@@ -18,7 +18,7 @@ from railtally.models.bronze import keyed_runs
 from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor, corridor_timeliness
 from railtally.models.stops import DELAY_FIELDS, stop_delays, stop_facts
 from railtally.models.trains import route_outlines
-from railtally.operators.runs import current_runs
+from railtally.operators.runs import current_runs, current_whole_runs
 from railtally.schemas import RUN
 from railtally.sources.partitions import Scope, partitions_of, within
 from railtally.sources.scratch import materialize
@@ -39,7 +39,7 @@ class Derived(Protocol):
         """Whether the stored table is this one, so that it can be refreshed."""
 
     def rebuild(self, warehouse: Warehouse, runs: DataFrame) -> None:
-        """Replace the table, given all runs."""
+        """Replace the table, given all runs as they are stored, day by day."""
 
     def refresh(self, warehouse: Warehouse, runs: DataFrame) -> None:
         """Update the table, given the changed runs and all that share a `route_sk` with them."""
@@ -54,14 +54,15 @@ class CurrentStops:
         return warehouse.has(self.table)
 
     def rebuild(self, warehouse: Warehouse, runs: DataFrame) -> None:
-        warehouse.replace(self.table, self.stops(runs))
+        warehouse.replace(self.table, self.stops(runs), arranged=True)
 
     def refresh(self, warehouse: Warehouse, runs: DataFrame) -> None:
         scope = Scope.of(runs, self.table.partition, ["route_sk"])
         warehouse.replace_groups(self.table, scope, self.stops(runs))
 
     def stops(self, runs: DataFrame) -> DataFrame:
-        return stop_facts(runs, ["route_sk", self.table.partition], keyless=False)
+        day = self.table.partition
+        return stop_facts(runs, ["route_sk", day], keyless=False, arranged_by=day)
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,7 @@ def _storable(runs: DataFrame) -> DataFrame:
     The date is looked up in the same text that `route_sk` hashes. Malformed keys that run together
     to the same text share their stops, and this way they also share a partition.
     """
-    latest = current_runs(runs.select(*RUN.names)).select(*RUN.names)
+    latest = current_whole_runs(runs.select(*RUN.names))
     return keyed_runs(latest).withColumn("run_date", date_in_key_text())
 
 

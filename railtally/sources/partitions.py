@@ -1,7 +1,8 @@
 """Rewriting some partitions of a stored table, safely and without reading the others."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,9 +11,12 @@ from pyspark.sql.types import StructType
 
 from railtally.operators.joins import join_null_safe
 from railtally.sources.files import read_note, write_note
+from railtally.sources.scratch import COMPRESSION, unique_name
 
 Partitions = Sequence[str | None]
 
+OPEN_FILES = 32
+
 
 def partitions_of(rows: DataFrame, column: str) -> Partitions:
     """The distinct values of a partition column, as text: one per day or bucket touched."""
@@ -32,6 +36,26 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+@contextmanager
+def unsorted_writer(rows: DataFrame) -> Iterator[DataFrameWriter]:
+    """A writer whose tasks keep a file open per partition, and sort only beyond `OPEN_FILES`.
+
+    By default each task sorts all its rows by partition, and spills them if they are many. Only a
+    session setting turns that off, and changing it would upset writes in other threads, so the
+    rows are written from a copy of their session.
+    """
+    spark, name = rows.sparkSession, unique_name()
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
+    rows.createGlobalTempView(name)
+    try:
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}").write
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def overwriting(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces the partitions present in `rows` and leaves the rest alone."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -95,4 +119,4 @@ class Journal:
         self._hold(self.spark.range(0))
 
     def _hold(self, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/rows")
+        rows.write.mode("overwrite").parquet(f"{self.folder}/rows", compression=COMPRESSION)

@@ -4,7 +4,7 @@ import json
 import re
 import secrets
 from collections.abc import Mapping, Sequence
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
@@ -23,9 +23,10 @@ from railtally.sources.partitions import (
     clustered,
     overwriting,
     partitions_of,
+    unsorted_writer,
     within,
 )
-from railtally.sources.scratch import is_local, shared_folder, unique_name
+from railtally.sources.scratch import COMPRESSION, is_local, shared_folder, unique_name
 
 _SLOTS = ("a", "b")
 _NOTE = "_table.json"
@@ -158,7 +159,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """Create the table or replace it whole, columns included, and return its stored rows.
 
-        Rows that are `arranged`, with few partitions per task, are written without a shuffle.
+        Rows that are `arranged`, with few partitions per task, are neither shuffled nor sorted.
         """
         columns = StructType()
         for column in rows.schema.toNullable():
@@ -171,8 +172,9 @@ class Warehouse:
         if table.partition and not arranged:
             rows = clustered(rows, table.partition)
         path = f"{self._home(table)}/{edition.slot}"
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy=table.partition)
+        with unsorted_writer(rows) if arranged else nullcontext(rows.write) as writer:
+            writer.options(partitionOverwriteMode="static", compression=COMPRESSION)
+            writer.parquet(path, mode="overwrite", partitionBy=table.partition)
         write_note(self.spark, f"{path}/{_NOTE}", json.dumps(asdict(edition)))
         return self.read(table)
 
@@ -208,7 +210,7 @@ class Warehouse:
             writer = clustered(missing, table.partition).write.partitionBy(table.partition)
             # Under a shared attempt id, files left by a killed append would be committed too.
             writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-            writer.parquet(self.path_of(table), mode="append")
+            writer.parquet(self.path_of(table), mode="append", compression=COMPRESSION)
 
     def _journal(self, table: Table) -> Journal:
         return Journal(self.spark, f"{self.path_of(table)}/_journal", partial(self._publish, table))
@@ -221,7 +223,7 @@ class Warehouse:
         path = self.path_of(table)
         folders = [f"{path}/{table.partition}={value or _NULL_PARTITION}" for value in partitions]
         old_files = {folder: files_in(folder) for folder in folders}
-        overwriting(rows, table.partition).parquet(path)
+        overwriting(rows, table.partition).parquet(path, compression=COMPRESSION)
         # That passes over any partition that is left without rows.
         nothing = empty_frame(self.spark, rows.drop(table.partition).schema)
         for folder in folders:
