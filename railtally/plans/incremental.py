@@ -18,9 +18,10 @@ from railtally.models.bronze import keyed_runs
 from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor, corridor_timeliness
 from railtally.models.stops import DELAY_FIELDS, stop_delays, stop_facts
 from railtally.models.trains import route_outlines
-from railtally.operators.runs import current_runs, current_whole_runs
+from railtally.operators.joins import broadcast_if_small, split_repeats
+from railtally.operators.runs import current_whole_runs
 from railtally.schemas import RUN
-from railtally.sources.partitions import Scope, partitions_of, within
+from railtally.sources.partitions import OPEN_FILES, Scope, partitions_of, within
 from railtally.sources.scratch import materialize
 from railtally.sources.warehouse import Table, Warehouse
 
@@ -85,14 +86,15 @@ class CurrentTimeliness:
         return warehouse.has(self.table) and warehouse.description_of(self.table) == repr(self)
 
     def rebuild(self, warehouse: Warehouse, runs: DataFrame) -> None:
-        warehouse.replace(RUNS_BY_TRAIN, self._filed(runs))
+        warehouse.replace(RUNS_BY_TRAIN, self._filed(runs), arranged=self.buckets < OPEN_FILES)
         warehouse.replace(self.table, self._timeliness(runs))
 
     def refresh(self, warehouse: Warehouse, runs: DataFrame) -> None:
         filed, bucket = materialize(self._filed(runs)), self.table.partition
         warehouse.append_missing(RUNS_BY_TRAIN, filed, ["train_id", *RUN_KEY, "version"])
         trains = Scope.of(filed, bucket, ["train_id"])
-        history = materialize(current_runs(trains.inside(warehouse.read(RUNS_BY_TRAIN))))
+        trains = replace(trains, groups=broadcast_if_small(materialize(trains.groups)))
+        history = current_whole_runs(trains.inside(warehouse.read(RUNS_BY_TRAIN)))
         rows = materialize(trains.inside(self._timeliness(history)))
         before = trains.inside(warehouse.read_for_update(self.table))
         on_corridor = Scope.of(rows.unionByName(before), bucket, ["train_id"])
@@ -100,11 +102,13 @@ class CurrentTimeliness:
 
     def _filed(self, runs: DataFrame) -> DataFrame:
         """Each run under its train, and under any other whose stops it shares by `route_sk`."""
-        sharers = runs.select("route_sk", F.col("trainNumber").alias("train_id")).distinct()
+        train = F.col("trainNumber").alias("train_id")
         labels = ("trainCategory", "operatorShortCode", "timetableType")
         events = event_list(*DELAY_FIELDS).alias("timeTableRows")
         slim = runs.select("route_sk", *RUN_KEY, "version", *labels, events)
-        return self._in_bucket(slim.join(sharers, "route_sk"))
+        single, sharing = split_repeats(slim, ["route_sk"])
+        shared = sharing.join(sharing.select("route_sk", train).distinct(), "route_sk")
+        return self._in_bucket(single.select("*", train).unionByName(shared))
 
     def _timeliness(self, runs: DataFrame) -> DataFrame:
         stops = stop_delays(runs, keyless=False)

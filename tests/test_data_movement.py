@@ -70,3 +70,9 @@ def test_an_unsorted_write_takes_any_number_of_partitions_and_changes_no_setting
     stored = warehouse.replace(Table("silver", "numbers", "bucket"), rows, arranged=True)
     assert_rows(stored, [(number, number % buckets) for number in range(100)])
     assert spark.conf.getAll == settings
+
+
+def test_the_log_by_train_is_started_without_a_shuffle(ask, shuffles_before):
+    gold = ask("incremental_corridor_timeliness", RUNS, run_updates=[run(1, version=2)])
+    assert shuffles_before("runs_by_train") == 0
+    assert_rows(gold.drop("day"), [(2, 2, 3)])
