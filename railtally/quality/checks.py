@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.operators.frames import overall
+from railtally.operators.joins import split_repeats
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ def run_checks(rows: DataFrame, checks: Checks) -> DataFrame:
     """One row per check with its number of `failures`.
 
     A not-null check counts rows; the other two count offending values. All share one scan,
-    except that each uniqueness check groups its own column.
+    except that each uniqueness check groups its column's hashes, then the values that may repeat.
     """
     return run_checks_and_count(rows, checks).drop("row_count")
 
@@ -67,14 +68,15 @@ def run_checks_and_count(rows: DataFrame, checks: Checks) -> DataFrame:
             failures.alias("failures"),
         )
 
+    def count_repeated(column: str) -> Column:
+        _, suspects = split_repeats(rows.select(column), [column])
+        return overall(repeated_values(suspects, column), F.count("*"))
+
     scanned = [result(name, "not_null", F.count_if(F.isnull(name))) for name in checks.not_null]
     for name, accepted in checks.accepted_values.items():
         stray = F.when(~F.col(name).isin(*accepted), F.col(name))
         scanned.append(result(name, "accepted_values", F.count_distinct(stray)))
-    grouped = [
-        result(name, "unique", overall(repeated_values(rows, name), F.count("*")))
-        for name in checks.unique
-    ]
+    grouped = [result(name, "unique", count_repeated(name)) for name in checks.unique]
     return (
         rows.agg(F.count("*").alias("row_count"), F.array(*scanned).alias("scanned"))
         .select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from railtally.models.bronze import keyed_runs
 from railtally.models.stops import LONGEST_FOLDED_RUN, stop_facts
 from railtally.operators.joins import mark_repeats
+from railtally.quality.checks import Checks, run_checks
 from railtally.sources.partitions import OPEN_FILES
 from railtally.sources.warehouse import Table
 from tests.builders import frame, run
@@ -76,3 +77,10 @@ def test_the_log_by_train_is_started_without_a_shuffle(ask, shuffles_before):
     gold = ask("incremental_corridor_timeliness", RUNS, run_updates=[run(1, version=2)])
     assert shuffles_before("runs_by_train") == 0
     assert_rows(gold.drop("day"), [(2, 2, 3)])
+
+
+def test_a_uniqueness_check_narrows_down_by_hashes_and_counts_exactly(spark):
+    names = spark.range(30).select(F.nullifzero(F.col("id") % 25).cast("string").alias("name"))
+    results = run_checks(names, Checks("names", unique=["name"]))
+    assert "hashpartitioning(_digest" in plan_of(results)
+    assert_rows(results, [("names", "name", "unique", 4, False)])
