@@ -84,3 +84,9 @@ def test_a_uniqueness_check_narrows_down_by_hashes_and_counts_exactly(spark):
     results = run_checks(names, Checks("names", unique=["name"]))
     assert "hashpartitioning(_digest" in plan_of(results)
     assert_rows(results, [("names", "name", "unique", 4, False)])
+
+
+def test_the_stops_behind_a_callers_sql_are_stored_without_a_shuffle(ask, shuffles_before):
+    stations = ask("adhoc_sql_on_layers", RUNS).select("station_name", "stops", "trains")
+    assert shuffles_before("f_stop") == 0
+    assert_rows(stations, [("KAJ", 2, 2), ("PSL", 2, 2), ("HKI", 2, 2)])
