@@ -90,3 +90,9 @@ def test_the_stops_behind_a_callers_sql_are_stored_without_a_shuffle(ask, shuffl
     stations = ask("adhoc_sql_on_layers", RUNS).select("station_name", "stops", "trains")
     assert shuffles_before("f_stop") == 0
     assert_rows(stations, [("KAJ", 2, 2), ("PSL", 2, 2), ("HKI", 2, 2)])
+
+
+def test_the_stops_behind_the_dictionary_are_stored_without_a_shuffle(ask, shuffles_before):
+    keys = ask("document_warehouse", RUNS).where(F.col("column_name").endswith("_sk"))
+    assert shuffles_before("f_stop") == 0
+    assert_rows(keys.select("table_name", "row_count"), [("bronze", 4), ("f_stop", 6)])
