@@ -96,3 +96,9 @@ def test_the_stops_behind_the_dictionary_are_stored_without_a_shuffle(ask, shuff
     keys = ask("document_warehouse", RUNS).where(F.col("column_name").endswith("_sk"))
     assert shuffles_before("f_stop") == 0
     assert_rows(keys.select("table_name", "row_count"), [("bronze", 4), ("f_stop", 6)])
+
+
+def test_stop_facts_are_stored_without_a_shuffle_and_still_merge_versions(ask, shuffles_before):
+    origins = ask("build_stop_facts", RUNS).where("station_name = 'KAJ'")
+    assert shuffles_before("f_stop") == 0
+    assert_rows(origins.select("train_id", "departure_lateness"), [(1, 2), (2, 9)])
