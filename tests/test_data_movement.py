@@ -102,3 +102,9 @@ def test_stop_facts_are_stored_without_a_shuffle_and_still_merge_versions(ask, s
     origins = ask("build_stop_facts", RUNS).where("station_name = 'KAJ'")
     assert shuffles_before("f_stop") == 0
     assert_rows(origins.select("train_id", "departure_lateness"), [(1, 2), (2, 9)])
+
+
+def test_the_stops_behind_gold_are_stored_without_a_shuffle(ask, shuffles_before):
+    gold = ask("build_corridor_timeliness", [run(1, TRIP), run(2, "KAJ D 06:00 9")])
+    assert shuffles_before("f_stop") == 0
+    assert_rows(gold.drop("day"), [(1, 2, 3)])
