@@ -108,3 +108,12 @@ def test_the_stops_behind_gold_are_stored_without_a_shuffle(ask, shuffles_before
     gold = ask("build_corridor_timeliness", [run(1, TRIP), run(2, "KAJ D 06:00 9")])
     assert shuffles_before("f_stop") == 0
     assert_rows(gold.drop("day"), [(1, 2, 3)])
+
+
+def test_a_run_with_one_version_is_shuffled_only_to_reach_its_day(ask, shuffles_before):
+    runs = ask("upsert_run_versions", RUNS, run_updates=[run(1, version=2), run(3), run(3)])
+    assert shuffles_before("current_runs") == 1
+    assert_rows(
+        runs.select("trainNumber", "version", "outcome"),
+        [(1, 2, "updated"), (2, 1, "kept"), (3, 1, "inserted")],
+    )
