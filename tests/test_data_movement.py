@@ -12,7 +12,7 @@ from railtally.operators.joins import mark_repeats
 from railtally.quality.checks import Checks, run_checks
 from railtally.sources.partitions import OPEN_FILES
 from railtally.sources.warehouse import Table
-from tests.builders import frame, run
+from tests.builders import changed, frame, run
 from tests.compare import assert_rows, plan_of
 
 TRIP = "KAJ D 06:00 2; PSL A 12:00 3; PSL D 12:01 3; HKI A 12:06 3"
@@ -117,3 +117,10 @@ def test_a_run_with_one_version_is_shuffled_only_to_reach_its_day(ask, shuffles_
         runs.select("trainNumber", "version", "outcome"),
         [(1, 2, "updated"), (2, 1, "kept"), (3, 1, "inserted")],
     )
+
+
+def test_corridor_causes_are_shuffled_only_to_be_counted(ask):
+    blamed = changed(run(1, TRIP), causes={1: [{"categoryCode": "X"}], 2: [{"categoryCode": "X"}]})
+    causes = ask("corridor_delay_causes", [blamed, run(2, TRIP)])
+    assert main_shuffles(plan_of(causes)) == 2
+    assert_rows(causes, [("PSL", "X", 1, 1, 3.0, 3)])
