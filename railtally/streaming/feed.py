@@ -1,5 +1,8 @@
 """Bronze, kept current from the service's responses."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from railtally.plans.quarantine import REJECTED_RESPONSES
 from railtally.sources.inputs import FEED_RESPONSES
 from railtally.sources.partitions import Scope
 from railtally.sources.responses import FEED_DAY, is_loadable, judge_responses, latest_responses
+from railtally.sources.scratch import COMPRESSION
 from railtally.sources.warehouse import Table, Warehouse
 from railtally.streaming.jobs import StreamJob
 
@@ -28,6 +32,18 @@ class LiveBronze(StreamJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return judge_responses(rows)
 
+    @contextmanager
+    def holding(self, batch: DataFrame, folder: str) -> Iterator[DataFrame]:
+        """Keep the batch as Parquet, so that each step reads only its own columns, in splits.
+
+        Cached, a task's parsed runs are one block many times the size of their files.
+        """
+        batch.write.parquet(folder, mode="overwrite", compression=COMPRESSION)
+        try:
+            yield batch.sparkSession.read.schema(batch.schema).parquet(folder)
+        finally:
+            batch.sparkSession.range(0).write.parquet(folder, mode="overwrite")
+
     def apply(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         rejected = batch.where(~is_loadable()).drop("runs")
         warehouse.append_missing(REJECTED_RESPONSES, rejected, ["fetch_id"])

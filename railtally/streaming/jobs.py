@@ -7,7 +7,8 @@ about. Every step of a batch can be repeated, which is what Spark does after a s
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railtally.operators.frames import empty_frame
 from railtally.sources.inputs import Input
 from railtally.sources.partitions import Scope
+from railtally.sources.scratch import unique_name
 from railtally.sources.warehouse import Table, Warehouse
 
 
@@ -32,6 +34,14 @@ class StreamJob(ABC):
     def apply(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Work one batch of prepared rows into the stored tables."""
 
+    @contextmanager
+    def holding(self, batch: DataFrame, folder: str) -> Iterator[DataFrame]:
+        """Keep a batch at hand while it is applied. The running job has `folder` to itself."""
+        try:
+            yield batch.persist()
+        finally:
+            batch.unpersist()
+
     def result(self, warehouse: Warehouse) -> DataFrame:
         """What the job has found so far."""
         return warehouse.read(self.table).drop(self.table.partition)
@@ -44,13 +54,11 @@ class StreamJob(ABC):
         With an interval such as `"1 minute"` the query runs until stopped. Without one it ends
         when it has worked off all that has arrived.
         """
+        folder = f"{warehouse.folder}/batches/{unique_name()}"
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                self.apply(warehouse.in_session(batch.sparkSession), batch, batch_id)
-            finally:
-                batch.unpersist()
+            with self.holding(batch, folder) as held:
+                self.apply(warehouse.in_session(batch.sparkSession), held, batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

@@ -12,7 +12,8 @@ from railtally.operators.joins import mark_repeats
 from railtally.quality.checks import Checks, run_checks
 from railtally.sources.partitions import OPEN_FILES
 from railtally.sources.warehouse import Table
-from tests.builders import changed, frame, run
+from railtally.streaming.feed import LiveBronze
+from tests.builders import add_file, changed, frame, response, run
 from tests.compare import assert_rows, plan_of
 
 TRIP = "KAJ D 06:00 2; PSL A 12:00 3; PSL D 12:01 3; HKI A 12:06 3"
@@ -124,3 +125,19 @@ def test_corridor_causes_are_shuffled_only_to_be_counted(ask):
     causes = ask("corridor_delay_causes", [blamed, run(2, TRIP)])
     assert main_shuffles(plan_of(causes)) == 2
     assert_rows(causes, [("PSL", "X", 1, 1, 3.0, 3)])
+
+
+def test_a_batch_of_responses_is_not_cached_and_is_read_by_column(spark, warehouse, tmp_path):
+    plans = []
+
+    class Watched(LiveBronze):
+        def apply(self, warehouse, batch, batch_id):
+            plans.append(plan_of(batch.select("verdict")))
+            super().apply(warehouse, batch, batch_id)
+
+    job = Watched()
+    add_file(tmp_path, job.source, [response(1, RUNS), response(2, None)])
+    assert job.catch_up(warehouse, job.source.stream(spark, str(tmp_path))).count() == len(RUNS)
+    (plan,) = plans
+    assert "InMemoryRelation" not in plan and "ReadSchema: struct<verdict:string>" in plan
+    assert spark.read.parquet(f"{warehouse.folder}/batches/*").isEmpty()
