@@ -28,14 +28,17 @@ def main_shuffles(plan):
 @pytest.fixture
 def shuffles_before(monkeypatch):
     """Gives the `main_shuffles` of the first write to a table, by the table's name."""
-    write, plans = DataFrameWriter.parquet, []
+    write, written = DataFrameWriter.parquet, []
 
     def recording(writer, path, *args, **options):
-        plans.append((path, plan_of(writer._df)))
+        written.append((path, writer._df))
         write(writer, path, *args, **options)
 
+    def shuffles(name):
+        return main_shuffles(plan_of(next(rows for path, rows in written if f"/{name}/" in path)))
+
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return lambda name: next(main_shuffles(plan) for path, plan in plans if f"/{name}/" in path)
+    return shuffles
 
 
 def test_current_stops_are_stored_without_a_shuffle(ask, shuffles_before):
