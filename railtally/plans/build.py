@@ -21,6 +21,7 @@ from railtally.operators.frames import literal_frame, union_all
 from railtally.quality.checks import Checks, run_checks, run_checks_and_count
 from railtally.quality.suite import BRONZE_CHECKS, STOP_CHECKS, TRAIN_CHECKS, gold_checks
 from railtally.session import run_together
+from railtally.sources.partitions import arranged_by_day
 from railtally.sources.scratch import materialize
 from railtally.sources.warehouse import Table, Warehouse
 
@@ -28,8 +29,14 @@ log = logging.getLogger(__name__)
 
 
 def store_bronze(warehouse: Warehouse, runs: DataFrame, by_day: bool = False) -> DataFrame:
-    """Replace bronze. Runs that are read `by_day`, as from the lake, need no shuffle."""
-    return warehouse.replace(BRONZE_RUNS, with_run_date(keyed_runs(runs)), arranged=by_day)
+    """Replace bronze, shuffling the runs only if their days are scattered.
+
+    Runs that are known to be read `by_day`, as from the lake, are not looked at beforehand.
+    """
+    rows = with_run_date(keyed_runs(runs))
+    if not by_day:
+        rows = arranged_by_day(rows, BRONZE_RUNS.partition)
+    return warehouse.replace(BRONZE_RUNS, rows, arranged=True)
 
 
 def store_trains(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from railtally.sources.scratch import COMPRESSION, unique_name
 Partitions = Sequence[str | None]
 
 OPEN_FILES = 32
+FILE_ROWS = 1_000
 
 
 def partitions_of(rows: DataFrame, column: str) -> Partitions:
@@ -36,6 +37,24 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def arranged_by_day(rows: DataFrame, column: str) -> DataFrame:
+    """Prepare stored rows for an `unsorted_writer` that partitions them by a date `column`.
+
+    Nested rows are several times larger in a shuffle than in Parquet, so the dates are looked at
+    first, and the rows stay in their tasks if they can. If a task holds more days than it may
+    open files, or the files would average under `FILE_ROWS` rows, they are `clustered`.
+    """
+    files = rows.select(F.spark_partition_id().alias("task"), column).groupBy("task", column)
+    (stay,) = (
+        files.count()
+        .groupBy("task")
+        .agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+        .agg((F.max("files") < OPEN_FILES) & (F.sum("rows") / F.sum("files") >= FILE_ROWS))
+        .first()
+    )
+    return rows if stay else clustered(rows, column)
+
+
 @contextmanager
 def unsorted_writer(rows: DataFrame) -> Iterator[DataFrameWriter]:
     """A writer whose tasks keep a file open per partition, and sort only beyond `OPEN_FILES`.
