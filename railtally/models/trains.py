@@ -6,18 +6,20 @@ route. In sound runs those are the departures, so two runs A-B-C give A-B-A-B.
 Numbering a train's whole history in one window would put it into one task. Instead, each day is
 numbered on its own and split into its odd and its even events. Which half belongs to the route
 depends only on how many events came on earlier days, so the last step sees two rows per day.
+Events stay in arrays throughout: as rows of their own they would be many times larger to sort.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import last_of
-from railtally.functions.events import event_list
+from railtally.functions.columns import last_of, nulls_last, present
 from railtally.functions.times import DAY_SECONDS, SECOND_MICROS, period_number, required_micros
-from railtally.operators.runs import explode_events, fold_copies
+from railtally.operators.runs import fold_copies
 
 _AFTER_EVERY_DAY = 10**9
-_EVENT_ORDER = ("scheduled", "route_sk", "event_pos", "version", "departureDate", "operatorUICCode")
+_LISTED_FIELDS = {"ids": "stationUICCode", "names": "stationShortCode"}
 
 
 def train_dimension(bronze: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def train_dimension(bronze: DataFrame) -> DataFrame:
     The operator and timetable type are those at the category's first such event. The lists hold
     the route, whatever the category, up to the category's last one; null stations stay in them.
     """
-    routes = _join_days(_route_halves(_with_lists(_halves_of_days(bronze))))
+    routes = _join_days(_route_halves(_halves_of_days(bronze)))
     names = F.slice("stop_names", 1, last_of("own.last_place"))
     return (
         _by_category(routes)
@@ -63,7 +65,7 @@ def route_outlines(bronze: DataFrame, longest_code: int = 0) -> DataFrame:
         so_far = F.slice("names", 1, span.last_place)
         return span.withField("day", F.col("day")).withField("ends", ends(so_far))
 
-    halves = _with_lists(_halves_of_days(bronze)).withColumns(
+    halves = _halves_of_days(bronze).withColumns(
         {"ends": ends(F.col("names")), "spans": F.transform("spans", outlined)}
     )
     routes = (
@@ -101,8 +103,23 @@ def _count_with_parity(through: Column, odd: Column | int) -> Column:
     return F.shiftright(through + odd, 1)
 
 
-def _halves_of_days(bronze: DataFrame) -> DataFrame:
-    """One row per train, day and parity: its `stops` in order, and each category's `spans`."""
+def _stretches(bronze: DataFrame, lists: Sequence[str]) -> DataFrame:
+    """Cut each run wherever the `day` of its events changes.
+
+    A stretch has the `times` and station `lists` of the run's events from position `start` on.
+    """
+
+    def day_of(time: Column) -> Column:
+        return F.coalesce(period_number(time, DAY_SECONDS * SECOND_MICROS), F.lit(_AFTER_EVERY_DAY))
+
+    def if_new_day(day: Column, position: Column) -> Column:
+        return F.when(~day.eqNullSafe(F.get("days", position - 1)), position)
+
+    def stretch(start: Column, number: Column) -> Column:
+        length = F.coalesce(F.get("starts", number + 1), F.array_size("days")) - start
+        cuts = (F.slice(name, start + 1, length).alias(name) for name in ("times", *lists))
+        return F.struct(F.get("days", start).alias("day"), start.alias("start"), *cuts)
+
     labels = F.struct(
         F.col("operatorUICCode").alias("operator_id"),
         F.col("operatorShortCode").alias("operator_code"),
@@ -113,47 +130,95 @@ def _halves_of_days(bronze: DataFrame) -> DataFrame:
         "route_sk",
         F.col("trainCategory").alias("category"),
         labels.alias("labels"),
-        event_list("scheduledTime", "stationUICCode", "stationShortCode"),
-    )
-    day = period_number("scheduled", DAY_SECONDS * SECOND_MICROS)
-    so_far = (
-        Window.partitionBy("trainNumber", "day")
-        .orderBy(*map(F.asc_nulls_last, _EVENT_ORDER))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    # The copies of an event take consecutive numbers, the last of which is `through`.
-    through, odd = F.col("through"), F.col("odd")
-    events = (
-        explode_events(runs)
-        .withColumn("scheduled", required_micros("scheduledTime"))
-        .withColumn("day", F.coalesce(day, F.lit(_AFTER_EVERY_DAY)))
-        .withColumn("through", F.sum("copies").over(so_far))
-        .withColumn("odd", F.explode(F.lit([0, 1])))
-        .withColumn("place", _count_with_parity(through, odd))
-        .withColumn("times", F.col("place") - _count_with_parity(through - F.col("copies"), odd))
-        .where(F.col("times") > 0)
+        F.transform("timeTableRows.scheduledTime", required_micros).alias("times"),
+        *(F.col("timeTableRows")[_LISTED_FIELDS[name]].alias(name) for name in lists),
+    )
+    carried = [name for name in runs.columns if name not in ("times", *lists)]
+    return (
+        runs.withColumn("days", F.transform("times", day_of))
+        .withColumn("starts", F.array_compact(F.transform("days", if_new_day)))
+        .select(*carried, F.inline_outer(F.transform("starts", stretch)))
+        .where(present("day"))
     )
-    stop = F.struct("place", "times", "stationUICCode", "stationShortCode")
-    by_category = events.groupBy("trainNumber", "day", "odd", "category").agg(
-        F.collect_list(stop).alias("stops"),
-        F.min_by("labels", "place").alias("labels"),
-        F.max("place").alias("last_place"),
+
+
+def _days(bronze: DataFrame, lists: Sequence[str]) -> DataFrame:
+    """One row per train and day: its `stretches`, and their `events` in order."""
+
+    def events_of(stretch: Column, number: Column) -> Column:
+        def event(time: Column, offset: Column) -> Column:
+            return F.struct(
+                time.alias("time"),
+                stretch.route_order,
+                (stretch.start + offset).alias("event_pos"),
+                number.alias("stretch"),
+                stretch.copies,
+                *(F.get(stretch[name], offset).alias(name) for name in lists),
+            )
+
+        return F.transform(stretch.times, event)
+
+    # Stretches are sorted first, so that their numbers break the ties between versions of a run.
+    ranked = F.struct(
+        nulls_last("route_sk").alias("route_order"),
+        nulls_last("version", "departureDate", "operatorUICCode").alias("version_order"),
+        F.col("copies").cast("int").alias("copies"),
+        "start",
+        "category",
+        "labels",
+        "times",
+        *lists,
     )
-    return by_category.groupBy("trainNumber", "day", "odd").agg(
-        F.sort_array(F.flatten(F.collect_list("stops"))).alias("stops"),
-        F.collect_list(F.struct("category", "labels", "last_place")).alias("spans"),
-        F.max("last_place").alias("size"),
+    # Collecting before the shuffle would save no bytes, and would sort a task's whole input.
+    return (
+        _stretches(bronze, lists)
+        .repartition("trainNumber", "day")
+        .groupBy("trainNumber", "day")
+        .agg(F.sort_array(F.collect_list(ranked)).alias("stretches"))
+        .withColumn("events", F.sort_array(F.flatten(F.transform("stretches", events_of))))
     )
 
 
-def _with_lists(halves: DataFrame) -> DataFrame:
-    def repeated(field: str) -> Column:
-        return F.flatten(
-            F.transform("stops", lambda stop: F.array_repeat(stop[field], stop.times.cast("int")))
+def _halves_of_days(bronze: DataFrame, lists: Sequence[str] = tuple(_LISTED_FIELDS)) -> DataFrame:
+    """One row per train, day and parity: its station `lists`, and each category's `spans`."""
+
+    def of_half(field: str) -> Column:
+        return F.transform("half", lambda index: F.get("events", index)[field])
+
+    def category_of(source: Column) -> Column:
+        return F.get("stretches", source).category
+
+    def span(category: Column) -> Column:
+        places = F.transform(
+            "sources",
+            lambda source, index: F.when(category_of(source).eqNullSafe(category), index + 1),
+        )
+        own = F.filter(sources, lambda source: category_of(source).eqNullSafe(category))
+        return F.struct(
+            category.alias("category"),
+            F.get("stretches", F.get(own, 0)).labels.alias("labels"),
+            F.array_max(places).cast("long").alias("last_place"),
         )
 
-    lists = {"ids": repeated("stationUICCode"), "names": repeated("stationShortCode")}
-    return halves.withColumns(lists)
+    # The copies of an event take consecutive numbers.
+    numbered = F.flatten(
+        F.transform("events.copies", lambda copies, index: F.array_repeat(index, copies))
+    )
+    sources = F.array_distinct("sources")
+    return (
+        _days(bronze, lists)
+        .withColumn("odd", F.explode(F.lit([0, 1])))
+        .withColumn("half", F.filter(numbered, lambda _, before: before % 2 != F.col("odd")))
+        .withColumn("sources", of_half("stretch"))
+        .select(
+            "trainNumber",
+            "day",
+            "odd",
+            *(of_half(name).alias(name) for name in lists),
+            F.transform(F.array_distinct(F.transform(sources, category_of)), span).alias("spans"),
+            F.array_size("half").alias("size"),
+        )
+    )
 
 
 def _route_halves(halves: DataFrame) -> DataFrame:

@@ -43,3 +43,10 @@ def test_the_runs_behind_a_callers_sql_are_stored_where_they_lie(ask, plan_behin
 def test_thinly_scattered_runs_are_still_gathered_into_a_file_per_day(spark, warehouse):
     bronze = store_bronze(warehouse, mixed_days(spark, days=5, trains=40, tasks=4))
     assert (bronze.count(), len(bronze.inputFiles())) == (200, 5)
+
+
+def test_the_routes_behind_the_dictionary_are_numbered_without_a_row_per_event(ask, plan_behind):
+    dictionary = ask("document_warehouse", BUSY_DAY[:3]).where("column_name = 'stop_names'")
+    plan = plan_behind("d_train")
+    assert "posexplode" not in plan and plan.count("windowspecdefinition") == 1
+    assert_rows(dictionary.select("row_count", "null_count"), [(3, 0)])
