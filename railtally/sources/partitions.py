@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from railtally.operators.frames import union_all
 from railtally.operators.joins import join_null_safe
 from railtally.sources.files import read_note, write_note
 from railtally.sources.scratch import COMPRESSION, unique_name
@@ -17,6 +18,7 @@ Partitions = Sequence[str | None]
 
 OPEN_FILES = 32
 FILE_ROWS = 1_000
+MOST_SCANS = 3
 
 
 def partitions_of(rows: DataFrame, column: str) -> Partitions:
@@ -41,18 +43,29 @@ def arranged_by_day(rows: DataFrame, column: str) -> DataFrame:
     """Prepare stored rows for an `unsorted_writer` that partitions them by a date `column`.
 
     Nested rows are several times larger in a shuffle than in Parquet, so the dates are looked at
-    first, and the rows stay in their tasks if they can. If a task holds more days than it may
-    open files, or the files would average under `FILE_ROWS` rows, they are `clustered`.
+    first, and the rows stay in their tasks if they can. Where a task holds more days than it may
+    open files, up to `MOST_SCANS` scans take the days in turn. Rows that are more scattered than
+    that, or whose files would average under `FILE_ROWS` rows, are `clustered`.
     """
+
+    def turn(scans: Column | int) -> Column:
+        return F.pmod(F.zeroifnull(F.unix_date(column)), scans)
+
     files = rows.select(F.spark_partition_id().alias("task"), column).groupBy("task", column)
-    (stay,) = (
+    (scans,) = (
         files.count()
-        .groupBy("task")
+        .withColumn("scans", F.explode(F.sequence(F.lit(1), F.lit(MOST_SCANS))))
+        .groupBy("scans", "task", turn(F.col("scans")))
         .agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
-        .agg((F.max("files") < OPEN_FILES) & (F.sum("rows") / F.sum("files") >= FILE_ROWS))
+        .groupBy("scans")
+        .agg(F.max("files").alias("open"), (F.sum("rows") / F.sum("files")).alias("file_rows"))
+        .where((F.col("open") < OPEN_FILES) & (F.col("file_rows") >= FILE_ROWS))
+        .agg(F.min("scans"))
         .first()
     )
-    return rows if stay else clustered(rows, column)
+    if not scans:
+        return clustered(rows, column)
+    return union_all(rows.where(turn(scans) == scan) for scan in range(scans))
 
 
 @contextmanager

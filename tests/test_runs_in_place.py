@@ -50,3 +50,12 @@ def test_the_routes_behind_the_dictionary_are_numbered_without_a_row_per_event(a
     plan = plan_behind("d_train")
     assert "posexplode" not in plan and plan.count("windowspecdefinition") == 1
     assert_rows(dictionary.select("row_count", "null_count"), [(3, 0)])
+
+
+def test_a_task_with_more_days_than_open_files_stores_them_in_turns(spark, warehouse, plan_behind):
+    runs = mixed_days(spark, days=40, trains=1_000, tasks=1)
+    bronze = store_bronze(warehouse, runs.replace("2023-01-07", "someday", "departureDate"))
+    plan = plan_behind("runs")
+    assert main_shuffles(plan) == 0 and "Union" in plan
+    assert_rows(bronze.groupBy("run_date").count().select("count"), [(1_000,)] * 40)
+    assert store_stops(warehouse, bronze).count() == 40_000
