@@ -42,11 +42,11 @@ def current_whole_runs(runs: DataFrame) -> DataFrame:
 def fold_copies(runs: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The key, version and `columns` of the runs, and the number of `copies` each row stands for.
 
-    The key columns are looked at first. Unless some run has so many copies that they could crowd
-    a later task, each copy stays a row of its own, and nothing is shuffled.
+    Hashes of key and version are counted first. Unless some run may have so many copies that they
+    could crowd a later task, each copy stays a row of its own, and nothing else is shuffled.
     """
     identity = [*RUN_KEY, "version"]
-    if runs.groupBy(*identity).count().where(F.col("count") > HARMLESS_COPIES).isEmpty():
+    if runs.groupBy(F.xxhash64(*identity)).count().where(F.col("count") > HARMLESS_COPIES).isEmpty():
         return runs.select(*identity, F.lit(1).cast("long").alias("copies"), *columns)
     return (
         runs.select(*identity, F.struct(*columns).alias("run"))

@@ -59,3 +59,20 @@ def test_a_task_with_more_days_than_open_files_stores_them_in_turns(spark, wareh
     assert main_shuffles(plan) == 0 and "Union" in plan
     assert_rows(bronze.groupBy("run_date").count().select("count"), [(1_000,)] * 40)
     assert store_stops(warehouse, bronze).count() == 40_000
+
+
+@pytest.mark.parametrize("copies", [1, 21])
+def test_gold_looks_for_crowds_of_copies_by_hash(spark, ask, plan_behind, monkeypatch, copies):
+    frames, searches = type(spark.range(0)), []
+    is_empty = frames.isEmpty
+
+    def recording(rows):
+        searches.append(rows)
+        return is_empty(rows)
+
+    monkeypatch.setattr(frames, "isEmpty", recording)
+    overnight = run(1, "KAJ D 23:00 2; PSL D 24:01 3; PSL A 23:59 4; HKI A 24:06 3")
+    gold = ask("build_corridor_timeliness", [overnight] + [run(2, "KUO D 06:00 9")] * copies)
+    (search,) = searches
+    assert "xxhash64" in plan_of(search) and "posexplode" not in plan_behind("d_train")
+    assert_rows(gold, [(1, date(2023, 5, 1), 2, 0), (1, date(2023, 5, 2), 0, 4)])
