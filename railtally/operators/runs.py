@@ -35,8 +35,14 @@ def current_runs(runs: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 def current_whole_runs(runs: DataFrame) -> DataFrame:
     """`current_runs` for wide, stored rows. A run that comes only once is not sorted or moved."""
+    single, settled = split_current_runs(runs)
+    return single.unionByName(settled)
+
+
+def split_current_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`current_whole_runs` in two frames: the runs that stayed in place, and those that moved."""
     single, contested = split_repeats(runs.where(present(*RUN_KEY)), RUN_KEY)
-    return single.unionByName(current_runs(contested))
+    return single, current_runs(contested)
 
 
 def fold_copies(runs: DataFrame, *columns: ColumnOrName) -> DataFrame:

@@ -19,9 +19,16 @@ from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor, corridor_timel
 from railtally.models.stops import DELAY_FIELDS, stop_delays, stop_facts
 from railtally.models.trains import route_outlines
 from railtally.operators.joins import broadcast_if_small, split_repeats
-from railtally.operators.runs import current_whole_runs
+from railtally.operators.runs import current_whole_runs, split_current_runs
 from railtally.schemas import RUN
-from railtally.sources.partitions import OPEN_FILES, Scope, partitions_of, within
+from railtally.sources.partitions import (
+    OPEN_FILES,
+    Scope,
+    arranged_by_day,
+    clustered,
+    partitions_of,
+    within,
+)
 from railtally.sources.scratch import materialize
 from railtally.sources.warehouse import Table, Warehouse
 
@@ -120,18 +127,21 @@ class CurrentTimeliness:
 
 
 def _storable(runs: DataFrame) -> DataFrame:
-    """Each run's highest version, keyed and dated.
+    """The runs, keyed and dated.
 
     The date is looked up in the same text that `route_sk` hashes. Malformed keys that run together
     to the same text share their stops, and this way they also share a partition.
     """
-    latest = current_whole_runs(runs.select(*RUN.names))
-    return keyed_runs(latest).withColumn("run_date", date_in_key_text())
+    return keyed_runs(runs).withColumn("run_date", date_in_key_text())
 
 
 def start_tables(warehouse: Warehouse, runs: DataFrame, derived: Sequence[Derived] = ()) -> None:
     """Replace the run table with the current versions in `runs`, and build `derived` from it."""
-    stored = warehouse.replace(CURRENT_RUNS, _storable(runs).withColumn("outcome", F.lit("kept")))
+    day = CURRENT_RUNS.partition
+    single, settled = map(_storable, split_current_runs(runs.select(*RUN.names)))
+    latest = arranged_by_day(single, day).unionByName(clustered(settled, day))
+    kept = latest.withColumn("outcome", F.lit("kept"))
+    stored = warehouse.replace(CURRENT_RUNS, kept, arranged=True)
     for view in derived:
         view.rebuild(warehouse, stored)
 
@@ -141,7 +151,7 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
     The outcome compares with the starting table: an `inserted` run stays so when it is revised.
     """
-    candidates = _storable(updates)
+    candidates = _storable(current_whole_runs(updates.select(*RUN.names)))
     held = within(stored, "run_date", partitions_of(candidates, "run_date")).select(
         *RUN_KEY, version_rank().alias("held_version"), F.col("outcome").alias("held_outcome")
     )

@@ -76,3 +76,15 @@ def test_gold_looks_for_crowds_of_copies_by_hash(spark, ask, plan_behind, monkey
     (search,) = searches
     assert "xxhash64" in plan_of(search) and "posexplode" not in plan_behind("d_train")
     assert_rows(gold, [(1, date(2023, 5, 1), 2, 0), (1, date(2023, 5, 2), 0, 4)])
+
+
+def test_a_busy_day_starts_the_run_table_without_a_shuffle(ask, plan_behind):
+    start = [*BUSY_DAY, run(1, version=5), run(2, TRIP), run(None)]
+    updates = [run(0, version=2), run(1, version=4), run(-1)]
+    runs = ask("upsert_run_versions", start, run_updates=updates)
+    assert main_shuffles(plan_behind("current_runs")) == 0
+    assert_rows(
+        runs.select("trainNumber", "version", "outcome"),
+        [(-1, 1, "inserted"), (0, 2, "updated"), (1, 5, "kept")]
+        + [(number, 1, "kept") for number in range(2, 2_100)],
+    )
