@@ -65,7 +65,7 @@ def route_outlines(bronze: DataFrame, longest_code: int = 0) -> DataFrame:
         so_far = F.slice("names", 1, span.last_place)
         return span.withField("day", F.col("day")).withField("ends", ends(so_far))
 
-    halves = _halves_of_days(bronze).withColumns(
+    halves = _halves_of_days(bronze, ["names"]).withColumns(
         {"ends": ends(F.col("names")), "spans": F.transform("spans", outlined)}
     )
     routes = (

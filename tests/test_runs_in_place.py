@@ -1,5 +1,6 @@
 """Whole runs stay in their tasks, and events in their runs. All runs are made up for the tests."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from railtally.plans.build import store_bronze, store_stops
-from tests.builders import frame, run
+from tests.builders import changed, frame, run
 from tests.compare import assert_rows, plan_of
 from tests.test_data_movement import TRIP, main_shuffles
 
@@ -88,3 +89,19 @@ def test_a_busy_day_starts_the_run_table_without_a_shuffle(ask, plan_behind):
         [(-1, 1, "inserted"), (0, 2, "updated"), (1, 5, "kept")]
         + [(number, 1, "kept") for number in range(2, 2_100)],
     )
+
+
+def test_the_routes_behind_corridor_causes_carry_codes_alone(spark, ask, monkeypatch):
+    frames, plans = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frames, "checkpoint", recording)
+    blamed = changed(run(1, TRIP), causes={1: [{"categoryCode": "X"}]})
+    causes = ask("corridor_delay_causes", [blamed, run(2, TRIP)])
+    (fields,) = re.findall(r"ReadSchema: .*timeTableRows:(.*)", "\n".join(plans))
+    assert "stationShortCode" in fields and "stationUICCode" not in fields
+    assert_rows(causes, [("PSL", "X", 1, 1, 3.0, 3)])
