incremental_corridor_timeliness: set the relevant runs aside once

Symptom: Building and refreshing gold went back to the stored runs for every step, and worked out routes and stops for trains that cannot be on the corridor.
Evidence: On 242,075 runs and 41,089 updates the job read 6,863,481 rows in 42 file scans; a refresh scanned the log by train 13 times, picking versions anew for each step.
Fix: Find the trains that have the corridor's category and both its ends, or that share stops with another, checkpoint their runs, and pick versions, routes and stops from those. Scheduled times are validated as runs are logged, so an unreadable one still fails the job.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 5089 -> 2540 s, shuffle 3.68 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 2.59 GB, longest task 79 -> 67 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 22820 -> 9616 s, shuffle 24.59 -> 11.20 GB, spill 0.00 -> 0.00 GB, read 28.56 -> 14.81 GB, longest task 122 -> 88 s, peak JVM execution memory of a task 808 -> 725 MB; with hot keys, at 1 GB of input CPU 4623 -> 2544 s, shuffle 3.68 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 2.59 GB, longest task 74 -> 59 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -47,6 +47,11 @@ def required_micros(text: ColumnOrName) -> Column:
     return F.coalesce(epoch_micros(text), F.when(text.isNotNull(), complaint))
 
 
+def checked_time_text(text: ColumnOrName) -> Column:
+    """The text as it is, but as in `required_micros`, unreadable text fails the job."""
+    return F.when(required_micros(text).isNotNull(), as_column(text))
+
+
 def clock_from_micros(micros: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
 

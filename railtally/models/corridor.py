@@ -58,6 +58,20 @@ def _delay_at(station: Column | str, delay: str) -> Column:
     return F.coalesce(F.when(F.col("station_name") == station, F.col(delay)), F.lit(0))
 
 
+def may_fit(corridor: Corridor) -> Column:
+    """An aggregate over a train's runs that is true at least if it is among `corridor_trains`.
+
+    It asks only that the category and both ends occur, each in any run, so no events are ordered.
+    An end with a comma in it can span several stations, so only its outermost part is looked for.
+    """
+    codes = F.array_join("timeTableRows.stationShortCode", ",")
+    return (
+        F.bool_or(F.col("trainCategory") == corridor.category)
+        & F.bool_or(codes.contains(corridor.origin.split(",")[0]))
+        & F.bool_or(codes.contains(corridor.destination.split(",")[-1]))
+    )
+
+
 def corridor_trains(trains: DataFrame, corridor: Corridor = DEFAULT_CORRIDOR) -> DataFrame:
     """The `train_id` of each train whose route in the corridor's category fits the corridor.
 

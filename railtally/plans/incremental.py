@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.events import event_list
 from railtally.functions.keys import RUN_KEY, date_in_key_text, version_rank
+from railtally.functions.times import checked_time_text
 from railtally.models.bronze import keyed_runs
-from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor, corridor_timeliness
+from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor, corridor_timeliness, may_fit
 from railtally.models.stops import DELAY_FIELDS, stop_delays, stop_facts
 from railtally.models.trains import route_outlines
 from railtally.operators.joins import broadcast_if_small, split_repeats
@@ -93,29 +94,50 @@ class CurrentTimeliness:
         return warehouse.has(self.table) and warehouse.description_of(self.table) == repr(self)
 
     def rebuild(self, warehouse: Warehouse, runs: DataFrame) -> None:
-        warehouse.replace(RUNS_BY_TRAIN, self._filed(runs), arranged=self.buckets < OPEN_FILES)
-        warehouse.replace(self.table, self._timeliness(runs))
+        arranged = self.buckets < OPEN_FILES
+        log = warehouse.replace(RUNS_BY_TRAIN, self._filed(runs), arranged=arranged)
+        warehouse.replace(self.table, self._timeliness(self._relevant(log).where(_is_own_run())))
 
     def refresh(self, warehouse: Warehouse, runs: DataFrame) -> None:
         filed, bucket = materialize(self._filed(runs)), self.table.partition
         warehouse.append_missing(RUNS_BY_TRAIN, filed, ["train_id", *RUN_KEY, "version"])
         trains = Scope.of(filed, bucket, ["train_id"])
         trains = replace(trains, groups=broadcast_if_small(materialize(trains.groups)))
-        history = current_whole_runs(trains.inside(warehouse.read(RUNS_BY_TRAIN)))
+        versions = self._relevant(trains.inside(warehouse.read(RUNS_BY_TRAIN)))
+        history = materialize(current_whole_runs(versions))
         rows = materialize(trains.inside(self._timeliness(history)))
         before = trains.inside(warehouse.read_for_update(self.table))
         on_corridor = Scope.of(rows.unionByName(before), bucket, ["train_id"])
         warehouse.replace_groups(self.table, on_corridor, rows)
 
     def _filed(self, runs: DataFrame) -> DataFrame:
-        """Each run under its train, and under any other whose stops it shares by `route_sk`."""
+        """Each run under its train, and under any other whose stops it shares by `route_sk`.
+
+        An unreadable scheduled time fails the job here, whether or not its run is `_relevant`.
+        """
+
+        def checked(event: Column) -> Column:
+            return event.withField("scheduledTime", checked_time_text(event.scheduledTime))
+
         train = F.col("trainNumber").alias("train_id")
         labels = ("trainCategory", "operatorShortCode", "timetableType")
         events = event_list(*DELAY_FIELDS).alias("timeTableRows")
         slim = runs.select("route_sk", *RUN_KEY, "version", *labels, events)
         single, sharing = split_repeats(slim, ["route_sk"])
         shared = sharing.join(sharing.select("route_sk", train).distinct(), "route_sk")
-        return self._in_bucket(single.select("*", train).unionByName(shared))
+        filed = self._in_bucket(single.select("*", train).unionByName(shared))
+        return filed.withColumn("timeTableRows", F.transform("timeTableRows", checked))
+
+    def _relevant(self, log: DataFrame) -> DataFrame:
+        """The logged runs of the trains that may fit the corridor or that share stops with another.
+
+        Versions, routes and stops each take several passes, so these runs are set aside once, in
+        partitions that suit their own size rather than the log's.
+        """
+        matters = may_fit(self.corridor) | F.bool_or(~_is_own_run())
+        trains = log.groupBy("trainNumber").agg(matters.alias("matters")).where("matters")
+        wanted = broadcast_if_small(materialize(trains.select("trainNumber")))
+        return materialize(clustered(log.join(wanted, "trainNumber", "left_semi"), "route_sk"))
 
     def _timeliness(self, runs: DataFrame) -> DataFrame:
         stops = stop_delays(runs, keyless=False)
@@ -126,6 +148,11 @@ class CurrentTimeliness:
         return rows.withColumn(self.table.partition, F.pmod(F.hash("train_id"), self.buckets))
 
 
+def _is_own_run() -> Column:
+    """Whether a logged run is filed under its own train, as each is once."""
+    return F.col("train_id") == F.col("trainNumber")
+
+
 def _storable(runs: DataFrame) -> DataFrame:
     """The runs, keyed and dated.
 
