@@ -41,7 +41,7 @@ def stop_facts(
     Only stops that may span several rows are shuffled. If the runs lie `arranged_by` one of the
     `run_columns`, so do the stops.
     """
-    runs = mark_repeats(_slim_runs(bronze, run_columns, detailed=True), ["route_sk"])
+    runs = _marked(_slim_runs(bronze, run_columns, detailed=True), keyless)
     merged = _fold_across_rows(runs, run_columns, keyless, detailed=True)
     if arranged_by:
         merged = clustered(merged, arranged_by)
@@ -60,19 +60,26 @@ def stop_facts_of_unique_runs(bronze: DataFrame) -> DataFrame:
 
 def stop_delays(bronze: DataFrame, keyless: bool = True) -> DataFrame:
     """The stop facts without actual times and causes. Gold needs no more, and far less is read."""
-    runs = mark_repeats(_slim_runs(bronze, (), detailed=False), ["route_sk"])
+    runs = _marked(_slim_runs(bronze, (), detailed=False), keyless)
     merged = _fold_across_rows(runs, (), keyless, detailed=False)
     return _fold_within_rows(runs, (), detailed=False).unionByName(merged)
 
 
 def _slim_runs(bronze: DataFrame, run_columns: Sequence[str], detailed: bool) -> DataFrame:
     carried = dict.fromkeys(["route_sk", "version", *RUN_KEY, *run_columns])
-    return bronze.select(*carried, event_list(*DELAY_FIELDS, *(_DETAIL_FIELDS if detailed else ())))
+    events = event_list(*DELAY_FIELDS, *(_DETAIL_FIELDS if detailed else ()))
+    is_long = length_of("timeTableRows.stationUICCode") > LONGEST_FOLDED_RUN
+    return bronze.select(*carried, events, is_long.alias("is_long"))
+
+
+def _marked(runs: DataFrame, keyless: bool) -> DataFrame:
+    """Add `may_repeat`. Without the keyless stop, it covers every run that has to be grouped."""
+    return mark_repeats(runs, ["route_sk"], also=False if keyless else F.col("is_long"))
 
 
 def _folds_alone() -> Column:
     """Whether a run's keyed stops are folded within its row."""
-    return ~F.col("may_repeat") & present("route_sk") & (length_of("events") <= LONGEST_FOLDED_RUN)
+    return ~F.col("may_repeat") & present("route_sk") & ~F.col("is_long")
 
 
 def _fold_within_rows(runs: DataFrame, run_columns: Sequence[str], detailed: bool) -> DataFrame:
@@ -138,7 +145,8 @@ def _fold_across_rows(
         F.flatten(F.sort_array(F.collect_list(explained)).causes).alias("lateness_causes"),
     ]
     lacks_station = F.exists("events.stationShortCode", lambda code: code.isNull())
-    unfolded = runs.withColumn("grouped", ~_folds_alone()).where(F.col("grouped") | lacks_station)
+    wanted = (F.col("grouped") | lacks_station) if keyless else F.col("may_repeat")
+    unfolded = runs.withColumn("grouped", ~_folds_alone()).where(wanted)
     events = explode_events(unfolded).where(F.col("grouped") | ~keyed)
     events = events.where(keyed | F.lit(keyless)).select(
         *(F.when(keyed, F.col(part)).alias(part) for part in key_parts),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import all_of, is_set, present
@@ -22,11 +22,17 @@ def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(keys) if keys.count() <= limit else keys.hint("merge")
 
 
-def mark_repeats(rows: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS) -> DataFrame:
+def mark_repeats(
+    rows: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS, also: Column | bool = False
+) -> DataFrame:
     """Add `may_repeat`, which is true for all rows that share their `keys`, and for a few others.
 
     Only hashes of the keys are shuffled, and `rows` are read twice. Each repeated hash sets a bit
     in a broadcast table of at most `limit` words; as it fills, more rows are marked needlessly.
+    Rows for which `also` holds are marked like repeats.
+
+    A filter on `may_repeat` makes the lookup an inner join, so if the table turns out empty, Spark
+    does not read `rows` for that filter at all.
     """
     digest = F.col("_digest")
     word = F.pmod(F.shiftright(digest, 32), F.lit(limit))
@@ -34,13 +40,13 @@ def mark_repeats(rows: DataFrame, keys: Sequence[str], limit: int = BROADCAST_RO
     hashed = rows.withColumn("_digest", F.xxhash64(*keys))
     marks = (
         hashed.groupBy(digest)
-        .count()
-        .where(F.col("count") > 1)
+        .agg(((F.count("*") > 1) | F.bool_or(F.lit(also))).alias("_marked"))
+        .where("_marked")
         .groupBy(word.alias("_word"))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
     )
     return hashed.join(F.broadcast(marks), word == F.col("_word"), "left").select(
-        *rows.columns, is_set(F.getbit("_bits", bit) == 1).alias("may_repeat")
+        *rows.columns, (present("_word") & is_set(F.getbit("_bits", bit) == 1)).alias("may_repeat")
     )
 
 

@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtally.functions.columns import present
 from railtally.functions.events import event_list
 from railtally.functions.keys import RUN_KEY, date_in_key_text, version_rank
 from railtally.functions.times import checked_time_text
@@ -162,11 +163,17 @@ def _storable(runs: DataFrame) -> DataFrame:
     return keyed_runs(runs).withColumn("run_date", date_in_key_text())
 
 
+def _run_dates(runs: DataFrame) -> DataFrame:
+    """The `run_date` of each keyed row. All versions of a run agree in it, so none is picked."""
+    return _storable(runs.select(*RUN_KEY).where(present(*RUN_KEY))).select("run_date")
+
+
 def start_tables(warehouse: Warehouse, runs: DataFrame, derived: Sequence[Derived] = ()) -> None:
     """Replace the run table with the current versions in `runs`, and build `derived` from it."""
     day = CURRENT_RUNS.partition
     single, settled = map(_storable, split_current_runs(runs.select(*RUN.names)))
-    latest = arranged_by_day(single, day).unionByName(clustered(settled, day))
+    in_place = arranged_by_day(single, day, among=_run_dates(runs))
+    latest = in_place.unionByName(clustered(settled, day))
     kept = latest.withColumn("outcome", F.lit("kept"))
     stored = warehouse.replace(CURRENT_RUNS, kept, arranged=True)
     for view in derived:
@@ -179,7 +186,7 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     The outcome compares with the starting table: an `inserted` run stays so when it is revised.
     """
     candidates = _storable(current_whole_runs(updates.select(*RUN.names)))
-    held = within(stored, "run_date", partitions_of(candidates, "run_date")).select(
+    held = within(stored, "run_date", partitions_of(_run_dates(updates), "run_date")).select(
         *RUN_KEY, version_rank().alias("held_version"), F.col("outcome").alias("held_outcome")
     )
     outcome = F.when(F.col("held_outcome") != "inserted", "updated").otherwise("inserted")

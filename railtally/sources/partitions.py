@@ -39,19 +39,23 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
-def arranged_by_day(rows: DataFrame, column: str) -> DataFrame:
+def arranged_by_day(rows: DataFrame, column: str, among: DataFrame | None = None) -> DataFrame:
     """Prepare stored rows for an `unsorted_writer` that partitions them by a date `column`.
 
     Nested rows are several times larger in a shuffle than in Parquet, so the dates are looked at
     first, and the rows stay in their tasks if they can. Where a task holds more days than it may
     open files, up to `MOST_SCANS` scans take the days in turn. Rows that are more scattered than
     that, or whose files would average under `FILE_ROWS` rows, are `clustered`.
+
+    If `rows` are costly to pick from `among` others in the same tasks, the dates of all those are
+    looked at instead. They bound both the open files of a task and the number of files written.
     """
 
     def turn(scans: Column | int) -> Column:
         return F.pmod(F.zeroifnull(F.unix_date(column)), scans)
 
-    files = rows.select(F.spark_partition_id().alias("task"), column).groupBy("task", column)
+    dated = rows if among is None else among
+    files = dated.select(F.spark_partition_id().alias("task"), column).groupBy("task", column)
     (scans,) = (
         files.count()
         .withColumn("scans", F.explode(F.sequence(F.lit(1), F.lit(MOST_SCANS))))

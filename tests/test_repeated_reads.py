@@ -5,8 +5,11 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from railtally.models.bronze import keyed_runs
 from railtally.models.corridor import Corridor
+from railtally.models.stops import LONGEST_FOLDED_RUN, stop_facts
 from railtally.plans import incremental
 from tests.builders import changed, frame, run
 from tests.compare import assert_rows, plan_of
@@ -92,3 +95,42 @@ def test_an_unreadable_time_fails_the_job_even_off_the_corridor(spark, warehouse
     for step in (incremental.apply_updates, incremental.start_tables):
         with pytest.raises(Exception, match="Unreadable time"):
             step(warehouse, garbled, derived)
+
+
+def test_runs_are_not_read_for_grouping_when_none_needs_it(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        reads.add(1)
+        return True
+
+    runs = keyed_runs(frame(spark, [run(1, TRIP), run(2, TRIP)])).where(counted("trainNumber"))
+    assert len(stop_facts(runs, keyless=False).collect()) == 6
+    assert reads.value == 2 * 2
+
+
+def test_each_input_of_the_current_stops_is_searched_for_repeats_once(ask, plans):
+    ask("incremental_stop_facts", [run(1, TRIP)], run_updates=[run(1, TRIP, version=2)])
+    for source in ("train_runs", "run_updates"):
+        assert sum(f"{source}.parquet" in plan and "xxhash64" in plan for plan in plans) == 1
+
+
+def test_long_repeated_shared_and_keyless_runs_keep_their_current_stops(ask):
+    def odd_runs(train):
+        return [
+            run(train, "A D 06:00 1;" * LONGEST_FOLDED_RUN + "A D 07:00 4"),
+            *[run(train + 1, "B D 06:00 2; ? D 07:00 9", version=None)] * 2,
+            run(train * 10 + 4, "C D 06:00 3"),
+            run(train, "C D 06:00 5", departureDate="42023-05-01", version=2),
+            run(train + 2, timeTableRows=None),
+            run(None, "D D 06:00 9"),
+            run(9, f"E D 06:00 {train}", departureDate="someday", version=train),
+        ]
+
+    stops = ask("incremental_stop_facts", odd_runs(1), run_updates=odd_runs(5))
+    assert_rows(
+        stops.select("train_id", "station_name", "departure_lateness"),
+        [(1, "A", 4), (2, "B", 2), (14, "C", 5)]
+        + [(5, "A", 4), (6, "B", 2), (54, "C", 5), (9, "E", 5)],
+    )
