@@ -30,6 +30,7 @@ def stop_facts(
     run_columns: Sequence[str] = (),
     keyless: bool = True,
     arranged_by: str | None = None,
+    repeats: DataFrame | None = None,
 ) -> DataFrame:
     """Fold all events that share a `stop_sk` into one row.
 
@@ -39,9 +40,10 @@ def stop_facts(
     the stop's first event: a stop that begins with an arrival has no `departure_schedule`.
 
     Only stops that may span several rows are shuffled. If the runs lie `arranged_by` one of the
-    `run_columns`, so do the stops.
+    `run_columns`, so do the stops. Known `repeats`, from `repeated_routes`, save a scan of the
+    runs; with `keyless` off they must also cover each one that `is_long_run`.
     """
-    runs = _marked(_slim_runs(bronze, run_columns, detailed=True), keyless)
+    runs = _marked(_slim_runs(bronze, run_columns, detailed=True), keyless, repeats)
     merged = _fold_across_rows(runs, run_columns, keyless, detailed=True)
     if arranged_by:
         merged = clustered(merged, arranged_by)
@@ -65,16 +67,21 @@ def stop_delays(bronze: DataFrame, keyless: bool = True) -> DataFrame:
     return _fold_within_rows(runs, (), detailed=False).unionByName(merged)
 
 
+def is_long_run() -> Column:
+    """Whether a run has too many events to fold its stops within its row."""
+    return length_of("timeTableRows.stationUICCode") > LONGEST_FOLDED_RUN
+
+
 def _slim_runs(bronze: DataFrame, run_columns: Sequence[str], detailed: bool) -> DataFrame:
     carried = dict.fromkeys(["route_sk", "version", *RUN_KEY, *run_columns])
     events = event_list(*DELAY_FIELDS, *(_DETAIL_FIELDS if detailed else ()))
-    is_long = length_of("timeTableRows.stationUICCode") > LONGEST_FOLDED_RUN
-    return bronze.select(*carried, events, is_long.alias("is_long"))
+    return bronze.select(*carried, events, is_long_run().alias("is_long"))
 
 
-def _marked(runs: DataFrame, keyless: bool) -> DataFrame:
+def _marked(runs: DataFrame, keyless: bool, repeats: DataFrame | None = None) -> DataFrame:
     """Add `may_repeat`. Without the keyless stop, it covers every run that has to be grouped."""
-    return mark_repeats(runs, ["route_sk"], also=False if keyless else F.col("is_long"))
+    also = False if keyless else F.col("is_long")
+    return mark_repeats(runs, ["route_sk"], also=also, repeats=repeats)
 
 
 def _folds_alone() -> Column:

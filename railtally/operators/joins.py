@@ -23,13 +23,18 @@ def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
 
 
 def mark_repeats(
-    rows: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS, also: Column | bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    limit: int = BROADCAST_ROWS,
+    also: Column | bool = False,
+    repeats: DataFrame | None = None,
 ) -> DataFrame:
     """Add `may_repeat`, which is true for all rows that share their `keys`, and for a few others.
 
     Only hashes of the keys are shuffled, and `rows` are read twice. Each repeated hash sets a bit
     in a broadcast table of at most `limit` words; as it fills, more rows are marked needlessly.
-    Rows for which `also` holds are marked like repeats.
+    Rows for which `also` holds are marked like repeats. If an earlier search has listed all the
+    keys to mark as `repeats`, the `rows` are not searched again.
 
     A filter on `may_repeat` makes the lookup an inner join, so if the table turns out empty, Spark
     does not read `rows` for that filter at all.
@@ -38,21 +43,24 @@ def mark_repeats(
     word = F.pmod(F.shiftright(digest, 32), F.lit(limit))
     bit = F.pmod(digest, F.lit(_WORD_BITS)).cast("int")
     hashed = rows.withColumn("_digest", F.xxhash64(*keys))
-    marks = (
-        hashed.groupBy(digest)
-        .agg(((F.count("*") > 1) | F.bool_or(F.lit(also))).alias("_marked"))
-        .where("_marked")
-        .groupBy(word.alias("_word"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    if repeats is None:
+        marked = (F.count("*") > 1) | F.bool_or(F.lit(also))
+        found = hashed.groupBy(digest).agg(marked.alias("_marked")).where("_marked")
+    else:
+        found = repeats.select(F.xxhash64(*keys).alias("_digest"))
+    marks = found.groupBy(word.alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
     )
     return hashed.join(F.broadcast(marks), word == F.col("_word"), "left").select(
         *rows.columns, (present("_word") & is_set(F.getbit("_bits", bit) == 1)).alias("may_repeat")
     )
 
 
-def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_repeats(
+    rows: DataFrame, keys: Sequence[str], repeats: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows that surely have their `keys` to themselves, and the rest."""
-    marked, may_repeat = mark_repeats(rows, keys), F.col("may_repeat")
+    marked, may_repeat = mark_repeats(rows, keys, repeats=repeats), F.col("may_repeat")
     return marked.where(~may_repeat).drop("may_repeat"), marked.where(may_repeat).drop("may_repeat")
 
 

@@ -6,12 +6,18 @@ them are worked out before the shuffle that settles which version of a run count
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import ColumnOrName, length_of, present
 from railtally.functions.events import event_list, is_arrival, is_departure
-from railtally.functions.keys import RUN_KEY, version_rank
+from railtally.functions.keys import (
+    RUN_KEY,
+    date_in_key_text,
+    route_key,
+    run_key_text,
+    version_rank,
+)
 from railtally.operators.joins import split_repeats
 
 HARMLESS_COPIES = 20
@@ -39,12 +45,36 @@ def current_whole_runs(runs: DataFrame) -> DataFrame:
     return single.unionByName(settled)
 
 
-def split_current_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`current_whole_runs` in two frames: the runs that stayed in place, and those that moved."""
-    single, contested = split_repeats(runs.where(present(*RUN_KEY)), RUN_KEY)
+def split_current_runs(
+    runs: DataFrame, repeats: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """`current_whole_runs` in two frames: the runs that stayed in place, and those that moved.
+
+    `repeats` are the `repeated_routes` of the runs, if they are known already.
+    """
+    keyed = runs.where(present(*RUN_KEY))
+    if repeats is None:
+        single, contested = split_repeats(keyed, RUN_KEY)
+    else:
+        parts = split_repeats(keyed.withColumn("route_sk", route_key()), ["route_sk"], repeats)
+        single, contested = (part.select(*runs.columns) for part in parts)
     return single, current_runs(contested)
 
 
+def repeated_routes(runs: DataFrame, flagged: Column | bool = False) -> DataFrame:
+    """Each `route_sk` that has several `rows`, or that is `flagged` by the given aggregate.
+
+    Steps that would each search the runs for repeats can share this one search.
+    """
+    day = date_in_key_text().alias("run_date")
+    return (
+        runs.groupBy(run_key_text())
+        .agg(route_key(), day, F.count("*").alias("rows"), F.lit(flagged).alias("flagged"))
+        .where((F.col("rows") > 1) | F.col("flagged"))
+        .select("route_sk", "run_date", "rows", "flagged")
+    )
+
+
 def fold_copies(runs: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The key, version and `columns` of the runs, and the number of `copies` each row stands for.
 

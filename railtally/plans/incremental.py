@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 
 from railtally.functions.columns import present
 from railtally.functions.events import event_list
-from railtally.functions.keys import RUN_KEY, date_in_key_text, version_rank
+from railtally.functions.keys import RUN_KEY, date_in_key_text, keys_run_together, version_rank
 from railtally.functions.times import checked_time_text
 from railtally.models.bronze import keyed_runs
 from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor, corridor_timeliness, may_fit
-from railtally.models.stops import DELAY_FIELDS, stop_delays, stop_facts
+from railtally.models.stops import DELAY_FIELDS, is_long_run, stop_delays, stop_facts
 from railtally.models.trains import route_outlines
 from railtally.operators.joins import broadcast_if_small, split_repeats
-from railtally.operators.runs import current_whole_runs, split_current_runs
+from railtally.operators.runs import current_whole_runs, repeated_routes, split_current_runs
 from railtally.schemas import RUN
 from railtally.sources.partitions import (
     OPEN_FILES,
+    Partitions,
     Scope,
     arranged_by_day,
     clustered,
@@ -41,18 +42,26 @@ RUNS_BY_TRAIN = Table("state", "runs_by_train", partition="train_bucket")
 
 
 class Derived(Protocol):
-    """A table computed from current runs."""
+    """A table computed from current runs.
+
+    `irregular` are the `repeated_routes` that different runs share or that have a very long run.
+    A rebuild that is not given them searches the runs itself.
+    """
 
     table: Table
 
     def is_built(self, warehouse: Warehouse) -> bool:
         """Whether the stored table is this one, so that it can be refreshed."""
 
-    def rebuild(self, warehouse: Warehouse, runs: DataFrame) -> None:
+    def rebuild(
+        self, warehouse: Warehouse, runs: DataFrame, irregular: DataFrame | None = None
+    ) -> None:
         """Replace the table, given all runs as they are stored, day by day."""
 
-    def refresh(self, warehouse: Warehouse, runs: DataFrame) -> None:
-        """Update the table, given the changed runs and all that share a `route_sk` with them."""
+    def refresh(
+        self, warehouse: Warehouse, runs: DataFrame, days: Partitions, irregular: DataFrame
+    ) -> None:
+        """Update the table, given the changed runs of `days` and all that share their routes."""
 
 
 class CurrentStops:
@@ -63,16 +72,22 @@ class CurrentStops:
     def is_built(self, warehouse: Warehouse) -> bool:
         return warehouse.has(self.table)
 
-    def rebuild(self, warehouse: Warehouse, runs: DataFrame) -> None:
-        warehouse.replace(self.table, self.stops(runs), arranged=True)
+    def rebuild(
+        self, warehouse: Warehouse, runs: DataFrame, irregular: DataFrame | None = None
+    ) -> None:
+        warehouse.replace(self.table, self.stops(runs, irregular), arranged=True)
 
-    def refresh(self, warehouse: Warehouse, runs: DataFrame) -> None:
-        scope = Scope.of(runs, self.table.partition, ["route_sk"])
-        warehouse.replace_groups(self.table, scope, self.stops(runs))
+    def refresh(
+        self, warehouse: Warehouse, runs: DataFrame, days: Partitions, irregular: DataFrame
+    ) -> None:
+        day = self.table.partition
+        scope = Scope(runs.select(day, "route_sk"), day, days)
+        warehouse.replace_groups(self.table, scope, self.stops(runs, irregular))
 
-    def stops(self, runs: DataFrame) -> DataFrame:
+    def stops(self, runs: DataFrame, irregular: DataFrame | None = None) -> DataFrame:
         day = self.table.partition
-        return stop_facts(runs, ["route_sk", day], keyless=False, arranged_by=day)
+        carried = ["route_sk", day]
+        return stop_facts(runs, carried, keyless=False, arranged_by=day, repeats=irregular)
 
 
 @dataclass(frozen=True)
@@ -94,13 +109,17 @@ class CurrentTimeliness:
     def is_built(self, warehouse: Warehouse) -> bool:
         return warehouse.has(self.table) and warehouse.description_of(self.table) == repr(self)
 
-    def rebuild(self, warehouse: Warehouse, runs: DataFrame) -> None:
+    def rebuild(
+        self, warehouse: Warehouse, runs: DataFrame, irregular: DataFrame | None = None
+    ) -> None:
         arranged = self.buckets < OPEN_FILES
-        log = warehouse.replace(RUNS_BY_TRAIN, self._filed(runs), arranged=arranged)
+        log = warehouse.replace(RUNS_BY_TRAIN, self._filed(runs, irregular), arranged=arranged)
         warehouse.replace(self.table, self._timeliness(self._relevant(log).where(_is_own_run())))
 
-    def refresh(self, warehouse: Warehouse, runs: DataFrame) -> None:
-        filed, bucket = materialize(self._filed(runs)), self.table.partition
+    def refresh(
+        self, warehouse: Warehouse, runs: DataFrame, days: Partitions, irregular: DataFrame
+    ) -> None:
+        filed, bucket = materialize(self._filed(runs, irregular)), self.table.partition
         warehouse.append_missing(RUNS_BY_TRAIN, filed, ["train_id", *RUN_KEY, "version"])
         trains = Scope.of(filed, bucket, ["train_id"])
         trains = replace(trains, groups=broadcast_if_small(materialize(trains.groups)))
@@ -111,7 +130,7 @@ class CurrentTimeliness:
         on_corridor = Scope.of(rows.unionByName(before), bucket, ["train_id"])
         warehouse.replace_groups(self.table, on_corridor, rows)
 
-    def _filed(self, runs: DataFrame) -> DataFrame:
+    def _filed(self, runs: DataFrame, irregular: DataFrame | None) -> DataFrame:
         """Each run under its train, and under any other whose stops it shares by `route_sk`.
 
         An unreadable scheduled time fails the job here, whether or not its run is `_relevant`.
@@ -124,7 +143,7 @@ class CurrentTimeliness:
         labels = ("trainCategory", "operatorShortCode", "timetableType")
         events = event_list(*DELAY_FIELDS).alias("timeTableRows")
         slim = runs.select("route_sk", *RUN_KEY, "version", *labels, events)
-        single, sharing = split_repeats(slim, ["route_sk"])
+        single, sharing = split_repeats(slim, ["route_sk"], irregular)
         shared = sharing.join(sharing.select("route_sk", train).distinct(), "route_sk")
         filed = self._in_bucket(single.select("*", train).unionByName(shared))
         return filed.withColumn("timeTableRows", F.transform("timeTableRows", checked))
@@ -170,14 +189,18 @@ def _run_dates(runs: DataFrame) -> DataFrame:
 
 def start_tables(warehouse: Warehouse, runs: DataFrame, derived: Sequence[Derived] = ()) -> None:
     """Replace the run table with the current versions in `runs`, and build `derived` from it."""
-    day = CURRENT_RUNS.partition
-    single, settled = map(_storable, split_current_runs(runs.select(*RUN.names)))
+    day, runs = CURRENT_RUNS.partition, runs.select(*RUN.names)
+    repeats = None
+    if derived:
+        is_irregular = keys_run_together() | F.bool_or(is_long_run())
+        repeats = materialize(repeated_routes(runs.where(present(*RUN_KEY)), is_irregular))
+    single, settled = map(_storable, split_current_runs(runs, repeats))
     in_place = arranged_by_day(single, day, among=_run_dates(runs))
     latest = in_place.unionByName(clustered(settled, day))
     kept = latest.withColumn("outcome", F.lit("kept"))
     stored = warehouse.replace(CURRENT_RUNS, kept, arranged=True)
     for view in derived:
-        view.rebuild(warehouse, stored)
+        view.rebuild(warehouse, stored, repeats.where("flagged"))
 
 
 def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -197,6 +220,14 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _irregular_changes(changes: DataFrame, held: DataFrame) -> DataFrame:
+    """The routes of `changes` that are very long, or shared with another changed or `held` run."""
+    changed = changes.select(*RUN_KEY, F.lit(True).alias("changed"), is_long_run().alias("is_long"))
+    both = changed.unionByName(held.select(*RUN_KEY), allowMissingColumns=True)
+    is_irregular = F.bool_or("changed") & (keys_run_together() | F.bool_or("is_long"))
+    return repeated_routes(both, is_irregular).where("flagged")
+
+
 def apply_updates(
     warehouse: Warehouse, updates: DataFrame, derived: Sequence[Derived] = ()
 ) -> None:
@@ -207,12 +238,15 @@ def apply_updates(
     stored = warehouse.read_for_update(CURRENT_RUNS)
     changes = materialize(winning_updates(stored, updates))
     replaced = Scope.of(changes, "run_date", RUN_KEY)
-    sharing = replace(replaced, groups=changes.select("route_sk"))
-    affected = sharing.inside(replaced.beside(stored)).unionByName(changes)
+    # Each run changes once, so its key need not be made distinct.
+    replaced = replace(replaced, groups=changes.select(replaced.groups.columns))
     if derived:
-        affected = materialize(affected)
-    for view in derived:
-        if not view.is_built(warehouse):
-            view.rebuild(warehouse, stored)
-        view.refresh(warehouse, affected)
+        days = replaced.partitions
+        irregular = materialize(_irregular_changes(changes, within(stored, "run_date", days)))
+        sharing = Scope.of(irregular, "run_date", ["route_sk"])
+        affected = materialize(replaced.beside(sharing.inside(stored))).unionByName(changes)
+        for view in derived:
+            if not view.is_built(warehouse):
+                view.rebuild(warehouse, stored)
+            view.refresh(warehouse, affected, days, irregular)
     warehouse.replace_groups(CURRENT_RUNS, replaced, changes)

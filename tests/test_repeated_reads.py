@@ -116,6 +116,30 @@ def test_each_input_of_the_current_stops_is_searched_for_repeats_once(ask, plans
         assert sum(f"{source}.parquet" in plan and "xxhash64" in plan for plan in plans) == 1
 
 
+def test_current_stops_are_folded_without_another_search_for_repeats(ask, plans):
+    ask("incremental_stop_facts", [run(1, TRIP)] * 2, run_updates=[run(1, TRIP, version=2)])
+    folding = [plan for plan in plans if "min_by" in plan]
+    assert len(folding) == 2 and not any("hashpartitioning(_digest" in plan for plan in folding)
+
+
+def test_stored_runs_are_read_whole_only_to_rewrite_their_days(ask, plans):
+    start = [run(1, TRIP), run(2, TRIP), run(2, TRIP)]
+    ask("incremental_stop_facts", start, run_updates=[run(1, TRIP, version=2)])
+    read = re.findall(r"Scan parquet \S+\.current_runs\n(?:.+\n)*?ReadSchema: (.*)", "".join(plans))
+    assert sum("commercialTrack" in fields for fields in read) == 1
+
+
+def test_an_update_merges_its_stops_with_a_stored_run_of_the_same_key_text(ask):
+    def alike(train, delay, **fields):
+        spelt_otherwise = {"departureDate": "2023-05-011", "operatorUICCode": 0}
+        return run(train, f"A D 06:00 {delay}", **spelt_otherwise, **fields)
+
+    start = [run(1, "A D 06:00 7"), run(2, "A D 06:00 3"), alike(2, 9), run(3, "A D 06:00 1")]
+    updates = [alike(1, 2), alike(2, 1, version=2), run(4, "A D 06:00 4"), alike(4, 6)]
+    stops = ask("incremental_stop_facts", [*start, alike(3, 5)], run_updates=updates)
+    assert_rows(stops.select("train_id", "departure_lateness"), [(1, 7), (2, 3), (3, 5), (4, 6)])
+
+
 def test_long_repeated_shared_and_keyless_runs_keep_their_current_stops(ask):
     def odd_runs(train):
         return [
