@@ -22,13 +22,14 @@ _AFTER_EVERY_DAY = 10**9
 _LISTED_FIELDS = {"ids": "stationUICCode", "names": "stationShortCode"}
 
 
-def train_dimension(bronze: DataFrame) -> DataFrame:
+def train_dimension(bronze: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
     """One row per train and category that has an event on the train's route.
 
     The operator and timetable type are those at the category's first such event. The lists hold
     the route, whatever the category, up to the category's last one; null stations stay in them.
+    Known `repeats`, from `repeated_routes`, save a scan of the runs.
     """
-    routes = _join_days(_route_halves(_halves_of_days(bronze)))
+    routes = _join_days(_route_halves(_halves_of_days(bronze, repeats=repeats)))
     names = F.slice("stop_names", 1, last_of("own.last_place"))
     return (
         _by_category(routes)
@@ -103,7 +104,7 @@ def _count_with_parity(through: Column, odd: Column | int) -> Column:
     return F.shiftright(through + odd, 1)
 
 
-def _stretches(bronze: DataFrame, lists: Sequence[str]) -> DataFrame:
+def _stretches(bronze: DataFrame, lists: Sequence[str], repeats: DataFrame | None) -> DataFrame:
     """Cut each run wherever the `day` of its events changes.
 
     A stretch has the `times` and station `lists` of the run's events from position `start` on.
@@ -132,6 +133,7 @@ def _stretches(bronze: DataFrame, lists: Sequence[str]) -> DataFrame:
         labels.alias("labels"),
         F.transform("timeTableRows.scheduledTime", required_micros).alias("times"),
         *(F.col("timeTableRows")[_LISTED_FIELDS[name]].alias(name) for name in lists),
+        repeats=repeats,
     )
     carried = [name for name in runs.columns if name not in ("times", *lists)]
     return (
@@ -142,7 +144,7 @@ def _stretches(bronze: DataFrame, lists: Sequence[str]) -> DataFrame:
     )
 
 
-def _days(bronze: DataFrame, lists: Sequence[str]) -> DataFrame:
+def _days(bronze: DataFrame, lists: Sequence[str], repeats: DataFrame | None) -> DataFrame:
     """One row per train and day: its `stretches`, and their `events` in order."""
 
     def events_of(stretch: Column, number: Column) -> Column:
@@ -171,7 +173,7 @@ def _days(bronze: DataFrame, lists: Sequence[str]) -> DataFrame:
     )
     # Collecting before the shuffle would save no bytes, and would sort a task's whole input.
     return (
-        _stretches(bronze, lists)
+        _stretches(bronze, lists, repeats)
         .repartition("trainNumber", "day")
         .groupBy("trainNumber", "day")
         .agg(F.sort_array(F.collect_list(ranked)).alias("stretches"))
@@ -179,7 +181,11 @@ def _days(bronze: DataFrame, lists: Sequence[str]) -> DataFrame:
     )
 
 
-def _halves_of_days(bronze: DataFrame, lists: Sequence[str] = tuple(_LISTED_FIELDS)) -> DataFrame:
+def _halves_of_days(
+    bronze: DataFrame,
+    lists: Sequence[str] = tuple(_LISTED_FIELDS),
+    repeats: DataFrame | None = None,
+) -> DataFrame:
     """One row per train, day and parity: its station `lists`, and each category's `spans`."""
 
     def of_half(field: str) -> Column:
@@ -206,7 +212,7 @@ def _halves_of_days(bronze: DataFrame, lists: Sequence[str] = tuple(_LISTED_FIEL
     )
     sources = F.array_distinct("sources")
     return (
-        _days(bronze, lists)
+        _days(bronze, lists, repeats)
         .withColumn("odd", F.explode(F.lit([0, 1])))
         .withColumn("half", F.filter(numbered, lambda _, before: before % 2 != F.col("odd")))
         .withColumn("sources", of_half("stretch"))

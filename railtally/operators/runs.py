@@ -64,25 +64,35 @@ def split_current_runs(
 def repeated_routes(runs: DataFrame, flagged: Column | bool = False) -> DataFrame:
     """Each `route_sk` that has several `rows`, or that is `flagged` by the given aggregate.
 
-    Steps that would each search the runs for repeats can share this one search.
+    Steps that would each search the runs for repeats can share this one search. Rows without a
+    `route_sk` are counted only with those that agree in the rest of the key and in the version.
     """
+    keyless = F.when(~present(*RUN_KEY), F.concat_ws(" ", *RUN_KEY, "version"))
     day = date_in_key_text().alias("run_date")
     return (
-        runs.groupBy(run_key_text())
+        runs.groupBy(run_key_text(), keyless)
         .agg(route_key(), day, F.count("*").alias("rows"), F.lit(flagged).alias("flagged"))
         .where((F.col("rows") > 1) | F.col("flagged"))
         .select("route_sk", "run_date", "rows", "flagged")
     )
 
 
-def fold_copies(runs: DataFrame, *columns: ColumnOrName) -> DataFrame:
+def fold_copies(
+    runs: DataFrame, *columns: ColumnOrName, repeats: DataFrame | None = None
+) -> DataFrame:
     """The key, version and `columns` of the runs, and the number of `copies` each row stands for.
 
     Hashes of key and version are counted first. Unless some run may have so many copies that they
     could crowd a later task, each copy stays a row of its own, and nothing else is shuffled.
+    Known `repeats`, from `repeated_routes`, save that count if no route has so many rows.
     """
+
+    def are_harmless(counts: DataFrame) -> bool:
+        return counts.where(F.col("rows") > HARMLESS_COPIES).isEmpty()
+
     identity = [*RUN_KEY, "version"]
-    if runs.groupBy(F.xxhash64(*identity)).count().where(F.col("count") > HARMLESS_COPIES).isEmpty():
+    copies = runs.groupBy(F.xxhash64(*identity)).agg(F.count("*").alias("rows"))
+    if (repeats is not None and are_harmless(repeats)) or are_harmless(copies):
         return runs.select(*identity, F.lit(1).cast("long").alias("copies"), *columns)
     return (
         runs.select(*identity, F.struct(*columns).alias("run"))

@@ -18,6 +18,7 @@ from railtally.models.tables import (
 )
 from railtally.models.trains import route_outlines, train_dimension
 from railtally.operators.frames import literal_frame, union_all
+from railtally.operators.runs import repeated_routes
 from railtally.quality.checks import Checks, run_checks, run_checks_and_count
 from railtally.quality.suite import BRONZE_CHECKS, STOP_CHECKS, TRAIN_CHECKS, gold_checks
 from railtally.session import run_together
@@ -39,19 +40,23 @@ def store_bronze(warehouse: Warehouse, runs: DataFrame, by_day: bool = False) ->
     return warehouse.replace(BRONZE_RUNS, rows, arranged=True)
 
 
-def store_trains(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
-    return warehouse.replace(TRAIN_DIMENSION, train_dimension(bronze))
+def store_trains(
+    warehouse: Warehouse, bronze: DataFrame, repeats: DataFrame | None = None
+) -> DataFrame:
+    return warehouse.replace(TRAIN_DIMENSION, train_dimension(bronze, repeats))
 
 
-def store_stops(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
-    return warehouse.replace(STOP_FACTS, stop_facts(bronze))
+def store_stops(
+    warehouse: Warehouse, bronze: DataFrame, repeats: DataFrame | None = None
+) -> DataFrame:
+    return warehouse.replace(STOP_FACTS, stop_facts(bronze, repeats=repeats))
 
 
-def store_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
+def store_silver(warehouse: Warehouse, bronze: DataFrame, repeats: DataFrame | None = None) -> None:
     run_together(
         warehouse.spark,
-        lambda: store_trains(warehouse, bronze),
-        lambda: store_stops(warehouse, bronze),
+        lambda: store_trains(warehouse, bronze, repeats),
+        lambda: store_stops(warehouse, bronze, repeats),
     )
 
 
@@ -75,7 +80,8 @@ def build_unchecked(
     warehouse: Warehouse, runs: DataFrame, corridor: Corridor = DEFAULT_CORRIDOR
 ) -> None:
     """Replace all four tables, whatever the data is like."""
-    store_silver(warehouse, store_bronze(warehouse, runs))
+    bronze = store_bronze(warehouse, runs)
+    store_silver(warehouse, bronze, materialize(repeated_routes(bronze)))
     store_gold(warehouse, corridor)
 
 

@@ -222,8 +222,9 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _irregular_changes(changes: DataFrame, held: DataFrame) -> DataFrame:
     """The routes of `changes` that are very long, or shared with another changed or `held` run."""
-    changed = changes.select(*RUN_KEY, F.lit(True).alias("changed"), is_long_run().alias("is_long"))
-    both = changed.unionByName(held.select(*RUN_KEY), allowMissingColumns=True)
+    keys = [*RUN_KEY, "version"]
+    changed = changes.select(*keys, F.lit(True).alias("changed"), is_long_run().alias("is_long"))
+    both = changed.unionByName(held.select(*keys), allowMissingColumns=True)
     is_irregular = F.bool_or("changed") & (keys_run_together() | F.bool_or("is_long"))
     return repeated_routes(both, is_irregular).where("flagged")
 

@@ -1,6 +1,7 @@
 """How often a job reads its large tables. All runs, faulty or not, are made up for the tests."""
 
 import re
+import threading
 from datetime import date
 
 import pytest
@@ -21,14 +22,15 @@ FIRST, SECOND = date(2023, 5, 1), date(2023, 5, 2)
 
 @pytest.fixture
 def plans(spark, monkeypatch):
-    """Gathers the plan of every frame that is computed."""
-    recorded = []
+    """Gathers the plan of every frame that is computed, from one thread at a time."""
+    recorded, explaining = [], threading.Lock()
 
     def record(owner, name):
         action = getattr(owner, name)
 
         def recording(self, *args, **options):
-            recorded.append(plan_of(self._df if owner is DataFrameWriter else self))
+            with explaining:
+                recorded.append(plan_of(self._df if owner is DataFrameWriter else self))
             return action(self, *args, **options)
 
         monkeypatch.setattr(owner, name, recording)
@@ -158,3 +160,21 @@ def test_long_repeated_shared_and_keyless_runs_keep_their_current_stops(ask):
         [(1, "A", 4), (2, "B", 2), (14, "C", 5)]
         + [(5, "A", 4), (6, "B", 2), (54, "C", 5), (9, "E", 5)],
     )
+
+
+def test_both_silver_tables_share_one_search_of_bronze(ask, plans):
+    keyless = [run(None, TRIP, version=number) for number in range(30)]
+    ask("document_warehouse", [run(1, TRIP), run(1, TRIP), *keyless])
+    silver = [plan for plan in plans if "windowspecdefinition" in plan or "min_by" in plan]
+    assert (scans("runs", silver), scans("runs", plans)) == (3, 5)
+
+
+@pytest.mark.parametrize("train", [1, None])
+def test_the_shared_search_still_has_crowds_of_copies_folded(ask, plans, train):
+    runs = [*[run(train, TRIP)] * 25, run(2, TRIP), run(2, "KAJ D 05:00 9", version=None)]
+    tables = ask("document_warehouse", runs).where("position = 1 AND table_name <> 'gold'")
+    assert any("partial_first(run" in plan for plan in plans)
+    assert_rows(
+        tables.select("table_name", "row_count"),
+        [("bronze", 27), ("d_train", 2), ("f_stop", 6 if train else 4)],
+    )
