@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import ArrayType, IntegralType, StructField, StructType
 
 from railtally.models.corridor import DEFAULT_CORRIDOR, Corridor
 from railtally.models.tables import BUILT_FROM
@@ -50,5 +50,17 @@ def _entry(
         F.lit(sources).cast("array<string>").alias("built_from"),
         F.lit(checks.on(column.name)).cast("array<string>").alias("checks"),
         F.count("*").alias("row_count"),
-        F.count_if(F.isnull(column.name)).alias("null_count"),
+        F.count_if(_is_null(column)).alias("null_count"),
     )
+
+
+def _is_null(column: StructField) -> Column:
+    """Whether the column is null. Of a list of structs, one field is read, a number if it has one.
+
+    The list of that field's values is null exactly where the whole list is.
+    """
+    value, kind = F.col(column.name), column.dataType
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+        numbers = (field for field in kind.elementType if isinstance(field.dataType, IntegralType))
+        value = value[next(numbers, kind.elementType[0]).name]
+    return value.isNull()

@@ -178,3 +178,16 @@ def test_the_shared_search_still_has_crowds_of_copies_folded(ask, plans, train):
         tables.select("table_name", "row_count"),
         [("bronze", 27), ("d_train", 2), ("f_stop", 6 if train else 4)],
     )
+
+
+def test_null_lists_are_told_from_empty_ones_by_one_field(ask, plans):
+    lists = [None, None, [], [None], [{}]]
+    runs = [run(9, TRIP), *(run(train, timeTableRows=rows) for train, rows in enumerate(lists))]
+    nested = ask("document_warehouse", runs).where("data_type LIKE 'array<struct%'")
+    (counting,) = [plan for plan in plans if "null_count" in plan]
+    assert "timeTableRows:array<struct<stationUICCode:int>>" in counting
+    assert "categoryCode" not in "".join(re.findall("ReadSchema: .*", counting))
+    assert_rows(
+        nested.select("column_name", "row_count", "null_count"),
+        [("timeTableRows", 6, 2), ("lateness_causes", 4, 0)],
+    )
