@@ -75,7 +75,12 @@ def is_long_run() -> Column:
 def _slim_runs(bronze: DataFrame, run_columns: Sequence[str], detailed: bool) -> DataFrame:
     carried = dict.fromkeys(["route_sk", "version", *RUN_KEY, *run_columns])
     events = event_list(*DELAY_FIELDS, *(_DETAIL_FIELDS if detailed else ()))
-    return bronze.select(*carried, events, is_long_run().alias("is_long"))
+    # With `exists`, Spark would copy out the events of every run before filtering on this.
+    codes = F.col("timeTableRows.stationShortCode")
+    lacks_station = F.array_join(codes, "") != F.array_join(codes, "", null_replacement="?")
+    return bronze.select(
+        *carried, events, is_long_run().alias("is_long"), lacks_station.alias("lacks_station")
+    )
 
 
 def _marked(runs: DataFrame, keyless: bool, repeats: DataFrame | None = None) -> DataFrame:
@@ -151,8 +156,7 @@ def _fold_across_rows(
         greatest("departs", "actualTime").alias("departure_actual"),
         F.flatten(F.sort_array(F.collect_list(explained)).causes).alias("lateness_causes"),
     ]
-    lacks_station = F.exists("events.stationShortCode", lambda code: code.isNull())
-    wanted = (F.col("grouped") | lacks_station) if keyless else F.col("may_repeat")
+    wanted = (F.col("grouped") | F.col("lacks_station")) if keyless else F.col("may_repeat")
     unfolded = runs.withColumn("grouped", ~_folds_alone()).where(wanted)
     events = explode_events(unfolded).where(F.col("grouped") | ~keyed)
     events = events.where(keyed | F.lit(keyless)).select(

@@ -191,3 +191,20 @@ def test_null_lists_are_told_from_empty_ones_by_one_field(ask, plans):
         nested.select("column_name", "row_count", "null_count"),
         [("timeTableRows", 6, 2), ("lateness_causes", 4, 0)],
     )
+
+
+def test_runs_that_lack_a_station_are_picked_before_their_events_are_listed(spark):
+    runs = [
+        changed(run(1, "A D 06:00 1; B D 07:00 2"), stationShortCode={0: "", 1: "?"}),
+        changed(run(2, "A D 06:00 3; ? D 07:00 4"), stationShortCode={0: ""}),
+        run(3, "? A 06:00 5"),
+        run(4),
+        run(5, timeTableRows=None),
+        run(6, timeTableRows=[None]),
+    ]
+    stops = stop_facts(keyed_runs(frame(spark, runs)))
+    assert "exists(" not in plan_of(stops)
+    assert_rows(
+        stops.select(F.isnull("stop_sk"), "station_name", "arrival_lateness", "departure_lateness"),
+        [(False, "", None, 1), (False, "?", None, 2), (False, "", None, 3), (True, None, 5, 4)],
+    )
